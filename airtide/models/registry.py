@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from airtide.functions.clock import time_literal
 from airtide.models.forest import Forest
 from airtide.models.ridge import Ridge
-from airtide.schema import FEATURES, align
+from airtide.schema import FEATURES, align, from_records
 from airtide.sources.inputs import MODEL_VERSIONS, TREE_NODES
 from airtide.sources.table import Table, by_hash
 
@@ -26,6 +26,11 @@ RIDGE_REGRESSION = "Ridge Regression"
 
 # `artifact` is the saved model's folder within the registry, `forest_id` its forest in there.
 VERSIONS = {**MODEL_VERSIONS, "artifact": "string", "forest_id": "bigint"}
+ENTRY = {
+    name: kind
+    for name, kind in VERSIONS.items()
+    if name not in ("model_id", "model_version", "trained_at")
+}
 _COPY = {"model_id": "bigint", "model_version": "int", "tree_id": "bigint", **TREE_NODES}
 
 
@@ -89,14 +94,19 @@ class Registry:
         """What :meth:`save` wrote."""
         return self.spark.read.parquet(f"{self.path}/{artifact}")
 
-    def register(self, entries: DataFrame, trained_at: datetime) -> None:
+    def register(self, trained_at: datetime, **entry: str | float | None) -> None:
+        """Append one model, given by columns of :data:`ENTRY`, as its name's next version."""
+        self.register_all(trained_at, from_records(self.spark, [{"forest_id": 0, **entry}], ENTRY))
+
+    def register_all(self, trained_at: datetime, entries: DataFrame) -> None:
         """Append each entry, at most one per ``model_name``, as that name's next version."""
-        highest = self.versions.read().groupBy("model_name").agg(F.max("model_version").alias("_top"))
-        numbered = (
-            entries.join(highest, "model_name", "left")
-            .withColumn("model_version", F.expr("coalesce(_top, 0) + 1"))
-            .withColumn("model_id", F.expr("shiftrightunsigned(xxhash64(model_name, model_version), 1)"))
-            .withColumn("trained_at", time_literal(trained_at))
+        versions = self.versions.read()
+        highest = versions.groupBy("model_name").agg(F.max("model_version").alias("highest"))
+        numbered = entries.join(highest, "model_name", "left").select(
+            "*",
+            F.expr("coalesce(highest, 0) + 1 AS model_version"),
+            F.expr("shiftrightunsigned(xxhash64(model_name, model_version), 1) AS model_id"),
+            time_literal(trained_at).alias("trained_at"),
         )
         self.versions.insert_absent(align(numbered, VERSIONS))
 

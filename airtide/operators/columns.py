@@ -22,7 +22,7 @@ def unfused(value: Column) -> Column:
     uncompiled, which makes a long expression several times slower. A projection that mentions a
     lambda is not fused; it is compiled as many small methods instead.
     """
-    return F.coalesce(value, F.expr("transform(array(NULL), nothing -> nothing)[0]"))
+    return F.greatest(value, F.expr("transform(array(NULL), nothing -> nothing)[0]"))
 
 
 def summarize_columns(

@@ -13,7 +13,7 @@ from airtide.functions.numbers import all_finite, null_count
 from airtide.operators.hourly import continuous_aqi, with_hour_start
 from airtide.operators.imputation import fill_across
 from airtide.operators.keys import newest_rows
-from airtide.operators.series import with_lags, with_streak
+from airtide.operators.series import ending_a_run, with_lags
 from airtide.operators.splits import chronological_side
 from airtide.schema import FEATURES, KEY, LAG_COUNT, LAGS, MODEL_MEASURES
 
@@ -57,8 +57,7 @@ def serving_rows(readings: DataFrame) -> DataFrame:
 
     Counting the run of known values is much cheaper than building the lags.
     """
-    in_run = F.col("complete") & (F.col("streak") > LAG_COUNT)
-    return with_streak(readings, "aqi").where(in_run).drop("streak")
+    return ending_a_run(readings, "aqi", LAG_COUNT + 1, eligible=F.col("complete"))
 
 
 def filled_frame(readings: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ def interpolate(hours: DataFrame, columns: Sequence[str]) -> DataFrame:
         return f"last({value}, true) OVER ({_HOURS} ROWS UNBOUNDED PRECEDING)"
 
     def after(value: str) -> str:
-        return f"lead({value}) IGNORE NULLS OVER ({_HOURS})"
+        return f"last({value}, true) OVER ({_HOURS} DESC ROWS UNBOUNDED PRECEDING)"
 
     filled = {}
     for name in columns:

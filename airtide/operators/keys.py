@@ -10,20 +10,6 @@ from pyspark.sql import functions as F
 SALTS = 16
 
 
-def latest_version(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
-    """Per key, the row with the highest ``version``. Rows that tie on it must be copies.
-
-    This is a hash aggregate with one function per column, so copies collapse before the shuffle
-    and columns that nothing reads later are never scanned.
-    """
-    newest = (
-        F.expr(f"max_by(`{name}`, `{version}`) AS `{name}`")
-        for name in rows.columns
-        if name not in (*key, version)
-    )
-    return rows.groupBy(*key).agg(F.max(version).alias(version), *newest)
-
-
 def top_rows(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column], count: int, rank: str
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airtide.functions.numbers import all_finite, finite, finite_columns
 from airtide.functions.scale import Scale
 from airtide.operators.aqi import with_aqi
-from airtide.operators.keys import first_row, latest_version, salted_join
+from airtide.operators.keys import first_row, salted_join
 from airtide.schema import KEY, MEASURES
 
 
@@ -30,7 +30,7 @@ def current_readings(inserts: DataFrame, scale: Scale | None = None) -> DataFram
     keyed = inserts.where(F.col("datetime").isNotNull())
     if scale is not None:
         keyed = indexed(keyed, scale)
-    return latest_version(keyed, KEY, "reading_id").withColumns(finite_columns(MEASURES))
+    return first_row(keyed, KEY, [F.desc("reading_id")]).withColumns(finite_columns(MEASURES))
 
 
 def indexed(readings: DataFrame, scale: Scale) -> DataFrame:

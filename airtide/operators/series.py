@@ -14,7 +14,7 @@ location reports more rows in a block than a task should sort.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtide.functions.clock import hour_number
@@ -68,10 +68,10 @@ def with_lags(rows: DataFrame, column: str, count: int) -> DataFrame:
     return _own_rows(lagged, "_before", "_length")
 
 
-def with_streak(rows: DataFrame, column: str) -> DataFrame:
-    """Add ``streak``, the length of the unbroken run of non-null values that ends at the row.
+def ending_a_run(rows: DataFrame, column: str, length: int, eligible: Column) -> DataFrame:
+    """The ``eligible`` rows at which ``column`` has been non-null for ``length`` rows or more.
 
-    Also adds ``<column>_lag_1``, the value of the row before. A datetime must not repeat within a
+    Adds ``<column>_lag_1``, the value of the row before. A datetime must not repeat within a
     location.
     """
     blocked = _with_block(rows)
@@ -83,17 +83,20 @@ def with_streak(rows: DataFrame, column: str) -> DataFrame:
             F.expr("count(*) AS _size"),
             F.expr(f"max(_row) FILTER (WHERE `{column}` IS NULL) AS _break"),
             F.expr(f"max_by(`{column}`, _row) AS _last"),
+            F.bool_or(eligible).alias("_needed"),
         )
     )
     # `_break` is the row number of the latest null, counted from the block's start: a lead-in
     # row puts it at zero or below.
-    lead_in = summaries.selectExpr(
-        "*", f"coalesce(sum(_size) OVER ({_EARLIER_BLOCKS}), 0) AS _before"
-    ).selectExpr(
-        *_BLOCK,
-        "0 AS _lead_in",
-        f"coalesce(max(_before + _break) OVER ({_EARLIER_BLOCKS}), 0) - _before AS _break",
-        f"lag(_last) OVER ({_BLOCKS}) AS `{column}`",
+    lead_in = (
+        summaries.selectExpr("*", f"coalesce(sum(_size) OVER ({_EARLIER_BLOCKS}), 0) AS _before")
+        .selectExpr(
+            *_BLOCK,
+            "IF(_needed, 0, NULL) AS _lead_in",
+            f"coalesce(max(_before + _break) OVER ({_EARLIER_BLOCKS}), 0) - _before AS _break",
+            f"lag(_last) OVER ({_BLOCKS}) AS `{column}`",
+        )
+        .where("_lead_in IS NOT NULL")
     )
     window = _in_block()
     breaks = f"coalesce(_break, IF(`{column}` IS NULL, _row, NULL))"
@@ -104,9 +107,9 @@ def with_streak(rows: DataFrame, column: str) -> DataFrame:
             f"row_number() OVER ({window}) - 1 AS _row",
             f"lag(`{column}`) OVER ({window}) AS `{column}_lag_1`",
         )
-        .selectExpr("*", f"_row - max({breaks}) OVER ({window} ROWS UNBOUNDED PRECEDING) AS streak")
+        .selectExpr("*", f"_row - max({breaks}) OVER ({window} ROWS UNBOUNDED PRECEDING) AS _run")
     )
-    return _own_rows(counted, "_row", "_break")
+    return _own_rows(counted.where(eligible & (F.col("_run") >= length)), "_row", "_break", "_run")
 
 
 def forward_fill(

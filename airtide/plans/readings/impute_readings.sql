@@ -2,7 +2,7 @@
 SELECT location_id, datetime,
        (list_count([*$pollutants]) - own_pollutants)::INT AS mean_filled,
        (list_count([*$other_measures]) - own_others)::INT AS forward_filled,
-       $measures
+       $weather_measures, $air_measures
 FROM (
     SELECT location_id, datetime,
            list_count([*$pollutants]) AS own_pollutants,

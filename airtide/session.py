@@ -2,8 +2,6 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +14,9 @@ def build_session(app_name: str = "airtide") -> SparkSession:
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
+        # One job generates more classes than the default cache holds, and an evicted class has to
+        # be compiled and warmed up again by the next job or micro-batch.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .getOrCreate()
     )
 
@@ -35,25 +36,16 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them from there.
 
     This cuts the lineage in a way that survives the loss of executors, and later readers prune
-    columns as on any Parquet table. The folder made here is removed when the application ends.
+    columns and partitions as on any Parquet table. The folder made here is removed when the
+    application ends.
     """
     spark = rows.sparkSession
     folder = new_work_folder(spark, "staged")
-    rows.write.parquet(folder)
+    rows.write.partitionBy(*partition_by).parquet(folder)
     filesystem, made_here = files.locate(spark, folder)
     filesystem.deleteOnExit(made_here)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the length of a ``with`` block."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)

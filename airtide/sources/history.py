@@ -1,11 +1,11 @@
 """CSV history files as people left them: headers differ and any line may be faulty.
 
-The input has one row per line: ``line_id`` (unique, rising within a file), ``file_id``,
+The input has one row per line: ``line_id`` (rising within a file), ``file_id``,
 ``location_id`` and ``line_text``. Fields are separated by commas and never quoted. A file's first
 line is its header; columns are matched by name, the first if a name repeats.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtide.functions.clock import CSV_TIME, FEED_TIME, parse_time
@@ -17,6 +17,21 @@ from airtide.schema import KEY, MEASURES
 REJECTIONS = ("surplus_fields", "bad_time")
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the files in ``<folder>/location_id=<id>/``; large files are read in pieces."""
+    pieces = spark.read.schema("value string, location_id bigint").text(folder).select(
+        F.xxhash64("location_id", "_metadata.file_name").alias("file_id"),
+        "location_id",
+        F.col("value").alias("line_text"),
+        F.col("_metadata.file_block_start").alias("first_byte"),
+        F.monotonically_increasing_id().alias("read_order"),
+    )
+    # A piece has no more lines than bytes, so these numbers rise from piece to piece as well.
+    in_piece = F.row_number().over(Window.partitionBy("file_id", "first_byte").orderBy("read_order"))
+    line_id = (F.col("first_byte") + in_piece).alias("line_id")
+    return pieces.select(line_id, "file_id", "location_id", "line_text")
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Read every line under its file's header.
 
@@ -57,7 +72,7 @@ def is_lost(text: Column) -> Column:
 def history_rows(lines: DataFrame) -> DataFrame:
     """One row per location and datetime: the ``line_id`` and measures of its last accepted line."""
     accepted = classify_lines(lines).where("status = 'accepted'")
-    last_lines = with_measure_texts(first_row(accepted, KEY, [F.desc("line_id")]))
+    last_lines = with_measure_texts(first_row(accepted, KEY, [F.desc("line_id"), F.desc("file_id")]))
     return (
         last_lines.withColumn("_numbers", F.transform("texts", parse_number))
         .selectExpr(*KEY, "line_id", *(f"get(_numbers, {i}) AS {m}" for i, m in enumerate(MEASURES)))

@@ -5,10 +5,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtide.functions.categories import read_palette
-from airtide.functions.scale import Scale, read_scale
+from airtide.functions.categories import DEFAULT_PALETTE, read_palette
+from airtide.functions.scale import Scale, epa_scale, read_scale
 from airtide.operators.readings import current_readings, with_all_measures
 from airtide.schema import MEASURES, OBSERVED_WEATHER, POLLUTANTS, ddl, doubles
+from airtide.sources import files
 from airtide.sources.fallback import load_readings
 from airtide.sources.history import history_rows
 
@@ -108,6 +109,10 @@ class Inputs:
         """Where a table lies."""
         return f"{self.folder}/{name}.parquet"
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds a table."""
+        return files.exists(self.spark, self.path(name))
+
     def read(self, name: str) -> DataFrame:
         """A whole table."""
         return self.spark.read.schema(ddl(SCHEMAS[name])).parquet(self.path(name))
@@ -158,10 +163,12 @@ class Inputs:
 
     @cached_property
     def scale(self) -> Scale:
-        """The index scale in ``aqi_breakpoints``."""
-        return read_scale(self.read("aqi_breakpoints"))
+        """The index scale in ``aqi_breakpoints``, or the built-in one without that table."""
+        name = "aqi_breakpoints"
+        return read_scale(self.read(name)) if self.has(name) else epa_scale()
 
     @cached_property
     def palette(self) -> dict[str, str]:
-        """The display colours in ``category_colors``."""
-        return read_palette(self.read("category_colors"))
+        """The display colours in ``category_colors``, or the built-in ones without that table."""
+        name = "category_colors"
+        return read_palette(self.read(name)) if self.has(name) else DEFAULT_PALETTE

@@ -68,10 +68,6 @@ class Table:
         listing = files.read_text(self.spark, f"{self.path}/versions/{newest}")
         return Version(int(newest.removesuffix(".json")), json.loads(listing))
 
-    def exists(self) -> bool:
-        """Whether the table has ever been written."""
-        return self.version().number > 0
-
     def files(self) -> list[str]:
         """The files that hold the table's rows now."""
         return self._paths(self.version().slices_by_file)
@@ -87,6 +83,12 @@ class Table:
         wanted = set(slices)
         return self._read(self.version().files_with(wanted)).where(F.expr(self.slice_by).isin(wanted))
 
+    def read_existing(self) -> DataFrame:
+        """Like :meth:`read`, but a table that has never been written is an error, not empty."""
+        if self.version().number == 0:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return self.read()
+
     def read_near(self, rows: DataFrame, version: Version | None = None) -> DataFrame:
         """At least those rows, now or in an earlier version, that share a slice with ``rows``."""
         return self._read(self._files_near(version or self.version(), rows))
