@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtide.models.trees import PackedTrees, matrix, pack
-from airtide.operators.keys import salted_join
+from airtide.operators.keys import lookup_join
 from airtide.schema import FEATURES, ddl, doubles
+from airtide.session import stage
 
 # The most nodes that one task holds, about 200 MB. A forest up to this size is broadcast.
 MAX_NODES_SETTING = "spark.airtide.maxNodesPerTask"
@@ -85,22 +86,19 @@ def predict_by_forest(
     tree_parts = trees.groupBy("forest_id").agg(
         F.expr(f"int(least(ceil(sum(size(low_child)) / {_max_nodes(trees)}), count(*))) AS tree_parts")
     )
-    parts = row_parts.join(tree_parts, "forest_id")
+    parts = stage(row_parts.join(tree_parts, "forest_id"))
     vectors = rows.select(
         "forest_id", *key, F.xxhash64(*key).alias("draw"), feature_vector(features).alias("x")
     )
-    row_groups = salted_join(vectors, parts, ["forest_id"], "draw").selectExpr(
+    row_groups = lookup_join(vectors, parts, ["forest_id"], "draw").selectExpr(
         "* EXCEPT (draw, row_parts, tree_parts)",
         "int(pmod(draw, row_parts)) AS row_part",
         "explode(sequence(0, tree_parts - 1)) AS tree_part",
     )
-    tree_groups = (
-        salted_join(trees, parts, ["forest_id"], "tree_id")
-        .selectExpr(
-            "* EXCEPT (row_parts, tree_parts)",
-            "explode(sequence(0, row_parts - 1)) AS row_part",
-            "int(pmod(tree_id, tree_parts)) AS tree_part",
-        )
+    tree_groups = lookup_join(trees, parts, ["forest_id"], "tree_id").selectExpr(
+        "* EXCEPT (row_parts, tree_parts)",
+        "explode(sequence(0, row_parts - 1)) AS row_part",
+        "int(pmod(tree_id, tree_parts)) AS tree_part",
     )
 
     def walk_trees(group: pa.Table, group_trees: pa.Table) -> pa.Table:

@@ -16,8 +16,11 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Work is cut into pieces of about this many (row, tree) pairs, which stay in the CPU cache.
-_PIECE = 32_768
+# Work is cut into pieces of about this many array elements, which stay in the CPU cache.
+_PIECE = 65_536
+
+# Up to this many rows, a matrix product gives running sums faster than a cumulative sum does.
+_FEW_ROWS = 128
 
 
 class Nodes(NamedTuple):
@@ -43,86 +46,99 @@ def grow(
     Every node takes the split with the least squared error among all values of all features.
     ``feature`` is -1 at a leaf.
     """
-    by_value = np.argsort(x.T, axis=1, kind="stable")
-    values = np.take_along_axis(x.T, by_value, axis=1)
-    # An entry packs the rank of a value above its row, so that one array gives both the order
-    # and the ties.
-    ranks = np.cumsum(np.diff(values, axis=1, prepend=values[:, :1]) > 0, axis=1)
-    entries = ranks << 32 | by_value
-    step = max(1, _PIECE // len(y))
-    grown = []
-    for first in range(0, len(bags), step):
-        for level in _levels(x, y, entries, bags[first : first + step], max_depth, min_leaf_rows):
-            grown.append(level._replace(tree=level.tree + first))
-    return Nodes(*map(np.concatenate, zip(*grown)))
-
-
-def _levels(x, y, entries, bags, max_depth, min_leaf_rows):
-    """Yield the nodes of several trees one depth at a time.
-
-    A *case* is a row in one tree. Each feature keeps its cases sorted by node and then by value,
-    so all nodes of a level are searched with a few whole-array operations.
-    """
-    rows, in_bag, labels = len(y), bags.ravel(), np.tile(y, len(bags))
-    offsets = np.arange(len(bags))[:, None] * rows
-    candidates = np.flatnonzero(entries[:, -1] >> 32) if (entries >> 32).any() else np.array([0])
-    columns = [(entries[feature] + offsets).ravel() for feature in candidates]
-    columns = [column.compress(in_bag.take(_case(column))) for column in columns]
-    tree, node, size = np.arange(len(bags)), np.ones(len(bags), np.int64), bags.sum(axis=1)
-    residual, side = np.empty(len(labels)), np.empty(len(labels), np.int8)
-    sums = np.empty((len(columns), len(columns[0])), np.float32)
-
-    for depth in range(max_depth + 1):
-        start, cases = np.cumsum(size) - size, _case(columns[0])
-        own = labels.take(cases)
-        low, high = np.minimum.reduceat(own, start), np.maximum.reduceat(own, start)
-        mean = np.clip(np.add.reduceat(own, start) / size, low, high)
-        feature, threshold = np.full(len(size), -1), np.zeros(len(size))
-        if depth == max_depth:
-            yield Nodes(tree, node, feature, threshold, mean)
-            return
-
-        # Residuals add up to zero within a node, so one running sum restarts at every node.
-        residual[cases] = own - np.repeat(mean, size)
-        left_sum = sums[:, : len(cases)]
-        for column, target in zip(columns, left_sum):
-            target[:] = np.cumsum(residual.take(_case(column)))
-            target[:-1] *= (column[1:] ^ column[:-1]) >= 1 << 32
-        np.abs(left_sum, out=left_sum)
-        left = np.arange(1, len(cases) + 1) - np.repeat(start, size)
-        right = np.repeat(size, size) - left
-        allowed = (left >= min_leaf_rows) & (right >= min_leaf_rows)
-        gain = left_sum.max(axis=0) * allowed / np.sqrt(left * np.maximum(right, 1))
-        best = np.maximum.reduceat(gain, start)
-        ties = np.flatnonzero(gain == np.repeat(best, size))
-        split = np.flatnonzero((best > 0) & (low < high))
-        cut = ties[np.searchsorted(ties, start[split])]
-        chosen = left_sum[:, cut].argmax(axis=0)
-
-        around = np.array([column.take([cut, cut + 1]) for column in columns])
-        below, above = _case(around[chosen, :, np.arange(len(cut))].T) % rows
-        feature[split] = candidates[chosen]
-        under, over = x[below, feature[split]], x[above, feature[split]]
+    keys, label_bits = _rank_keys(x)
+    # The rows of a node lie together in `members`, from its `start` on.
+    members, used = np.nonzero(bags)[1], len(bags)
+    tree, node, start, size = np.zeros((4, used + 2 * len(members) // min_leaf_rows), np.int64)
+    feature, threshold = np.full(len(node), -1), np.zeros(len(node))
+    tree[:used], node[:used], size[:used] = np.arange(used), 1, bags.sum(axis=1)
+    start[:used] = np.cumsum(size[:used]) - size[:used]
+
+    def divisible(nodes: np.ndarray) -> np.ndarray:
+        return nodes[(size[nodes] >= 2 * min_leaf_rows) & (node[nodes] < 1 << max_depth)]
+
+    # Nodes of one size are searched as one array, whatever their tree. Children are smaller than
+    # their parent, so going from the largest down visits every size once.
+    waiting = divisible(np.arange(used))
+    while len(waiting):
+        is_largest = size[waiting] == size[waiting].max()
+        batch, waiting = waiting[is_largest], waiting[~is_largest]
+        places = start[batch, None] + np.arange(size[batch[0]])
+        column, low_size = _best_splits(keys, label_bits, y, members[places], min_leaf_rows)
+        gains = low_size > 0
+        batch, places, column, low_size = batch[gains], places[gains], column[gains], low_size[gains]
+
+        by_value = np.argsort(x[members[places], column[:, None]], axis=1)
+        members[places] = members[start[batch, None] + by_value]
+        first_high = start[batch] + low_size
+        under, over = x[members[first_high - 1], column], x[members[first_high], column]
         midpoint = under / 2 + over / 2
-        threshold[split] = np.where(midpoint < over, midpoint, under)
-        yield Nodes(tree, node, feature, threshold, mean)
-        if not len(split):
-            return
-
-        tested = np.repeat(feature, size)
-        goes_high = x[cases % rows, tested] > np.repeat(threshold, size)
-        side[cases] = np.where(tested < 0, 2, goes_high)
-        for index, column in enumerate(columns):
-            sides = side.take(_case(column))
-            moved = np.concatenate([np.flatnonzero(sides == 0), np.flatnonzero(sides == 1)])
-            columns[index] = column.take(moved)
-        tree = np.tile(tree[split], 2)
-        node = np.concatenate([2 * node[split], 2 * node[split] + 1])
-        size = np.concatenate([left[cut], right[cut]])
-
-
-def _case(entries: np.ndarray) -> np.ndarray:
-    return entries & 0xFFFFFFFF
+        feature[batch], threshold[batch] = column, np.where(midpoint < over, midpoint, under)
+
+        children = used + np.arange(2 * len(batch)).reshape(2, -1)
+        tree[children], node[children] = tree[batch], (2 * node[batch], 2 * node[batch] + 1)
+        start[children], size[children] = (start[batch], first_high), (low_size, size[batch] - low_size)
+        waiting, used = np.append(waiting, divisible(children.ravel())), used + children.size
+
+    value = _means(y[members], start[:used], size[:used])
+    return Nodes(tree[:used], node[:used], feature[:used], threshold[:used], value)
+
+
+def _rank_keys(x: np.ndarray) -> tuple[np.ndarray, int]:
+    """Per feature and row, the value's rank in the high bits of an integer; and the bits left."""
+    ranks = np.array([np.unique(column, return_inverse=True)[1] for column in x.T])
+    spare = 32 - int(ranks.max()).bit_length()
+    kind, label_bits = (np.uint32, min(spare, 24)) if spare >= 16 else (np.uint64, 24)
+    return (ranks << label_bits).astype(kind), label_bits
+
+
+def _best_splits(
+    keys: np.ndarray, label_bits: int, y: np.ndarray, rows: np.ndarray, min_leaf_rows: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For equally large nodes: the best feature, and how many rows go low (0 if nothing gains).
+
+    Each label, scaled to its node's range, rides in the low bits of the row's keys. One integer
+    sort then lines the labels up by the value of every feature.
+    """
+    size, top = rows.shape[1], (1 << label_bits) - 1
+    labels = y[rows] - y[rows].min(axis=1, keepdims=True)
+    spread = labels.max(axis=1, keepdims=True)
+    labels = np.rint(labels / np.where(spread > 0, spread, 1) * top).astype(keys.dtype)
+    # A cut removes as much squared error as the square of: the residuals below it, summed and
+    # weighted.
+    below = np.arange(1, size + 1)
+    allowed = np.minimum(below, size - below) >= min_leaf_rows
+    weight = (allowed / np.sqrt(below * np.maximum(size - below, 1))).astype(np.float32)
+    if size <= _FEW_ROWS:
+        residual_sums = (((below[:, None] <= below) - below / size) * weight).astype(np.float32)
+
+    column, low_size = np.zeros((2, len(rows)), np.int64)
+    step = max(1, _PIECE // (len(keys) * size))
+    for part in (slice(first, first + step) for first in range(0, len(rows), step)):
+        lined_up = keys.take(rows[part], axis=1) | labels[part]
+        lined_up.sort()
+        gain = (lined_up & top).astype(np.int32).astype(np.float32)
+        if size <= _FEW_ROWS:
+            gain = (gain.reshape(-1, size) @ residual_sums).reshape(gain.shape)
+        else:
+            gain = (gain - gain[0].mean(axis=1, keepdims=True)).cumsum(axis=2) * weight
+        np.abs(gain, out=gain)
+        # There is no cut between equal values.
+        gain.ravel()[:-1] *= (lined_up.ravel()[:-1] ^ lined_up.ravel()[1:]) > top
+        cut = gain.max(axis=0).argmax(axis=1)
+        at_cut = gain[:, np.arange(len(cut)), cut]
+        column[part], low_size[part] = at_cut.argmax(axis=0), below[cut] * at_cut.any(axis=0)
+    return column, low_size
+
+
+def _means(values: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The mean of each stretch of values, exact where they are all equal."""
+    order = np.argsort(start)
+    bounds, padded = np.column_stack([start, start + size])[order].ravel(), np.append(values, 0)
+    total, low, high = (f.reduceat(padded, bounds)[::2] for f in (np.add, np.minimum, np.maximum))
+    means = np.empty(len(size))
+    means[order] = np.clip(total / size[order], low, high)
+    return means
 
 
 def as_columns(nodes: Nodes, features: Sequence[str]) -> dict[str, pa.Array]:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 # pieces further if they are still skewed.
 SALTS = 16
 
+MAX_BROADCAST_ROWS = 500_000
+
 
 def top_rows(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column], count: int, rank: str
@@ -43,3 +45,13 @@ def salted_join(
     spread = rows.withColumn("_salt", F.expr(f"pmod(hash(`{spread_by}`), {SALTS})"))
     copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
     return spread.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
+    """An inner :func:`salted_join` for heavy ``rows`` and a ``lookup`` of a few numbers per key.
+
+    The lookup is counted first. If it is small it is broadcast, which spares the rows a shuffle.
+    """
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), [*on])
+    return salted_join(rows, lookup.hint("merge"), on, spread_by)

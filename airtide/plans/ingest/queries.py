@@ -7,7 +7,7 @@ from airtide.jobs.service import Service
 from airtide.models.registry import Registry
 from airtide.reports import ingest_health
 from airtide.schema import KEY, MEASURES
-from airtide.session import new_work_folder
+from airtide.session import new_work_folder, side_by_side
 from airtide.sources.inputs import Inputs
 from airtide.sources.store import Store
 
@@ -79,6 +79,9 @@ def _new_store(spark: SparkSession) -> Store:
 def _existing_store(inputs: Inputs) -> Store:
     """A store that holds what the input tables say has been ingested so far."""
     store = _new_store(inputs.spark)
-    ingest.adopt_csv_files(inputs.read("history_lines"), store)
-    ingest.upsert_readings(inputs.read("readings"), store)
+    side_by_side(
+        inputs.spark,
+        lambda: ingest.upsert_readings(inputs.read("readings"), store),
+        lambda: ingest.adopt_csv_files(inputs.read("history_lines"), store),
+    )
     return store

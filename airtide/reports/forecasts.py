@@ -162,9 +162,7 @@ def backtest(readings: DataFrame, forest: Forest | None, hours: int = DEFAULT_HO
 
     ``persistence_mae`` is the error of just repeating the last value, the figure to beat.
     """
-    # Seeds are few bytes but much work, so they are spread over all cores whatever their size.
-    cores = readings.sparkSession.sparkContext.defaultParallelism
-    seeds = daily_seeds(serving_rows(readings)).repartition(cores, *KEY)
+    seeds = daily_seeds(serving_rows(readings))
     scored = _with_actuals(forecast(seeds, forest, hours), hourly_aqi(readings))
     actual, predicted = F.col("actual_aqi"), F.col("pred_aqi")
     return scored.groupBy("step").agg(

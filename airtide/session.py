@@ -1,8 +1,11 @@
-"""The Spark session, and the shared folder in which jobs keep intermediate results."""
+"""The Spark session, its shared folder for intermediate results, and concurrent actions."""
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from airtide.sources import files
@@ -49,3 +52,13 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     filesystem, made_here = files.locate(spark, folder)
     filesystem.deleteOnExit(made_here)
     return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent actions at once, so that one's thin stages do not leave the cluster idle.
+
+    Waits for all of them, then returns their results or raises the first failure.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

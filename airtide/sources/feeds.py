@@ -35,6 +35,11 @@ WEATHER_PROVIDER = Provider("weather", WEATHER)
 AIR_PROVIDER = Provider("air", AIR)
 
 
+def of_feed(responses: DataFrame, feed: str) -> DataFrame:
+    """The responses of one feed. A pair belongs to the feed of its weather response."""
+    return responses.where(F.col("feed") == feed)
+
+
 def parse_responses(responses: DataFrame, provider: Provider) -> DataFrame:
     """Add ``reason``, null if the response is usable, and its arrays ``times`` and ``values``.
 

@@ -14,7 +14,7 @@ from airtide.operators.keys import salted_join
 from airtide.operators.readings import indexed, keyed_inserts
 from airtide.reports.forecasts import errors_by_day, scored_points
 from airtide.schema import LAG_COUNT, doubles
-from airtide.session import stage
+from airtide.session import side_by_side, stage
 from airtide.sources.table import Table, by_day, by_hash
 from airtide.streaming.readings import READING_KEYS, STORED_READINGS
 from airtide.streaming.runner import StreamJob
@@ -97,8 +97,13 @@ def live_errors(log: DataFrame, inserts: DataFrame, scale: Scale, folder: str) -
     errors = Table(spark, f"{folder}/errors", DAILY_ERRORS, key, by_day("forecast_date"))
 
     def merge_batch(batch: DataFrame) -> None:
-        points.insert_absent(batch.where("is_forecast").dropDuplicates(["point_id"]))
-        actuals.upsert(with_aqi(batch.where("NOT is_forecast"), scale), [F.desc("reading_id")])
+        new_points = batch.where("is_forecast").dropDuplicates(["point_id"])
+        new_actuals = with_aqi(batch.where("NOT is_forecast"), scale)
+        side_by_side(
+            spark,
+            lambda: points.insert_absent(new_points),
+            lambda: actuals.upsert(new_actuals, [F.desc("reading_id")]),
+        )
         date = F.to_date("datetime").alias("forecast_date")
         touched = batch.select("location_id", date).distinct()
         stored_points, stored_actuals = (
