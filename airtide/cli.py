@@ -58,6 +58,10 @@ class Run:
             return indexed(self.store.features.read_existing(), self.inputs.scale)
         return self.inputs.indexed_readings()
 
+    def observations(self) -> DataFrame:
+        """The table that the PM2.5 models are trained on."""
+        return self.inputs.read("observations")
+
     def forest(self) -> Forest:
         """The chosen model from ``--registry`` or its copy, else from the input tables."""
         name, version = self.args.model, self.args.model_version
@@ -94,8 +98,8 @@ _TRAININGS = {
     "forecaster": lambda run: training.train_forecaster(run.readings(), run.registry),
     "per-location": lambda run: training.train_per_location(run.readings(), run.registry),
     "aqi-ridge": lambda run: training.train_aqi_ridge(run.readings(), run.registry),
-    "pm25-best": lambda run: training.train_pm25_best(run.inputs.read("observations"), run.registry),
-    "pm25-ridge": lambda run: training.fit_pm25_ridge(run.inputs.read("observations"), run.registry),
+    "pm25-best": lambda run: training.train_pm25_best(run.observations(), run.registry),
+    "pm25-ridge": lambda run: training.fit_pm25_ridge(run.observations(), run.registry),
 }
 _OPTIONS = {
     "input": dict(help="folder of the input tables"),
@@ -204,14 +208,20 @@ def _forecast(run: Run) -> None:
     serving.publish_forecast(rows, run.forest(), run.args.output, run.args.horizon)
 
 
+@_command("forecast-per-location", "registry output", f"horizon store {_TABLE}")
+def _forecast_per_location(run: Run) -> None:
+    """Export every location's forecast by its own forest as CSV."""
+    rows = serving_rows(run.readings())
+    serving.publish_location_forecasts(rows, run.registry, run.args.output, run.args.horizon)
+
+
 @_command("dashboard", "output", f"rolling-window rows store {_TABLE} {_MODEL}")
 def _dashboard(run: Run) -> None:
     """Export everything that the dashboard shows."""
     args, inputs = run.args, run.inputs
-    rows = (run.store if args.store else inputs).readings_or_history()
+    rows = (run.store if args.store else inputs).readings_or_history(inputs.scale)
     serving.refresh_dashboard(
         newest_rows(rows, args.rows) if args.rows else rows,
-        inputs.scale,
         run.forest(),
         args.output,
         args.horizon,
@@ -241,6 +251,12 @@ def _stream(run: Run) -> None:
         job.catch_up()
 
 
+@_command("list-files", "store", _TABLE)
+def _list_files(run: Run) -> None:
+    """Print the files that hold the feature table and the CSV history now."""
+    print(*run.store.features.files(), *run.store.history.files(), sep="\n")
+
+
 @_command("query", "name", "output")
 def _query(run: Run) -> None:
     """Show the first rows of a named query, or write all of them to a new Parquet folder."""

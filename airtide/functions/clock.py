@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 FEED_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d"
 CSV_TIME = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 def parse_time(text: Column, *layouts: str) -> Column:
     """The time that ``text`` spells in one of the layouts; null if it is not a real one."""
@@ -34,6 +36,11 @@ def second_text(time: Column) -> Column:
     return F.substring(time.cast("string"), 1, len("yyyy-MM-dd HH:mm:ss"))
 
 
+def epoch_seconds(name: str) -> Column:
+    """The named time as seconds, with their fraction, since the start of 1970."""
+    return F.expr(f"double(CAST(`{name}` - {_EPOCH} AS decimal(18, 6)))")
+
+
 def hour_number(time: Column | str) -> Column:
     """The clock hour that holds the time, counted from the start of 1970."""
     return F.unix_date(F.to_date(time)) * 24 + F.hour(time)
@@ -41,7 +48,7 @@ def hour_number(time: Column | str) -> Column:
 
 def hour_start(number: Column | str) -> Column:
     """The time at which a numbered clock hour starts."""
-    return plus_hours(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), number)
+    return plus_hours(F.expr(_EPOCH), number)
 
 
 def plus_hours(time: Column, hours: Column | str) -> Column:

@@ -12,7 +12,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtide.models.trees import PackedTrees, matrix, pack
@@ -28,6 +28,11 @@ DEFAULT_MAX_NODES = 8_000_000
 ROWS_PER_GROUP = 50_000
 
 
+def max_nodes(spark: SparkSession) -> int:
+    """The session's bound on the tree nodes in one task."""
+    return int(spark.conf.get(MAX_NODES_SETTING, str(DEFAULT_MAX_NODES)))
+
+
 def feature_vector(features: Sequence[str]) -> Column:
     """The named columns as one array of doubles."""
     return F.expr(f"array({', '.join(f'double(`{name}`)' for name in features)})")
@@ -46,7 +51,7 @@ class Forest:
     def broadcast(self) -> Broadcast | None:
         """The fields of the :class:`PackedTrees`, or None if the forest is too large to send."""
         nodes = self.trees.agg(F.sum(F.size("low_child"))).first()[0]
-        if nodes > _max_nodes(self.trees):
+        if nodes > max_nodes(self.trees.sparkSession):
             return None
         packed = pack(self.trees.toArrow(), self.features)
         return self.trees.sparkSession.sparkContext.broadcast(tuple(packed))
@@ -83,8 +88,9 @@ def predict_by_forest(
     row_parts = rows.groupBy("forest_id").agg(
         F.expr(f"int(ceil(count(*) / {ROWS_PER_GROUP})) AS row_parts")
     )
+    needed = f"ceil(sum(size(low_child)) / {max_nodes(trees.sparkSession)})"
     tree_parts = trees.groupBy("forest_id").agg(
-        F.expr(f"int(least(ceil(sum(size(low_child)) / {_max_nodes(trees)}), count(*))) AS tree_parts")
+        F.expr(f"int(least({needed}, count(*))) AS tree_parts")
     )
     parts = stage(row_parts.join(tree_parts, "forest_id"))
     vectors = rows.select(
@@ -120,7 +126,3 @@ def predict_by_forest(
         .groupBy(*key)
         .agg(F.expr("least(greatest(sum(total) / sum(trees), min(low)), max(high))").alias(name))
     )
-
-
-def _max_nodes(trees: DataFrame) -> int:
-    return int(trees.sparkSession.conf.get(MAX_NODES_SETTING, str(DEFAULT_MAX_NODES)))

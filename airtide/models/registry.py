@@ -14,13 +14,17 @@ from pyspark.sql import functions as F
 from airtide.functions.clock import time_literal
 from airtide.models.forest import Forest
 from airtide.models.ridge import Ridge
-from airtide.schema import FEATURES, align, from_records
+from airtide.models.training import TREES
+from airtide.operators.keys import first_row
+from airtide.schema import FEATURES, align, empty, from_records
 from airtide.sources.inputs import MODEL_VERSIONS, TREE_NODES
 from airtide.sources.table import Table, by_hash
 
 log = logging.getLogger(__name__)
 
 FORECASTER = "aqi_forest"
+# A location's own forest is registered under this prefix followed by its id.
+LOCATION_FOREST = "aqi_forest_location_"
 RANDOM_FOREST = "Random Forest"
 RIDGE_REGRESSION = "Ridge Regression"
 
@@ -129,6 +133,19 @@ class Registry:
         trees = saved.where(F.col("forest_id") == chosen.forest_id)
         return Forest(trees, features, chosen.model_id, chosen.model_version)
 
+    def location_trees(self) -> DataFrame:
+        """The trees of every location's newest own forest, with its id as ``forest_id``."""
+        own = self.versions.read().where(F.col("model_name").startswith(LOCATION_FOREST))
+        newest = first_row(own, ["model_name"], [F.desc("model_version")])
+        # One artifact holds all forests of a training run.
+        artifacts = newest.agg(F.collect_set("artifact")).first()[0]
+        if not artifacts:
+            return empty(self.spark, TREES)
+        saved = self.spark.read.parquet(*(f"{self.path}/{artifact}" for artifact in artifacts))
+        folder = F.regexp_extract("_metadata.file_path", "(artifacts/[^/]+)/[^/]+$", 1)
+        located = saved.withColumn("artifact", folder)
+        return located.join(newest, ["artifact", "forest_id"], "left_semi").drop("artifact")
+
 
 def save_copy(forest: Forest, path: str) -> None:
     """Keep a forest outside the registry, in place of any earlier copy there."""

@@ -65,8 +65,8 @@ def grow(
         batch, waiting = waiting[is_largest], waiting[~is_largest]
         places = start[batch, None] + np.arange(size[batch[0]])
         column, low_size = _best_splits(keys, label_bits, y, members[places], min_leaf_rows)
-        gains = low_size > 0
-        batch, places, column, low_size = batch[gains], places[gains], column[gains], low_size[gains]
+        cut = low_size > 0
+        batch, places, column, low_size = batch[cut], places[cut], column[cut], low_size[cut]
 
         by_value = np.argsort(x[members[places], column[:, None]], axis=1)
         members[places] = members[start[batch, None] + by_value]
@@ -76,8 +76,10 @@ def grow(
         feature[batch], threshold[batch] = column, np.where(midpoint < over, midpoint, under)
 
         children = used + np.arange(2 * len(batch)).reshape(2, -1)
-        tree[children], node[children] = tree[batch], (2 * node[batch], 2 * node[batch] + 1)
-        start[children], size[children] = (start[batch], first_high), (low_size, size[batch] - low_size)
+        tree[children] = tree[batch]
+        node[children] = 2 * node[batch], 2 * node[batch] + 1
+        start[children] = start[batch], first_high
+        size[children] = low_size, size[batch] - low_size
         waiting, used = np.append(waiting, divisible(children.ravel())), used + children.size
 
     value = _means(y[members], start[:used], size[:used])
@@ -113,8 +115,7 @@ def _best_splits(
         residual_sums = (((below[:, None] <= below) - below / size) * weight).astype(np.float32)
 
     column, low_size = np.zeros((2, len(rows)), np.int64)
-    step = max(1, _PIECE // (len(keys) * size))
-    for part in (slice(first, first + step) for first in range(0, len(rows), step)):
+    for part in _pieces(len(rows), len(keys) * size):
         lined_up = keys.take(rows[part], axis=1) | labels[part]
         lined_up.sort()
         gain = (lined_up & top).astype(np.int32).astype(np.float32)
@@ -147,7 +148,8 @@ def as_columns(nodes: Nodes, features: Sequence[str]) -> dict[str, pa.Array]:
     order = np.argsort(address)
     address, nodes = address[order], Nodes(*(field[order] for field in nodes))
     bounds = np.append(np.flatnonzero(nodes.node == 1), len(address))
-    position = np.searchsorted(address, address + nodes.node) - np.repeat(bounds[:-1], np.diff(bounds))
+    root = np.repeat(bounds[:-1], np.diff(bounds))
+    position = np.searchsorted(address, address + nodes.node) - root
     is_leaf = nodes.feature < 0
     flat = {
         "feature": pa.array(["", *features]).take(nodes.feature + 1),
@@ -164,6 +166,7 @@ class PackedTrees(NamedTuple):
     """Stored trees laid end to end, for walking many rows through all of them at once."""
 
     roots: np.ndarray
+    depths: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
     children: np.ndarray
@@ -174,20 +177,17 @@ class PackedTrees(NamedTuple):
     def leaf_sums(self, x: np.ndarray) -> np.ndarray:
         """Per row, the sum over all trees of the leaf that it reaches."""
         sums = np.zeros(len(x))
-        for first in range(0, len(x), 2_048):
-            block = x[first : first + 2_048]
-            cells, starts = block.ravel(), np.arange(len(block)) * block.shape[1]
-            step = _PIECE // len(block)
-            for tree in range(0, len(self.roots), step):
-                node = np.repeat(self.roots[tree : tree + step, None], len(block), axis=1)
-                while True:
-                    high = cells.take(starts + self.feature.take(node)) > self.threshold.take(node)
-                    node, previous = self.children.take(2 * node + high).astype(np.int64), node
-                    if np.array_equal(node, previous):
-                        break
+        for rows in _pieces(len(x), x.shape[1]):
+            values, row_start = x[rows].ravel(), np.arange(len(sums[rows])) * x.shape[1]
+            for trees in _pieces(len(self.roots), 4 * len(row_start)):
+                node = np.repeat(self.roots[trees, None], len(row_start), axis=1)
+                for _ in range(self.depths[trees].max()):
+                    tested = _pick(values, row_start + _pick(self.feature, node))
+                    goes_high = tested > _pick(self.threshold, node)
+                    node = _pick(self.children, node + node + goes_high).astype(np.int64)
                 # Adding tree by tree keeps a row's sum independent of the rows beside it.
                 for leaves in self.value.take(node):
-                    sums[first : first + len(block)] += leaves
+                    sums[rows] += leaves
         return sums
 
     def predict(self, x: np.ndarray) -> np.ndarray:
@@ -212,9 +212,14 @@ def pack(trees: pa.Table, features: Sequence[str]) -> PackedTrees:
     feature = np.where(is_leaf, 0, named.fill_null(-1).to_numpy()).astype(np.int16)
     if (feature < 0).any():
         raise ValueError("a tree splits on a feature that the rows do not have")
-    value = flat("node_value")
+    depth, level = np.zeros(len(is_leaf), np.int32), roots
+    while len(level := level[~is_leaf[level]]):
+        depth[children[level]] = depth[level, None] + 1
+        level = children[level].ravel()
+    value, by_id = flat("node_value"), np.argsort(trees["tree_id"].to_numpy())
     return PackedTrees(
-        roots[np.argsort(trees["tree_id"].to_numpy())],
+        roots[by_id],
+        np.maximum.reduceat(depth, roots)[by_id],
         feature,
         flat("threshold"),
         children.ravel(),
@@ -222,3 +227,13 @@ def pack(trees: pa.Table, features: Sequence[str]) -> PackedTrees:
         lowest=value[is_leaf].min(),
         highest=value[is_leaf].max(),
     )
+
+
+def _pick(values: np.ndarray, indices: np.ndarray) -> np.ndarray:
+    """``values[indices]`` by NumPy's fastest way; the indices are known to be in range."""
+    return values.take(indices, mode="wrap")
+
+
+def _pieces(count: int, elements_each: int) -> list[slice]:
+    step = max(1, _PIECE // elements_each)
+    return [slice(first, first + step) for first in range(0, count, step)]

@@ -48,8 +48,8 @@ def sub_indices(readings: DataFrame, scale: Scale) -> DataFrame:
     ``status`` is ``in_band``, or says why there is no band: ``missing``, ``below`` or ``above``
     all bands, or in a ``gap`` between two.
     """
-    lookups = F.array(*(_look_up(pollutant) for pollutant in scale))
-    return readings.withColumn("_lookups", unfused(lookups)).select(*KEY, F.inline_outer("_lookups"))
+    lookups = unfused(F.array(*(_look_up(pollutant) for pollutant in scale)))
+    return readings.withColumn("_lookups", lookups).select(*KEY, F.inline_outer("_lookups"))
 
 
 def _look_up(pollutant: Pollutant) -> Column:

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from airtide.functions.clock import calendar_features
 from airtide.functions.numbers import all_finite, null_count
+from airtide.operators.columns import unfused
 from airtide.operators.hourly import continuous_aqi, with_hour_start
-from airtide.operators.imputation import fill_across
+from airtide.operators.imputation import filled_across
 from airtide.operators.keys import newest_rows
 from airtide.operators.series import ending_a_run, with_lags
 from airtide.operators.splits import chronological_side
-from airtide.schema import FEATURES, KEY, LAG_COUNT, LAGS, MODEL_MEASURES
+from airtide.schema import CALENDAR, FEATURES, KEY, LAG_COUNT, LAGS, MODEL_MEASURES
 
 
 def is_usable() -> Column:
@@ -62,12 +63,18 @@ def serving_rows(readings: DataFrame) -> DataFrame:
 
 def filled_frame(readings: DataFrame) -> DataFrame:
     """Model features without nulls for every reading; ``filled_features`` counts the repairs."""
-    features = (
+    # The calendar stands between measures and lags and is never null, so no fill reaches past it.
+    repairs = {
+        "filled_features": unfused(null_count(MODEL_MEASURES + LAGS)),
+        **filled_across(MODEL_MEASURES),
+        **filled_across(LAGS, otherwise=CALENDAR[-1]),
+    }
+    return (
         with_lags(readings, "aqi", LAG_COUNT)
         .withColumns(calendar_features("datetime"))
-        .select(*KEY, null_count(MODEL_MEASURES + LAGS).alias("filled_features"), *FEATURES)
+        .withColumns(repairs)
+        .select(*KEY, "filled_features", *FEATURES)
     )
-    return fill_across(features, FEATURES)
 
 
 def clock_lag_frame(readings: DataFrame) -> DataFrame:

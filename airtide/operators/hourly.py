@@ -77,11 +77,10 @@ def resample(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def resample_and_interpolate(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
     """:func:`resample` with holes interpolated; ``filled_measures`` counts those of the row."""
-    grid = with_empty_hours(hourly_means(readings, columns)).withColumn("_holes", null_count(columns))
+    grid = with_empty_hours(hourly_means(readings, columns))
+    filled = interpolate(grid.withColumn("_holes", null_count(columns)), columns)
     filled_measures = (F.col("_holes") - null_count(columns)).alias("filled_measures")
-    return with_hour_start(interpolate(grid, columns)).select(
-        "location_id", "hour_start", filled_measures, *columns
-    )
+    return with_hour_start(filled).select("location_id", "hour_start", filled_measures, *columns)
 
 
 def continuous_aqi(readings: DataFrame) -> DataFrame:

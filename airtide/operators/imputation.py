@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtide.functions.numbers import null_count
@@ -11,8 +11,9 @@ from airtide.schema import KEY, MEASURES, POLLUTANTS
 
 
 def column_means(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
-    """The mean of each column that has any value."""
-    means = rows.selectExpr(*(f"avg(`{c}`) AS `{c}`" for c in columns)).first()
+    """The mean of each column that has any value; exactly that value if it is constant."""
+    bounded = (f"least(greatest(avg(`{c}`), min(`{c}`)), max(`{c}`)) AS `{c}`" for c in columns)
+    means = rows.selectExpr(*bounded).first()
     return {name: mean for name, mean in means.asDict().items() if mean is not None}
 
 
@@ -21,19 +22,16 @@ def fill_with(rows: DataFrame, values: dict[str, float]) -> DataFrame:
     return rows.withColumns({c: F.coalesce(c, F.lit(value)) for c, value in values.items()})
 
 
-def fill_across(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Give each null the nearest non-null value to its left in the same row, else 0."""
-    types = dict(rows.dtypes)
-    values = ", ".join(f"double(`{c}`)" for c in columns)
-    from_left = "aggregate(slice(_raw, 1, i), 0D, (left, v) -> coalesce(v, left))"
-    return (
-        rows.selectExpr("*", f"array({values}) AS _raw")
-        .selectExpr("*", f"transform(_raw, (own, i) -> coalesce(own, {from_left})) AS _filled")
-        .withColumns(
-            {c: F.expr(f"CAST(get(_filled, {i}) AS {types[c]})") for i, c in enumerate(columns)}
-        )
-        .drop("_raw", "_filled")
-    )
+def filled_across(columns: Sequence[str], otherwise: str = "0D") -> dict[str, Column]:
+    """Each column with nulls taken from the nearest column to its left that has a value.
+
+    ``otherwise`` is SQL for the value to take if there is none.
+    """
+    leftwards, filled = [otherwise], {}
+    for name in columns:
+        leftwards.insert(0, f"`{name}`")
+        filled[name] = F.expr(f"coalesce({', '.join(leftwards)})")
+    return filled
 
 
 def impute_readings(readings: DataFrame) -> DataFrame:

@@ -4,12 +4,12 @@ A window partitioned by location alone would hand a busy location to a single ta
 series is cut into blocks of time instead, and each operator takes the same three steps:
 
 1. reduce every block to a summary of fixed size;
-2. run a window over each location's summaries, of which the calendar allows only a few, to make
-   *lead-in rows* that stand for everything before a block;
+2. run a window over each location's summaries to make *lead-in rows*, which stand for everything
+   before a block;
 3. run the real window per block, over its lead-in rows followed by its own rows.
 
-The result is exact for any block width. ``spark.airtide.blockHours`` sets it: lower it if one
-location reports more rows in a block than a task should sort.
+A block is three days of one location, cut finer wherever that would be more than about
+``spark.airtide.blockRows`` rows. Where the cuts fall never affects the result.
 """
 
 from collections.abc import Sequence
@@ -17,10 +17,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtide.functions.clock import hour_number
+from airtide.functions.clock import epoch_seconds, hour_number
+from airtide.schema import KEY
+from airtide.session import input_bytes
 
-BLOCK_HOURS_SETTING = "spark.airtide.blockHours"
-DEFAULT_BLOCK_HOURS = 72
+BLOCK_ROWS_SETTING = "spark.airtide.blockRows"
+DEFAULT_BLOCK_ROWS = 250_000
+
+# Long enough that the lead-in rows of an hourly series are few beside its own.
+PERIOD_HOURS = 72
+
+# Bounds on the list of crowded periods, which is broadcast, and on the blocks in one of them.
+_MAX_CROWDED_PERIODS = 100_000
+_MAX_CUTS = 1_000_000
+_PROBES_PER_BLOCK = 100
+_BYTES_PER_ROW = 512
 
 _BLOCK = ("location_id", "_block")
 _BLOCKS = "PARTITION BY location_id ORDER BY _block"
@@ -137,8 +148,39 @@ def forward_fill(
 
 
 def _with_block(rows: DataFrame) -> DataFrame:
-    width = int(rows.sparkSession.conf.get(BLOCK_HOURS_SETTING, str(DEFAULT_BLOCK_HOURS)))
-    return rows.withColumn("_block", F.floor(hour_number("datetime") / width))
+    """Add ``_block``, a number that never falls as a location's time goes on."""
+    block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+    periods = rows.withColumn("_block", F.floor(hour_number("datetime") / PERIOD_HOURS))
+    if input_bytes(rows) <= block_rows * _BYTES_PER_ROW:
+        return periods
+    part = F.width_bucket(epoch_seconds("datetime"), "_first", "_last", "_parts")
+    return (
+        periods.join(F.broadcast(_crowded(periods, block_rows)), [*_BLOCK], "left")
+        .withColumn("_block", F.col("_block") * (_MAX_CUTS + 2) + F.coalesce(part, F.lit(0)))
+        .select(*periods.columns)
+    )
+
+
+def _crowded(periods: DataFrame, block_rows: int) -> DataFrame:
+    """The periods that are too full: the span of their rows and into how many parts to cut it.
+
+    Like a range partitioner, this judges from probes. They are chosen by a hash of the key, so the
+    choice reaches the scan and is the same in every retry.
+    """
+    rows_per_probe = max(1, block_rows // _PROBES_PER_BLOCK)
+    parts = F.ceil(F.count("*") * rows_per_probe / block_rows)
+    return (
+        periods.where(F.pmod(F.xxhash64(*KEY), rows_per_probe) == 0)
+        .groupBy(*_BLOCK)
+        .agg(
+            F.min(epoch_seconds("datetime")).alias("_first"),
+            F.max(epoch_seconds("datetime")).alias("_last"),
+            F.least(parts, F.lit(_MAX_CUTS)).alias("_parts"),
+        )
+        .where("_parts > 1")
+        .orderBy(F.desc("_parts"), *_BLOCK)
+        .limit(_MAX_CROWDED_PERIODS)
+    )
 
 
 def _in_block(tie_breaker: str | None = None) -> str:

@@ -6,7 +6,16 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-TOPICS = ("feeds", "ingest", "readings", "air_quality", "features", "models", "forecasts", "streams")
+TOPICS = (
+    "feeds",
+    "ingest",
+    "readings",
+    "air_quality",
+    "features",
+    "models",
+    "forecasts",
+    "streams",
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

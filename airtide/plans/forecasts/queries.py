@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtide.jobs import serving
+from airtide.jobs import serving, training
 from airtide.models import forecast
 from airtide.models.registry import Registry, stored_forest
 from airtide.operators.frames import latest_seeds, serving_rows
@@ -33,12 +33,19 @@ def retrain_and_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return points.select("location_id", "step", "datetime", "model_version", "pred_aqi", "category")
 
 
+def forecast_by_location_forests(spark: SparkSession, folder: str) -> DataFrame:
+    """Train a forest per location, then forecast each location's next 72 hours by its own."""
+    readings, work = Inputs(spark, folder).indexed_readings(), new_work_folder(spark, "own-forests")
+    registry = Registry(spark, f"{work}/registry")
+    training.train_per_location(readings, registry)
+    return serving.publish_location_forecasts(serving_rows(readings), registry, f"{work}/forecast")
+
+
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Export the dashboard's data; each location's current index, trend and three-day outlook."""
     inputs = Inputs(spark, folder)
     return serving.refresh_dashboard(
-        inputs.readings_or_history(),
-        inputs.scale,
+        inputs.readings_or_history(inputs.scale),
         stored_forest(*inputs.models()),
         new_work_folder(spark, "dashboard"),
         palette=inputs.palette,

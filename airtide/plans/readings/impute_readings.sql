@@ -8,6 +8,7 @@ FROM (
            list_count([*$pollutants]) AS own_pollutants,
            list_count([*$other_measures]) AS own_others,
            coalesce($pollutants, avg($pollutants) OVER ()),
-           last_value($other_measures IGNORE NULLS) OVER (PARTITION BY location_id ORDER BY datetime)
+           last_value($other_measures IGNORE NULLS)
+               OVER (PARTITION BY location_id ORDER BY datetime)
     FROM current_readings
 )

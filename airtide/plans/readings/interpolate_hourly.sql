@@ -10,7 +10,10 @@ WITH cells AS (
 ), hours AS (
     SELECT location_id, hour_start, (count(amount) - count(own))::INT AS filled_measures,
            map_from_entries(list((measure, amount))) AS amounts
-    FROM (SELECT *, coalesce(own, v0 + (v1 - v0) * (t - t0) / (t1 - t0), v0) AS amount FROM neighbours)
+    FROM (
+        SELECT *, coalesce(own, v0 + (v1 - v0) * (t - t0) / (t1 - t0), v0) AS amount
+        FROM neighbours
+    )
     GROUP BY ALL
 )
 SELECT * EXCLUDE (amounts), $amounts_as_columns FROM hours

@@ -12,7 +12,8 @@ WITH headed AS (
 ), parsed AS (
     SELECT *,
            CASE WHEN regexp_full_match(time_text, '\d{4}-\d\d-\d\d( \d\d:|T)\d\d:\d\d')
-                THEN try_strptime(time_text, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M']) END AS datetime,
+                THEN try_strptime(time_text, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M'])
+           END AS datetime,
            [CASE WHEN regexp_full_match(t, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
                       AND isfinite(try_cast(t AS DOUBLE)) THEN t::DOUBLE END
             FOR t IN texts] AS numbers

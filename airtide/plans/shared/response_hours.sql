@@ -5,7 +5,8 @@ WITH series AS (
     FROM checked_responses WHERE reason IS NULL
 ), cells AS (
     SELECT * EXCLUDE (times, elements), unnest(range(len(times)))::INT AS hour_index,
-           unnest(times) AS datetime, trim(unnest(json_extract_string(elements, '$$[*]')), ' ') AS text
+           unnest(times) AS datetime,
+           trim(unnest(json_extract_string(elements, '$$[*]')), ' ') AS text
     FROM series
 )
 SELECT * EXCLUDE (measure, text),

@@ -43,7 +43,8 @@ def stream_forecast_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """72-hour forecasts that are renewed whenever a location's readings change."""
     inputs, work = _places(spark, folder)
     forest = stored_forest(*inputs.models())
-    return forecasts.live_forecasts(inputs.stream("readings"), inputs.scale, forest, work).catch_up()
+    job = forecasts.live_forecasts(inputs.stream("readings"), inputs.scale, forest, work)
+    return job.catch_up()
 
 
 def stream_forecast_errors(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,6 @@ from airtide.functions.clock import hour_start, minute_text, month_start, week_f
 from airtide.functions.numbers import one_decimal_text, settled
 from airtide.functions.scale import POLLUTANT_NAMES, Scale, pollutant_name
 from airtide.operators.aqi import aqi_columns
-from airtide.operators.columns import with_column_once
 from airtide.operators.hourly import (
     continuous_aqi,
     hourly_aqi,
@@ -29,17 +28,16 @@ DEFAULT_ROLLING_WINDOW = 24
 def understated(readings: DataFrame, scale: Scale) -> DataFrame:
     """Readings whose index would be higher if no concentration could fall outside the bands."""
     closed_aqi, leader = aqi_columns(scale, close_gaps=True)
-    closed = F.struct(closed_aqi.alias("aqi"), leader.alias("leader"))
     return (
-        with_column_once(readings, "closed", closed)
-        .where("closed.aqi > aqi OR (closed.aqi IS NOT NULL AND aqi IS NULL)")
+        readings.withColumn("closed_aqi", closed_aqi)
+        .where("closed_aqi > coalesce(aqi, double('-Infinity'))")
         .select(
             *KEY,
             "aqi",
             category(F.col("aqi")).alias("category"),
-            F.col("closed.aqi").alias("closed_aqi"),
-            pollutant_name(F.col("closed.leader")).alias("closed_pollutant"),
-            category(F.col("closed.aqi")).alias("closed_category"),
+            "closed_aqi",
+            pollutant_name(leader).alias("closed_pollutant"),
+            category(F.col("closed_aqi")).alias("closed_category"),
         )
     )
 
@@ -95,7 +93,7 @@ def daily_summary(readings: DataFrame) -> DataFrame:
 
 
 def category_hours(readings: DataFrame) -> DataFrame:
-    """Per location and month, the hours in each category; hours without an index are ``No data``."""
+    """Per location and month, the hours in each category; those without an index are no data."""
     counts = (
         with_empty_hours(hourly_means(readings, ["aqi"]))
         .withColumn("aqi", settled(F.col("aqi")))
@@ -192,6 +190,9 @@ def monthly_quantiles(readings: DataFrame, rank_error: float = 0.0002) -> DataFr
         .selectExpr("month_start", "inline_outer(summaries)")
         .where("value_count > 0")
         .selectExpr(
-            "* EXCEPT (estimates)", "estimates[0] AS p50", "estimates[1] AS p95", "estimates[2] AS p99"
+            "* EXCEPT (estimates)",
+            "estimates[0] AS p50",
+            "estimates[1] AS p95",
+            "estimates[2] AS p99",
         )
     )

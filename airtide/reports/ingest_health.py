@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtide.functions.clock import hour_number, hour_start
+from airtide.functions.clock import hour_start
 from airtide.functions.numbers import finite
 from airtide.operators.columns import summarize_columns, with_column_once
 from airtide.operators.hourly import hourly_means, with_next_hour
@@ -19,43 +19,42 @@ _SKETCH_BITS = 14
 def feed_join_audit(weather: DataFrame, air: DataFrame) -> DataFrame:
     """Per fetch, how many hours an inner join of its two responses keeps, loses or multiplies."""
 
-    def times_of(responses: DataFrame, provider: Provider) -> DataFrame:
+    def side(responses: DataFrame, provider: Provider) -> DataFrame:
         return parse_responses(responses.dropDuplicates(["fetch_id"]), provider).selectExpr(
             "fetch_id",
             "location_id",
-            f"{provider == WEATHER_PROVIDER} AS is_weather",
-            "reason IS NULL AS usable",
+            "IF(reason IS NULL, 'usable', 'unusable') AS state",
             "IF(reason IS NULL, times, NULL) AS times",
         )
 
-    def state(side: str) -> str:
-        usable = f"bool_or({side}_usable)"
-        return f"CASE WHEN {usable} THEN 'usable' WHEN NOT {usable} THEN 'unusable' ELSE 'absent' END"
-
-    per_time = (
-        times_of(weather, WEATHER_PROVIDER)
-        .unionByName(times_of(air, AIR_PROVIDER))
-        .withColumn("time", F.explode_outer("times"))
-        .groupBy("fetch_id", "time")
-        .agg(
-            F.expr("max(location_id) FILTER (WHERE is_weather) AS weather_location"),
-            F.expr("max(location_id) FILTER (WHERE NOT is_weather) AS air_location"),
-            F.expr("bool_or(usable) FILTER (WHERE is_weather) AS weather_usable"),
-            F.expr("bool_or(usable) FILTER (WHERE NOT is_weather) AS air_usable"),
-            F.expr("count(time) FILTER (WHERE is_weather) AS weather"),
-            F.expr("count(time) FILTER (WHERE NOT is_weather) AS air"),
+    def occurrences(times: str) -> str:
+        return f"bigint(size({times}) - size(array_remove({times}, t)))"
+
+    fetches = (
+        side(weather, WEATHER_PROVIDER)
+        .alias("w")
+        .join(side(air, AIR_PROVIDER).alias("a"), "fetch_id", "full")
+        .selectExpr(
+            "fetch_id",
+            "coalesce(w.location_id, a.location_id) AS location_id",
+            "coalesce(w.state, 'absent') AS weather_state",
+            "coalesce(a.state, 'absent') AS air_state",
+            "coalesce(w.times, array()) AS weather",
+            "coalesce(a.times, array()) AS air",
         )
+        .withColumn("shared", F.array_intersect("weather", "air"))
     )
-    return per_time.groupBy("fetch_id").agg(
-        F.expr("coalesce(max(weather_location), max(air_location)) AS location_id"),
-        F.expr(f"{state('weather')} AS weather_state"),
-        F.expr(f"{state('air')} AS air_state"),
-        F.expr("sum(weather) AS weather_rows"),
-        F.expr("sum(air) AS air_rows"),
-        F.expr("count_if(weather > 0 AND air > 0) AS shared_hours"),
-        F.expr("count_if(weather > 0 AND air = 0) AS weather_only"),
-        F.expr("count_if(weather = 0 AND air > 0) AS air_only"),
-        F.expr("sum(weather * air) AS joined_rows"),
+    has_repeats = "weather_rows + air_rows > weather_only + air_only + 2 * shared_hours"
+    matches = f"{occurrences('weather')} * {occurrences('air')}"
+    products = f"aggregate(shared, 0L, (total, t) -> total + {matches})"
+    return fetches.selectExpr(
+        "* EXCEPT (weather, air, shared)",
+        "bigint(size(weather)) AS weather_rows",
+        "bigint(size(air)) AS air_rows",
+        "bigint(size(shared)) AS shared_hours",
+        "size(array_distinct(weather)) - shared_hours AS weather_only",
+        "size(array_distinct(air)) - shared_hours AS air_only",
+        f"IF({has_repeats}, {products}, shared_hours) AS joined_rows",
     )
 
 

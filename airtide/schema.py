@@ -29,7 +29,8 @@ POLLUTANTS = ("pm10", "pm2_5", "carbon_monoxide", "nitrogen_dioxide", "sulphur_d
 AIR = (*POLLUTANTS, "aerosol_optical_depth", "dust", "uv_index")
 MEASURES = (*WEATHER, *AIR)
 
-KEY = ("location_id", "datetime")
+KEY_TYPES = {"location_id": "bigint", "datetime": "timestamp_ntz"}
+KEY = tuple(KEY_TYPES)
 
 # Inputs of the AQI forecaster, in model order. Particulates are left out because they nearly
 # always determine the index of the same hour.
@@ -83,8 +84,8 @@ def empty(spark: SparkSession, schema: Schema) -> DataFrame:
 
 def from_records(spark: SparkSession, records: Iterable[Mapping], schema: Schema) -> DataFrame:
     """A frame of a few records, such as a model's terms. Absent fields are null."""
-    table = pa.Table.from_pylist([{name: record.get(name) for name in schema} for record in records])
-    return spark.createDataFrame(table, ddl(schema))
+    complete = [{name: record.get(name) for name in schema} for record in records]
+    return spark.createDataFrame(pa.Table.from_pylist(complete), ddl(schema))
 
 
 def verify(rows: DataFrame, schema: Schema) -> None:

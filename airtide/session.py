@@ -54,6 +54,12 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files behind ``rows``, found without running a job."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent actions at once, so that one's thin stages do not leave the cluster idle.
 

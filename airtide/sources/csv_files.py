@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from airtide.schema import Schema, ddl
 from airtide.sources import files
 
-_EDITION = "export-"
-
 
 def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Write a new folder of CSV files from which every value reads back unchanged.
@@ -33,20 +31,16 @@ def export_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     marks it with ``_SUCCESS``. A run that stops early leaves the previous export in force.
     """
     spark = rows.sparkSession
-    editions = _editions(spark, path)
-    number = int(editions[-1].removeprefix(_EDITION)) + 1 if editions else 1
-    folder = f"{path}/{_EDITION}{number:06d}"
+    last = files.last_match(spark, f"{path}/export-*")
+    number = int(last.rpartition("-")[2]) + 1 if last else 1
+    folder = f"{path}/export-{number:06d}"
     write_csv(rows, folder, partition_by)
     return read_csv(spark, folder, dict(rows.dtypes)).select(*rows.columns)
 
 
 def current_export(spark: SparkSession, path: str) -> str:
     """The folder of the newest finished export at ``path``."""
-    for name in reversed(_editions(spark, path)):
-        if files.exists(spark, f"{path}/{name}/_SUCCESS"):
-            return f"{path}/{name}"
-    raise FileNotFoundError(f"no finished export at {path}")
-
-
-def _editions(spark: SparkSession, path: str) -> list[str]:
-    return [name for name in files.names_in(spark, path) if name.startswith(_EDITION)]
+    marker = files.last_match(spark, f"{path}/export-*/_SUCCESS")
+    if marker is None:
+        raise FileNotFoundError(f"no finished export at {path}")
+    return f"{path}/{marker.split('/')[-2]}"

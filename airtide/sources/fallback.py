@@ -8,7 +8,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtide.operators.readings import with_fallback
+from airtide.functions.scale import Scale
+from airtide.operators.readings import indexed, with_fallback
 
 log = logging.getLogger(__name__)
 
@@ -19,11 +20,12 @@ class NoReadingsError(RuntimeError):
     """Neither the feature table nor the CSV history can be read."""
 
 
-def load_readings(open_table: Opener, open_csv: Opener) -> DataFrame:
+def load_readings(open_table: Opener, open_csv: Opener, scale: Scale | None = None) -> DataFrame:
     """Each location's readings from the table, or from the CSV history if the table has none.
 
     ``source`` says which: ``table`` or ``csv``. A source that cannot be opened is reported and
-    left out; if neither can, :class:`NoReadingsError` gives both causes.
+    left out; if neither can, :class:`NoReadingsError` gives both causes. With a ``scale`` each
+    source is :func:`indexed` on its own, since only one of them may bring an index along.
     """
     opened, failures = [], []
     for source, open_source in (("table", open_table), ("csv", open_csv)):
@@ -34,4 +36,6 @@ def load_readings(open_table: Opener, open_csv: Opener) -> DataFrame:
             log.warning("cannot read readings from %s", failures[-1])
     if not opened:
         raise NoReadingsError(f"no source of readings can be read ({'; '.join(failures)})")
+    if scale is not None:
+        opened = [indexed(rows, scale) for rows in opened]
     return with_fallback(*opened) if len(opened) == 2 else opened[0]

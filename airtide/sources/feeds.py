@@ -66,15 +66,11 @@ def parse_responses(responses: DataFrame, provider: Provider) -> DataFrame:
 def feed_rows(responses: DataFrame, provider: Provider) -> DataFrame:
     """One typed row per array position (``hour_index``) of each usable response."""
     return (
-        _usable(responses, provider)
+        parse_responses(_answered(responses), provider)
+        .where("reason IS NULL")
+        .selectExpr("*", "posexplode(arrays_zip(times, values)) AS (hour_index, at)")
         .selectExpr(
-            "fetch_id",
-            "location_id",
-            "feed",
-            "posexplode(arrays_zip(times, values)) AS (hour_index, hour)",
-        )
-        .selectExpr(
-            "fetch_id", "hour_index", "location_id", "feed", "hour.times AS datetime", "hour.values.*"
+            "fetch_id", "hour_index", "location_id", "feed", "at.times AS datetime", "at.values.*"
         )
         .withColumns(finite_columns(provider.measures))
     )
@@ -97,19 +93,10 @@ def usable_pairs(weather: DataFrame, air: DataFrame) -> DataFrame:
     It has the weather row's columns, ``shared_times`` (those in both bodies, once each) and each
     side's arrays for :func:`joined_hours` and :func:`current_hours`.
     """
-
-    def side(responses: DataFrame, provider: Provider, *kept: str) -> DataFrame:
-        # Reversed, so that a search finds the last position of a repeated time, which wins.
-        return _usable(responses, provider).select(
-            *kept,
-            F.reverse("times").alias(f"{provider.name}_times"),
-            F.reverse("values").alias(f"{provider.name}_values"),
-        )
-
-    described = [name for name in weather.columns if name != "body"]
-    pairs = side(weather, WEATHER_PROVIDER, *described).join(
-        side(air, AIR_PROVIDER, "fetch_id").hint("merge"), "fetch_id"
-    )
+    weather_side = _decoded_side(_answered(weather), WEATHER_PROVIDER)
+    # Air bodies are decoded after the join, so that those of other feeds never are.
+    air_bodies = _answered(air).select("fetch_id", "http_status", "body").hint("merge")
+    pairs = _decoded_side(weather_side.join(air_bodies, "fetch_id"), AIR_PROVIDER)
     return pairs.withColumn("shared_times", F.array_intersect("weather_times", "air_times"))
 
 
@@ -132,9 +119,21 @@ def current_hours(pairs: DataFrame) -> DataFrame:
     return _flatten(chosen.selectExpr("fetch_id", "location_id", "fetched_at", "datetime", values))
 
 
-def _usable(responses: DataFrame, provider: Provider) -> DataFrame:
-    answered = responses.where("http_status = 200").dropDuplicates(["fetch_id"])
-    return parse_responses(answered, provider).where("reason IS NULL")
+def _answered(responses: DataFrame) -> DataFrame:
+    return responses.where("http_status = 200").dropDuplicates(["fetch_id"])
+
+
+def _decoded_side(responses: DataFrame, provider: Provider) -> DataFrame:
+    """The usable responses with ``<provider>_times`` and ``<provider>_values`` for their body.
+
+    Both are reversed, so that a search finds the last position of a repeated time, which wins.
+    """
+    usable = parse_responses(responses, provider).where("reason IS NULL")
+    return usable.selectExpr(
+        "* EXCEPT (http_status, body, reason, times, values)",
+        f"reverse(times) AS {provider.name}_times",
+        f"reverse(values) AS {provider.name}_values",
+    )
 
 
 def _values_at(time: str) -> str:

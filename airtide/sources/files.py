@@ -18,12 +18,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it is not there."""
-    filesystem, location = locate(spark, folder)
-    if not filesystem.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in filesystem.listStatus(location))
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The path that comes last by name among those matching a glob, if any does."""
+    filesystem, location = locate(spark, pattern)
+    matches = filesystem.globStatus(location)
+    return matches[-1].getPath().toString() if matches else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:

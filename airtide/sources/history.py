@@ -19,7 +19,8 @@ REJECTIONS = ("surplus_fields", "bad_time")
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the files in ``<folder>/location_id=<id>/``; large files are read in pieces."""
-    pieces = spark.read.schema("value string, location_id bigint").text(folder).select(
+    texts = spark.read.schema("value string, location_id bigint").text(folder)
+    pieces = texts.select(
         F.xxhash64("location_id", "_metadata.file_name").alias("file_id"),
         "location_id",
         F.col("value").alias("line_text"),
@@ -27,8 +28,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         F.monotonically_increasing_id().alias("read_order"),
     )
     # A piece has no more lines than bytes, so these numbers rise from piece to piece as well.
-    in_piece = F.row_number().over(Window.partitionBy("file_id", "first_byte").orderBy("read_order"))
-    line_id = (F.col("first_byte") + in_piece).alias("line_id")
+    piece = Window.partitionBy("file_id", "first_byte").orderBy("read_order")
+    line_id = (F.col("first_byte") + F.row_number().over(piece)).alias("line_id")
     return pieces.select(line_id, "file_id", "location_id", "line_text")
 
 
@@ -72,10 +73,11 @@ def is_lost(text: Column) -> Column:
 def history_rows(lines: DataFrame) -> DataFrame:
     """One row per location and datetime: the ``line_id`` and measures of its last accepted line."""
     accepted = classify_lines(lines).where("status = 'accepted'")
-    last_lines = with_measure_texts(first_row(accepted, KEY, [F.desc("line_id"), F.desc("file_id")]))
+    last_lines = first_row(accepted, KEY, [F.desc("line_id"), F.desc("file_id")])
     return (
-        last_lines.withColumn("_numbers", F.transform("texts", parse_number))
-        .selectExpr(*KEY, "line_id", *(f"get(_numbers, {i}) AS {m}" for i, m in enumerate(MEASURES)))
+        with_measure_texts(last_lines)
+        .withColumn("numbers", F.transform("texts", parse_number))
+        .selectExpr(*KEY, "line_id", *(f"get(numbers, {i}) AS {m}" for i, m in enumerate(MEASURES)))
         .withColumns(finite_columns(MEASURES))
     )
 

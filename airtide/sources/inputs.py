@@ -141,17 +141,19 @@ class Inputs:
         """One row per location and time in the old CSV files."""
         return history_rows(self.read("history_lines"))
 
-    def readings_or_history(self) -> DataFrame:
-        """Per location its current readings, else its CSV rows; ``source`` says which."""
+    def readings_or_history(self, scale: Scale | None = None) -> DataFrame:
+        """Per location its current readings, else its CSV rows; see :func:`load_readings`."""
 
-        def as_stored(name: str) -> DataFrame:
-            # Without a declared schema the footers are read at once, so damage shows here.
-            return self.spark.read.parquet(self.path(name))
+        # Without a declared schema the footers are read at once, so damage shows on opening.
+        def open_table() -> DataFrame:
+            inserts = self.spark.read.parquet(self.path("readings"))
+            return with_all_measures(inserts).where("datetime IS NOT NULL")
 
-        return load_readings(
-            lambda: current_readings(with_all_measures(as_stored("readings"))),
-            lambda: history_rows(as_stored("history_lines")),
-        )
+        def open_csv() -> DataFrame:
+            lines = self.spark.read.parquet(self.path("history_lines"))
+            return history_rows(lines).withColumnRenamed("line_id", "reading_id")
+
+        return current_readings(load_readings(open_table, open_csv, scale)).drop("reading_id")
 
     def current_readings(self) -> DataFrame:
         """One clean reading per location and time."""

@@ -16,6 +16,7 @@ import json
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from pathlib import PurePosixPath
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,12 +62,11 @@ class Table:
 
     def version(self) -> Version:
         """The current version; number 0 before the first write."""
-        names = files.names_in(self.spark, f"{self.path}/versions")
-        newest = max((name for name in names if name.endswith(".json")), default=None)
+        newest = files.last_match(self.spark, f"{self.path}/versions/*.json")
         if newest is None:
             return Version(0, {})
-        listing = files.read_text(self.spark, f"{self.path}/versions/{newest}")
-        return Version(int(newest.removesuffix(".json")), json.loads(listing))
+        listing = json.loads(files.read_text(self.spark, newest))
+        return Version(int(PurePosixPath(newest).stem), listing)
 
     def files(self) -> list[str]:
         """The files that hold the table's rows now."""
@@ -81,7 +81,8 @@ class Table:
         if slices is None:
             return self._read(self.version().slices_by_file)
         wanted = set(slices)
-        return self._read(self.version().files_with(wanted)).where(F.expr(self.slice_by).isin(wanted))
+        rows = self._read(self.version().files_with(wanted))
+        return rows.where(F.expr(self.slice_by).isin(wanted))
 
     def read_existing(self) -> DataFrame:
         """Like :meth:`read`, but a table that has never been written is an error, not empty."""

@@ -105,10 +105,8 @@ def hours(number, start=START):
 
 
 def lines(file_id, location_id, *texts):
-    return [
-        {"line_id": 1000 * file_id + i, "file_id": file_id, "location_id": location_id, "line_text": t}
-        for i, t in enumerate(texts)
-    ]
+    file = {"file_id": file_id, "location_id": location_id}
+    return [{**file, "line_id": 1000 * file_id + i, "line_text": t} for i, t in enumerate(texts)]
 
 
 def awkward():

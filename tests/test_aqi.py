@@ -58,7 +58,10 @@ def test_other_breakpoints_change_the_index(spark):
 
 @pytest.mark.parametrize(
     "bands, complaint",
-    [(tables.breakpoints()[:7], "no bands for PM10"), (tables.breakpoints() * MAX_BANDS, "at most")],
+    [
+        (tables.breakpoints()[:7], "no bands for PM10"),
+        (tables.breakpoints()[:1] * (MAX_BANDS + 1), "at most"),
+    ],
 )
 def test_unfit_breakpoint_tables_are_refused(spark, bands, complaint):
     with pytest.raises(ValueError, match=complaint):

@@ -76,4 +76,5 @@ def test_the_current_hour_never_lies_after_the_fetch(spark):
     weather = [response(i, body(WEATHER, hours(3)), fetched_at=at) for i, at in clocks.items()]
     air = [response(i, body(AIR, hours(3))) for i in clocks]
     polls = feeds.current_hours(feeds.usable_pairs(landed(spark, *weather), landed(spark, *air)))
-    assert {r.fetch_id: r.datetime for r in polls.collect()} == {2: START + HOUR, 3: START + 2 * HOUR}
+    found = {row.fetch_id: row.datetime for row in polls.collect()}
+    assert found == {2: START + HOUR, 3: START + 2 * HOUR}

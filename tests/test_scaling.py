@@ -67,6 +67,14 @@ def test_one_location_is_lagged_in_many_tasks(one_location):
     assert lagged.count() == 8_000 - 24 and largest_task_share(lagged) < 0.3
 
 
+def test_a_burst_within_one_minute_is_lagged_in_many_tasks(one_location, setting):
+    setting(series.BLOCK_ROWS_SETTING, 100)
+    instant = hour_start(F.lit(5)) + F.expr("value * INTERVAL 0.001 SECOND")
+    burst = series.with_lags(one_location.withColumn("datetime", instant), "value", 24)
+    lagged = burst.where("value_lag_24 = value - 24 AND position = value + 1")
+    assert lagged.count() == 8_000 - 24 and largest_task_share(lagged) < 0.3
+
+
 def test_one_key_is_joined_in_many_tasks(one_location):
     sizes = one_location.groupBy("location_id").count()
     assert largest_task_share(salted_join(one_location, sizes, ["location_id"], "value")) < 0.4

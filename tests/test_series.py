@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airtide.operators import hourly, series
-from airtide.operators.imputation import fill_across
+from airtide.operators.imputation import filled_across
 from airtide.schema import KEY, doubles, from_records
 from tests.tables import START
 
@@ -35,16 +35,18 @@ def rows(spark):
     return from_records(spark, records, SCHEMA)
 
 
-@pytest.fixture(params=[1, 72, 1_000_000])
-def any_block_width(request, setting):
-    setting(series.BLOCK_HOURS_SETTING, request.param)
+@pytest.fixture(params=[(1, 1_000), (72, 1_000), (72, 4), (1_000_000, 1_000), (1_000_000, 1)])
+def any_blocks(request, setting, monkeypatch):
+    period_hours, block_rows = request.param
+    monkeypatch.setattr(series, "PERIOD_HOURS", period_hours)
+    setting(series.BLOCK_ROWS_SETTING, block_rows)
 
 
 def in_order(rows, key=KEY):
     return rows.toArrow().to_pandas().sort_values([*key], ignore_index=True)
 
 
-def test_lags_and_positions(rows, any_block_width):
+def test_lags_and_positions(rows, any_blocks):
     wanted = in_order(rows)
     values = wanted.groupby("location_id")["value"]
     wanted["position"] = values.cumcount() + 1
@@ -54,7 +56,7 @@ def test_lags_and_positions(rows, any_block_width):
     pd.testing.assert_frame_equal(in_order(series.with_lags(rows, "value", 5)), wanted)
 
 
-def test_runs_of_known_values(rows, any_block_width):
+def test_runs_of_known_values(rows, any_blocks):
     wanted = in_order(rows)
     values = wanted.groupby("location_id")["value"]
     wanted["value_lag_1"] = values.shift(1)
@@ -64,14 +66,15 @@ def test_runs_of_known_values(rows, any_block_width):
     pd.testing.assert_frame_equal(in_order(found), wanted)
 
 
-def test_forward_fill(rows, any_block_width):
+def test_forward_fill(rows, any_blocks):
     wanted = in_order(rows)
     wanted["value"] = wanted.groupby("location_id")["value"].ffill()
     pd.testing.assert_frame_equal(in_order(series.forward_fill(rows, ["value"])), wanted)
 
 
 def test_resampling_interpolation_and_rolling_mean(rows):
-    means = in_order(rows).set_index("datetime").groupby("location_id")["value"].resample("h").mean()
+    values = in_order(rows).set_index("datetime").groupby("location_id")["value"]
+    means = values.resample("h").mean()
     per_location = means.groupby("location_id")
     grid = hourly.with_empty_hours(hourly.hourly_means(rows, ["value"]))
     rolled = hourly.with_rolling_mean(grid, "value", 3, "rolled")
@@ -88,4 +91,4 @@ def test_resampling_interpolation_and_rolling_mean(rows):
 
 def test_fill_across_takes_the_value_to_the_left(spark):
     row = from_records(spark, [{"b": 1.0, "d": 3.0}], doubles("abcde"))
-    assert tuple(fill_across(row, "abcde").first()) == (0, 1, 1, 3, 3)
+    assert tuple(row.withColumns(filled_across("abcde")).first()) == (0, 1, 1, 3, 3)

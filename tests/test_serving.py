@@ -9,10 +9,11 @@ import pyarrow as pa
 import pytest
 
 from airtide.jobs import serving
-from airtide.jobs.training import AQI_FOREST
+from airtide.jobs.training import AQI_FOREST, train_per_location
 from airtide.models import forecast, forest
 from airtide.models.registry import (
     FORECASTER,
+    LOCATION_FOREST,
     ModelNotFoundError,
     Registry,
     load_for_serving,
@@ -70,7 +71,7 @@ def test_the_advancing_calendar_rolls_over_into_the_next_year(spark, awkward):
 
 
 @pytest.mark.parametrize("advance_calendar", [False, True])
-def test_a_forest_too_large_to_broadcast_forecasts_the_same(spark, awkward, setting, advance_calendar):
+def test_without_a_broadcast_the_forecast_is_the_same(spark, awkward, setting, advance_calendar):
     setting(forest.MAX_NODES_SETTING, 70)
     inputs = Inputs(spark, awkward)
     seeds = latest_seeds(serving_rows(inputs.indexed_readings()))
@@ -80,6 +81,24 @@ def test_a_forest_too_large_to_broadcast_forecasts_the_same(spark, awkward, sett
     assert by_time(rows) == pytest.approx(paths(awkward, 4, advance_calendar))
 
 
+def test_each_location_is_forecast_by_its_newest_own_forest(spark, awkward, setting, tmp_path):
+    readings, registry = Inputs(spark, awkward).indexed_readings(), Registry(spark, str(tmp_path))
+    train_per_location(readings, registry, replace(AQI_FOREST, trees=4))
+    train_per_location(readings.where("location_id = 2"), registry, replace(AQI_FOREST, trees=3))
+    trained = {row.forest_id for row in registry.versions.read().collect()}
+    wanted = {}
+    for seed in expected("forecast_seed_state", awkward).to_pylist():
+        if (location_id := seed["location_id"]) in trained:
+            trees = registry.load(f"{LOCATION_FOREST}{location_id}").trees.toArrow().to_pylist()
+            wanted.update({(location_id, t): v for t, v in brute_force.forecast(trees, seed, 3)})
+    # The smaller bound is too small for the busy location's forest only.
+    for max_nodes in (forest.DEFAULT_MAX_NODES, 250):
+        setting(forest.MAX_NODES_SETTING, max_nodes)
+        seeds = latest_seeds(serving_rows(readings))
+        points = forecast.forecast_by_own_forest(seeds, registry.location_trees(), 3)
+        assert by_time(points.collect()) == pytest.approx(wanted)
+
+
 def test_the_backtest_replays_every_day(spark, awkward):
     trees = brute_force.trees_of(awkward, SERVED)
     seeds = expected("seeds", awkward).sort_by("datetime").to_pylist()
@@ -122,7 +141,7 @@ def test_the_dashboard_serves_from_the_table_and_the_csv_history(spark, awkward,
 
     inputs, folder = Inputs(spark, awkward), str(tmp_path / "dashboard")
     served = stored_forest(*inputs.models())
-    rows = serving.refresh_dashboard(inputs.readings_or_history(), inputs.scale, served, folder)
+    rows = serving.refresh_dashboard(inputs.readings_or_history(inputs.scale), served, folder)
     rows = rows.collect()
     assert len(rows) == 3 * len(last_rows) and {row.source for row in rows} == {"table", "csv"}
     for row in rows:

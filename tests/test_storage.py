@@ -13,7 +13,6 @@ from airtide.sources.table import Table
 from tests.tables import HOUR, START
 
 SCHEMA = {"location_id": "bigint", "datetime": "timestamp_ntz", "id": "bigint", "value": "double"}
-NEWEST = "id"
 
 
 @pytest.fixture(params=[False, True], ids=["parquet", "csv"])
@@ -33,15 +32,15 @@ def content(frame):
 
 def test_upsert_goes_by_order_and_not_by_arrival(spark, table):
     for batch in ([(0, 5, 1.0), (1, 1, 2.0)], [(0, 4, 3.0), (1, 2, None), (2, 3, 4.0)]) * 2:
-        table.upsert(rows(spark, *batch), [F.desc(NEWEST)])
+        table.upsert(rows(spark, *batch), [F.desc("id")])
     assert content(table.read()) == [(0, 5, 1.0), (1, 2, None), (2, 3, 4.0)]
 
 
 def test_a_change_leaves_the_files_of_other_days_alone(spark, table):
-    table.upsert(rows(spark, (0, 1, 1.0)), [F.desc(NEWEST)])
+    table.upsert(rows(spark, (0, 1, 1.0)), [F.desc("id")])
     old_day = set(table.files())
-    table.upsert(rows(spark, (9, 2, 1.0)), [F.desc(NEWEST)])
-    table.upsert(rows(spark, (9, 3, 1.0)), [F.desc(NEWEST)])
+    table.upsert(rows(spark, (9, 2, 1.0)), [F.desc("id")])
+    table.upsert(rows(spark, (9, 3, 1.0)), [F.desc("id")])
     assert old_day < set(table.files()) and len(table.files()) == 2
     assert content(table.read_near(rows(spark, (9, 0, 0.0)))) == [(9, 3, 1.0)]
 
@@ -67,7 +66,8 @@ def test_replace_also_removes_rows_and_earlier_reads_stay_valid(spark, table):
 def test_values_and_times_read_back_unchanged(spark, table):
     values = [0.1 + 0.2, 1e-320, -1.7976931348623157e308, 2e23, None]
     times = [START + 26.5 * HOUR + timedelta(microseconds=i) for i in range(len(values))]
-    written = from_records(spark, [dict(zip(SCHEMA, (1, t, 1, v))) for t, v in zip(times, values)], SCHEMA)
+    records = [dict(zip(SCHEMA, (1, time, 1, value))) for time, value in zip(times, values)]
+    written = from_records(spark, records, SCHEMA)
     table.overwrite(written)
     assert table.read().orderBy("datetime").collect() == written.collect()
 
@@ -84,7 +84,7 @@ def test_a_write_that_stops_before_publishing_is_invisible(spark, table, monkeyp
     table.overwrite(rows(spark, (0, 1, 1.0)))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(files, "publish_text", lambda *_: 1 / 0)
-        table.upsert(rows(spark, (0, 2, 2.0)), [F.desc(NEWEST)])
+        table.upsert(rows(spark, (0, 2, 2.0)), [F.desc("id")])
     assert content(table.read()) == [(0, 1, 1.0)]
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from airtide.jobs import training
-from airtide.models.registry import FORECASTER, Registry
+from airtide.models.registry import FORECASTER, LOCATION_FOREST, Registry
 from airtide.models.ridge import Ridge
 from airtide.operators.frames import training_frame
 from airtide.operators.observations import pm25_frame
@@ -56,7 +56,7 @@ def test_the_forecaster_is_accurate_registered_and_loadable(spark, tiny, registr
     assert rmse(errors) < 0.5 * rmse(train["aqi"].mean() - test["aqi"])
 
     entry, r2 = registry.find(FORECASTER), 1 - rmse(errors) ** 2 / test["aqi"].var(ddof=0)
-    scores = [round(errors.abs().mean(), 3), round(rmse(errors), 3), round(r2, 3), round(100 * r2, 2)]
+    scores = [*(round(s, 3) for s in (errors.abs().mean(), rmse(errors), r2)), round(100 * r2, 2)]
     assert [entry.mae, entry.rmse, entry.r2, entry.accuracy] == scores == [*found.iloc[0, -4:]]
     assert entry.model_version == 1 and f"{entry.trained_at:%Y-%m-%d}" in entry.description
     assert json.loads(entry.input_example) == dict(test.loc[test["datetime"].idxmin(), [*FEATURES]])
@@ -87,7 +87,7 @@ def test_every_location_gets_its_own_forest(spark, awkward, registry):
     assert rmse(large["pred_aqi"] - large["aqi"]) < rmse(large["mean"] - large["aqi"])
 
     assert registry.versions.read().count() == len(labels)
-    name, own = training.location_model_name(2), found[found["location_id"] == 2]
+    name, own = f"{LOCATION_FOREST}2", found[found["location_id"] == 2]
     assert registry.find(name).rmse == pytest.approx(rmse(own["pred_aqi"] - own["aqi"]))
     trees = registry.load(name).trees.toArrow().to_pylist()
     first_row = test[test["location_id"] == 2].iloc[0]
