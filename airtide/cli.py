@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from airtide.models.registry import (
     load_for_serving,
     stored_forest,
 )
+from airtide.models.training import ForestSettings
 from airtide.operators.frames import serving_rows
 from airtide.operators.keys import newest_rows
 from airtide.operators.readings import indexed
@@ -62,6 +64,10 @@ class Run:
         """The table that the PM2.5 models are trained on."""
         return self.inputs.read("observations")
 
+    def sharded(self, settings: ForestSettings = training.AQI_FOREST) -> ForestSettings:
+        """The settings with ``--shard-rows``."""
+        return replace(settings, shard_rows=self.args.shard_rows)
+
     def forest(self) -> Forest:
         """The chosen model from ``--registry`` or its copy, else from the input tables."""
         name, version = self.args.model, self.args.model_version
@@ -95,10 +101,16 @@ _STREAMS = {
     ),
 }
 _TRAININGS = {
-    "forecaster": lambda run: training.train_forecaster(run.readings(), run.registry),
-    "per-location": lambda run: training.train_per_location(run.readings(), run.registry),
+    "forecaster": lambda run: training.train_forecaster(
+        run.readings(), run.registry, run.sharded()
+    ),
+    "per-location": lambda run: training.train_per_location(
+        run.readings(), run.registry, run.sharded()
+    ),
     "aqi-ridge": lambda run: training.train_aqi_ridge(run.readings(), run.registry),
-    "pm25-best": lambda run: training.train_pm25_best(run.observations(), run.registry),
+    "pm25-best": lambda run: training.train_pm25_best(
+        run.observations(), run.registry, run.sharded(training.PM25_FOREST)
+    ),
     "pm25-ridge": lambda run: training.fit_pm25_ridge(run.observations(), run.registry),
 }
 _OPTIONS = {
@@ -119,6 +131,9 @@ _OPTIONS = {
         type=int, choices=ROLLING_WINDOWS, metavar="3..72", default=DEFAULT_ROLLING_WINDOW
     ),
     "rows": dict(type=int, help="use only this many of each location's newest readings"),
+    "shard-rows": dict(
+        type=int, default=ForestSettings.shard_rows, help="train rows that one tree draws from"
+    ),
     "now": dict(type=datetime.fromisoformat, help="time of the run; by default catch up"),
     "every": dict(help="keep running, with a batch per interval such as '5 minutes'"),
     "files-per-batch": dict(type=int, help="the most files that one micro-batch takes"),
@@ -186,18 +201,18 @@ def _ingest(run: Run) -> None:
     job(*run.inputs.responses(), run.store)
 
 
-@_command("train", "kind registry", f"store {_TABLE}")
+@_command("train", "kind registry", f"shard-rows store {_TABLE}")
 def _train(run: Run) -> None:
     """Train, evaluate and register a model."""
     _TRAININGS[run.args.kind](run)
 
 
-@_command("retrain", "registry model-copy output", f"horizon store {_TABLE}")
+@_command("retrain", "registry model-copy output", f"horizon shard-rows store {_TABLE}")
 def _retrain(run: Run) -> None:
     """Train the forecaster's next version and publish a forecast by it."""
     args = run.args
     serving.retrain_and_publish(
-        run.readings(), run.registry, args.model_copy, args.output, args.horizon
+        run.readings(), run.registry, args.model_copy, args.output, args.horizon, run.sharded()
     )
 
 
@@ -230,10 +245,10 @@ def _dashboard(run: Run) -> None:
     )
 
 
-@_command("service", "store registry", f"now {_TABLE}")
+@_command("service", "store registry", f"now shard-rows {_TABLE}")
 def _service(run: Run) -> None:
     """Do the hourly ingest and twelve-hourly retraining that are due."""
-    service = Service(run.store, run.registry, run.inputs.scale)
+    service = Service(run.store, run.registry, run.inputs.scale, run.sharded())
     if run.args.now:
         service.run(*run.inputs.responses(), run.args.now)
     else:

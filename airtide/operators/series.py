@@ -22,7 +22,7 @@ from airtide.schema import KEY
 from airtide.session import input_bytes
 
 BLOCK_ROWS_SETTING = "spark.airtide.blockRows"
-DEFAULT_BLOCK_ROWS = 250_000
+DEFAULT_BLOCK_ROWS = 100_000
 
 # Long enough that the lead-in rows of an hourly series are few beside its own.
 PERIOD_HOURS = 72
@@ -30,8 +30,11 @@ PERIOD_HOURS = 72
 # Bounds on the list of crowded periods, which is broadcast, and on the blocks in one of them.
 _MAX_CROWDED_PERIODS = 100_000
 _MAX_CUTS = 1_000_000
+
 _PROBES_PER_BLOCK = 100
-_BYTES_PER_ROW = 512
+
+# Inputs up to this size per block row, 100 MB by default, are too small to be worth probing.
+_SMALL_INPUT_BYTES = 1_000
 
 _BLOCK = ("location_id", "_block")
 _BLOCKS = "PARTITION BY location_id ORDER BY _block"
@@ -151,7 +154,7 @@ def _with_block(rows: DataFrame) -> DataFrame:
     """Add ``_block``, a number that never falls as a location's time goes on."""
     block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
     periods = rows.withColumn("_block", F.floor(hour_number("datetime") / PERIOD_HOURS))
-    if input_bytes(rows) <= block_rows * _BYTES_PER_ROW:
+    if input_bytes(rows) <= block_rows * _SMALL_INPUT_BYTES:
         return periods
     part = F.width_bucket(epoch_seconds("datetime"), "_first", "_last", "_parts")
     return (
