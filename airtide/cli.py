@@ -5,6 +5,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,7 +39,11 @@ class Run:
     """One invocation: its arguments, and the places that they name."""
 
     def __init__(self, spark: SparkSession, args: argparse.Namespace):
-        self.spark, self.args, self.inputs = spark, args, Inputs(spark, args.input)
+        self.spark, self.args = spark, args
+
+    @cached_property
+    def inputs(self) -> Inputs:
+        return Inputs(self.spark, self.args.input)
 
     @property
     def store(self) -> Store:
@@ -136,7 +141,7 @@ _OPTIONS = {
     ),
     "now": dict(type=datetime.fromisoformat, help="time of the run; by default catch up"),
     "every": dict(help="keep running, with a batch per interval such as '5 minutes'"),
-    "files-per-batch": dict(type=int, help="the most files that one micro-batch takes"),
+    "files-per-batch": dict(type=int, default=Inputs.files_per_batch, help="micro-batch size"),
     "kind": dict(choices=list(_TRAININGS), help="which model to train"),
     "job": dict(choices=list(_STREAMS), help="which stream to run"),
     "name": dict(choices=sorted(named_queries()), metavar="QUERY", help="which query to run"),
@@ -148,11 +153,11 @@ _commands = _parser.add_subparsers(required=True, metavar="COMMAND")
 
 
 def _command(name: str, required: str, optional: str = "") -> Callable:
-    """Make a function a subcommand that takes ``--input`` and the listed options."""
+    """Make a function a subcommand with the listed options."""
 
     def register(action: Callable[[Run], None]) -> Callable[[Run], None]:
         command = _commands.add_parser(name, help=action.__doc__, description=action.__doc__)
-        for option in ["input", *required.split()]:
+        for option in required.split():
             command.add_argument(f"--{option}", required=True, **_OPTIONS[option])
         for option in optional.split():
             command.add_argument(f"--{option}", **_OPTIONS[option])
@@ -162,52 +167,52 @@ def _command(name: str, required: str, optional: str = "") -> Callable:
     return register
 
 
-@_command("backfill", "store")
+@_command("backfill", "input store")
 def _backfill(run: Run) -> None:
     """Rebuild the CSV history from the landed archive responses."""
     backfill.backfill(*run.inputs.responses(), Store(run.spark, run.args.store))
 
 
-@_command("plan-backfill", "output")
+@_command("plan-backfill", "input output")
 def _plan_backfill(run: Run) -> None:
     """Export the backfill windows that are still to be fetched."""
     backfill.resume_backfill(run.inputs.read("locations"), *run.inputs.responses(), run.args.output)
 
 
-@_command("load-csv", "store", f"csv-files {_TABLE}")
+@_command("load-csv", "input store", f"csv-files {_TABLE}")
 def _load_csv(run: Run) -> None:
     """Load old CSV files into the feature table and the CSV history."""
     ingest.load_csv_files(run.csv_lines(), run.store)
     ingest.adopt_csv_files(run.csv_lines(), run.store)
 
 
-@_command("load-readings", "store", f"batches {_TABLE}")
+@_command("load-readings", "input store", f"batches {_TABLE}")
 def _load_readings(run: Run) -> None:
     """Merge the delivered inserts into the feature table and catch the CSV history up."""
     ingest.upsert_in_batches(run.inputs.read("readings"), run.store, run.args.batches)
     ingest.catch_up_history(run.inputs.read("readings"), run.store)
 
 
-@_command("load-models", "registry")
+@_command("load-models", "input registry")
 def _load_models(run: Run) -> None:
     """Start a registry from the input tables of versions and trees."""
     run.registry.adopt(*run.inputs.models())
 
 
-@_command("ingest", "store", f"feed {_TABLE}")
+@_command("ingest", "input store", f"feed {_TABLE}")
 def _ingest(run: Run) -> None:
     """Store the current hour of every landed poll."""
     job = ingest.store_live_polls if run.args.feed == LIVE else ingest.ingest_same_day_polls
     job(*run.inputs.responses(), run.store)
 
 
-@_command("train", "kind registry", f"shard-rows store {_TABLE}")
+@_command("train", "input kind registry", f"shard-rows store {_TABLE}")
 def _train(run: Run) -> None:
     """Train, evaluate and register a model."""
     _TRAININGS[run.args.kind](run)
 
 
-@_command("retrain", "registry model-copy output", f"horizon shard-rows store {_TABLE}")
+@_command("retrain", "input registry model-copy output", f"horizon shard-rows store {_TABLE}")
 def _retrain(run: Run) -> None:
     """Train the forecaster's next version and publish a forecast by it."""
     args = run.args
@@ -216,21 +221,21 @@ def _retrain(run: Run) -> None:
     )
 
 
-@_command("forecast", "output", f"store {_TABLE} {_MODEL}")
+@_command("forecast", "input output", f"store {_TABLE} {_MODEL}")
 def _forecast(run: Run) -> None:
     """Export every location's forecast as CSV."""
     rows = serving_rows(run.readings())
     serving.publish_forecast(rows, run.forest(), run.args.output, run.args.horizon)
 
 
-@_command("forecast-per-location", "registry output", f"horizon store {_TABLE}")
+@_command("forecast-per-location", "input registry output", f"horizon store {_TABLE}")
 def _forecast_per_location(run: Run) -> None:
     """Export every location's forecast by its own forest as CSV."""
     rows = serving_rows(run.readings())
     serving.publish_location_forecasts(rows, run.registry, run.args.output, run.args.horizon)
 
 
-@_command("dashboard", "output", f"rolling-window rows store {_TABLE} {_MODEL}")
+@_command("dashboard", "input output", f"rolling-window rows store {_TABLE} {_MODEL}")
 def _dashboard(run: Run) -> None:
     """Export everything that the dashboard shows."""
     args, inputs = run.args, run.inputs
@@ -245,7 +250,7 @@ def _dashboard(run: Run) -> None:
     )
 
 
-@_command("service", "store registry", f"now shard-rows {_TABLE}")
+@_command("service", "input store registry", f"now shard-rows {_TABLE}")
 def _service(run: Run) -> None:
     """Do the hourly ingest and twelve-hourly retraining that are due."""
     service = Service(run.store, run.registry, run.inputs.scale, run.sharded())
@@ -255,10 +260,10 @@ def _service(run: Run) -> None:
         service.catch_up(*run.inputs.responses())
 
 
-@_command("stream", "job output", f"every files-per-batch {_MODEL}")
+@_command("stream", "input job output", f"every files-per-batch {_MODEL}")
 def _stream(run: Run) -> None:
     """Run a streaming job until it has caught up, or for good."""
-    inputs = Inputs(run.spark, run.args.input, run.args.files_per_batch)
+    inputs = replace(run.inputs, files_per_batch=run.args.files_per_batch)
     job = _STREAMS[run.args.job](run, inputs, run.args.output)
     if run.args.every:
         job.start(processingTime=run.args.every).awaitTermination()
@@ -272,7 +277,7 @@ def _list_files(run: Run) -> None:
     print(*run.store.features.files(), *run.store.history.files(), sep="\n")
 
 
-@_command("query", "name", "output")
+@_command("query", "input name", "output")
 def _query(run: Run) -> None:
     """Show the first rows of a named query, or write all of them to a new Parquet folder."""
     rows = named_queries()[run.args.name](run.spark, run.args.input)

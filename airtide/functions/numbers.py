@@ -29,6 +29,15 @@ def all_finite(names: Iterable[str]) -> Column:
     return F.expr(" * ".join(["0D", *(f"`{name}`" for name in names)]) + " <=> 0D")
 
 
+def all_present(names: Iterable[str]) -> Column:
+    """Whether none of the named columns is null.
+
+    Use this in filters. A single predicate over many derived columns, as ``dropna`` makes, takes
+    the optimiser time that doubles with every column.
+    """
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
+
+
 def null_count(names: Iterable[str]) -> Column:
     """How many of the named columns are null in the row."""
     return F.expr(" + ".join(f"int(`{name}` IS NULL)" for name in names) or "0")

@@ -43,8 +43,8 @@ def grow(
 ) -> Nodes:
     """Grow one tree per row of the boolean matrix ``bags``, on the rows that it marks.
 
-    Every node takes the split with the least squared error among all values of all features.
-    ``feature`` is -1 at a leaf.
+    Every node takes the split with the least squared error among all values of all features,
+    with labels resolved to at least 1/65,535 of the node's range. ``feature`` is -1 at a leaf.
     """
     keys, label_bits = _rank_keys(x)
     # The rows of a node lie together in `members`, from its `start` on.
@@ -106,8 +106,7 @@ def _best_splits(
     labels = y[rows] - y[rows].min(axis=1, keepdims=True)
     spread = labels.max(axis=1, keepdims=True)
     labels = np.rint(labels / np.where(spread > 0, spread, 1) * top).astype(keys.dtype)
-    # A cut removes as much squared error as the square of: the residuals below it, summed and
-    # weighted.
+    # The squared error that a cut removes grows with |sum of the residuals below it| * weight.
     below = np.arange(1, size + 1)
     allowed = np.minimum(below, size - below) >= min_leaf_rows
     weight = (allowed / np.sqrt(below * np.maximum(size - below, 1))).astype(np.float32)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtide.functions.clock import calendar_features
-from airtide.functions.numbers import all_finite, null_count
+from airtide.functions.numbers import all_present, null_count
 from airtide.operators.columns import unfused
 from airtide.operators.hourly import continuous_aqi, with_hour_start
 from airtide.operators.imputation import filled_across
@@ -19,42 +19,38 @@ from airtide.operators.splits import chronological_side
 from airtide.schema import CALENDAR, FEATURES, KEY, LAG_COUNT, LAGS, MODEL_MEASURES
 
 
-def is_usable() -> Column:
-    """Whether a reading has an index and all of its measures."""
-    return F.expr("complete AND aqi IS NOT NULL")
-
-
-def training_role() -> Column:
-    """``warmup``, ``train`` or ``test`` for a usable reading that has been given its position.
-
-    A location's first readings only supply lags; the rest is split in time order.
-    """
-    position, length = F.col("position") - LAG_COUNT, F.col("series_length") - LAG_COUNT
-    return F.when(position <= 0, "warmup").otherwise(chronological_side(position, length))
-
-
 def training_frame(readings: DataFrame) -> DataFrame:
-    """Usable readings with the label ``aqi``, their ``split`` and all model features."""
+    """The train and test rows of :func:`training_roles`, with ``aqi`` and all model features."""
     return (
-        with_lags(readings.where(is_usable()), "aqi", LAG_COUNT)
+        with_lags(readings, "aqi", LAG_COUNT, among=_is_usable())
         .where(F.col("position") > LAG_COUNT)
-        .withColumns({"split": training_role(), **calendar_features("datetime")})
+        .withColumns({"split": _role(), **calendar_features("datetime")})
         .select(*KEY, "aqi", "split", *FEATURES)
     )
 
 
+def training_roles(readings: DataFrame) -> DataFrame:
+    """The key of each complete reading with an index, its ``role`` and the ``previous`` one's time.
+
+    A location's first 24 only supply lags (``warmup``). The rest is split into ``train`` and
+    ``test`` in time order.
+    """
+    placed = with_lags(readings, "datetime", 1, among=_is_usable())
+    return placed.select(*KEY, _role().alias("role"), F.col("datetime_lag_1").alias("previous"))
+
+
 def serving_frame(readings: DataFrame) -> DataFrame:
     """The :func:`serving_rows` with ``aqi`` and all model features."""
     return (
         with_lags(readings, "aqi", LAG_COUNT)
-        .where(is_usable() & all_finite(LAGS))
+        .where(_is_usable() & all_present(LAGS))
         .withColumns(calendar_features("datetime"))
         .select(*KEY, "aqi", *FEATURES)
     )
 
 
 def serving_rows(readings: DataFrame) -> DataFrame:
-    """Usable readings whose 24 predecessors all have an index, with ``aqi_lag_1`` added.
+    """Complete readings that, like their 24 predecessors, have an index; with ``aqi_lag_1``.
 
     Counting the run of known values is much cheaper than building the lags.
     """
@@ -111,6 +107,15 @@ def daily_seeds(serving: DataFrame) -> DataFrame:
     return _as_seeds(days.withColumn("_tail", F.expr(tail)))
 
 
+def _is_usable() -> Column:
+    return F.expr("complete AND aqi IS NOT NULL")
+
+
+def _role() -> Column:
+    position, length = F.col("position") - LAG_COUNT, F.col("series_length") - LAG_COUNT
+    return F.when(position <= 0, "warmup").otherwise(chronological_side(position, length))
+
+
 def _tails(serving: DataFrame, per: list[str]) -> DataFrame:
     """Each group's last row, with its last index values, newest first, in ``_tail``."""
     return (

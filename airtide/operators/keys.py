@@ -47,11 +47,13 @@ def salted_join(
     return spread.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
-    """An inner :func:`salted_join` for heavy ``rows`` and a ``lookup`` of a few numbers per key.
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """A :func:`salted_join` for heavy ``rows`` and a ``lookup`` of a few numbers per key.
 
     The lookup is counted first. If it is small it is broadcast, which spares the rows a shuffle.
     """
     if lookup.count() <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(lookup), [*on])
-    return salted_join(rows, lookup.hint("merge"), on, spread_by)
+        return rows.join(F.broadcast(lookup), [*on], how)
+    return salted_join(rows, lookup.hint("merge"), on, spread_by, how)

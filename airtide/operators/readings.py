@@ -1,9 +1,9 @@
 """From the log of inserts to *current readings*: one clean row per location and time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtide.functions.numbers import all_finite, finite, finite_columns
+from airtide.functions.numbers import all_finite, finite, finite_columns, parse_number
 from airtide.functions.scale import Scale
 from airtide.operators.aqi import with_aqi
 from airtide.operators.keys import first_row, salted_join
@@ -11,8 +11,9 @@ from airtide.schema import KEY, MEASURES
 
 
 def keyed_inserts(inserts: DataFrame) -> DataFrame:
-    """The inserts that have a datetime, with values that are finite or null."""
-    return inserts.where("datetime IS NOT NULL").withColumns(finite_columns(MEASURES))
+    """The inserts that have a datetime, with measures that are finite doubles or null."""
+    keyed = typed_measures(inserts).where("datetime IS NOT NULL")
+    return keyed.withColumns(finite_columns(MEASURES))
 
 
 def first_inserts(inserts: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def indexed(readings: DataFrame, scale: Scale) -> DataFrame:
     Measures that the source lacks become null columns. An ``aqi`` that the source brings along is
     kept instead of being computed.
     """
-    readings = with_all_measures(readings)
+    readings = typed_measures(readings)
     if "aqi" in readings.columns:
         readings = readings.withColumn("aqi", finite("aqi"))
     else:
@@ -47,10 +48,15 @@ def indexed(readings: DataFrame, scale: Scale) -> DataFrame:
     return readings.withColumn("complete", all_finite(MEASURES))
 
 
-def with_all_measures(readings: DataFrame) -> DataFrame:
-    """Add the measures that the source lacks as null columns."""
-    absent = [name for name in MEASURES if name not in readings.columns]
-    return readings.withColumns({name: F.lit(None).cast("double") for name in absent})
+def typed_measures(readings: DataFrame) -> DataFrame:
+    """All measures as doubles: absent ones null, and text that is no number null as well."""
+    types = dict(readings.dtypes)
+
+    def as_double(name: str) -> Column:
+        value = F.col(name) if name in types else F.lit(None)
+        return parse_number(value) if types.get(name) == "string" else value.cast("double")
+
+    return readings.withColumns({m: as_double(m) for m in MEASURES if types.get(m) != "double"})
 
 
 def with_fallback(preferred: DataFrame, fallback: DataFrame) -> DataFrame:

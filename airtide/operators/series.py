@@ -42,13 +42,14 @@ _EARLIER_BLOCKS = f"{_BLOCKS} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL_BLOCKS = f"{_BLOCKS} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
-def with_lags(rows: DataFrame, column: str, count: int) -> DataFrame:
+def with_lags(rows: DataFrame, column: str, count: int, among: Column | None = None) -> DataFrame:
     """Add ``<column>_lag_1`` .. ``_lag_<count>``: the value that many rows earlier in the series.
 
     Also adds the row's ``position`` from 1 and the ``series_length``. Whichever of these a query
-    does not read costs nothing. A datetime must not repeat within a location.
+    does not read costs nothing. With ``among``, only the rows that meet it make up the series and
+    are returned. A datetime must not repeat within a location.
     """
-    blocked = _with_block(rows)
+    blocked = _with_block(rows) if among is None else _with_block(rows).where(among)
     newest_first = "PARTITION BY location_id, _block ORDER BY datetime DESC"
     tail = f"collect_list(struct(_age, `{column}`)) FILTER (WHERE _age <= {count})"
     summaries = (

@@ -47,7 +47,7 @@ def feature_aqi_correlation(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_time_split(spark: SparkSession, folder: str) -> DataFrame:
     """The training rows of each location on either side of one 80/20 cutoff for all."""
-    return modelling.time_split_sizes(aqi_training_frame(spark, folder))
+    return modelling.time_split_sizes(Inputs(spark, folder).indexed_readings())
 
 
 def pm25_feature_frame(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,8 +7,7 @@ from airtide.functions.metrics import clamp, most_accurate, scores, varies
 from airtide.functions.numbers import finite
 from airtide.models.registry import forest_of, with_trees
 from airtide.operators.columns import summarize_columns
-from airtide.operators.frames import is_usable, training_role
-from airtide.operators.series import with_lags
+from airtide.operators.frames import training_roles
 from airtide.operators.splits import time_split
 from airtide.schema import FEATURES, KEY, doubles, empty, from_records
 from airtide.session import stage
@@ -38,10 +37,9 @@ def row_losses(inserts: DataFrame, readings: DataFrame) -> DataFrame:
         F.expr("count_if(aqi IS NULL) AS no_aqi_rows"),
         F.expr("count_if(aqi IS NOT NULL AND NOT complete) AS incomplete_rows"),
     )
-    bridges = "role != 'warmup' AND datetime - datetime_lag_1 > INTERVAL 1 HOUR"
+    bridges = "role != 'warmup' AND datetime - previous > INTERVAL 1 HOUR"
     kept = (
-        with_lags(readings.where(is_usable()), "datetime", 1)
-        .withColumn("role", training_role())
+        training_roles(readings)
         .groupBy("location_id")
         .agg(
             F.expr("count_if(role = 'warmup') AS warmup_rows"),
@@ -71,10 +69,10 @@ def feature_correlations(frame: DataFrame) -> DataFrame:
     ).fillna({"row_count": 0})
 
 
-def time_split_sizes(frame: DataFrame) -> DataFrame:
-    """Per location, its rows on either side of one 80/20 cutoff for all locations."""
+def time_split_sizes(readings: DataFrame) -> DataFrame:
+    """Per location, its training rows on either side of one 80/20 cutoff for all locations."""
     return (
-        time_split(stage(frame.select(*KEY)))
+        time_split(stage(training_roles(readings).where("role != 'warmup'").select(*KEY)))
         .groupBy("location_id", "cutoff")
         .agg(
             F.expr("count(*) AS frame_rows"),

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +55,15 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of a ``with`` block."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of the files behind ``rows``, found without running a job."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()

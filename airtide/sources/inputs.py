@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtide.functions.categories import DEFAULT_PALETTE, read_palette
 from airtide.functions.scale import Scale, epa_scale, read_scale
-from airtide.operators.readings import current_readings, with_all_measures
+from airtide.operators.readings import current_readings, typed_measures
 from airtide.schema import MEASURES, OBSERVED_WEATHER, POLLUTANTS, ddl, doubles
 from airtide.sources import files
 from airtide.sources.fallback import load_readings
@@ -98,12 +98,13 @@ SCHEMAS = {
 class Inputs:
     """The input tables in one folder, read with their declared schemas.
 
-    ``files_per_batch`` bounds the micro-batches of a stream; by default each takes all new files.
+    ``files_per_batch`` bounds the micro-batches of a stream, so that a backlog is worked off
+    in steps that each commit.
     """
 
     spark: SparkSession
     folder: str
-    files_per_batch: int | None = None
+    files_per_batch: int = 1_000
 
     def path(self, name: str) -> str:
         """Where a table lies."""
@@ -120,8 +121,7 @@ class Inputs:
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of its files, those that land later included."""
         reader = self.spark.readStream.schema(ddl(SCHEMAS[name]))
-        if self.files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # Written as a glob, the path may be a single file as well as a folder.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
@@ -147,7 +147,7 @@ class Inputs:
         # Without a declared schema the footers are read at once, so damage shows on opening.
         def open_table() -> DataFrame:
             inserts = self.spark.read.parquet(self.path("readings"))
-            return with_all_measures(inserts).where("datetime IS NOT NULL")
+            return typed_measures(inserts).where("datetime IS NOT NULL")
 
         def open_csv() -> DataFrame:
             lines = self.spark.read.parquet(self.path("history_lines"))

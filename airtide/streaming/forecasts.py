@@ -10,11 +10,11 @@ from airtide.models.forecast import DEFAULT_HORIZON, forecast
 from airtide.models.forest import Forest
 from airtide.operators.aqi import with_aqi
 from airtide.operators.frames import latest_seeds, serving_rows
-from airtide.operators.keys import salted_join
+from airtide.operators.keys import lookup_join
 from airtide.operators.readings import indexed, keyed_inserts
 from airtide.reports.forecasts import errors_by_day, scored_points
 from airtide.schema import LAG_COUNT, doubles
-from airtide.session import side_by_side, stage
+from airtide.session import cached, side_by_side
 from airtide.sources.table import Table, by_day, by_hash
 from airtide.streaming.readings import READING_KEYS, STORED_READINGS
 from airtide.streaming.runner import StreamJob
@@ -40,8 +40,8 @@ _POINTS = {
     "pred_aqi": "double",
 }
 
-# A seed is first sought among the readings from this many days before a batch's own.
-LOOKBACK_DAYS = 7
+# A seed is first sought among the readings of this many newest days.
+RECENT_DAYS = 7
 
 
 def live_forecasts(
@@ -51,41 +51,41 @@ def live_forecasts(
     folder: str,
     hours: int = DEFAULT_HORIZON,
 ) -> StreamJob:
-    """Replace the forecast of every location that a batch brings readings of."""
+    """Replace the forecast of every location that a batch brings readings of.
+
+    A seed that is full within the recent readings is the true one. Only locations with a shorter
+    one, or none, are worked out from all their readings.
+    """
     spark = inserts.sparkSession
     schema = {**STORED_READINGS, "aqi": "double", "complete": "boolean"}
     current = Table(spark, f"{folder}/readings", schema)
     key = ("location_id", "step")
     forecasts = Table(spark, f"{folder}/forecasts", FORECASTS, key, by_hash("location_id"))
 
+    def points_from(seeds: DataFrame) -> DataFrame:
+        return forecast(seeds, forest, hours).withColumn("category", category(F.col("pred_aqi")))
+
     def merge_batch(batch: DataFrame) -> None:
         arrived = keyed_inserts(batch)
         current.upsert(indexed(arrived, scale), [F.desc("reading_id")])
-        changed = arrived.select("location_id").distinct()
-        points = forecast(_seeds(current, changed, arrived), forest, hours)
-        forecasts.replace(changed, points.withColumn("category", category(F.col("pred_aqi"))))
+        if current.version().number == 1:
+            # The table holds this batch and nothing else, so there is nothing to pick out.
+            forecasts.overwrite(points_from(latest_seeds(serving_rows(current.read()))))
+            return
+        recent = current.read(sorted(current.slices())[-RECENT_DAYS:])
+        with (
+            cached(arrived.select("location_id").distinct()) as changed,
+            cached(_seeds(changed, recent).where(F.col("seed_rows") == LAG_COUNT)) as full,
+        ):
+            others = _seeds(changed.join(full, "location_id", "left_anti"), current.read())
+            forecasts.replace(changed, points_from(full.unionByName(others)))
 
     return StreamJob(inserts, merge_batch, forecasts, folder)
 
 
-def _seeds(current: Table, locations: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The latest seeds of some locations, without reading their whole past if that is needless.
-
-    A seed that is full within the recent readings is the true one. Only locations with a shorter
-    one, or none, are worked out from all their readings.
-    """
-
-    def seeds_of(wanted: DataFrame, readings: DataFrame) -> DataFrame:
-        own = salted_join(readings, wanted, ["location_id"], "datetime", "left_semi")
-        return latest_seeds(serving_rows(own))
-
-    first_day = arrived.selectExpr(f"min({current.slice_by}) - {LOOKBACK_DAYS}").first()[0]
-    days = current.slices()
-    if first_day is None or first_day <= min(days):
-        return seeds_of(locations, current.read())
-    recent = current.read(day for day in days if day >= first_day)
-    full = stage(seeds_of(locations, recent).where(F.col("seed_rows") == LAG_COUNT))
-    return full.unionByName(seeds_of(locations.join(full, "location_id", "anti"), current.read()))
+def _seeds(locations: DataFrame, readings: DataFrame) -> DataFrame:
+    own = lookup_join(readings, locations, ["location_id"], "datetime", "left_semi")
+    return latest_seeds(serving_rows(own))
 
 
 def live_errors(log: DataFrame, inserts: DataFrame, scale: Scale, folder: str) -> StreamJob:

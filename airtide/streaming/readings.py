@@ -12,11 +12,11 @@ from airtide.operators.aqi import with_aqi, with_aqi_labels
 from airtide.operators.hourly import hourly_means, with_hour_start
 from airtide.operators.keys import first_row
 from airtide.operators.readings import first_inserts, keyed_inserts
-from airtide.schema import MEASURES, doubles
+from airtide.schema import KEY_TYPES, MEASURES, doubles
 from airtide.sources.table import Table, by_day, by_hash
 from airtide.streaming.runner import StreamJob
 
-READING_KEYS = {"location_id": "bigint", "datetime": "timestamp_ntz", "reading_id": "bigint"}
+READING_KEYS = {**KEY_TYPES, "reading_id": "bigint"}
 STORED_READINGS = {**READING_KEYS, **doubles(MEASURES)}
 HOURLY_MEANS = {
     "location_id": "bigint",

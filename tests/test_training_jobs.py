@@ -7,12 +7,13 @@ import pytest
 
 from airtide.jobs import training
 from airtide.models.registry import FORECASTER, LOCATION_FOREST, Registry
-from airtide.models.ridge import Ridge
+from airtide.models.ridge import SCALER, Ridge
 from airtide.operators.frames import training_frame
 from airtide.operators.observations import pm25_frame
 from airtide.operators.splits import random_split
 from airtide.schema import FEATURES, KEY, PM25_FEATURES
 from airtide.sources.inputs import Inputs
+from airtide.sources.table import Table
 from tests import brute_force
 from tests.compare import assert_same_rows, expected
 
@@ -144,11 +145,20 @@ def test_pm25_training_needs_two_rows(spark, tiny, registry, size, returned):
     assert training.train_pm25_best(observations, registry).count() == returned
 
 
+def test_later_rows_are_encoded_by_the_stored_dictionary(spark, awkward, tmp_path):
+    observations = Inputs(spark, awkward).read("observations")
+    codes = training.fit_weather_codes(observations.where("weather != 'clear'"), str(tmp_path))
+    later = observations.where("weather IN ('clear', 'Clear ', '🌫 Haze')")
+    encoded = pm25_frame(later, codes).join(later, "observation_id")
+    found = dict(encoded.select("weather", "weather_code").collect())
+    assert found == {"clear": None, "Clear ": 2, "🌫 Haze": 5}
+
+
 def test_scaling_uses_the_train_rows_alone(spark, awkward, tmp_path):
     path, rows = str(tmp_path / "scaler"), complete_observations(awkward)
     result = training.split_and_scale_pm25(Inputs(spark, awkward).read("observations"), path)
     found = as_pandas(result, ["observation_id"])
-    kept = {row.term: row for row in spark.read.parquet(path).collect()}
+    kept = {row.term: row for row in Table(spark, path, SCALER).read().collect()}
     for name in PM25_FEATURES:
         own = found[found["feature"] == name]
         assert own["raw_value"].to_numpy() == pytest.approx(rows[name].to_numpy())
