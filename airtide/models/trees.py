@@ -87,8 +87,8 @@ def grow(
 
 
 def _rank_keys(x: np.ndarray) -> tuple[np.ndarray, int]:
-    """Per feature and row, the value's rank in the high bits of an integer; and the bits left."""
-    ranks = np.array([np.unique(column, return_inverse=True)[1] for column in x.T])
+    """Per row and feature, the value's rank in the high bits of an integer; and the bits left."""
+    ranks = np.column_stack([np.unique(column, return_inverse=True)[1] for column in x.T])
     spare = 32 - int(ranks.max()).bit_length()
     kind, label_bits = (np.uint32, min(spare, 24)) if spare >= 16 else (np.uint64, 24)
     return (ranks << label_bits).astype(kind), label_bits
@@ -114,14 +114,17 @@ def _best_splits(
         residual_sums = (((below[:, None] <= below) - below / size) * weight).astype(np.float32)
 
     column, low_size = np.zeros((2, len(rows)), np.int64)
-    for part in _pieces(len(rows), len(keys) * size):
-        lined_up = keys.take(rows[part], axis=1) | labels[part]
+    for part in _pieces(len(rows), keys.shape[1] * size):
+        by_feature = keys.take(rows[part], axis=0).transpose(2, 0, 1)
+        lined_up = np.bitwise_or(by_feature, labels[part], order="C")
         lined_up.sort()
         gain = (lined_up & top).astype(np.int32).astype(np.float32)
         if size <= _FEW_ROWS:
             gain = (gain.reshape(-1, size) @ residual_sums).reshape(gain.shape)
         else:
-            gain = (gain - gain[0].mean(axis=1, keepdims=True)).cumsum(axis=2) * weight
+            gain -= gain[0].mean(axis=1, keepdims=True)
+            np.cumsum(gain, axis=2, out=gain)
+            gain *= weight
         np.abs(gain, out=gain)
         # There is no cut between equal values.
         gain.ravel()[:-1] *= (lined_up.ravel()[:-1] ^ lined_up.ravel()[1:]) > top

@@ -1,15 +1,13 @@
 """Order-dependent work on each location's rows, without gathering a location in one task.
 
 A window partitioned by location alone would hand a busy location to a single task. Here every
-series is cut into blocks of time instead, and each operator takes the same three steps:
+series is cut into blocks instead (see :mod:`airtide.operators.blocks`), and each operator takes
+the same three steps:
 
 1. reduce every block to a summary of fixed size;
 2. run a window over each location's summaries to make *lead-in rows*, which stand for everything
    before a block;
 3. run the real window per block, over its lead-in rows followed by its own rows.
-
-A block is three days of one location, cut finer wherever that would be more than about
-``spark.airtide.blockRows`` rows. Where the cuts fall never affects the result.
 """
 
 from collections.abc import Sequence
@@ -17,26 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtide.functions.clock import epoch_seconds, hour_number
-from airtide.schema import KEY
-from airtide.session import input_bytes
-
-BLOCK_ROWS_SETTING = "spark.airtide.blockRows"
-DEFAULT_BLOCK_ROWS = 100_000
-
-# Long enough that the lead-in rows of an hourly series are few beside its own.
-PERIOD_HOURS = 72
-
-# Bounds on the list of crowded periods, which is broadcast, and on the blocks in one of them.
-_MAX_CROWDED_PERIODS = 100_000
-_MAX_CUTS = 1_000_000
+from airtide.operators.blocks import BLOCK, with_block
 
-_PROBES_PER_BLOCK = 100
-
-# Inputs up to this size per block row, 100 MB by default, are too small to be worth probing.
-_SMALL_INPUT_BYTES = 1_000
-
-_BLOCK = ("location_id", "_block")
 _BLOCKS = "PARTITION BY location_id ORDER BY _block"
 _EARLIER_BLOCKS = f"{_BLOCKS} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL_BLOCKS = f"{_BLOCKS} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -49,19 +29,19 @@ def with_lags(rows: DataFrame, column: str, count: int, among: Column | None = N
     does not read costs nothing. With ``among``, only the rows that meet it make up the series and
     are returned. A datetime must not repeat within a location.
     """
-    blocked = _with_block(rows) if among is None else _with_block(rows).where(among)
+    blocked = with_block(rows) if among is None else with_block(rows).where(among)
     newest_first = "PARTITION BY location_id, _block ORDER BY datetime DESC"
     tail = f"collect_list(struct(_age, `{column}`)) FILTER (WHERE _age <= {count})"
     summaries = (
         blocked.selectExpr("*", f"row_number() OVER ({newest_first}) AS _age")
-        .groupBy(*_BLOCK)
+        .groupBy(*BLOCK)
         .agg(F.expr("count(*) AS _size"), F.expr(f"sort_array({tail}).`{column}` AS _tail"))
     )
     # No block is empty, so the last `count` values lie within the last `count` blocks.
     tails = f"collect_list(_tail) OVER ({_BLOCKS} ROWS BETWEEN {count} PRECEDING AND 1 PRECEDING)"
     lead_in = (
         summaries.selectExpr(
-            *_BLOCK,
+            *BLOCK,
             f"coalesce(sum(_size) OVER ({_EARLIER_BLOCKS}), 0) AS _before",
             f"sum(_size) OVER ({_ALL_BLOCKS}) AS _length",
             f"slice(flatten(reverse({tails})), 1, {count}) AS _earlier",
@@ -89,11 +69,11 @@ def ending_a_run(rows: DataFrame, column: str, length: int, eligible: Column) ->
     Adds ``<column>_lag_1``, the value of the row before. A datetime must not repeat within a
     location.
     """
-    blocked = _with_block(rows)
+    blocked = with_block(rows)
     oldest_first = "PARTITION BY location_id, _block ORDER BY datetime"
     summaries = (
         blocked.selectExpr("*", f"row_number() OVER ({oldest_first}) AS _row")
-        .groupBy(*_BLOCK)
+        .groupBy(*BLOCK)
         .agg(
             F.expr("count(*) AS _size"),
             F.expr(f"max(_row) FILTER (WHERE `{column}` IS NULL) AS _break"),
@@ -106,7 +86,7 @@ def ending_a_run(rows: DataFrame, column: str, length: int, eligible: Column) ->
     lead_in = (
         summaries.selectExpr("*", f"coalesce(sum(_size) OVER ({_EARLIER_BLOCKS}), 0) AS _before")
         .selectExpr(
-            *_BLOCK,
+            *BLOCK,
             "IF(_needed, 0, NULL) AS _lead_in",
             f"coalesce(max(_before + _break) OVER ({_EARLIER_BLOCKS}), 0) - _before AS _break",
             f"lag(_last) OVER ({_BLOCKS}) AS `{column}`",
@@ -134,13 +114,13 @@ def forward_fill(
 
     ``tie_breaker`` names the column that orders rows with the same datetime.
     """
-    blocked = _with_block(rows)
+    blocked = with_block(rows, tie_breaker)
     order = f"struct(datetime, `{tie_breaker}`)" if tie_breaker else "datetime"
-    summaries = blocked.groupBy(*_BLOCK).agg(
+    summaries = blocked.groupBy(*BLOCK).agg(
         *(F.expr(f"max_by(`{c}`, IF(`{c}` IS NULL, NULL, {order})) AS `{c}`") for c in columns)
     )
     lead_in = summaries.selectExpr(
-        *_BLOCK,
+        *BLOCK,
         "0 AS _lead_in",
         *(f"last(`{c}`, true) OVER ({_EARLIER_BLOCKS}) AS `{c}`" for c in columns),
     )
@@ -151,42 +131,6 @@ def forward_fill(
     return _own_rows(filled)
 
 
-def _with_block(rows: DataFrame) -> DataFrame:
-    """Add ``_block``, a number that never falls as a location's time goes on."""
-    block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-    periods = rows.withColumn("_block", F.floor(hour_number("datetime") / PERIOD_HOURS))
-    if input_bytes(rows) <= block_rows * _SMALL_INPUT_BYTES:
-        return periods
-    part = F.width_bucket(epoch_seconds("datetime"), "_first", "_last", "_parts")
-    return (
-        periods.join(F.broadcast(_crowded(periods, block_rows)), [*_BLOCK], "left")
-        .withColumn("_block", F.col("_block") * (_MAX_CUTS + 2) + F.coalesce(part, F.lit(0)))
-        .select(*periods.columns)
-    )
-
-
-def _crowded(periods: DataFrame, block_rows: int) -> DataFrame:
-    """The periods that are too full: the span of their rows and into how many parts to cut it.
-
-    Like a range partitioner, this judges from probes. They are chosen by a hash of the key, so the
-    choice reaches the scan and is the same in every retry.
-    """
-    rows_per_probe = max(1, block_rows // _PROBES_PER_BLOCK)
-    parts = F.ceil(F.count("*") * rows_per_probe / block_rows)
-    return (
-        periods.where(F.pmod(F.xxhash64(*KEY), rows_per_probe) == 0)
-        .groupBy(*_BLOCK)
-        .agg(
-            F.min(epoch_seconds("datetime")).alias("_first"),
-            F.max(epoch_seconds("datetime")).alias("_last"),
-            F.least(parts, F.lit(_MAX_CUTS)).alias("_parts"),
-        )
-        .where("_parts > 1")
-        .orderBy(F.desc("_parts"), *_BLOCK)
-        .limit(_MAX_CROWDED_PERIODS)
-    )
-
-
 def _in_block(tie_breaker: str | None = None) -> str:
     """The window over a block: its lead-in rows, the highest ``_lead_in`` first, then its own."""
     order = f"datetime, `{tie_breaker}`" if tie_breaker else "datetime"

@@ -17,7 +17,7 @@ from airtide.models.forecast import DEFAULT_HORIZON, forecast
 from airtide.models.forest import Forest
 from airtide.operators.frames import daily_seeds, serving_rows
 from airtide.operators.hourly import continuous_aqi, hourly_aqi
-from airtide.operators.keys import newest_rows
+from airtide.operators.keys import lookup_join, newest_rows
 from airtide.schema import KEY
 
 DAY_LABELS = ("Today", "Tomorrow", "Day After Tomorrow")
@@ -30,12 +30,9 @@ def forecast_points(log: DataFrame) -> DataFrame:
 
 
 def latest_forecast(log: DataFrame) -> DataFrame:
-    """The points of each location's most recently issued run.
-
-    Every task forwards only the newest run that it holds of a location.
-    """
-    age = F.rank().over(Window.partitionBy("location_id").orderBy(F.desc("issued_at")))
-    return forecast_points(log).withColumn("_age", age).where("_age = 1").drop("_age")
+    """The points of each location's most recently issued run."""
+    latest = log.groupBy("location_id").agg(F.max("issued_at").alias("issued_at"))
+    return forecast_points(lookup_join(log, latest, latest.columns, "point_id", "left_semi"))
 
 
 def daily_view(points: DataFrame, today: str) -> DataFrame:

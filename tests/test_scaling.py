@@ -6,8 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airtide.functions.clock import hour_start
-from airtide.operators import series
-from airtide.operators.keys import salted_join
+from airtide.operators import blocks, keys, series
 from airtide.plans.catalog import named_queries
 
 QUERIES = named_queries()
@@ -62,19 +61,44 @@ def one_location(spark, setting):
     )
 
 
+@pytest.fixture
+def small_blocks(setting, monkeypatch):
+    monkeypatch.setattr(blocks, "SMALL_INPUT_BYTES", 0)
+    setting(blocks.BLOCK_ROWS_SETTING, 200)
+
+
 def test_one_location_is_lagged_in_many_tasks(one_location):
     lagged = series.with_lags(one_location, "value", 24).where("value_lag_24 = value - 24")
     assert lagged.count() == 8_000 - 24 and largest_task_share(lagged) < 0.3
 
 
-def test_a_burst_within_one_minute_is_lagged_in_many_tasks(one_location, setting):
-    setting(series.BLOCK_ROWS_SETTING, 100)
+def test_a_burst_within_one_minute_is_lagged_in_many_tasks(one_location, small_blocks):
     instant = hour_start(F.lit(5)) + F.expr("value * INTERVAL 0.001 SECOND")
     burst = series.with_lags(one_location.withColumn("datetime", instant), "value", 24)
     lagged = burst.where("value_lag_24 = value - 24 AND position = value + 1")
     assert lagged.count() == 8_000 - 24 and largest_task_share(lagged) < 0.3
 
 
+def test_rows_of_one_instant_are_filled_in_many_tasks(one_location, small_blocks):
+    hour = F.expr("CASE WHEN value < 50 THEN 4 WHEN value < 7950 THEN 5 ELSE 6 END")
+    sparse = one_location.withColumns(
+        {"datetime": hour_start(hour), "known": F.expr("IF(value % 700 = 0, value, NULL)")}
+    )
+    filled = series.forward_fill(sparse, ["known"], tie_breaker="value")
+    right = filled.where("known = value - value % 700")
+    assert right.count() == 8_000 and largest_task_share(right) < 0.3
+
+
 def test_one_key_is_joined_in_many_tasks(one_location):
     sizes = one_location.groupBy("location_id").count()
-    assert largest_task_share(salted_join(one_location, sizes, ["location_id"], "value")) < 0.4
+    joined = keys.salted_join(one_location, sizes, ["location_id"], "value")
+    assert largest_task_share(joined) < 0.4
+
+
+@pytest.mark.parametrize("bound, is_broadcast", [(1, True), (0, False)])
+def test_only_a_small_lookup_is_broadcast(one_location, monkeypatch, capsys, bound, is_broadcast):
+    monkeypatch.setattr(keys, "MAX_BROADCAST_ROWS", bound)
+    sizes = one_location.groupBy("location_id").count()
+    joined = keys.lookup_join(one_location, sizes, ["location_id"], "value")
+    assert ("BroadcastExchange" in plan(joined, capsys)) == is_broadcast
+    assert joined.where("count = 8000").count() == 8_000

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from airtide.operators import hourly, series
+from airtide.operators import blocks, hourly, series
 from airtide.operators.imputation import filled_across
 from airtide.schema import KEY, doubles, from_records
 from tests.tables import START
@@ -38,8 +38,9 @@ def rows(spark):
 @pytest.fixture(params=[(1, 1_000), (72, 1_000), (72, 4), (1_000_000, 1_000), (1_000_000, 1)])
 def any_blocks(request, setting, monkeypatch):
     period_hours, block_rows = request.param
-    monkeypatch.setattr(series, "PERIOD_HOURS", period_hours)
-    setting(series.BLOCK_ROWS_SETTING, block_rows)
+    monkeypatch.setattr(blocks, "PERIOD_HOURS", period_hours)
+    monkeypatch.setattr(blocks, "SMALL_INPUT_BYTES", 0)
+    setting(blocks.BLOCK_ROWS_SETTING, block_rows)
 
 
 def in_order(rows, key=KEY):
