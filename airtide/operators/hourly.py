@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtide.functions.clock import hour_number, hour_start
-from airtide.functions.numbers import null_count
+from airtide.functions.numbers import all_present, null_count
 
 _HOURS = "PARTITION BY location_id ORDER BY hour_no"
 
@@ -34,18 +34,7 @@ def with_next_hour(hours: DataFrame) -> DataFrame:
 
 def with_empty_hours(hours: DataFrame) -> DataFrame:
     """Add a row of nulls for every hour missing between a location's first and last."""
-    values = [c for c in hours.columns if c not in ("location_id", "hour_no")]
-    until_next = "sequence(hour_no, coalesce(next_hour_no - 1, hour_no))"
-    return (
-        with_next_hour(hours)
-        .selectExpr("*", f"explode({until_next}) AS _hour")
-        .selectExpr(
-            "location_id",
-            "_hour",
-            *(f"IF(_hour = hour_no, `{c}`, NULL) AS `{c}`" for c in values),
-        )
-        .withColumnRenamed("_hour", "hour_no")
-    )
+    return _up_to_next_hour(with_next_hour(hours))
 
 
 def interpolate(hours: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -76,11 +65,19 @@ def resample(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def resample_and_interpolate(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """:func:`resample` with holes interpolated; ``filled_measures`` counts those of the row."""
-    grid = with_empty_hours(hourly_means(readings, columns))
-    filled = interpolate(grid.withColumn("_holes", null_count(columns)), columns)
-    filled_measures = (F.col("_holes") - null_count(columns)).alias("filled_measures")
-    return with_hour_start(filled).select("location_id", "hour_start", filled_measures, *columns)
+    """:func:`resample` with holes interpolated; ``filled_measures`` counts those of the row.
+
+    Only holes and the hours beside them can matter, so the others skip the wide windows.
+    """
+    around = f"OVER ({_HOURS} RANGE BETWEEN 1 PRECEDING AND 1 FOLLOWING)"
+    means = hourly_means(readings, columns).withColumn("_whole", all_present(columns))
+    hours = with_next_hour(means).withColumn("_settled", F.expr(f"count_if(_whole) {around} = 3"))
+    grid = _up_to_next_hour(hours.where("NOT _settled")).withColumn("_holes", null_count(columns))
+    filled = interpolate(grid, columns).withColumn("_holes", F.col("_holes") - null_count(columns))
+    everything = filled.unionByName(hours.where("_settled"), allowMissingColumns=True)
+    return with_hour_start(everything).select(
+        "location_id", "hour_start", F.expr("coalesce(_holes, 0) AS filled_measures"), *columns
+    )
 
 
 def continuous_aqi(readings: DataFrame) -> DataFrame:
@@ -100,3 +97,18 @@ def with_hour_start(hours: DataFrame) -> DataFrame:
     """Replace ``hour_no`` by the timestamp ``hour_start``."""
     as_time = hours.withColumn("hour_no", hour_start("hour_no"))
     return as_time.withColumnRenamed("hour_no", "hour_start")
+
+
+def _up_to_next_hour(hours: DataFrame) -> DataFrame:
+    """Each row of :func:`with_next_hour`, followed by a row of nulls per hour until the next."""
+    values = [c for c in hours.columns if c not in ("location_id", "hour_no", "next_hour_no")]
+    until_next = "sequence(hour_no, coalesce(next_hour_no - 1, hour_no))"
+    return (
+        hours.selectExpr("*", f"explode({until_next}) AS _hour")
+        .selectExpr(
+            "location_id",
+            "_hour",
+            *(f"IF(_hour = hour_no, `{c}`, NULL) AS `{c}`" for c in values),
+        )
+        .withColumnRenamed("_hour", "hour_no")
+    )

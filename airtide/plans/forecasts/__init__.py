@@ -1 +1 @@
-"""Queries that make, publish and judge forecasts."""
+"""Queries that make, publish and score forecasts."""

@@ -1,4 +1,4 @@
-"""Making and publishing forecasts, and judging those that were issued."""
+"""Making and publishing forecasts, and scoring those that were issued."""
 
 from pyspark.sql import DataFrame, SparkSession
 

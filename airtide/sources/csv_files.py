@@ -1,5 +1,6 @@
 """CSV files with a header, and exports that replace one another without a gap."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from airtide.schema import Schema, ddl
 from airtide.sources import files
 
+log = logging.getLogger(__name__)
+
 
 def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Write a new folder of CSV files from which every value reads back unchanged.
@@ -35,6 +38,7 @@ def export_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     number = int(last.rpartition("-")[2]) + 1 if last else 1
     folder = f"{path}/export-{number:06d}"
     write_csv(rows, folder, partition_by)
+    log.info("exported %s", folder)
     return read_csv(spark, folder, dict(rows.dtypes)).select(*rows.columns)
 
 

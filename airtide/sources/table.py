@@ -13,6 +13,7 @@ at a time and any number of readers.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -27,6 +28,8 @@ from airtide.schema import KEY, Schema, ddl, empty, verify
 from airtide.sources import files
 from airtide.sources.csv_files import read_csv, write_csv
 
+log = logging.getLogger(__name__)
+
 
 def by_day(column: str) -> str:
     """Slices for a table whose changes cluster in time."""
@@ -174,11 +177,13 @@ class Table:
         written = (
             self._read([folder])
             .groupBy("_metadata.file_name")
-            .agg(F.expr(f"collect_set({self.slice_by})"))
+            .agg(F.expr(f"collect_set({self.slice_by}) AS slices"), F.expr("count(*) AS size"))
             .collect()
         )
         gone = set(retired)
         listing = {name: held for name, held in base.slices_by_file.items() if name not in gone}
-        listing.update({f"{folder}/{name}": sorted(held) for name, held in sorted(written)})
+        listing.update({f"{folder}/{new.file_name}": sorted(new.slices) for new in sorted(written)})
         version_file = f"{self.path}/versions/{base.number + 1:010d}.json"
         files.publish_text(self.spark, version_file, json.dumps(listing))
+        size = sum(new.size for new in written)
+        log.info("published %s: %d rows written, %d files retired", version_file, size, len(gone))

@@ -198,6 +198,22 @@ def test_retraining_hands_over_through_the_registry_or_the_copy(spark, awkward,
             load_for_serving(lost, path, version=version)
 
 
+@pytest.mark.parametrize(
+    "query", [queries.retrain_and_forecast, queries.forecast_by_location_forests]
+)
+def test_fresh_forests_start_near_the_last_reading(spark, small, query):
+    frame = expected("aqi_training_frame", small).to_pandas()
+    labels = frame.loc[frame["split"] == "train", "aqi"]
+    points = query(spark, small).toArrow().to_pandas()
+    assert set(points.groupby("location_id").size()) == {72}
+    assert points["pred_aqi"].between(labels.min(), labels.max()).all()
+    seeds = expected("forecast_seed_state", small).to_pandas()
+    first = points[points["step"] == 1].merge(seeds, on="location_id")
+    last_aqi = first["aqi_lag_1"]
+    assert len(first) > 30
+    assert (first["pred_aqi"] - last_aqi).abs().mean() < (labels.mean() - last_aqi).abs().mean() / 2
+
+
 def test_the_rolling_window_is_a_bounded_parameter(spark, awkward):
     rows = serving_rows(Inputs(spark, awkward).indexed_readings()).where("location_id = 5")
     assert air_quality.trend(rows, 3).where("aqi_roll IS NULL").count() == 2

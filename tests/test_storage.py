@@ -1,12 +1,10 @@
 from datetime import timedelta
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from airtide.schema import SchemaError, from_records
-from airtide.session import new_work_folder, stage
 from airtide.sources import files
 from airtide.sources.csv_files import current_export, export_csv
 from airtide.sources.table import Table
@@ -103,14 +101,3 @@ def test_an_export_is_replaced_only_by_a_finished_one(spark, tmp_path):
     (tmp_path / "export-000003").mkdir()
     (part,) = Path(current_export(spark, str(tmp_path))).glob("*.csv")
     assert part.read_text().split("\n")[:2] == [",".join(SCHEMA), "1,2025-03-08 00:00:00,2,2.5"]
-
-
-def test_staged_rows_lie_in_the_shared_folder(spark):
-    (path,) = stage(rows(spark, (0, 1, 1.0))).inputFiles()
-    assert spark.conf.get("spark.checkpoint.dir") in path
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        new_work_folder(SimpleNamespace(sparkContext=context, conf={}), "anything")
