@@ -7,6 +7,7 @@ from dataclasses import replace
 from datetime import datetime
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from airtide.jobs import backfill, ingest, serving, training
@@ -119,7 +120,7 @@ _TRAININGS = {
     "pm25-ridge": lambda run: training.fit_pm25_ridge(run.observations(), run.registry),
 }
 _OPTIONS = {
-    "input": dict(help="folder of the input tables"),
+    "input": dict(default=".", help="folder of the input tables; by default the current one"),
     "output": dict(help="folder to write to"),
     "store": dict(help="root of the feature table, the CSV history and the quarantines"),
     "table": dict(default=Store.table_name, help="name of the feature table"),
@@ -133,7 +134,7 @@ _OPTIONS = {
     "model-copy": dict(help="folder of the copy that stands in for the registry"),
     "horizon": dict(type=int, choices=HORIZONS, default=DEFAULT_HORIZON, help="hours ahead"),
     "rolling-window": dict(
-        type=int, choices=ROLLING_WINDOWS, metavar="3..72", default=DEFAULT_ROLLING_WINDOW
+        type=int, choices=ROLLING_WINDOWS, metavar="HOURS", default=DEFAULT_ROLLING_WINDOW
     ),
     "rows": dict(type=int, help="use only this many of each location's newest readings"),
     "shard-rows": dict(
@@ -153,13 +154,13 @@ _commands = _parser.add_subparsers(required=True, metavar="COMMAND")
 
 
 def _command(name: str, required: str, optional: str = "") -> Callable:
-    """Make a function a subcommand with the listed options."""
+    """Make a function a subcommand with ``--input`` and the listed options."""
 
     def register(action: Callable[[Run], None]) -> Callable[[Run], None]:
         command = _commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         for option in required.split():
             command.add_argument(f"--{option}", required=True, **_OPTIONS[option])
-        for option in optional.split():
+        for option in ["input", *optional.split()]:
             command.add_argument(f"--{option}", **_OPTIONS[option])
         command.set_defaults(action=action)
         return action
@@ -167,52 +168,53 @@ def _command(name: str, required: str, optional: str = "") -> Callable:
     return register
 
 
-@_command("backfill", "input store")
+@_command("backfill", "store", _TABLE)
 def _backfill(run: Run) -> None:
-    """Rebuild the CSV history from the landed archive responses."""
-    backfill.backfill(*run.inputs.responses(), Store(run.spark, run.args.store))
+    """Turn the landed archive responses into CSV, and merge that into the store."""
+    backfill.backfill(*run.inputs.responses(), run.store)
+    backfill.load_archive(run.store)
 
 
-@_command("plan-backfill", "input output")
+@_command("plan-backfill", "output")
 def _plan_backfill(run: Run) -> None:
     """Export the backfill windows that are still to be fetched."""
     backfill.resume_backfill(run.inputs.read("locations"), *run.inputs.responses(), run.args.output)
 
 
-@_command("load-csv", "input store", f"csv-files {_TABLE}")
+@_command("load-csv", "store", f"csv-files {_TABLE}")
 def _load_csv(run: Run) -> None:
     """Load old CSV files into the feature table and the CSV history."""
     ingest.load_csv_files(run.csv_lines(), run.store)
     ingest.adopt_csv_files(run.csv_lines(), run.store)
 
 
-@_command("load-readings", "input store", f"batches {_TABLE}")
+@_command("load-readings", "store", f"batches {_TABLE}")
 def _load_readings(run: Run) -> None:
     """Merge the delivered inserts into the feature table and catch the CSV history up."""
     ingest.upsert_in_batches(run.inputs.read("readings"), run.store, run.args.batches)
     ingest.catch_up_history(run.inputs.read("readings"), run.store)
 
 
-@_command("load-models", "input registry")
+@_command("load-models", "registry")
 def _load_models(run: Run) -> None:
     """Start a registry from the input tables of versions and trees."""
     run.registry.adopt(*run.inputs.models())
 
 
-@_command("ingest", "input store", f"feed {_TABLE}")
+@_command("ingest", "store", f"feed {_TABLE}")
 def _ingest(run: Run) -> None:
     """Store the current hour of every landed poll."""
     job = ingest.store_live_polls if run.args.feed == LIVE else ingest.ingest_same_day_polls
     job(*run.inputs.responses(), run.store)
 
 
-@_command("train", "input kind registry", f"shard-rows store {_TABLE}")
+@_command("train", "kind registry", f"shard-rows store {_TABLE}")
 def _train(run: Run) -> None:
     """Train, evaluate and register a model."""
     _TRAININGS[run.args.kind](run)
 
 
-@_command("retrain", "input registry model-copy output", f"horizon shard-rows store {_TABLE}")
+@_command("retrain", "registry model-copy output", f"horizon shard-rows store {_TABLE}")
 def _retrain(run: Run) -> None:
     """Train the forecaster's next version and publish a forecast by it."""
     args = run.args
@@ -221,21 +223,21 @@ def _retrain(run: Run) -> None:
     )
 
 
-@_command("forecast", "input output", f"store {_TABLE} {_MODEL}")
+@_command("forecast", "output", f"store {_TABLE} {_MODEL}")
 def _forecast(run: Run) -> None:
     """Export every location's forecast as CSV."""
     rows = serving_rows(run.readings())
     serving.publish_forecast(rows, run.forest(), run.args.output, run.args.horizon)
 
 
-@_command("forecast-per-location", "input registry output", f"horizon store {_TABLE}")
+@_command("forecast-per-location", "registry output", f"horizon store {_TABLE}")
 def _forecast_per_location(run: Run) -> None:
     """Export every location's forecast by its own forest as CSV."""
     rows = serving_rows(run.readings())
     serving.publish_location_forecasts(rows, run.registry, run.args.output, run.args.horizon)
 
 
-@_command("dashboard", "input output", f"rolling-window rows store {_TABLE} {_MODEL}")
+@_command("dashboard", "output", f"rolling-window rows store {_TABLE} {_MODEL}")
 def _dashboard(run: Run) -> None:
     """Export everything that the dashboard shows."""
     args, inputs = run.args, run.inputs
@@ -250,7 +252,7 @@ def _dashboard(run: Run) -> None:
     )
 
 
-@_command("service", "input store registry", f"now shard-rows {_TABLE}")
+@_command("service", "store registry", f"now shard-rows {_TABLE}")
 def _service(run: Run) -> None:
     """Do the hourly ingest and twelve-hourly retraining that are due."""
     service = Service(run.store, run.registry, run.inputs.scale, run.sharded())
@@ -260,7 +262,7 @@ def _service(run: Run) -> None:
         service.catch_up(*run.inputs.responses())
 
 
-@_command("stream", "input job output", f"every files-per-batch {_MODEL}")
+@_command("stream", "job output", f"every files-per-batch {_MODEL}")
 def _stream(run: Run) -> None:
     """Run a streaming job until it has caught up, or for good."""
     inputs = replace(run.inputs, files_per_batch=run.args.files_per_batch)
@@ -277,7 +279,7 @@ def _list_files(run: Run) -> None:
     print(*run.store.features.files(), *run.store.history.files(), sep="\n")
 
 
-@_command("query", "input name", "output")
+@_command("query", "name", "output")
 def _query(run: Run) -> None:
     """Show the first rows of a named query, or write all of them to a new Parquet folder."""
     rows = named_queries()[run.args.name](run.spark, run.args.input)
@@ -294,5 +296,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("airtide").setLevel(logging.INFO)
     try:
         args.action(Run(build_session(), args))
-    except (ModelNotFoundError, NoReadingsError, FileNotFoundError) as error:
+    except (AnalysisException, FileNotFoundError, ModelNotFoundError, NoReadingsError) as error:
         _parser.exit(1, f"airtide: {error}\n")

@@ -42,20 +42,18 @@ def interpolate(hours: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Nulls before the first known hour stay; nulls after the last take its value.
     """
-
-    def before(value: str) -> str:
-        return f"last({value}, true) OVER ({_HOURS} ROWS UNBOUNDED PRECEDING)"
-
-    def after(value: str) -> str:
-        return f"last({value}, true) OVER ({_HOURS} DESC ROWS UNBOUNDED PRECEDING)"
-
-    filled = {}
-    for name in columns:
-        value, known_hour = f"`{name}`", f"IF(`{name}` IS NULL, NULL, hour_no)"
-        slope = f"({after(value)} - {before(value)}) / ({after(known_hour)} - {before(known_hour)})"
-        on_line = f"{before(value)} + {slope} * (hour_no - {before(known_hour)})"
-        filled[name] = F.expr(f"coalesce({value}, {on_line}, {before(value)})")
-    return hours.withColumns(filled)
+    neighbours, filled = [], {}
+    for i, name in enumerate(columns):
+        known_hour = f"IF(`{name}` IS NULL, NULL, double(hour_no))"
+        # The last known value `_y` and its hour `_x`, coming from the past (a) and the future (b).
+        for end, direction in ((f"a{i}", "ASC"), (f"b{i}", "DESC")):
+            so_far = f"OVER ({_HOURS} {direction} ROWS UNBOUNDED PRECEDING)"
+            neighbours.append(f"last(`{name}`, true) {so_far} AS _y{end}")
+            neighbours.append(f"last({known_hour}, true) {so_far} AS _x{end}")
+        on_line = f"_ya{i} + (_yb{i} - _ya{i}) / (_xb{i} - _xa{i}) * (hour_no - _xa{i})"
+        filled[name] = f"coalesce(`{name}`, {on_line}, _ya{i}) AS `{name}`"
+    flanked = hours.selectExpr("*", *neighbours)
+    return flanked.selectExpr(*(filled.get(name, f"`{name}`") for name in hours.columns))
 
 
 def resample(readings: DataFrame, columns: Sequence[str]) -> DataFrame:

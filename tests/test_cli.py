@@ -17,7 +17,7 @@ def run(spark, awkward, tmp_path):
 
 def test_from_landed_data_to_a_dashboard(spark, run, tmp_path):
     places = "--store {0}/store --table city --table-version 2"
-    run("backfill --store {0}/store")
+    run(f"backfill {places}")
     run(f"load-csv {places}")
     run(f"load-readings {places}")
     run(f"ingest {places}")
@@ -35,6 +35,23 @@ def test_from_landed_data_to_a_dashboard(spark, run, tmp_path):
         assert points.selectExpr("max(int(step))", "max(model_version)").first() == (24, "1")
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        "plan-backfill --output {0}",
+        "ingest --feed same_day --store {0}",
+        "list-files --store {0}",
+        "retrain --registry {0}/models --model-copy {0}/copy --output {0}/out --shard-rows 50",
+        "forecast-per-location --registry {0}/models --output {0}/out",
+        "service --store {0}/store --registry {0}/models --now 2025-03-09T02:00",
+        *(f"train --registry {{0}} --kind {kind}" for kind in ("per-location", "pm25-best")),
+        *(f"stream --output {{0}} --job {j}" for j in ("feed-join", "hourly-means", "errors")),
+    ],
+)
+def test_commands_cope_with_empty_tables(spark, nothing, tmp_path, line):
+    main([*line.format(tmp_path).split(), "--input", nothing])
+
+
 def test_a_named_query_is_written_as_parquet(spark, run, awkward, tmp_path):
     run("query --name series_gaps --output {0}/gaps")
     assert_same_rows(spark.read.parquet(f"{tmp_path}/gaps"), expected("series_gaps", awkward))
@@ -52,6 +69,7 @@ def test_a_stream_resumes_from_its_folder(run, tmp_path):
         ("forecast --output {0}/out --horizon 25", "invalid choice"),
         ("forecast --output {0}/out --model-version 3", "no trees for that version"),
         ("forecast --output {0}/out --store {0}/none", "no table at"),
+        ("load-csv --store {0}/store --csv-files {0}/none", "does not exist"),
         ("dashboard --output {0}/out --store {0}/none", "no source of readings"),
     ],
 )
