@@ -22,12 +22,14 @@ from airtide.models.registry import (
     stored_forest,
 )
 from airtide.models.training import ForestSettings
-from airtide.operators.frames import serving_rows
+from airtide.operators.frames import serving_frame, serving_rows
 from airtide.operators.keys import newest_rows
 from airtide.operators.readings import indexed
 from airtide.plans.catalog import named_queries
 from airtide.reports.air_quality import DEFAULT_ROLLING_WINDOW, ROLLING_WINDOWS
+from airtide.reports.forecasts import latest_daily_view
 from airtide.session import build_session
+from airtide.sources.exports import export_parquet
 from airtide.sources.fallback import NoReadingsError
 from airtide.sources.feeds import LIVE, SAME_DAY
 from airtide.sources.history import read_lines
@@ -147,7 +149,7 @@ _OPTIONS = {
     "job": dict(choices=list(_STREAMS), help="which stream to run"),
     "name": dict(choices=sorted(named_queries()), metavar="QUERY", help="which query to run"),
 }
-_TABLE, _MODEL = "table table-version", "registry model model-version model-copy horizon"
+_TABLE, _MODEL = "table table-version", "registry model model-version model-copy"
 
 _parser = argparse.ArgumentParser(prog="airtide", description=__doc__)
 _commands = _parser.add_subparsers(required=True, metavar="COMMAND")
@@ -208,6 +210,12 @@ def _ingest(run: Run) -> None:
     job(*run.inputs.responses(), run.store)
 
 
+@_command("quarantine", "store", _TABLE)
+def _quarantine(run: Run) -> None:
+    """Set the unusable responses of all feeds aside."""
+    ingest.quarantine_responses(*run.inputs.responses(), run.store)
+
+
 @_command("train", "kind registry", f"shard-rows store {_TABLE}")
 def _train(run: Run) -> None:
     """Train, evaluate and register a model."""
@@ -223,7 +231,7 @@ def _retrain(run: Run) -> None:
     )
 
 
-@_command("forecast", "output", f"store {_TABLE} {_MODEL}")
+@_command("forecast", "output", f"horizon store {_TABLE} {_MODEL}")
 def _forecast(run: Run) -> None:
     """Export every location's forecast as CSV."""
     rows = serving_rows(run.readings())
@@ -237,7 +245,19 @@ def _forecast_per_location(run: Run) -> None:
     serving.publish_location_forecasts(rows, run.registry, run.args.output, run.args.horizon)
 
 
-@_command("dashboard", "output", f"rolling-window rows store {_TABLE} {_MODEL}")
+@_command("score", "output", f"store {_TABLE} {_MODEL}")
+def _score(run: Run) -> None:
+    """Export a forest's prediction for every serving row as Parquet."""
+    export_parquet(serving.score(serving_frame(run.readings()), run.forest()), run.args.output)
+
+
+@_command("daily-view", "output")
+def _daily_view(run: Run) -> None:
+    """Export each location's latest logged forecast as CSV, day by day."""
+    serving.publish_days(latest_daily_view(run.inputs.read("forecast_log")), run.args.output)
+
+
+@_command("dashboard", "output", f"horizon rolling-window rows store {_TABLE} {_MODEL}")
 def _dashboard(run: Run) -> None:
     """Export everything that the dashboard shows."""
     args, inputs = run.args, run.inputs
@@ -262,7 +282,7 @@ def _service(run: Run) -> None:
         service.catch_up(*run.inputs.responses())
 
 
-@_command("stream", "job output", f"every files-per-batch {_MODEL}")
+@_command("stream", "job output", f"every files-per-batch horizon {_MODEL}")
 def _stream(run: Run) -> None:
     """Run a streaming job until it has caught up, or for good."""
     inputs = replace(run.inputs, files_per_batch=run.args.files_per_batch)
@@ -275,8 +295,8 @@ def _stream(run: Run) -> None:
 
 @_command("list-files", "store", _TABLE)
 def _list_files(run: Run) -> None:
-    """Print the files that hold the feature table and the CSV history now."""
-    print(*run.store.features.files(), *run.store.history.files(), sep="\n")
+    """Print the files that hold the store's tables now."""
+    print(*(path for table in run.store.tables() for path in table.files()), sep="\n")
 
 
 @_command("query", "name", "output")

@@ -133,6 +133,10 @@ class Registry:
         trees = saved.where(F.col("forest_id") == chosen.forest_id)
         return Forest(trees, features, chosen.model_id, chosen.model_version)
 
+    def location_forest(self, location_id: int, version: int | None = None) -> Forest:
+        """One location's own forest, by default the newest."""
+        return self.load(f"{LOCATION_FOREST}{location_id}", version)
+
     def location_trees(self) -> DataFrame:
         """The trees of every location's newest own forest, with its id as ``forest_id``."""
         own = self.versions.read().where(F.col("model_name").startswith(LOCATION_FOREST))

@@ -1,15 +1,11 @@
-"""CSV files with a header, and exports that replace one another without a gap."""
+"""Writing and reading CSV files with a header, without changing any value."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtide.schema import Schema, ddl
-from airtide.sources import files
-
-log = logging.getLogger(__name__)
 
 
 def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
@@ -25,26 +21,3 @@ def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) ->
 def read_csv(spark: SparkSession, paths: str | list[str], schema: Schema) -> DataFrame:
     """Read what :func:`write_csv` wrote, failing on anything that does not fit the schema."""
     return spark.read.schema(ddl(schema)).csv(paths, header=True, mode="FAILFAST")
-
-
-def export_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Publish ``rows`` as the current export at ``path`` and return them as read back from it.
-
-    Each run writes the next numbered folder, which replaces the earlier ones the moment Spark
-    marks it with ``_SUCCESS``. A run that stops early leaves the previous export in force.
-    """
-    spark = rows.sparkSession
-    last = files.last_match(spark, f"{path}/export-*")
-    number = int(last.rpartition("-")[2]) + 1 if last else 1
-    folder = f"{path}/export-{number:06d}"
-    write_csv(rows, folder, partition_by)
-    log.info("exported %s", folder)
-    return read_csv(spark, folder, dict(rows.dtypes)).select(*rows.columns)
-
-
-def current_export(spark: SparkSession, path: str) -> str:
-    """The folder of the newest finished export at ``path``."""
-    marker = files.last_match(spark, f"{path}/export-*/_SUCCESS")
-    if marker is None:
-        raise FileNotFoundError(f"no finished export at {path}")
-    return f"{path}/{marker.split('/')[-2]}"

@@ -2,7 +2,7 @@ import pytest
 
 from airtide.cli import main
 from airtide.models.registry import Registry
-from airtide.sources.csv_files import current_export
+from airtide.sources.exports import current_export
 from airtide.sources.store import Store
 from tests.compare import assert_same_rows, expected
 
@@ -23,6 +23,7 @@ def test_from_landed_data_to_a_dashboard(spark, run, tmp_path):
     run(f"ingest {places}")
     run("load-models --registry {0}/models")
     run(f"train --kind aqi-ridge {places} --registry {{0}}/models")
+    run(f"score {places} --registry {{0}}/models --output {{0}}/scores")
     serve = f"{places} --registry {{0}}/models --model-version 1 --horizon 24"
     run(f"forecast {serve} --output {{0}}/forecast")
     run(f"dashboard {serve} --rolling-window 3 --rows 100 --output {{0}}/dashboard")
@@ -41,6 +42,8 @@ def test_from_landed_data_to_a_dashboard(spark, run, tmp_path):
         "plan-backfill --output {0}",
         "ingest --feed same_day --store {0}",
         "list-files --store {0}",
+        "quarantine --store {0}",
+        "daily-view --output {0}",
         "retrain --registry {0}/models --model-copy {0}/copy --output {0}/out --shard-rows 50",
         "forecast-per-location --registry {0}/models --output {0}/out",
         "service --store {0}/store --registry {0}/models --now 2025-03-09T02:00",

@@ -13,7 +13,6 @@ from airtide.jobs.training import AQI_FOREST, train_per_location
 from airtide.models import forecast, forest
 from airtide.models.registry import (
     FORECASTER,
-    LOCATION_FOREST,
     ModelNotFoundError,
     Registry,
     load_for_serving,
@@ -22,7 +21,7 @@ from airtide.models.registry import (
 from airtide.operators.frames import latest_seeds, serving_rows
 from airtide.plans.forecasts import queries
 from airtide.reports import air_quality, forecasts
-from airtide.sources.csv_files import current_export
+from airtide.sources.exports import current_export
 from airtide.sources.inputs import Inputs
 from tests import brute_force, tables
 from tests.compare import assert_same_rows, expected
@@ -89,7 +88,7 @@ def test_each_location_is_forecast_by_its_newest_own_forest(spark, awkward, sett
     wanted = {}
     for seed in expected("forecast_seed_state", awkward).to_pylist():
         if (location_id := seed["location_id"]) in trained:
-            trees = registry.load(f"{LOCATION_FOREST}{location_id}").trees.toArrow().to_pylist()
+            trees = registry.location_forest(location_id).trees.toArrow().to_pylist()
             wanted.update({(location_id, t): v for t, v in brute_force.forecast(trees, seed, 3)})
     # The smaller bound is too small for the busy location's forest only.
     for max_nodes in (forest.DEFAULT_MAX_NODES, 250):
@@ -155,11 +154,11 @@ def test_the_dashboard_serves_from_the_table_and_the_csv_history(spark, awkward,
         assert row.avg_pred_aqi == pytest.approx(fmean(values) if values else None)
         assert (row.avg_category == "No data") == (not values)
 
-    def exported(name):
-        return spark.read.csv(current_export(spark, f"{folder}/{name}"), header=True)
+    def exported(name, kind="csv"):
+        return spark.read.load(current_export(spark, f"{folder}/{name}"), kind, header=True)
 
-    assert exported("recent").where("location_id = 1").count() == 200
-    assert exported("trend").count() == len(expected("aqi_trend", merged))
+    assert exported("recent", "parquet").where("location_id = 1").count() == 200
+    assert exported("trend", "parquet").count() == len(expected("aqi_trend", merged))
     assert exported("forecast").count() == 72 * len(last_rows)
     assert exported("days").count() == sum(row.forecast_hours for row in rows)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from airtide.schema import SchemaError, from_records
 from airtide.sources import files
-from airtide.sources.csv_files import current_export, export_csv
+from airtide.sources.exports import current_export, export_csv
 from airtide.sources.table import Table
 from tests.tables import HOUR, START
 

@@ -7,13 +7,13 @@ import pytest
 
 from airtide.jobs import training
 from airtide.models.registry import FORECASTER, LOCATION_FOREST, Registry
-from airtide.models.ridge import SCALER, Ridge
+from airtide.models.ridge import Ridge
 from airtide.operators.frames import training_frame
 from airtide.operators.observations import pm25_frame
 from airtide.operators.splits import random_split
 from airtide.schema import FEATURES, KEY, PM25_FEATURES
+from airtide.sources.exports import current_export
 from airtide.sources.inputs import Inputs
-from airtide.sources.table import Table
 from tests import brute_force
 from tests.compare import assert_same_rows, expected
 
@@ -90,7 +90,7 @@ def test_every_location_gets_its_own_forest(spark, awkward, registry):
     assert registry.versions.read().count() == len(labels)
     name, own = f"{LOCATION_FOREST}2", found[found["location_id"] == 2]
     assert registry.find(name).rmse == pytest.approx(rmse(own["pred_aqi"] - own["aqi"]))
-    trees = registry.load(name).trees.toArrow().to_pylist()
+    trees = registry.location_forest(2).trees.toArrow().to_pylist()
     first_row = test[test["location_id"] == 2].iloc[0]
     assert brute_force.predict(trees, first_row) == pytest.approx(own["pred_aqi"].iloc[0])
 
@@ -158,7 +158,7 @@ def test_scaling_uses_the_train_rows_alone(spark, awkward, tmp_path):
     path, rows = str(tmp_path / "scaler"), complete_observations(awkward)
     result = training.split_and_scale_pm25(Inputs(spark, awkward).read("observations"), path)
     found = as_pandas(result, ["observation_id"])
-    kept = {row.term: row for row in Table(spark, path, SCALER).read().collect()}
+    kept = {row.term: row for row in spark.read.parquet(current_export(spark, path)).collect()}
     for name in PM25_FEATURES:
         own = found[found["feature"] == name]
         assert own["raw_value"].to_numpy() == pytest.approx(rows[name].to_numpy())
