@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -11,18 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtide.sources import files
 
+_SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.adaptive.enabled": "true",
+    # One job generates more classes than the default cache holds, and an evicted class has to be
+    # compiled and warmed up again by the next job or micro-batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
-def build_session(app_name: str = "airtide") -> SparkSession:
-    """A session for the command line. Master and resources are left to ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.adaptive.enabled", "true")
-        # One job generates more classes than the default cache holds, and an evicted class has to
-        # be compiled and warmed up again by the next job or micro-batch.
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .getOrCreate()
-    )
+
+def build_session(settings: Mapping[str, str | int] | None = None) -> SparkSession:
+    """A session for these jobs. Master and resources come from ``settings`` or ``spark-submit``."""
+    builder = SparkSession.builder.appName("airtide")
+    return builder.config(map={**_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
