@@ -16,7 +16,7 @@ from airtide.functions.numbers import finite, one_decimal_text, settled
 from airtide.models.forecast import DEFAULT_HORIZON, forecast
 from airtide.models.forest import Forest
 from airtide.operators.frames import daily_seeds, serving_rows
-from airtide.operators.hourly import continuous_aqi, hourly_aqi
+from airtide.operators.hourly import continuous_aqi, hourly_aqi, with_hour_start
 from airtide.operators.keys import lookup_join, newest_rows
 from airtide.schema import KEY
 
@@ -171,7 +171,11 @@ def backtest(readings: DataFrame, forest: Forest | None, hours: int = DEFAULT_HO
 
 
 def _with_actuals(points: DataFrame, hours: DataFrame, how: str = "inner") -> DataFrame:
-    """Join on location and hour, which spreads a busy location over all its hours."""
-    actuals = hours.selectExpr("location_id", "hour_no", "aqi AS actual_aqi").hint("merge")
-    timed = points.withColumn("hour_no", hour_number("datetime"))
-    return timed.join(actuals, ["location_id", "hour_no"], how)
+    """Join on location and hour, which spreads a busy location over all its hours.
+
+    The key is ``hour_start`` and not the ``hour_no`` that the hours were grouped by. Both sides
+    then get a shuffle of their own, which adaptive execution needs in order to split a hot hour.
+    """
+    actuals = with_hour_start(hours.selectExpr("location_id", "hour_no", "aqi AS actual_aqi"))
+    timed = with_hour_start(points.withColumn("hour_no", hour_number("datetime")))
+    return timed.join(actuals.hint("merge"), ["location_id", "hour_start"], how)

@@ -10,7 +10,7 @@ from airtide.models.forecast import DEFAULT_HORIZON, forecast
 from airtide.models.forest import Forest
 from airtide.operators.aqi import with_aqi
 from airtide.operators.frames import latest_seeds, serving_rows
-from airtide.operators.keys import lookup_join
+from airtide.operators.keys import lookup_join, salted_join
 from airtide.operators.readings import indexed, keyed_inserts
 from airtide.reports.forecasts import errors_by_day, scored_points
 from airtide.schema import LAG_COUNT, doubles
@@ -107,8 +107,8 @@ def live_errors(log: DataFrame, inserts: DataFrame, scale: Scale, folder: str) -
         date = F.to_date("datetime").alias("forecast_date")
         touched = batch.select("location_id", date).distinct()
         stored_points, stored_actuals = (
-            table.read_near(batch).select("*", date).join(touched, key, "left_semi")
-            for table in (points, actuals)
+            salted_join(table.read_near(batch).select("*", date), touched, key, row_id, "left_semi")
+            for table, row_id in ((points, "point_id"), (actuals, "reading_id"))
         )
         errors.replace(touched, errors_by_day(scored_points(stored_points, stored_actuals)))
 

@@ -55,8 +55,9 @@ def live_hourly_means(inserts: DataFrame, folder: str) -> StreamJob:
         current.upsert(arrived, [F.desc("reading_id")])
         hour = hour_number("datetime").alias("hour_no")
         touched = arrived.select("location_id", hour).distinct()
-        stored = current.read_near(arrived).select("*", hour)
-        corrected = hourly_means(stored.join(touched, touched.columns, "left_semi"), MEASURES)
+        corrected = hourly_means(current.read_near(arrived), MEASURES).join(
+            touched, touched.columns, "left_semi"
+        )
         means.replace(with_hour_start(touched), with_hour_start(corrected))
 
     return StreamJob(inserts, merge_batch, means, folder)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airtide.functions.clock import hour_start
 from airtide.operators import blocks, keys, series
 from airtide.plans.catalog import named_queries
+from airtide.reports.forecasts import scored_points
 
 QUERIES = named_queries()
 ROW_LEVEL = [
@@ -89,6 +90,16 @@ def test_rows_of_one_instant_are_filled_in_many_tasks(one_location, small_blocks
     assert right.count() == 8_000 and largest_task_share(right) < 0.3
 
 
+def test_forecasts_of_one_hour_are_scored_in_many_tasks(spark, setting, capsys):
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    time = hour_start(F.lit(5)).alias("datetime")
+    rows = spark.range(0, 80_000, 1, 8).select(F.expr("id DIV 80000 AS location_id"), time, "id")
+    readings = rows.withColumn("aqi", F.col("id") / 1_000)
+    scored = scored_points(readings.withColumnRenamed("aqi", "pred_aqi"), readings)
+    assert len(scored.toArrow()) == 80_000 and "skew=true" in plan(scored, capsys)
+
+
 def test_one_key_is_joined_in_many_tasks(one_location):
     sizes = one_location.groupBy("location_id").count()
     joined = keys.salted_join(one_location, sizes, ["location_id"], "value")
