@@ -16,7 +16,7 @@ SAMPLE_STEP = 256
 MIN_USES = 5
 
 _FIRST_PASS_RULES = 256
-# Passes end with the first that shortens the text by less than this share.
+# Passes end with the first that has rules to spare, yet shortens the text by less than this share.
 _MIN_GAIN = 0.02
 
 
@@ -49,7 +49,7 @@ class Grammar:
             symbols, pairs = _replace_pairs(symbols, len(lengths), min(quota, free))
             rules.append(pairs)
             lengths = np.concatenate([lengths, lengths[pairs].sum(axis=1, dtype="<u4")])
-            if len(symbols) > (1 - _MIN_GAIN) * before:
+            if len(symbols) > (1 - _MIN_GAIN) * before and 4 * len(pairs) < quota:
                 break
             quota *= 4
         steps = np.arange(0, len(symbols), SAMPLE_STEP)
