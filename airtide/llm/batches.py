@@ -55,14 +55,14 @@ def to_binaries(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, data])
 
 
-def rows_to_binaries(matrix: np.ndarray) -> pa.Array:
-    """One binary value for each row of a matrix."""
-    return to_binaries(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+def rows_to_lists(matrix: np.ndarray) -> pa.Array:
+    """One list for each row of a matrix."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
 
-def binaries_to_rows(values: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
-    """The matrix whose rows are these equally long binary values."""
-    return flat_bytes(values)[0].view(dtype).reshape(len(values), -1)
+def lists_to_rows(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The matrix whose rows are one or more equally long lists."""
+    return np.asarray(pc.list_flatten(lists)).reshape(len(lists), -1)
 
 
 def scramble(keys: np.ndarray) -> np.ndarray:

@@ -28,19 +28,17 @@ def scratch_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
-def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose :func:`row_key` is not in ``keys``."""
-    return _filter_by_key(docs, keys, "left_anti")
+def join_by_key(docs: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join ``docs`` with narrow ``facts`` whose column ``key`` holds a :func:`row_key`.
 
-
-def only(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose :func:`row_key` is in ``keys``."""
-    return _filter_by_key(docs, keys, "left_semi")
+    The facts are counted first. If they are few they are broadcast, which spares the texts a shuffle.
+    """
+    name = scratch_name()
+    facts = stage(facts.withColumnRenamed("key", name))
+    strategy = "broadcast" if facts.count() <= MAX_BROADCAST_ROWS else "merge"
+    return docs.join(facts.hint(strategy), row_key() == F.col(name), how).drop(name)
 
 
-def _filter_by_key(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """The keys are counted first. Few are broadcast, which spares the texts a shuffle."""
-    name = scratch_name()
-    keys = stage(keys.select(F.col("key").alias(name)))
-    few = keys.count() <= MAX_BROADCAST_ROWS
-    return docs.join(keys.hint("broadcast" if few else "merge"), row_key() == F.col(name), how)
+def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose key is not among the ``unwanted``."""
+    return join_by_key(docs, unwanted.select("key"), "left_anti")
