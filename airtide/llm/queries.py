@@ -3,7 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtide.llm import decontamination, packing, sharding, token_counts, token_files
+from airtide.llm import (
+    decontamination,
+    languages,
+    licenses,
+    near_duplicates,
+    packing,
+    sharding,
+    similar_vectors,
+    token_counts,
+    token_files,
+    urls,
+)
 from airtide.llm.tokenizing import tokenizer_file
 from airtide.session import new_work_folder
 
@@ -13,6 +24,13 @@ STORED_END_ID = 2
 PACKED_END_ID = 1
 TOKEN_LIMIT = 1024
 SHARDS = 24
+URL_RULES = (
+    urls.Rule(urls.ALLOW, "org", "/"),
+    urls.Rule(urls.BLOCK, "example.org", "/es/"),
+    urls.Rule(urls.BLOCK, "example.org", "/en/1"),
+    urls.Rule(urls.ALLOW, "com", "/fr/"),
+    urls.Rule(urls.BLOCK, "com", "/de/"),
+)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,6 +38,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block each page: by the rules, else by trees that learned from the rules' verdicts."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    model = urls.learn_url_model(urls.label_by_rules(pages, URL_RULES))
+    judged = urls.judge_urls(pages, URL_RULES, model)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one to keep."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its checksum."""
     docs = read_table(spark, folder, "documents")
@@ -34,6 +65,37 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's surest confirmed licence family, or ``unknown``, and all that it names."""
+    docs = read_table(spark, folder, "documents")
+    confirmed = F.filter("findings", lambda finding: finding.confirmed)
+    surest = F.array_max(
+        F.transform(confirmed, lambda it: F.struct(it.probability.alias("p"), it.family.alias("name")))
+    )
+    return licenses.scan_licenses(docs, licenses.learn_licenses(docs)).select(
+        "doc_id",
+        F.coalesce(surest["name"], F.lit(licenses.UNKNOWN)).alias("license"),
+        surest["p"].alias("probability"),
+        F.array_join("families", ",").alias("families"),
+        F.size(confirmed).cast("long").alias("n_confirmed"),
+        (F.size("findings") - F.size(confirmed)).cast("long").alias("n_unconfirmed"),
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's number of close neighbours, its group, and whether it is the one to keep."""
+    return similar_vectors.similar_vector_groups(read_table(spark, folder, "embeddings"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, by filters that never saw the held-out fifth of the documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = read_table(spark, folder, "documents")
+    model = languages.learn_languages(docs.where(~held_out))
+    identified = languages.identify_languages(docs.select("doc_id", "text"), model)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document come from the benchmark, and from which items."""
     docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
