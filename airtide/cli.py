@@ -72,9 +72,9 @@ class Run:
         """The table that the PM2.5 models are trained on."""
         return self.inputs.read("observations")
 
-    def sharded(self, settings: ForestSettings = training.AQI_FOREST) -> ForestSettings:
-        """The settings with ``--shard-rows``."""
-        return replace(settings, shard_rows=self.args.shard_rows)
+    def settings(self, shape: ForestSettings = training.AQI_FOREST) -> ForestSettings:
+        """A forest's settings with ``--task-rows``."""
+        return replace(shape, task_rows=self.args.task_rows)
 
     def forest(self) -> Forest:
         """The chosen model from ``--registry`` or its copy, else from the input tables."""
@@ -110,14 +110,14 @@ _STREAMS = {
 }
 _TRAININGS = {
     "forecaster": lambda run: training.train_forecaster(
-        run.readings(), run.registry, run.sharded()
+        run.readings(), run.registry, run.settings()
     ),
     "per-location": lambda run: training.train_per_location(
-        run.readings(), run.registry, run.sharded()
+        run.readings(), run.registry, run.settings()
     ),
     "aqi-ridge": lambda run: training.train_aqi_ridge(run.readings(), run.registry),
     "pm25-best": lambda run: training.train_pm25_best(
-        run.observations(), run.registry, run.sharded(training.PM25_FOREST)
+        run.observations(), run.registry, run.settings(training.PM25_FOREST)
     ),
     "pm25-ridge": lambda run: training.fit_pm25_ridge(run.observations(), run.registry),
 }
@@ -139,8 +139,8 @@ _OPTIONS = {
         type=int, choices=ROLLING_WINDOWS, metavar="HOURS", default=DEFAULT_ROLLING_WINDOW
     ),
     "rows": dict(type=int, help="use only this many of each location's newest readings"),
-    "shard-rows": dict(
-        type=int, default=ForestSettings.shard_rows, help="train rows that one tree draws from"
+    "task-rows": dict(
+        type=int, default=ForestSettings.task_rows, help="train rows in a task; changes no result"
     ),
     "now": dict(type=datetime.fromisoformat, help="time of the run; by default catch up"),
     "every": dict(help="keep running, with a batch per interval such as '5 minutes'"),
@@ -216,18 +216,18 @@ def _quarantine(run: Run) -> None:
     ingest.quarantine_responses(*run.inputs.responses(), run.store)
 
 
-@_command("train", "kind registry", f"shard-rows store {_TABLE}")
+@_command("train", "kind registry", f"task-rows store {_TABLE}")
 def _train(run: Run) -> None:
     """Train, evaluate and register a model."""
     _TRAININGS[run.args.kind](run)
 
 
-@_command("retrain", "registry model-copy output", f"horizon shard-rows store {_TABLE}")
+@_command("retrain", "registry model-copy output", f"horizon task-rows store {_TABLE}")
 def _retrain(run: Run) -> None:
     """Train the forecaster's next version and publish a forecast by it."""
     args = run.args
     serving.retrain_and_publish(
-        run.readings(), run.registry, args.model_copy, args.output, args.horizon, run.sharded()
+        run.readings(), run.registry, args.model_copy, args.output, args.horizon, run.settings()
     )
 
 
@@ -272,10 +272,10 @@ def _dashboard(run: Run) -> None:
     )
 
 
-@_command("service", "store registry", f"now shard-rows {_TABLE}")
+@_command("service", "store registry", f"now task-rows {_TABLE}")
 def _service(run: Run) -> None:
     """Do the hourly ingest and twelve-hourly retraining that are due."""
-    service = Service(run.store, run.registry, run.inputs.scale, run.sharded())
+    service = Service(run.store, run.registry, run.inputs.scale, run.settings())
     if run.args.now:
         service.run(*run.inputs.responses(), run.args.now)
     else:

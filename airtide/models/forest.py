@@ -5,7 +5,7 @@ A tree is a set of parallel arrays with the root at position 0. An inner node le
 -1 for both. A forest predicts the mean ``node_value`` of the leaves reached.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -15,17 +15,20 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtide.models.trees import PackedTrees, matrix, pack
+from airtide.models.trees import PackedTrees, compact, matrix, pack
 from airtide.operators.keys import lookup_join
 from airtide.schema import FEATURES, ddl, doubles
 from airtide.session import stage
 
 # The most nodes that one task holds, about 200 MB. A forest up to this size is broadcast.
 MAX_NODES_SETTING = "spark.airtide.maxNodesPerTask"
-DEFAULT_MAX_NODES = 8_000_000
+DEFAULT_MAX_NODES = 12_000_000
 
-# About this many rows meet a copy of their forest in one group.
-ROWS_PER_GROUP = 50_000
+# About this many rows meet a copy of their forest in one group. They weigh about as much as the
+# largest part of a forest, so copying trees never costs more than sending the rows to them.
+ROWS_PER_GROUP = 500_000
+
+MEETING = ("forest_id", "row_part", "tree_part")
 
 
 def max_nodes(spark: SparkSession) -> int:
@@ -38,6 +41,17 @@ def feature_vector(features: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(f'double(`{name}`)' for name in features)})")
 
 
+def compact_trees(trees: DataFrame, features: Sequence[str], *ids: str) -> DataFrame:
+    """The ``ids`` of stored trees with their compact form, which is a third as large to send."""
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield pa.record_batch({**{name: batch[name] for name in ids}, **compact(batch, features)})
+
+    schema = {**dict(trees.select(*ids).dtypes), "depth": "int", "nodes": "binary"}
+    return trees.mapInArrow(convert, ddl(schema))
+
+
 @dataclass(frozen=True)
 class Forest:
     """The trees of one model, and which registered version they are."""
@@ -53,7 +67,7 @@ class Forest:
         nodes = self.trees.agg(F.sum(F.size("low_child"))).first()[0]
         if nodes > max_nodes(self.trees.sparkSession):
             return None
-        packed = pack(self.trees.toArrow(), self.features)
+        packed = pack(compact_trees(self.trees, self.features, "tree_id").toArrow())
         return self.trees.sparkSession.sparkContext.broadcast(tuple(packed))
 
     def predict(self, rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
@@ -85,6 +99,14 @@ def predict_by_forest(
     Nothing is broadcast. Both a forest's rows and its trees are cut into parts of bounded size,
     each part of the rows meets each part of the trees, and the partial sums are added up.
     """
+    vectors = rows.select("forest_id", *key, feature_vector(features).alias("x"))
+    return walk_in_parts(*cut_into_parts(vectors, trees, features, key), len(features), key, name)
+
+
+def cut_into_parts(
+    rows: DataFrame, trees: DataFrame, features: Sequence[str], key: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that have a forest, with ``row_part`` and ``tree_parts``; and the trees per meeting."""
     row_parts = rows.groupBy("forest_id").agg(
         F.expr(f"int(ceil(count(*) / {ROWS_PER_GROUP})) AS row_parts")
     )
@@ -93,36 +115,43 @@ def predict_by_forest(
         F.expr(f"int(least({needed}, count(*))) AS tree_parts")
     )
     parts = stage(row_parts.join(tree_parts, "forest_id"))
-    vectors = rows.select(
-        "forest_id", *key, F.xxhash64(*key).alias("draw"), feature_vector(features).alias("x")
+    drawn = rows.withColumn("draw", F.xxhash64(*key))
+    row_groups = lookup_join(drawn, parts, ["forest_id"], "draw").selectExpr(
+        "* EXCEPT (draw, row_parts)", "int(pmod(draw, row_parts)) AS row_part"
     )
-    row_groups = lookup_join(vectors, parts, ["forest_id"], "draw").selectExpr(
-        "* EXCEPT (draw, row_parts, tree_parts)",
-        "int(pmod(draw, row_parts)) AS row_part",
-        "explode(sequence(0, tree_parts - 1)) AS tree_part",
-    )
-    tree_groups = lookup_join(trees, parts, ["forest_id"], "tree_id").selectExpr(
+    compacted = compact_trees(trees, features, "forest_id", "tree_id")
+    tree_groups = lookup_join(compacted, parts, ["forest_id"], "tree_id").selectExpr(
         "* EXCEPT (row_parts, tree_parts)",
         "explode(sequence(0, row_parts - 1)) AS row_part",
         "int(pmod(tree_id, tree_parts)) AS tree_part",
     )
+    return row_groups, tree_groups
+
+
+def walk_in_parts(
+    row_groups: DataFrame, tree_groups: DataFrame, width: int, carried: Sequence[str], name: str
+) -> DataFrame:
+    """For the parts of :func:`cut_into_parts`, the prediction from each row's vector ``x``.
+
+    The ``carried`` columns are returned with it, and must tell the rows apart.
+    """
 
     def walk_trees(group: pa.Table, group_trees: pa.Table) -> pa.Table:
         sums, low, high = np.zeros(len(group)), np.inf, -np.inf
         if len(group) and len(group_trees):
-            packed = pack(group_trees, features)
-            sums = packed.leaf_sums(matrix(group["x"], len(features)))
+            packed = pack(group_trees)
+            sums = packed.leaf_sums(matrix(group["x"], width))
             low, high = packed.lowest, packed.highest
         partial = {"total": sums, "trees": len(group_trees), "low": low, "high": high}
         columns = {field: np.full(len(group), value, float) for field, value in partial.items()}
-        return pa.table({**{column: group[column] for column in key}, **columns})
+        return pa.table({**{column: group[column] for column in carried}, **columns})
 
-    meeting = ("forest_id", "row_part", "tree_part")
-    schema = {**dict(rows.select(*key).dtypes), **doubles(["total", "trees", "low", "high"])}
+    schema = {**dict(row_groups.select(*carried).dtypes), **doubles(["total", "trees", "low", "high"])}
     return (
-        row_groups.groupBy(*meeting)
-        .cogroup(tree_groups.groupBy(*meeting))
+        row_groups.selectExpr("*", "explode(sequence(0, tree_parts - 1)) AS tree_part")
+        .groupBy(*MEETING)
+        .cogroup(tree_groups.groupBy(*MEETING))
         .applyInArrow(walk_trees, ddl(schema))
-        .groupBy(*key)
+        .groupBy(*carried)
         .agg(F.expr("least(greatest(sum(total) / sum(trees), min(low)), max(high))").alias(name))
     )

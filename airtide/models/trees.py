@@ -1,8 +1,7 @@
-"""The array arithmetic that one task does on regression trees: growing them and walking them.
+"""The stored layout of regression trees, and walking rows through them within one task.
 
-Spark decides which rows and trees meet in a task (see :mod:`airtide.models.training` and
-:mod:`airtide.models.forest`). This module is shipped with the tasks, so executors need NumPy and
-PyArrow but no installed copy of the package.
+Spark decides which rows and trees meet in a task (see :mod:`airtide.models.forest`). This module is
+shipped with the tasks, so executors need NumPy and PyArrow but no installed copy of the package.
 """
 
 import sys
@@ -19,8 +18,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Work is cut into pieces of about this many array elements, which stay in the CPU cache.
 _PIECE = 65_536
 
-# Up to this many rows, a matrix product gives running sums faster than a cumulative sum does.
-_FEW_ROWS = 128
+# A node as it travels: `number` is an inner node's threshold or a leaf's value.
+_COMPACT_NODE = np.dtype([("feature", "<i2"), ("children", "<i4", (2,)), ("number", "<f8")])
 
 
 class Nodes(NamedTuple):
@@ -38,112 +37,6 @@ def matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False).reshape(len(lists), width)
 
 
-def grow(
-    x: np.ndarray, y: np.ndarray, bags: np.ndarray, max_depth: int, min_leaf_rows: int
-) -> Nodes:
-    """Grow one tree per row of the boolean matrix ``bags``, on the rows that it marks.
-
-    Every node takes the split with the least squared error among all values of all features,
-    with labels resolved to at least 1/65,535 of the node's range. ``feature`` is -1 at a leaf.
-    """
-    keys, label_bits = _rank_keys(x)
-    # The rows of a node lie together in `members`, from its `start` on.
-    members, used = np.nonzero(bags)[1], len(bags)
-    tree, node, start, size = np.zeros((4, used + 2 * len(members) // min_leaf_rows), np.int64)
-    feature, threshold = np.full(len(node), -1), np.zeros(len(node))
-    tree[:used], node[:used], size[:used] = np.arange(used), 1, bags.sum(axis=1)
-    start[:used] = np.cumsum(size[:used]) - size[:used]
-
-    def divisible(nodes: np.ndarray) -> np.ndarray:
-        return nodes[(size[nodes] >= 2 * min_leaf_rows) & (node[nodes] < 1 << max_depth)]
-
-    # Nodes of one size are searched as one array, whatever their tree. Children are smaller than
-    # their parent, so going from the largest down visits every size once.
-    waiting = divisible(np.arange(used))
-    while len(waiting):
-        is_largest = size[waiting] == size[waiting].max()
-        batch, waiting = waiting[is_largest], waiting[~is_largest]
-        places = start[batch, None] + np.arange(size[batch[0]])
-        column, low_size = _best_splits(keys, label_bits, y, members[places], min_leaf_rows)
-        cut = low_size > 0
-        batch, places, column, low_size = batch[cut], places[cut], column[cut], low_size[cut]
-
-        by_value = np.argsort(x[members[places], column[:, None]], axis=1)
-        members[places] = members[start[batch, None] + by_value]
-        first_high = start[batch] + low_size
-        under, over = x[members[first_high - 1], column], x[members[first_high], column]
-        midpoint = under / 2 + over / 2
-        feature[batch], threshold[batch] = column, np.where(midpoint < over, midpoint, under)
-
-        children = used + np.arange(2 * len(batch)).reshape(2, -1)
-        tree[children] = tree[batch]
-        node[children] = 2 * node[batch], 2 * node[batch] + 1
-        start[children] = start[batch], first_high
-        size[children] = low_size, size[batch] - low_size
-        waiting, used = np.append(waiting, divisible(children.ravel())), used + children.size
-
-    value = _means(y[members], start[:used], size[:used])
-    return Nodes(tree[:used], node[:used], feature[:used], threshold[:used], value)
-
-
-def _rank_keys(x: np.ndarray) -> tuple[np.ndarray, int]:
-    """Per row and feature, the value's rank in the high bits of an integer; and the bits left."""
-    ranks = np.column_stack([np.unique(column, return_inverse=True)[1] for column in x.T])
-    spare = 32 - int(ranks.max()).bit_length()
-    kind, label_bits = (np.uint32, min(spare, 24)) if spare >= 16 else (np.uint64, 24)
-    return (ranks << label_bits).astype(kind), label_bits
-
-
-def _best_splits(
-    keys: np.ndarray, label_bits: int, y: np.ndarray, rows: np.ndarray, min_leaf_rows: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """For equally large nodes: the best feature, and how many rows go low (0 if nothing gains).
-
-    Each label, scaled to its node's range, rides in the low bits of the row's keys. One integer
-    sort then lines the labels up by the value of every feature.
-    """
-    size, top = rows.shape[1], (1 << label_bits) - 1
-    labels = y[rows] - y[rows].min(axis=1, keepdims=True)
-    spread = labels.max(axis=1, keepdims=True)
-    labels = np.rint(labels / np.where(spread > 0, spread, 1) * top).astype(keys.dtype)
-    # The squared error that a cut removes grows with |sum of the residuals below it| * weight.
-    below = np.arange(1, size + 1)
-    allowed = np.minimum(below, size - below) >= min_leaf_rows
-    weight = (allowed / np.sqrt(below * np.maximum(size - below, 1))).astype(np.float32)
-    if size <= _FEW_ROWS:
-        residual_sums = (((below[:, None] <= below) - below / size) * weight).astype(np.float32)
-
-    column, low_size = np.zeros((2, len(rows)), np.int64)
-    for part in _pieces(len(rows), keys.shape[1] * size):
-        by_feature = keys.take(rows[part], axis=0).transpose(2, 0, 1)
-        lined_up = np.bitwise_or(by_feature, labels[part], order="C")
-        lined_up.sort()
-        gain = (lined_up & top).astype(np.int32).astype(np.float32)
-        if size <= _FEW_ROWS:
-            gain = (gain.reshape(-1, size) @ residual_sums).reshape(gain.shape)
-        else:
-            gain -= gain[0].mean(axis=1, keepdims=True)
-            np.cumsum(gain, axis=2, out=gain)
-            gain *= weight
-        np.abs(gain, out=gain)
-        # There is no cut between equal values.
-        gain.ravel()[:-1] *= (lined_up.ravel()[:-1] ^ lined_up.ravel()[1:]) > top
-        cut = gain.max(axis=0).argmax(axis=1)
-        at_cut = gain[:, np.arange(len(cut)), cut]
-        column[part], low_size[part] = at_cut.argmax(axis=0), below[cut] * at_cut.any(axis=0)
-    return column, low_size
-
-
-def _means(values: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """The mean of each stretch of values, exact where they are all equal."""
-    order = np.argsort(start)
-    bounds, padded = np.column_stack([start, start + size])[order].ravel(), np.append(values, 0)
-    total, low, high = (f.reduceat(padded, bounds)[::2] for f in (np.add, np.minimum, np.maximum))
-    means = np.empty(len(size))
-    means[order] = np.clip(total / size[order], low, high)
-    return means
-
-
 def as_columns(nodes: Nodes, features: Sequence[str]) -> dict[str, pa.Array]:
     """Nodes in the stored layout: a row of parallel arrays per tree, in ``tree`` order."""
     address = nodes.tree.astype(np.int64) << 32 | nodes.node
@@ -170,25 +63,24 @@ class PackedTrees(NamedTuple):
     roots: np.ndarray
     depths: np.ndarray
     feature: np.ndarray
-    threshold: np.ndarray
     children: np.ndarray
-    value: np.ndarray
+    number: np.ndarray
     lowest: float
     highest: float
 
     def leaf_sums(self, x: np.ndarray) -> np.ndarray:
         """Per row, the sum over all trees of the leaf that it reaches."""
         sums = np.zeros(len(x))
-        for rows in _pieces(len(x), x.shape[1]):
+        for rows in pieces(len(x), x.shape[1]):
             values, row_start = x[rows].ravel(), np.arange(len(sums[rows])) * x.shape[1]
-            for trees in _pieces(len(self.roots), 4 * len(row_start)):
+            for trees in pieces(len(self.roots), 4 * len(row_start)):
                 node = np.repeat(self.roots[trees, None], len(row_start), axis=1)
                 for _ in range(self.depths[trees].max()):
                     tested = _pick(values, row_start + _pick(self.feature, node))
-                    goes_high = tested > _pick(self.threshold, node)
+                    goes_high = tested > _pick(self.number, node)
                     node = _pick(self.children, node + node + goes_high).astype(np.int64)
                 # Adding tree by tree keeps a row's sum independent of the rows beside it.
-                for leaves in self.value.take(node):
+                for leaves in self.number.take(node):
                     sums[rows] += leaves
         return sums
 
@@ -197,38 +89,42 @@ class PackedTrees(NamedTuple):
         return np.clip(self.leaf_sums(x) / len(self.roots), self.lowest, self.highest)
 
 
-def pack(trees: pa.Table, features: Sequence[str]) -> PackedTrees:
-    """Prepare stored trees for rows whose values come in the order of ``features``."""
+def compact(trees: pa.Table | pa.RecordBatch, features: Sequence[str]) -> dict[str, pa.Array]:
+    """Each stored tree's ``depth`` and its ``nodes`` as bytes, for rows in the order of ``features``."""
 
     def flat(name: str) -> np.ndarray:
         return pc.list_flatten(trees[name]).to_numpy()
 
     sizes = pc.list_value_length(trees["low_child"]).to_numpy()
-    roots = np.cumsum(sizes, dtype=np.int64) - sizes
-    children = np.stack([flat("low_child"), flat("high_child")], axis=1)
-    is_leaf = children[:, 0] < 0
-    children += np.repeat(roots, sizes).astype(np.int32)[:, None]
-    # A leaf leads back to itself, so rows that arrive early need no special care.
-    children[is_leaf] = np.flatnonzero(is_leaf)[:, None]
+    roots, is_leaf = np.cumsum(sizes, dtype=np.int64) - sizes, flat("low_child") < 0
     named = pc.index_in(pc.list_flatten(trees["feature"]), pa.array(features))
-    feature = np.where(is_leaf, 0, named.fill_null(-1).to_numpy()).astype(np.int16)
-    if (feature < 0).any():
+    nodes = np.empty(len(is_leaf), _COMPACT_NODE)
+    nodes["feature"] = np.where(is_leaf, 0, named.fill_null(-1).to_numpy())
+    nodes["children"] = np.stack([flat("low_child"), flat("high_child")], axis=1)
+    nodes["number"] = np.where(is_leaf, flat("node_value"), flat("threshold"))
+    if (nodes["feature"] < 0).any():
         raise ValueError("a tree splits on a feature that the rows do not have")
+    children = nodes["children"] + np.repeat(roots, sizes)[:, None]
     depth, level = np.zeros(len(is_leaf), np.int32), roots
     while len(level := level[~is_leaf[level]]):
         depth[children[level]] = depth[level, None] + 1
         level = children[level].ravel()
-    value, by_id = flat("node_value"), np.argsort(trees["tree_id"].to_numpy())
-    return PackedTrees(
-        roots[by_id],
-        np.maximum.reduceat(depth, roots)[by_id],
-        feature,
-        flat("threshold"),
-        children.ravel(),
-        value,
-        lowest=value[is_leaf].min(),
-        highest=value[is_leaf].max(),
-    )
+    as_bytes = [tree.tobytes() for tree in np.split(nodes, roots[1:])]
+    return {"depth": pa.array(np.maximum.reduceat(depth, roots)), "nodes": pa.array(as_bytes)}
+
+
+def pack(trees: pa.Table) -> PackedTrees:
+    """Lay :func:`compact` trees end to end, in the order of their ``tree_id``."""
+    trees = trees.sort_by("tree_id")
+    nodes = np.frombuffer(b"".join(tree.as_buffer() for tree in trees["nodes"]), _COMPACT_NODE)
+    sizes = pc.binary_length(trees["nodes"]).to_numpy() // _COMPACT_NODE.itemsize
+    roots, is_leaf = np.cumsum(sizes, dtype=np.int64) - sizes, nodes["children"][:, 0] < 0
+    children = nodes["children"] + np.repeat(roots, sizes).astype(np.int32)[:, None]
+    # A leaf leads back to itself, so rows that arrive early need no special care.
+    children[is_leaf] = np.flatnonzero(is_leaf)[:, None]
+    feature, number = nodes["feature"].copy(), nodes["number"].copy()
+    bounds = number[is_leaf].min(), number[is_leaf].max()
+    return PackedTrees(roots, trees["depth"].to_numpy(), feature, children.ravel(), number, *bounds)
 
 
 def _pick(values: np.ndarray, indices: np.ndarray) -> np.ndarray:
@@ -236,6 +132,7 @@ def _pick(values: np.ndarray, indices: np.ndarray) -> np.ndarray:
     return values.take(indices, mode="wrap")
 
 
-def _pieces(count: int, elements_each: int) -> list[slice]:
+def pieces(count: int, elements_each: int) -> list[slice]:
+    """Slices over ``count`` items, each slice small enough for the CPU cache."""
     step = max(1, _PIECE // elements_each)
     return [slice(first, first + step) for first in range(0, count, step)]

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,15 @@ _SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Parquet options for rows of megabytes. By default a writer takes a hundred before checking sizes.
+LARGE_ROWS = {
+    "parquet.block.size": 8 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.enable.dictionary": "false",
+}
+
+_staged: ContextVar[list] = ContextVar("staged")
+
 
 def build_session(settings: Mapping[str, str | int] | None = None) -> SparkSession:
     """A session for these jobs. Master and resources come from ``settings`` or ``spark-submit``."""
@@ -41,19 +51,38 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
+def stage(rows: DataFrame, *partition_by: str, large_rows: bool = False) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them from there.
 
     This cuts the lineage in a way that survives the loss of executors, and later readers prune
-    columns and partitions as on any Parquet table. The folder made here is removed when the
-    application ends.
+    columns and partitions as on any Parquet table. The folder made here is removed at the end of
+    the enclosing :func:`staging_scope`, or else of the application.
     """
     spark = rows.sparkSession
     folder = new_work_folder(spark, "staged")
-    rows.write.partitionBy(*partition_by).parquet(folder)
+    rows.write.options(**LARGE_ROWS if large_rows else {}).partitionBy(*partition_by).parquet(folder)
     filesystem, made_here = files.locate(spark, folder)
-    filesystem.deleteOnExit(made_here)
-    return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+    if (made_in_scope := _staged.get(None)) is None:
+        filesystem.deleteOnExit(made_here)
+    else:
+        made_in_scope.append((filesystem, made_here))
+    return spark.read.schema(rows.schema).parquet(folder).select(*map(_quoted, rows.columns))
+
+
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """Remove the folders that :func:`stage` makes within a ``with`` block when the block ends.
+
+    A service or stream that runs for months would otherwise pile them up.
+    """
+    made_in_scope = []
+    outer = _staged.set(made_in_scope)
+    try:
+        yield
+    finally:
+        _staged.reset(outer)
+        for filesystem, folder in made_in_scope:
+            filesystem.delete(folder, True)
 
 
 @contextmanager
@@ -77,5 +106,10 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     Waits for all of them, then returns their results or raises the first failure.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        in_session = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, in_session(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"

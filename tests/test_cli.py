@@ -44,7 +44,7 @@ def test_from_landed_data_to_a_dashboard(spark, run, tmp_path):
         "list-files --store {0}",
         "quarantine --store {0}",
         "daily-view --output {0}",
-        "retrain --registry {0}/models --model-copy {0}/copy --output {0}/out --shard-rows 50",
+        "retrain --registry {0}/models --model-copy {0}/copy --output {0}/out --task-rows 50",
         "forecast-per-location --registry {0}/models --output {0}/out",
         "service --store {0}/store --registry {0}/models --now 2025-03-09T02:00",
         *(f"train --registry {{0}} --kind {kind}" for kind in ("per-location", "pm25-best")),

@@ -21,6 +21,7 @@ from airtide.models.registry import (
 from airtide.operators.frames import latest_seeds, serving_rows
 from airtide.plans.forecasts import queries
 from airtide.reports import air_quality, forecasts
+from airtide.session import stage
 from airtide.sources.exports import current_export
 from airtide.sources.inputs import Inputs
 from tests import brute_force, tables
@@ -69,15 +70,26 @@ def test_the_advancing_calendar_rolls_over_into_the_next_year(spark, awkward):
         assert (row.month, row.day, row.hour) == row.datetime.timetuple()[1:4]
 
 
-@pytest.mark.parametrize("advance_calendar", [False, True])
-def test_without_a_broadcast_the_forecast_is_the_same(spark, awkward, setting, advance_calendar):
+@pytest.mark.parametrize("hours, advance_calendar", [(72, False), (4, True)])
+def test_without_a_broadcast_the_forecast_is_the_same_and_trees_stay_put(
+    spark, awkward, setting, monkeypatch, hours, advance_calendar
+):
     setting(forest.MAX_NODES_SETTING, 70)
-    inputs = Inputs(spark, awkward)
+    inputs, plans = Inputs(spark, awkward), []
+
+    def stage_and_note(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return stage(rows)
+
+    monkeypatch.setattr(forecast, "stage", stage_and_note)
     seeds = latest_seeds(serving_rows(inputs.indexed_readings()))
     served = stored_forest(*inputs.models())
-    rows = forecast.forecast(seeds, served, 4, advance_calendar).collect()
+    rows = forecast.forecast(seeds, served, hours, advance_calendar).collect()
     assert served.broadcast is None
-    assert by_time(rows) == pytest.approx(paths(awkward, 4, advance_calendar))
+    assert by_time(rows) == pytest.approx(paths(awkward, hours, advance_calendar))
+    # The seeds are shuffled to the trees and back; the trees come straight from the cache.
+    shuffles = [plan[: plan.index("InMemoryTableScan")].count("Exchange hash") for plan in plans[1:]]
+    assert shuffles == [2] * (hours - 1)
 
 
 def test_each_location_is_forecast_by_its_newest_own_forest(spark, awkward, setting, tmp_path):
