@@ -156,26 +156,30 @@ def _answer(provider: Provider) -> Column:
     Nearly all bodies hold bare numbers and are decoded straight to doubles. Only those that do
     not fit take the several times slower way through text.
     """
+    # The decoder stops after the first JSON value, so the body is set between two seals in a list.
+    # They hold its hash, which a body cannot contain: it can neither add an item nor fake the end.
+    seal = F.xxhash64("body")
+    item = F.format_string('{"seal":%d}', seal)
+    wrapped = F.concat(F.lit('{"items":['), F.concat_ws(",", item, "body", item), F.lit("]}"))
 
     def decode(element: str) -> Column:
         arrays = ", ".join(f"{name}: array<{element}>" for name in provider.measures)
-        answer = f"struct<hourly: struct<time: array<string>, {arrays}>>"
-        # The decoder stops after the first JSON value. Wrapping the body and expecting a field
-        # behind it exposes anything that trails.
-        wrapped = F.concat(F.lit('{"answer":'), "body", F.lit(',"closed":true}'))
-        schema = f"answer {answer}, closed boolean, mismatch string"
-        return F.from_json(wrapped, schema, _JSON_OPTIONS)
-
-    def from_text(decoded: Column) -> Column:
-        hourly = decoded["answer"]["hourly"]
+        answer = f"struct<seal: bigint, hourly: struct<time: array<string>, {arrays}>>"
+        return F.from_json(wrapped, f"items array<{answer}>, mismatch string", _JSON_OPTIONS)
+
+    def if_one_object(decoded: Column, convert: Callable[[Column], Column]) -> Column:
+        first, answer, last = (F.get(decoded["items"], place) for place in range(3))
+        sealed = (first["seal"] == seal) & (last["seal"] == seal) & answer.isNotNull()
+        return F.when(sealed, F.struct(convert(answer["hourly"]).alias("hourly")))
+
+    def to_numbers(hourly: Column) -> Column:
         numbers = (F.transform(hourly[m], parse_number).alias(m) for m in provider.measures)
-        converted = F.when(hourly.isNotNull(), F.struct(hourly["time"].alias("time"), *numbers))
-        is_object = decoded["closed"] & decoded["answer"].isNotNull()
-        return F.when(is_object, F.struct(converted.alias("hourly")))
+        return F.when(hourly.isNotNull(), F.struct(hourly["time"].alias("time"), *numbers))
 
     def from_doubles(decoded: Column) -> Column:
-        fits = decoded["closed"] & decoded["mismatch"].isNull()
-        return F.when(fits, decoded["answer"]).otherwise(_let(decode("string"), from_text))
+        from_text = _let(decode("string"), lambda texts: if_one_object(texts, to_numbers))
+        as_they_are = if_one_object(decoded, lambda hourly: hourly)
+        return F.when(decoded["mismatch"].isNull(), as_they_are).otherwise(from_text)
 
     return _let(decode("double"), from_doubles)
 

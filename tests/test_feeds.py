@@ -21,6 +21,12 @@ REASONS = [
     (HEALTHY + "}", "bad_json"),
     (HEALTHY + HEALTHY, "bad_json"),
     (f"[{HEALTHY}]", "bad_json"),
+    (HEALTHY + ',"x":1', "bad_json"),
+    (HEALTHY + ',"closed":true} junk', "bad_json"),
+    ('null,"answer":' + HEALTHY, "bad_json"),
+    (f"{HEALTHY},{HEALTHY}", "bad_json"),
+    (HEALTHY + ',{"seal":0}]} junk', "bad_json"),
+    (HEALTHY + '],"items":[{},' + HEALTHY, "bad_json"),
     (HEALTHY.replace('"', "'"), "bad_json"),
     ('{"error": true}', "no_hourly"),
     ('{"hourly": [1]}', "no_hourly"),
@@ -47,6 +53,8 @@ def test_each_fault_gets_its_reason(spark):
     responses = landed(spark, *(response(i, text) for i, (text, _) in enumerate(REASONS)))
     parsed = feeds.parse_responses(responses, feeds.AIR_PROVIDER).orderBy("fetch_id").collect()
     assert [(row.body, row.reason) for row in parsed] == REASONS
+    with_rows = {row.fetch_id for row in feeds.feed_rows(responses, feeds.AIR_PROVIDER).collect()}
+    assert {REASONS[fetch_id][1] for fetch_id in with_rows} == {None}
 
 
 def test_values_are_finite_numbers_or_null(spark):
