@@ -4,20 +4,22 @@ Spark cannot overwrite files that it is reading, and a job that stops halfway th
 loses data. So a change writes new files and then publishes a new list of the table's files::
 
     <path>/data/<id>/part-*          rows, never modified
-    <path>/versions/<number>.json    the files of that version, with the slices in each
-
-A *slice* is a coarse function of the key, by default the day. A change reads and rewrites only
-the files that share a slice with it, so its cost follows the batch and not the table. Nothing is
-deleted here; :meth:`Table.files` tells a retention policy what to keep. A table has one writer
-at a time and any number of readers.
+    <path>/masks/<id>/part-*         keys of earlier rows that a change has superseded
+    <path>/versions/<number>.json    the files of that version, with their slices and masks
+
+A *slice* is a coarse function of the key, by default the day. A change reads only the files that
+share a slice with it, and writes only the rows that differ: nothing at all if it is a replay. A
+file is written anew once much of it is masked, and a CSV file at once, since people read those as
+they are. Nothing is deleted here; :meth:`Table.files` tells a retention policy which data to keep.
+A table has one writer at a time and any number of readers.
 """
 
 import json
 import logging
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from pathlib import PurePosixPath
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,11 +27,16 @@ from pyspark.sql import functions as F
 
 from airtide.operators.keys import first_row
 from airtide.schema import KEY, Schema, ddl, empty, verify
+from airtide.session import cached, stage
 from airtide.sources import files
 from airtide.sources.csv_files import read_csv, write_csv
 
 log = logging.getLogger(__name__)
 
+# A file is written anew when more than this share of its rows, or this many changes, mask it.
+MAX_MASKED_SHARE = 0.25
+MAX_MASKS = 32
+
 
 def by_day(column: str) -> str:
     """Slices for a table whose changes cluster in time."""
@@ -41,15 +48,25 @@ def by_hash(column: str) -> str:
     return f"pmod(hash(`{column}`), 251)"
 
 
+class DataFile(NamedTuple):
+    """A file of ``rows``, of which the ``masks`` have superseded so many."""
+
+    name: str
+    slices: list[int]
+    rows: int
+    masked: int
+    masks: list[str]
+
+
 class Version(NamedTuple):
     """One published state of a table."""
 
     number: int
-    slices_by_file: dict[str, list[int]]
+    files: list[DataFile]
 
-    def files_with(self, slices: set[int]) -> list[str]:
+    def files_with(self, slices: set[int]) -> list[DataFile]:
         """The files that hold rows of any of the slices."""
-        return [name for name, held in self.slices_by_file.items() if not slices.isdisjoint(held)]
+        return [file for file in self.files if not slices.isdisjoint(file.slices)]
 
 
 @dataclass(frozen=True)
@@ -64,27 +81,38 @@ class Table:
     as_csv: bool = False
 
     def version(self) -> Version:
-        """The current version; number 0 before the first write."""
-        newest = files.last_match(self.spark, f"{self.path}/versions/*.json")
-        if newest is None:
-            return Version(0, {})
-        listing = json.loads(files.read_text(self.spark, newest))
-        return Version(int(PurePosixPath(newest).stem), listing)
+        """The current version; number 0 before the first write.
+
+        Versions are numbered without gaps, so a few probes find the last one without a listing.
+        """
+
+        def is_free(number: int) -> bool:
+            return not files.exists(self.spark, self._version_file(number))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        number = bisect_left(range(beyond), True, beyond // 2 + 1, key=is_free) - 1
+        if not number:
+            return Version(0, [])
+        listing = json.loads(files.read_text(self.spark, self._version_file(number)))
+        return Version(number, [DataFile(**entry) for entry in listing])
 
     def files(self) -> list[str]:
-        """The files that hold the table's rows now."""
-        return self._paths(self.version().slices_by_file)
+        """The files that hold the table's rows now, then the folders of the masks on them."""
+        current = self.version().files
+        return self._paths(file.name for file in current) + self._mask_paths(current)
 
     def slices(self) -> set[int]:
-        """The slices that hold rows now."""
-        return set().union(*self.version().slices_by_file.values())
+        """The slices that the current files hold rows of."""
+        return {number for file in self.version().files for number in file.slices}
 
     def read(self, slices: Iterable[int] | None = None) -> DataFrame:
         """All rows, or those of some slices. Later changes do not affect the returned frame."""
         if slices is None:
-            return self._read(self.version().slices_by_file)
+            return self._read(self.version().files).drop("_file")
         wanted = set(slices)
-        rows = self._read(self.version().files_with(wanted))
+        rows = self._read(self.version().files_with(wanted)).drop("_file")
         return rows.where(F.expr(self.slice_by).isin(wanted))
 
     def read_existing(self) -> DataFrame:
@@ -95,27 +123,26 @@ class Table:
 
     def read_near(self, rows: DataFrame, version: Version | None = None) -> DataFrame:
         """At least those rows, now or in an earlier version, that share a slice with ``rows``."""
-        return self._read(self._files_near(version or self.version(), rows))
+        return self._read(self._files_near(version or self.version(), rows)).drop("_file")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content."""
-        base = self.version()
-        self._commit(base, self._checked(rows), retired=base.slices_by_file)
+        self._commit(self.version(), self._checked(rows), kept=[])
 
     def insert_absent(self, rows: DataFrame, interleave: bool = False) -> None:
         """Add those of ``rows``, one per key, whose key is not stored yet.
 
-        They go into files of their own, unless ``interleave`` asks for the files around them to be
-        written anew with all rows in key order.
+        They go into files of their own, unless ``interleave`` asks for the files from their first
+        slice on to be written anew with all rows in key order.
         """
         rows, base = self._checked(rows), self.version()
-        touched = self._files_near(base, rows)
-        stored = self._read(touched)
-        absent = rows.join(stored, [*self.key], "left_anti")
-        if interleave:
-            self._commit(base, stored.unionByName(absent), retired=touched)
-        else:
-            self._commit(base, absent, retired=[])
+        if not base.number:
+            return self._commit(base, rows, kept=[])
+        with cached(rows.join(self.read_near(rows, base), [*self.key], "left_anti")) as absent:
+            if slices := self._slices_of(absent):
+                later = [f for f in base.files if interleave and max(f.slices) >= min(slices)]
+                merged = self._read(later).drop("_file").unionByName(absent)
+                self._commit(base, merged, kept=_other_than(base.files, later))
 
     def upsert(self, rows: DataFrame, order: Sequence[Column]) -> None:
         """Merge rows in: per key, the first in ``order`` among stored and new rows stays, whole.
@@ -123,39 +150,72 @@ class Table:
         Since ``order`` decides and arrival does not, batches may come in any order or twice.
         """
         rows, base = self._checked(rows), self.version()
-        touched = self._files_near(base, rows)
-        merged = first_row(self._read(touched).unionByName(rows), self.key, order)
-        self._commit(base, merged, retired=touched)
+        if not base.number:
+            return self._commit(base, first_row(rows, self.key, order), kept=[])
+        stored = self._read(self._files_near(base, rows))
+        rivals = stored.join(rows, [*self.key], "left_semi").unionByName(rows, True)
+        winners = first_row(rivals, self.key, [*order, F.isnull("_file")])
+        with cached(winners.where("_file IS NULL").drop("_file")) as fresh:
+            self._change(base, fresh, stale=stored.join(fresh, [*self.key], "left_semi"))
 
     def replace(self, scope: DataFrame, rows: DataFrame) -> None:
         """Swap the stored rows that match ``scope`` on its columns for ``rows``.
 
         The scope's columns must determine the slice, and ``rows`` must lie within the scope.
         """
+
+        def lacking_in(these: DataFrame, those: DataFrame) -> DataFrame:
+            whole = F.struct(*self.schema)
+            return these.join(
+                those.select(whole.alias("_row")), whole == F.col("_row"), "left_anti"
+            )
+
         rows, base = self._checked(rows), self.version()
-        touched = self._files_near(base, scope)
-        kept = self._read(touched).join(scope, scope.columns, "left_anti")
-        self._commit(base, kept.unionByName(rows), retired=touched)
+        if not base.number:
+            return self._commit(base, rows, kept=[])
+        stored = self._read(self._files_near(base, scope)).join(scope, scope.columns, "left_semi")
+        # Both comparisons must see the same values, down to the rounding of sums.
+        rows = stage(rows)
+        self._change(base, lacking_in(rows, stored), stale=lacking_in(stored, rows))
 
     def _checked(self, rows: DataFrame) -> DataFrame:
         verify(rows, self.schema)
         return rows.select(*self.schema)
 
-    def _files_near(self, version: Version, rows: DataFrame) -> list[str]:
-        if not version.slices_by_file:
-            return []
-        return version.files_with(set(rows.selectExpr(f"collect_set({self.slice_by})").first()[0]))
+    def _slices_of(self, rows: DataFrame) -> set[int]:
+        return set(rows.selectExpr(f"collect_set({self.slice_by})").first()[0])
+
+    def _files_near(self, version: Version, rows: DataFrame) -> list[DataFile]:
+        return version.files_with(self._slices_of(rows)) if version.files else []
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/versions/{number:010d}.json"
 
     def _paths(self, names: Iterable[str]) -> list[str]:
         return [f"{self.path}/{name}" for name in names]
 
-    def _read(self, names: Iterable[str]) -> DataFrame:
+    def _mask_paths(self, stored: Iterable[DataFile]) -> list[str]:
+        return self._paths(sorted({mask for file in stored for mask in file.masks}))
+
+    def _scan(self, names: Iterable[str]) -> DataFrame:
+        """The rows as they were written, each with the name of its ``_file``."""
         paths = self._paths(names)
         if not paths:
-            return empty(self.spark, self.schema)
+            return empty(self.spark, {**self.schema, "_file": "string"})
         if self.as_csv:
-            return read_csv(self.spark, paths, self.schema)
-        return self.spark.read.schema(ddl(self.schema)).parquet(*paths)
+            rows = read_csv(self.spark, paths, self.schema)
+        else:
+            rows = self.spark.read.schema(ddl(self.schema)).parquet(*paths)
+        return rows.withColumn("_file", F.substring_index("_metadata.file_path", "/", -3))
+
+    def _read(self, stored: Sequence[DataFile]) -> DataFrame:
+        """The :meth:`_scan` of some files without their masked rows."""
+        rows, masks = self._scan(file.name for file in stored), self._mask_paths(stored)
+        if not masks:
+            return rows
+        place = rows.select("_file", *self.key)
+        superseded = self.spark.read.schema(place.schema).parquet(*masks)
+        return rows.join(superseded, place.columns, "left_anti").select(*rows.columns)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         sliced = rows.withColumn("_slice", F.expr(self.slice_by))
@@ -171,19 +231,43 @@ class Table:
         else:
             ordered.write.parquet(folder)
 
-    def _commit(self, base: Version, rows: DataFrame, retired: Iterable[str]) -> None:
-        folder = f"data/{base.number + 1:010d}-{uuid.uuid4().hex[:12]}"
+    def _change(self, base: Version, fresh: DataFrame, stale: DataFrame) -> None:
+        """Add the ``fresh`` rows and take away the ``stale`` stored ones, if there are any."""
+        counts = dict(stale.groupBy("_file").count().collect())
+        if not counts and fresh.isEmpty():
+            return
+        mask = f"masks/{_new_id(base)}"
+        marked = [
+            file._replace(masked=file.masked + counts[file.name], masks=[*file.masks, mask])
+            for file in base.files
+            if file.name in counts
+        ]
+        if marked:
+            stale.select("_file", *self.key).hint("rebalance").write.parquet(f"{self.path}/{mask}")
+        worn = [
+            file
+            for file in marked
+            if self.as_csv or file.masked > MAX_MASKED_SHARE * file.rows or len(file.masks) > MAX_MASKS
+        ]
+        kept = _other_than(base.files, marked) + _other_than(marked, worn)
+        self._commit(base, self._read(worn).drop("_file").unionByName(fresh), sorted(kept))
+
+    def _commit(self, base: Version, rows: DataFrame, kept: list[DataFile]) -> None:
+        folder = f"data/{_new_id(base)}"
         self._write(rows, f"{self.path}/{folder}")
-        written = (
-            self._read([folder])
-            .groupBy("_metadata.file_name")
-            .agg(F.expr(f"collect_set({self.slice_by}) AS slices"), F.expr("count(*) AS size"))
-            .collect()
-        )
-        gone = set(retired)
-        listing = {name: held for name, held in base.slices_by_file.items() if name not in gone}
-        listing.update({f"{folder}/{new.file_name}": sorted(new.slices) for new in sorted(written)})
-        version_file = f"{self.path}/versions/{base.number + 1:010d}.json"
+        summaries = self._scan([folder]).groupBy("_file")
+        summaries = summaries.agg(F.expr(f"sort_array(collect_set({self.slice_by}))"), F.count("*"))
+        written = [DataFile(*summary, 0, []) for summary in sorted(summaries.collect())]
+        version_file = self._version_file(base.number + 1)
+        listing = [file._asdict() for file in kept + written]
         files.publish_text(self.spark, version_file, json.dumps(listing))
-        size = sum(new.size for new in written)
-        log.info("published %s: %d rows written, %d files retired", version_file, size, len(gone))
+        log.info("published %s: %d rows written", version_file, sum(file.rows for file in written))
+
+
+def _new_id(base: Version) -> str:
+    return f"{base.number + 1:010d}-{uuid.uuid4().hex[:12]}"
+
+
+def _other_than(stored: Iterable[DataFile], others: Iterable[DataFile]) -> list[DataFile]:
+    names = {file.name for file in others}
+    return [file for file in stored if file.name not in names]

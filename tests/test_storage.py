@@ -1,6 +1,7 @@
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,6 +62,51 @@ def test_replace_also_removes_rows_and_earlier_reads_stay_valid(spark, table):
     assert len(content(earlier)) == 3
 
 
+def on_disk(table):
+    return set(Path(table.path).rglob("part-*"))
+
+
+def test_a_replayed_change_writes_nothing(spark, table):
+    first, second = rows(spark, (0, 1, 1.0), (1, 1, None)), rows(spark, (1, 2, None), (2, 2, 3.0))
+    for batch in (first, second):
+        table.upsert(batch, [F.desc("id")])
+    before = table.version(), on_disk(table)
+    table.upsert(first.union(second), [F.desc("id")])
+    table.insert_absent(first)
+    table.insert_absent(second, interleave=True)
+    table.replace(second.select("datetime"), second)
+    assert (table.version(), on_disk(table)) == before
+
+
+@pytest.mark.parametrize("size", [100, 50_000])
+def test_a_small_change_writes_as_much_in_any_table_until_a_file_is_worn(spark, tmp_path, size):
+    def locations(count, new_id):
+        first = rows(spark, (0, new_id, 0.0)).drop("location_id")
+        return first.withColumn("location_id", F.expr(f"explode(sequence(1L, {count}))"))
+
+    table = Table(spark, str(tmp_path), SCHEMA)
+    table.overwrite(locations(size, 1))
+    before = on_disk(table)
+    table.upsert(locations(3, 2), [F.desc("id")])
+    # Three new rows, and the keys of the three that they supersede.
+    assert sum(pq.read_metadata(path).num_rows for path in on_disk(table) - before) == 6
+    assert dict(table.read().groupBy("id").count().collect()) == {1: size - 3, 2: 3}
+
+    table.upsert(locations(size // 2, 3), [F.desc("id")])
+    assert sum(file.rows for file in table.version().files) == size
+    assert dict(table.read().groupBy("id").count().collect()) == {1: size // 2, 3: size // 2}
+
+
+@pytest.mark.parametrize("newest", [1, 2, 3, 64, 1_000])
+def test_the_current_version_is_found_by_a_few_probes(spark, tmp_path, monkeypatch, newest):
+    (tmp_path / "versions").mkdir()
+    for number in range(1, newest + 1):
+        (tmp_path / "versions" / f"{number:010d}.json").write_text("[]")
+    probes, exists = [], files.exists
+    monkeypatch.setattr(files, "exists", lambda *place: probes.append(place) or exists(*place))
+    assert Table(spark, str(tmp_path), SCHEMA).version().number == newest and len(probes) <= 20
+
+
 def test_values_and_times_read_back_unchanged(spark, table):
     values = [0.1 + 0.2, 1e-320, -1.7976931348623157e308, 2e23, None]
     times = [START + 26.5 * HOUR + timedelta(microseconds=i) for i in range(len(values))]
