@@ -36,11 +36,6 @@ def second_text(time: Column) -> Column:
     return F.substring(time.cast("string"), 1, len("yyyy-MM-dd HH:mm:ss"))
 
 
-def epoch_seconds(name: str) -> Column:
-    """The named time as seconds, with their fraction, since the start of 1970."""
-    return F.expr(f"double(CAST(`{name}` - {_EPOCH} AS decimal(18, 6)))")
-
-
 def hour_number(time: Column | str) -> Column:
     """The clock hour that holds the time, counted from the start of 1970."""
     return F.unix_date(F.to_date(time)) * 24 + F.hour(time)

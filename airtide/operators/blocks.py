@@ -1,15 +1,15 @@
 """Cutting each location's series into blocks that one task can put in order.
 
-A block is three days of one location, cut finer wherever that would be more than about
+A block is three days of one location, cut at quantiles wherever that would be more than about
 ``spark.airtide.blockRows`` rows. The cuts only decide how work is spread, never a result.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtide.functions.clock import epoch_seconds, hour_number
-from airtide.schema import KEY
-from airtide.session import input_bytes
+from airtide.functions.clock import hour_number
+from airtide.operators.keys import salted_join
+from airtide.session import input_bytes, stage
 
 BLOCK = ("location_id", "_block")
 
@@ -19,65 +19,52 @@ DEFAULT_BLOCK_ROWS = 100_000
 # Long enough that what is carried into a block of an hourly series is little beside its own rows.
 PERIOD_HOURS = 72
 
-# Bounds on the list of crowded periods, which is broadcast, and on the parts of one of them.
-_MAX_CROWDED_PERIODS = 100_000
-_MAX_PARTS = 1_000_000
-
-_PROBES_PER_BLOCK = 100
-
 # An input that Spark would read as a single split is too small to be worth probing.
 SMALL_INPUT_BYTES = 128 << 20
+MAX_BROADCAST_CUTS = 2_000_000
+
+_PROBES_PER_BLOCK = 100
 
 
 def with_block(rows: DataFrame, tie_breaker: str | None = None) -> DataFrame:
     """Add ``_block``, a number that never falls along a location's rows.
 
-    Rows go by ``datetime`` and, where that repeats, by the numeric column ``tie_breaker``.
+    Rows go by ``datetime`` and, where that repeats, by the column ``tie_breaker``.
     """
     periods = rows.withColumn("_block", F.floor(hour_number("datetime") / PERIOD_HOURS))
     if input_bytes(rows) <= SMALL_INPUT_BYTES:
         return periods
-    time = epoch_seconds("datetime")
-    block = _refined(F.col("_block"), _part(time, "_times"))
-    if tie_breaker:
-        # No cut in time divides the rows of one instant, so the busiest instant is cut by id.
-        around_peak = F.when(time < F.col("_peak"), 0).when(time > F.col("_peak"), _MAX_PARTS + 1)
-        block = _refined(block, around_peak.otherwise(_part(F.col(tie_breaker), "_ids")))
-    crowded = F.broadcast(_crowded(periods, tie_breaker))
-    return periods.join(crowded, [*BLOCK], "left").select(*rows.columns, block.alias("_block"))
-
-
-def _crowded(periods: DataFrame, tie_breaker: str | None) -> DataFrame:
-    """The periods that are too full: the span of their rows and into how many parts to cut it.
+    order = ["datetime", tie_breaker] if tie_breaker else ["datetime"]
+    crowded = stage(_quantile_cuts(periods, order))
+    most_cuts, all_cuts = crowded.agg(F.max(F.size("_cuts")), F.sum(F.size("_cuts"))).first()
+    if not all_cuts:
+        return periods
+    if all_cuts <= MAX_BROADCAST_CUTS:
+        placed = periods.join(F.broadcast(crowded), [*BLOCK], "left")
+    else:
+        placed = salted_join(periods, crowded, BLOCK, order[-1], "left")
+    # A binary search for the number of cuts at or before each row, one bit at a time.
+    placed = placed.withColumn("_part", F.lit(0))
+    for bit in reversed(range(most_cuts.bit_length())):
+        reached = F.get("_cuts", F.col("_part") + (1 << bit) - 1) <= F.struct(*order)
+        placed = placed.withColumn("_part", F.col("_part") + F.when(reached, 1 << bit).otherwise(0))
+    block = F.col("_block") * (most_cuts + 1) + F.col("_part")
+    return placed.select(*rows.columns, block.alias("_block"))
+
+
+def _quantile_cuts(periods: DataFrame, order: list[str]) -> DataFrame:
+    """For each period that is too full, the rising ``_cuts`` at which its later blocks start.
 
     Like a range partitioner, this judges from probes. They are chosen by a hash of the key, so the
     choice reaches the scan and is the same in every retry.
     """
     block_rows = int(periods.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-    rows_per_probe, time = max(1, block_rows // _PROBES_PER_BLOCK), epoch_seconds("datetime")
-    parts = F.least(F.ceil(F.count("*") * rows_per_probe / block_rows), F.lit(_MAX_PARTS))
-    key, findings = [*KEY], [parts.alias("_parts"), _span(time).alias("_times")]
-    if tie_breaker:
-        key.append(tie_breaker)
-        findings += [F.mode(time, True).alias("_peak"), _span(F.col(tie_breaker)).alias("_ids")]
+    rows_per_probe = max(1, block_rows // _PROBES_PER_BLOCK)
+    earlier = F.row_number().over(Window.partitionBy(*BLOCK).orderBy(*order)) - 1
     return (
-        periods.where(F.pmod(F.xxhash64(*key), rows_per_probe) == 0)
+        periods.where(F.pmod(F.xxhash64("location_id", *order), rows_per_probe) == 0)
+        .withColumn("_earlier", earlier)
+        .where(f"_earlier > 0 AND _earlier % {block_rows // rows_per_probe} = 0")
         .groupBy(*BLOCK)
-        .agg(*findings)
-        .where("_parts > 1")
-        .orderBy(F.desc("_parts"), *BLOCK)
-        .limit(_MAX_CROWDED_PERIODS)
+        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
     )
-
-
-def _span(value: Column) -> Column:
-    return F.struct(F.min(value).alias("low"), F.max(value).alias("high"))
-
-
-def _part(value: Column, span: str) -> Column:
-    """Which equal part of a span holds the value, from 0 below it to ``_parts`` + 1 above."""
-    return F.coalesce(F.width_bucket(value, f"{span}.low", f"{span}.high", "_parts"), F.lit(0))
-
-
-def _refined(block: Column, part: Column) -> Column:
-    return block * (_MAX_PARTS + 2) + part

@@ -1,12 +1,14 @@
 """Properties of the plans that keep them working on far larger and more skewed tables."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from airtide.functions.clock import hour_start
 from airtide.operators import blocks, keys, series
+from airtide.operators.columns import unfused
 from airtide.plans.catalog import named_queries
 from airtide.reports.forecasts import scored_points
 
@@ -80,6 +82,23 @@ def test_a_burst_within_one_minute_is_lagged_in_many_tasks(one_location, small_b
     assert lagged.count() == 8_000 - 24 and largest_task_share(lagged) < 0.3
 
 
+@pytest.mark.parametrize("broadcast_cuts", [blocks.MAX_BROADCAST_CUTS, 0])
+def test_a_burst_on_a_thin_background_is_cut_by_rows(
+    one_location, small_blocks, monkeypatch, broadcast_cuts
+):
+    monkeypatch.setattr(blocks, "MAX_BROADCAST_CUTS", broadcast_cuts)
+    seconds = F.expr("IF(value < 400, value * 600.5, 100000 + value / 1000) * INTERVAL 1 SECOND")
+    blocked = blocks.with_block(one_location.withColumn("datetime", hour_start(F.lit(0)) + seconds))
+    in_order = [row["_block"] for row in blocked.orderBy("datetime").collect()]
+    assert len(in_order) == 8_000 and in_order == sorted(in_order)
+    assert max(Counter(in_order).values()) < 1.5 * 200
+
+
+def test_a_long_expression_is_compiled_apart_from_its_stage(spark, capsys):
+    spark.range(5).select(unfused(F.col("id") + 1)).explain()
+    assert re.search(r"^Project", capsys.readouterr().out, re.MULTILINE)
+
+
 def test_rows_of_one_instant_are_filled_in_many_tasks(one_location, small_blocks):
     hour = F.expr("CASE WHEN value < 50 THEN 4 WHEN value < 7950 THEN 5 ELSE 6 END")
     sparse = one_location.withColumns(
