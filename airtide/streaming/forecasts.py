@@ -10,11 +10,11 @@ from airtide.models.forecast import DEFAULT_HORIZON, forecast
 from airtide.models.forest import Forest
 from airtide.operators.aqi import with_aqi
 from airtide.operators.frames import latest_seeds, serving_rows
-from airtide.operators.keys import lookup_join, salted_join
-from airtide.operators.readings import indexed, keyed_inserts
+from airtide.operators.keys import lookup_join, newest_rows, salted_join
+from airtide.operators.readings import current_readings
 from airtide.reports.forecasts import errors_by_day, scored_points
-from airtide.schema import LAG_COUNT, doubles
-from airtide.session import cached, side_by_side
+from airtide.schema import KEY, LAG_COUNT, doubles
+from airtide.session import side_by_side, stage
 from airtide.sources.table import Table, by_day, by_hash
 from airtide.streaming.readings import READING_KEYS, STORED_READINGS
 from airtide.streaming.runner import StreamJob
@@ -33,6 +33,8 @@ DAILY_ERRORS = {
     "pair_count": "bigint",
     **doubles(["mae", "rmse"]),
 }
+_INDEXED = {**STORED_READINGS, "aqi": "double", "complete": "boolean"}
+_TAILS = {**_INDEXED, "serves": "boolean"}
 _POINTS = {
     "point_id": "bigint",
     "location_id": "bigint",
@@ -40,7 +42,7 @@ _POINTS = {
     "pred_aqi": "double",
 }
 
-# A seed is first sought among the readings of this many newest days.
+# After a late reading, a seed is first sought among the readings of this many newest days.
 RECENT_DAYS = 7
 
 
@@ -53,39 +55,51 @@ def live_forecasts(
 ) -> StreamJob:
     """Replace the forecast of every location that a batch brings readings of.
 
-    A seed that is full within the recent readings is the true one. Only locations with a shorter
-    one, or none, are worked out from all their readings.
+    Each location's *tail*, its last 24 readings and last 24 serving rows, is kept in a table.
+    Readings that are newer than the tail just extend it. Only a late or revised one sends its
+    location back to the stored readings: to the recent ones if they hold a full seed, else to all.
     """
-    spark = inserts.sparkSession
-    schema = {**STORED_READINGS, "aqi": "double", "complete": "boolean"}
-    current = Table(spark, f"{folder}/readings", schema)
-    key = ("location_id", "step")
-    forecasts = Table(spark, f"{folder}/forecasts", FORECASTS, key, by_hash("location_id"))
-
-    def points_from(seeds: DataFrame) -> DataFrame:
-        return forecast(seeds, forest, hours).withColumn("category", category(F.col("pred_aqi")))
+    spark, location = inserts.sparkSession, ["location_id"]
+    current = Table(spark, f"{folder}/readings", _INDEXED)
+    by_location = by_hash("location_id")
+    tails = Table(spark, f"{folder}/tails", _TAILS, (*KEY, "serves"), by_location)
+    forecasts = Table(spark, f"{folder}/forecasts", FORECASTS, ("location_id", "step"), by_location)
+
+    def rebuilt_tails(late: DataFrame) -> DataFrame:
+        def own(readings: DataFrame, locations: DataFrame) -> DataFrame:
+            return _tails(lookup_join(readings, locations, location, "datetime", "left_semi"))
+
+        recent = stage(own(current.read(sorted(current.slices())[-RECENT_DAYS:]), late))
+        full = recent.where("serves").groupBy(*location).count().where(F.col("count") == LAG_COUNT)
+        others = stage(late.join(full, location, "left_anti"))
+        settled = recent.join(full, location, "left_semi")
+        return settled if others.isEmpty() else settled.unionByName(own(current.read(), others))
 
     def merge_batch(batch: DataFrame) -> None:
-        arrived = keyed_inserts(batch)
-        current.upsert(indexed(arrived, scale), [F.desc("reading_id")])
-        if current.version().number == 1:
-            # The table holds this batch and nothing else, so there is nothing to pick out.
-            forecasts.overwrite(points_from(latest_seeds(serving_rows(current.read()))))
-            return
-        recent = current.read(sorted(current.slices())[-RECENT_DAYS:])
-        with (
-            cached(arrived.select("location_id").distinct()) as changed,
-            cached(_seeds(changed, recent).where(F.col("seed_rows") == LAG_COUNT)) as full,
-        ):
-            others = _seeds(changed.join(full, "location_id", "left_anti"), current.read())
-            forecasts.replace(changed, points_from(full.unionByName(others)))
+        arrived = stage(current_readings(batch, scale).select(*_INDEXED))
+        current.upsert(arrived, [F.desc("reading_id")])
+        firsts = arrived.groupBy(*location).agg(F.min("datetime").alias("first"))
+        changed = firsts.select(*location)
+        known = tails.read_near(changed).join(firsts, location)
+        late = stage(known.where("datetime >= first").select(*location).distinct())
+        known = known.drop("first").join(late, location, "left_anti")
+        newer = lookup_join(arrived, late, location, "datetime", "left_anti")
+        renewed = _tails(known.where("NOT serves").unionByName(newer, True), known.where("serves"))
+        renewed = stage(renewed if late.isEmpty() else renewed.unionByName(rebuilt_tails(late)))
+        points = forecast(latest_seeds(renewed.where("serves")), forest, hours)
+        forecasts.replace(changed, points.withColumn("category", category(F.col("pred_aqi"))))
+        tails.replace(changed, renewed)
 
     return StreamJob(inserts, merge_batch, forecasts, folder)
 
 
-def _seeds(locations: DataFrame, readings: DataFrame) -> DataFrame:
-    own = lookup_join(readings, locations, ["location_id"], "datetime", "left_semi")
-    return latest_seeds(serving_rows(own))
+def _tails(readings: DataFrame, served_before: DataFrame | None = None) -> DataFrame:
+    """Each location's last readings, and the last of its serving rows, which it ``serves`` from."""
+    serving = serving_rows(readings).select(*_INDEXED)
+    if served_before is not None:
+        serving = serving.union(served_before.select(*_INDEXED))
+    both = serving.withColumn("serves", F.lit(True)).union(readings.select(*_INDEXED, F.lit(False)))
+    return newest_rows(both, LAG_COUNT, ["location_id", "serves"]).select(*_TAILS)
 
 
 def live_errors(log: DataFrame, inserts: DataFrame, scale: Scale, folder: str) -> StreamJob:

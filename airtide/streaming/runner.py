@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from airtide.session import staging_scope
 from airtide.sources.table import Table
 
 
@@ -23,8 +24,13 @@ class StreamJob:
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start with the arguments of ``DataStreamWriter.trigger``."""
+
+        def merge(batch: DataFrame, _: int) -> None:
+            with staging_scope():
+                self.merge_batch(batch)
+
         return (
-            self.source.writeStream.foreachBatch(lambda batch, _: self.merge_batch(batch))
+            self.source.writeStream.foreachBatch(merge)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()

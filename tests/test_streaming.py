@@ -16,6 +16,7 @@ from airtide.schema import KEY, POLLUTANTS
 from airtide.sources import files
 from airtide.sources.inputs import Inputs
 from airtide.sources.store import Store
+from airtide.sources.table import Table
 from airtide.streaming import feeds, forecasts, readings
 from tests import tables
 from tests.compare import assert_same_rows, expected
@@ -152,3 +153,30 @@ def test_a_revision_can_withdraw_a_forecast(landing, forecast_job):
     assert forecast_job.catch_up().count() == 72
     landing.land("readings", [tables.reading(99, 1, tables.START, **dict.fromkeys(POLLUTANTS))])
     assert forecast_job.catch_up().isEmpty()
+
+
+def test_readings_in_order_need_no_old_days(spark, landing, forecast_job, monkeypatch, tmp_path):
+    def series(times):
+        # Location 2 is never complete, and location 3 no longer.
+        return [
+            tables.reading(next(ids), location_id, time, pm10=float(time.hour), dust=dust)
+            for time in times
+            for location_id, dust in ((1, 1.0), (2, None), (3, 1.0 if time.month == 3 else None))
+        ]
+
+    ids, scanned, scan = count(), [], Table._scan
+    old, new = series(tables.hours(30)), series(tables.hours(3, tables.START + 5_000 * tables.HOUR))
+    landing.land("readings", old)
+    forecast_job.catch_up()
+
+    def note_and_scan(table, names):
+        scanned.extend(table._paths(names := list(names)))
+        return scan(table, names)
+
+    monkeypatch.setattr(Table, "_scan", note_and_scan)
+    landing.land("readings", new)
+    wanted = forecast_72h(
+        spark, tables.write(tmp_path, **{**tables.awkward(), "readings": old + new})
+    )
+    assert_same_forecast(forecast_job.catch_up(), wanted)
+    assert scanned and not [path for path in scanned if "/readings/data/0000000001" in path]
