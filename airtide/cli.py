@@ -16,6 +16,7 @@ from airtide.models.forecast import DEFAULT_HORIZON, HORIZONS
 from airtide.models.forest import Forest
 from airtide.models.registry import (
     FORECASTER,
+    PM25_BEST,
     ModelNotFoundError,
     Registry,
     load_for_serving,
@@ -59,7 +60,7 @@ class Run:
     def csv_lines(self) -> DataFrame:
         """The lines of ``--csv-files``, else those of the input table."""
         if self.args.csv_files:
-            return read_lines(self.spark, self.args.csv_files)
+            return ingest.in_load_order(read_lines(self.spark, self.args.csv_files), self.store)
         return self.inputs.read("history_lines")
 
     def readings(self) -> DataFrame:
@@ -68,6 +69,11 @@ class Run:
             return indexed(self.store.features.read_existing(), self.inputs.scale)
         return self.inputs.indexed_readings()
 
+    def readings_or_history(self) -> DataFrame:
+        """Like :meth:`readings`, with the CSV history for locations that have none."""
+        place = self.store if self.args.store else self.inputs
+        return place.readings_or_history(self.inputs.scale)
+
     def observations(self) -> DataFrame:
         """The table that the PM2.5 models are trained on."""
         return self.inputs.read("observations")
@@ -186,8 +192,9 @@ def _plan_backfill(run: Run) -> None:
 @_command("load-csv", "store", f"csv-files {_TABLE}")
 def _load_csv(run: Run) -> None:
     """Load old CSV files into the feature table and the CSV history."""
-    ingest.load_csv_files(run.csv_lines(), run.store)
-    ingest.adopt_csv_files(run.csv_lines(), run.store)
+    lines = run.csv_lines()
+    ingest.load_csv_files(lines, run.store)
+    ingest.adopt_csv_files(lines, run.store)
 
 
 @_command("load-readings", "store", f"batches {_TABLE}")
@@ -205,9 +212,8 @@ def _load_models(run: Run) -> None:
 
 @_command("ingest", "store", f"feed {_TABLE}")
 def _ingest(run: Run) -> None:
-    """Store the current hour of every landed poll."""
-    job = ingest.store_live_polls if run.args.feed == LIVE else ingest.ingest_same_day_polls
-    job(*run.inputs.responses(), run.store)
+    """Store the current hour of every poll that has landed since the last run."""
+    ingest.ingest_new_polls(*run.inputs.responses(), run.store, feed=run.args.feed)
 
 
 @_command("quarantine", "store", _TABLE)
@@ -238,6 +244,13 @@ def _forecast(run: Run) -> None:
     serving.publish_forecast(rows, run.forest(), run.args.output, run.args.horizon)
 
 
+@_command("forecast-partial", "output", f"horizon store {_TABLE} {_MODEL}")
+def _forecast_partial(run: Run) -> None:
+    """Export forecasts as CSV, also for locations whose source lacks whole measures."""
+    args, rows = run.args, run.readings_or_history()
+    serving.publish_despite_absent_measures(rows, run.forest(), args.output, args.horizon)
+
+
 @_command("forecast-per-location", "registry output", f"horizon store {_TABLE}")
 def _forecast_per_location(run: Run) -> None:
     """Export every location's forecast by its own forest as CSV."""
@@ -251,6 +264,13 @@ def _score(run: Run) -> None:
     export_parquet(serving.score(serving_frame(run.readings()), run.forest()), run.args.output)
 
 
+@_command("score-pm25", "registry output", "model-version")
+def _score_pm25(run: Run) -> None:
+    """Export the registered PM2.5 winner's prediction for every observation as Parquet."""
+    model = run.registry.load(PM25_BEST, run.args.model_version)
+    export_parquet(model.score(run.observations()), run.args.output)
+
+
 @_command("daily-view", "output")
 def _daily_view(run: Run) -> None:
     """Export each location's latest logged forecast as CSV, day by day."""
@@ -260,18 +280,24 @@ def _daily_view(run: Run) -> None:
 @_command("dashboard", "output", f"horizon rolling-window rows store {_TABLE} {_MODEL}")
 def _dashboard(run: Run) -> None:
     """Export everything that the dashboard shows."""
-    args, inputs = run.args, run.inputs
-    rows = (run.store if args.store else inputs).readings_or_history(inputs.scale)
+    args, rows = run.args, run.readings_or_history()
     serving.refresh_dashboard(
         newest_rows(rows, args.rows) if args.rows else rows,
         run.forest(),
         args.output,
         args.horizon,
         args.rolling_window,
-        inputs.palette,
+        run.inputs.palette,
     )
 
 
+@_command("cold-start", "store registry model-copy output", f"horizon task-rows {_TABLE}")
+def _cold_start(run: Run) -> None:
+    """Set the service up from landed responses, up to its first forecast."""
+    service, args = Service(run.store, run.registry, run.inputs.scale, run.settings()), run.args
+    service.cold_start(*run.inputs.responses(), args.model_copy, args.output, args.horizon)
+
+
 @_command("service", "store registry", f"now task-rows {_TABLE}")
 def _service(run: Run) -> None:
     """Do the hourly ingest and twelve-hourly retraining that are due."""

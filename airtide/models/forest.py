@@ -46,7 +46,7 @@ def compact_trees(trees: DataFrame, features: Sequence[str], *ids: str) -> DataF
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            yield pa.record_batch({**{name: batch[name] for name in ids}, **compact(batch, features)})
+            yield pa.record_batch({name: batch[name] for name in ids} | compact(batch, features))
 
     schema = {**dict(trees.select(*ids).dtypes), "depth": "int", "nodes": "binary"}
     return trees.mapInArrow(convert, ddl(schema))
@@ -106,7 +106,7 @@ def predict_by_forest(
 def cut_into_parts(
     rows: DataFrame, trees: DataFrame, features: Sequence[str], key: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """The rows that have a forest, with ``row_part`` and ``tree_parts``; and the trees per meeting."""
+    """The rows that have a forest, with ``row_part`` and ``tree_parts``; the trees per meeting."""
     row_parts = rows.groupBy("forest_id").agg(
         F.expr(f"int(ceil(count(*) / {ROWS_PER_GROUP})) AS row_parts")
     )
@@ -146,7 +146,7 @@ def walk_in_parts(
         columns = {field: np.full(len(group), value, float) for field, value in partial.items()}
         return pa.table({**{column: group[column] for column in carried}, **columns})
 
-    schema = {**dict(row_groups.select(*carried).dtypes), **doubles(["total", "trees", "low", "high"])}
+    schema = dict(row_groups.select(*carried).dtypes) | doubles(["total", "trees", "low", "high"])
     return (
         row_groups.selectExpr("*", "explode(sequence(0, tree_parts - 1)) AS tree_part")
         .groupBy(*MEETING)

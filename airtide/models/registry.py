@@ -1,8 +1,8 @@
 """Versioned models: finding the one to serve, and registering new ones."""
 
+import json
 import logging
 import uuid
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from airtide.functions.clock import time_literal
 from airtide.models.forest import Forest
+from airtide.models.observed import ObservationModel
 from airtide.models.ridge import Ridge
 from airtide.models.training import TREES
 from airtide.operators.keys import first_row
@@ -25,11 +26,21 @@ log = logging.getLogger(__name__)
 FORECASTER = "aqi_forest"
 # A location's own forest is registered under this prefix followed by its id.
 LOCATION_FOREST = "aqi_forest_location_"
+PM25_BEST = "pm25_best"
 RANDOM_FOREST = "Random Forest"
 RIDGE_REGRESSION = "Ridge Regression"
 
-# `artifact` is the saved model's folder within the registry, `forest_id` its forest in there.
-VERSIONS = {**MODEL_VERSIONS, "artifact": "string", "forest_id": "bigint"}
+# `artifact` is the saved model's folder within the registry, `forest_id` its forest in there, and
+# `features` its inputs in order. A model of observations also has the pollutant means that filled
+# its train rows, as JSON, and the artifact with its weather codes.
+VERSIONS = {
+    **MODEL_VERSIONS,
+    "artifact": "string",
+    "forest_id": "bigint",
+    "features": "array<string>",
+    "fill_means": "string",
+    "weather_codes": "string",
+}
 ENTRY = {
     name: kind
     for name, kind in VERSIONS.items()
@@ -98,7 +109,7 @@ class Registry:
         """What :meth:`save` wrote."""
         return self.spark.read.parquet(f"{self.path}/{artifact}")
 
-    def register(self, trained_at: datetime, **entry: str | float | None) -> None:
+    def register(self, trained_at: datetime, **entry: object) -> None:
         """Append one model, given by columns of :data:`ENTRY`, as its name's next version."""
         self.register_all(trained_at, from_records(self.spark, [{"forest_id": 0, **entry}], ENTRY))
 
@@ -122,16 +133,21 @@ class Registry:
             raise ModelNotFoundError(f"{self.path} holds no model for {wanted} of {name!r}")
         return chosen
 
-    def load(
-        self, name: str, version: int | None = None, features: Sequence[str] = FEATURES
-    ) -> Forest | Ridge:
-        """The model of :meth:`find`. ``features`` are the columns that a forest will be given."""
+    def load(self, name: str, version: int | None = None) -> Forest | Ridge | ObservationModel:
+        """The model of :meth:`find`, with whatever was saved to prepare its inputs."""
         chosen = self.find(name, version)
         saved = self.open(chosen.artifact)
         if chosen.model_kind == RIDGE_REGRESSION:
-            return Ridge.from_terms(saved)
-        trees = saved.where(F.col("forest_id") == chosen.forest_id)
-        return Forest(trees, features, chosen.model_id, chosen.model_version)
+            model = Ridge.from_terms(saved)
+        else:
+            trees = saved.where(F.col("forest_id") == chosen.forest_id)
+            model = Forest(
+                trees, chosen.features or FEATURES, chosen.model_id, chosen.model_version
+            )
+        if chosen.weather_codes is None:
+            return model
+        means, codes = json.loads(chosen.fill_means), self.open(chosen.weather_codes)
+        return ObservationModel(chosen.model_kind, model, codes, means)
 
     def location_forest(self, location_id: int, version: int | None = None) -> Forest:
         """One location's own forest, by default the newest."""

@@ -90,7 +90,7 @@ class PackedTrees(NamedTuple):
 
 
 def compact(trees: pa.Table | pa.RecordBatch, features: Sequence[str]) -> dict[str, pa.Array]:
-    """Each stored tree's ``depth`` and its ``nodes`` as bytes, for rows in the order of ``features``."""
+    """Each stored tree's ``depth``, and its ``nodes`` as bytes that number the ``features``."""
 
     def flat(name: str) -> np.ndarray:
         return pc.list_flatten(trees[name]).to_numpy()

@@ -59,6 +59,25 @@ def typed_measures(readings: DataFrame) -> DataFrame:
     return readings.withColumns({m: as_double(m) for m in MEASURES if types.get(m) != "double"})
 
 
+def allow_absent_measures(readings: DataFrame) -> DataFrame:
+    """Indexed readings that are ``complete`` with every measure that their location ever reports.
+
+    Adds ``absent_measures``, the number that it never has. Locations that never report one of the
+    particulates are left out, since their index would mean little.
+    """
+    bits = {name: 1 << place for place, name in enumerate(MEASURES)}
+    present = F.expr(" + ".join(f"IF({name} IS NULL, 0, {bit})" for name, bit in bits.items()))
+    reported = readings.groupBy("location_id").agg(F.bit_or(present).alias("_reported"))
+    particulates = bits["pm10"] | bits["pm2_5"]
+    usable = reported.where(f"_reported & {particulates} = {particulates}")
+    return (
+        salted_join(readings, usable, ["location_id"], "datetime")
+        .withColumn("complete", present == F.col("_reported"))
+        .withColumn("absent_measures", len(MEASURES) - F.bit_count("_reported"))
+        .drop("_reported")
+    )
+
+
 def with_fallback(preferred: DataFrame, fallback: DataFrame) -> DataFrame:
     """All ``preferred`` rows, plus the ``fallback`` rows of locations that have none of those."""
     covered = preferred.select("location_id").distinct()

@@ -63,6 +63,28 @@ def with_lags(rows: DataFrame, column: str, count: int, among: Column | None = N
     return _own_rows(lagged, "_before", "_length")
 
 
+def with_position(rows: DataFrame, tie_breaker: str) -> DataFrame:
+    """Add ``position`` from 1 and ``series_length``, for rows in which a datetime may repeat."""
+    blocked = with_block(rows, tie_breaker)
+    lead_in = (
+        blocked.groupBy(*BLOCK)
+        .agg(F.expr("count(*) AS _size"))
+        .selectExpr(
+            *BLOCK,
+            "0 AS _lead_in",
+            f"coalesce(sum(_size) OVER ({_EARLIER_BLOCKS}), 0) AS _before",
+            f"sum(_size) OVER ({_ALL_BLOCKS}) AS _length",
+        )
+    )
+    so_far = f"{_in_block(tie_breaker)} ROWS UNBOUNDED PRECEDING"
+    placed = _prepend(lead_in, blocked).selectExpr(
+        "*",
+        f"first(_before) OVER ({so_far}) + count(*) OVER ({so_far}) - 1 AS position",
+        f"first(_length) OVER ({so_far}) AS series_length",
+    )
+    return _own_rows(placed, "_before", "_length")
+
+
 def ending_a_run(rows: DataFrame, column: str, length: int, eligible: Column) -> DataFrame:
     """The ``eligible`` rows at which ``column`` has been non-null for ``length`` rows or more.
 

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airtide.jobs import serving, training
+from airtide.jobs.service import Service
 from airtide.models import forecast
 from airtide.models.registry import Registry, stored_forest
 from airtide.operators.frames import latest_seeds, serving_rows
 from airtide.reports import forecasts
 from airtide.session import new_work_folder
 from airtide.sources.inputs import Inputs
+from airtide.sources.store import Store
 
 
 def forecast_72h(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,6 +24,37 @@ def forecast_72h(spark: SparkSession, folder: str) -> DataFrame:
     return points.select("location_id", "step", "datetime", "model_id", "pred_aqi")
 
 
+def forecast_absent_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """The 72-hour forecast, also for locations whose source lacks whole measures."""
+    inputs = Inputs(spark, folder)
+    points = serving.publish_despite_absent_measures(
+        inputs.readings_or_history(inputs.scale),
+        stored_forest(*inputs.models()),
+        new_work_folder(spark, "forecast"),
+    )
+    return points.select(
+        "location_id", "step", "datetime", "source", "absent_measures", "model_id", "pred_aqi"
+    )
+
+
+def cold_start_to_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """From landed responses alone to a stored history, a first forest and its 72-hour forecast."""
+    inputs, work = Inputs(spark, folder), new_work_folder(spark, "cold-start")
+    store, registry = Store(spark, f"{work}/store"), Registry(spark, f"{work}/registry")
+    service = Service(store, registry, inputs.scale)
+    return service.cold_start(*inputs.responses(), f"{work}/model_copy", f"{work}/forecast").select(
+        "location_id",
+        "step",
+        "datetime",
+        "stored_rows",
+        "polled_rows",
+        "train_rows",
+        "current_aqi",
+        "model_version",
+        "pred_aqi",
+    )
+
+
 def retrain_and_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Register a newly trained forest as the next version, load it back and forecast with it."""
     inputs, work = Inputs(spark, folder), new_work_folder(spark, "retraining")

@@ -1,9 +1,17 @@
 """Loading the feature table and the CSV history, each time into a new store."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airtide.jobs import ingest
-from airtide.jobs.service import Service
+from airtide.jobs.service import (
+    INGEST_EVERY,
+    RETRAIN_EVERY,
+    Service,
+    period_start,
+    run_after_last_poll,
+)
 from airtide.models.registry import Registry
 from airtide.reports import ingest_health
 from airtide.schema import KEY, MEASURES
@@ -47,13 +55,22 @@ def same_day_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scheduled_ingest_and_retrain(spark: SparkSession, folder: str) -> DataFrame:
-    """Restart the service on the existing stores, let it catch up and return its log of runs."""
+    """Run the service hour by hour into three training periods, and return its log of runs.
+
+    It starts on the existing stores an hour before the last but one period, and takes all earlier
+    polls as its backlog. Three runs later it stops. A new instance resumes ten hours after that,
+    and runs until the last poll is in.
+    """
     inputs = Inputs(spark, folder)
     registry = Registry(spark, new_work_folder(spark, "registry"))
     registry.adopt(inputs.read("model_versions"))
-    service = Service(_existing_store(inputs), registry, inputs.scale)
-    service.catch_up(*inputs.responses())
-    return service.log()
+    new_instance = partial(Service, _existing_store(inputs), registry, inputs.scale)
+    if end := run_after_last_poll(inputs.read("weather_responses")):
+        last_period = period_start(end, RETRAIN_EVERY)
+        period_before = last_period - RETRAIN_EVERY
+        for period, until in ((period_before, period_before + INGEST_EVERY), (last_period, end)):
+            new_instance().run_hourly(*inputs.responses(), period - INGEST_EVERY, until)
+    return new_instance().log()
 
 
 def readings_with_fallback(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airtide.jobs import serving, training
-from airtide.models.registry import Registry, stored_forest
-from airtide.operators import frames
+from airtide.models.registry import PM25_BEST, Registry, stored_forest
+from airtide.operators import frames, series
 from airtide.reports import modelling
-from airtide.session import new_work_folder
+from airtide.schema import KEY_TYPES, POLLUTANTS, doubles, empty
+from airtide.session import new_work_folder, stage
 from airtide.sources.inputs import Inputs
 
 
@@ -32,6 +33,25 @@ def train_pm25_best_model(spark: SparkSession, folder: str) -> DataFrame:
     return training.train_pm25_best(observations, _new_registry(spark))
 
 
+def pm25_train_and_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the PM2.5 winner of each location's first four fifths; score the rest by name."""
+    observations, registry = Inputs(spark, folder).read("observations"), _new_registry(spark)
+    placed = stage(series.with_position(observations, "observation_id"))
+    is_history = "position <= 4 * series_length DIV 5"
+    columns = {
+        "observation_id": "bigint",
+        **KEY_TYPES,
+        "weather_code": "int",
+        **doubles([*(name for name in POLLUTANTS if name != "pm2_5"), "pm2_5"]),
+        "best_model": "string",
+        "pred_pm2_5": "double",
+    }
+    if training.train_pm25_best(placed.where(is_history), registry).isEmpty():
+        return empty(spark, columns)
+    later = placed.where(f"NOT {is_history}")
+    return registry.load(PM25_BEST).score(observations, later).select(*columns)
+
+
 def pm25_ridge_fit(spark: SparkSession, folder: str) -> DataFrame:
     """The scaler and coefficients of a PM2.5 ridge regression on all observations."""
     return training.fit_pm25_ridge(Inputs(spark, folder).read("observations"), _new_registry(spark))

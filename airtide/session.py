@@ -60,7 +60,8 @@ def stage(rows: DataFrame, *partition_by: str, large_rows: bool = False) -> Data
     """
     spark = rows.sparkSession
     folder = new_work_folder(spark, "staged")
-    rows.write.options(**LARGE_ROWS if large_rows else {}).partitionBy(*partition_by).parquet(folder)
+    options = LARGE_ROWS if large_rows else {}
+    rows.write.options(**options).partitionBy(*partition_by).parquet(folder)
     filesystem, made_here = files.locate(spark, folder)
     if (made_in_scope := _staged.get(None)) is None:
         filesystem.deleteOnExit(made_here)

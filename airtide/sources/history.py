@@ -18,10 +18,16 @@ REJECTIONS = ("surplus_fields", "bad_time")
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the files in ``<folder>/location_id=<id>/``; large files are read in pieces."""
+    """The lines of the files in ``<folder>/location_id=<id>/``; large files are read in pieces.
+
+    Lines are numbered within their file. ``file_order`` sorts files by when they were written, then
+    by name, and a file that has changed since gets a new ``file_id``.
+    """
     texts = spark.read.schema("value string, location_id bigint").text(folder)
+    file_order = F.struct("_metadata.file_modification_time", "_metadata.file_name", "location_id")
     pieces = texts.select(
-        F.xxhash64("location_id", "_metadata.file_name").alias("file_id"),
+        F.xxhash64(file_order, "_metadata.file_size").alias("file_id"),
+        file_order.alias("file_order"),
         "location_id",
         F.col("value").alias("line_text"),
         F.col("_metadata.file_block_start").alias("first_byte"),
@@ -30,7 +36,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     # A piece has no more lines than bytes, so these numbers rise from piece to piece as well.
     piece = Window.partitionBy("file_id", "first_byte").orderBy("read_order")
     line_id = (F.col("first_byte") + F.row_number().over(piece)).alias("line_id")
-    return pieces.select(line_id, "file_id", "location_id", "line_text")
+    return pieces.select(line_id, "file_id", "location_id", "line_text", "file_order")
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:

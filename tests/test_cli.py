@@ -45,6 +45,7 @@ def test_from_landed_data_to_a_dashboard(spark, run, tmp_path):
         "quarantine --store {0}",
         "daily-view --output {0}",
         "retrain --registry {0}/models --model-copy {0}/copy --output {0}/out --task-rows 50",
+        "cold-start --store {0}/store --registry {0}/models --model-copy {0}/copy --output {0}/out",
         "forecast-per-location --registry {0}/models --output {0}/out",
         "service --store {0}/store --registry {0}/models --now 2025-03-09T02:00",
         *(f"train --registry {{0}} --kind {kind}" for kind in ("per-location", "pm25-best")),
@@ -55,6 +56,22 @@ def test_commands_cope_with_empty_tables(spark, nothing, tmp_path, line):
     main([*line.format(tmp_path).split(), "--input", nothing])
 
 
+def test_a_later_csv_file_wins_and_reloading_changes_nothing(spark, run, tmp_path):
+    texts = {
+        "first": "datetime,pm10\n2025-03-08 00:00:00,1\n2025-03-08 01:00:00,2",
+        "correction": "datetime,pm10\n2025-03-08 01:00:00,99",
+    }
+    for name, text in texts.items():
+        (tmp_path / name / "location_id=1").mkdir(parents=True)
+        (tmp_path / name / "location_id=1" / "old.csv").write_text(text)
+    table, versions = Store(spark, f"{tmp_path}/store").features, []
+    for name in ("first", "correction", "correction", "first"):
+        run(f"load-csv --store {{0}}/store --csv-files {{0}}/{name}")
+        versions.append(table.version().number)
+    assert versions == [1, 2, 2, 2]
+    assert sorted(row.pm10 for row in table.read().collect()) == [1, 99]
+
+
 def test_a_named_query_is_written_as_parquet(spark, run, awkward, tmp_path):
     run("query --name series_gaps --output {0}/gaps")
     assert_same_rows(spark.read.parquet(f"{tmp_path}/gaps"), expected("series_gaps", awkward))
@@ -73,6 +90,8 @@ def test_a_stream_resumes_from_its_folder(run, tmp_path):
         ("forecast --output {0}/out --model-version 3", "no trees for that version"),
         ("forecast --output {0}/out --store {0}/none", "no table at"),
         ("load-csv --store {0}/store --csv-files {0}/none", "does not exist"),
+        ("score-pm25 --output {0}/out --registry {0}/none", "holds no model"),
+        ("forecast-partial --output {0}/out --store {0}/none", "no source of readings"),
         ("dashboard --output {0}/out --store {0}/none", "no source of readings"),
     ],
 )

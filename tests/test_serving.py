@@ -88,7 +88,9 @@ def test_without_a_broadcast_the_forecast_is_the_same_and_trees_stay_put(
     assert served.broadcast is None
     assert by_time(rows) == pytest.approx(paths(awkward, hours, advance_calendar))
     # The seeds are shuffled to the trees and back; the trees come straight from the cache.
-    shuffles = [plan[: plan.index("InMemoryTableScan")].count("Exchange hash") for plan in plans[1:]]
+    shuffles = [
+        plan[: plan.index("InMemoryTableScan")].count("Exchange hash") for plan in plans[1:]
+    ]
     assert shuffles == [2] * (hours - 1)
 
 
@@ -231,3 +233,49 @@ def test_the_rolling_window_is_a_bounded_parameter(spark, awkward):
     for hours in (2, 73):
         with pytest.raises(ValueError, match="3 to 72"):
             air_quality.trend(rows, hours)
+
+
+def test_absent_measures_take_the_value_of_the_feature_before(spark, tmp_path):
+    def stump(tree_id, feature, threshold, high):
+        nodes = {"low_child": [1, -1, -1], "high_child": [2, -1, -1], "node_value": [0, 0, high]}
+        tests = {"feature": [feature] * 3, "threshold": [threshold] * 3}
+        return {"tree_id": tree_id, "model_id": SERVED, **nodes, **tests}
+
+    lacking = {1: [], 2: ["dust"], 3: ["dust", "temperature_2m"], 4: ["pm10"]}
+    readings = [
+        tables.reading(
+            100 * place + i, place, time, aerosol_optical_depth=9.0, **dict.fromkeys(names)
+        )
+        for place, names in lacking.items()
+        for i, time in enumerate(tables.hours(26))
+    ]
+    # A measure that is only missing now and then still costs the row.
+    readings[51]["rain"] = None
+    csv = tables.lines(1, 5, "datetime,pm2_5,pm10", *(f"{time},1,1" for time in tables.hours(26)))
+    folder = tables.write(
+        tmp_path,
+        readings=readings,
+        history_lines=csv,
+        model_versions=tables.awkward()["model_versions"],
+        model_trees=[stump(1, "dust", 5.0, 200.0), stump(2, "temperature_2m", 0.5, 20.0)],
+    )
+    rows = queries.forecast_absent_measures(spark, folder).collect()
+    assert len(rows) == 4 * 72
+    assert {
+        (r.location_id, (r.datetime - tables.START) / tables.HOUR - r.step, *r[3:5], r.pred_aqi)
+        for r in rows
+    } == {
+        (1, 25, "table", 0, 10.0),
+        (2, 24, "table", 1, 110.0),
+        (3, 25, "table", 2, 100.0),
+        (5, 25, "csv", 18, 0.0),
+    }
+
+
+def test_the_dashboard_warns_when_an_absent_measure_leaves_it_empty(
+    spark, awkward, tmp_path, caplog
+):
+    inputs = Inputs(spark, awkward)
+    without_dust = inputs.readings_or_history(inputs.scale).where("location_id = 6")
+    assert serving.refresh_dashboard(without_dust, None, str(tmp_path)).isEmpty()
+    assert "no reading has dust" in caplog.text

@@ -3,15 +3,18 @@ import math
 from dataclasses import replace
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from airtide.functions.numbers import all_finite
 from airtide.jobs import training
 from airtide.models.registry import FORECASTER, LOCATION_FOREST, Registry
 from airtide.models.ridge import Ridge
 from airtide.operators.frames import training_frame
 from airtide.operators.observations import pm25_frame
 from airtide.operators.splits import random_split
-from airtide.schema import FEATURES, KEY, PM25_FEATURES
+from airtide.plans.models.queries import pm25_train_and_score
+from airtide.schema import FEATURES, KEY, OBSERVED_WEATHER, PM25_FEATURES
 from airtide.sources.exports import current_export
 from airtide.sources.inputs import Inputs
 from tests import brute_force
@@ -133,11 +136,41 @@ def test_the_more_accurate_pm25_model_is_registered(spark, request, registry, ta
     assert entry.model_kind in entry.description and set(found["best_model"]) == {entry.model_kind}
     accuracy = 100 * (1 - errors[winner] / test["pm2_5"].mean())
     assert found["best_accuracy"].iloc[0] == entry.accuracy == pytest.approx(accuracy)
-    loaded = registry.load("pm25_best", features=PM25_FEATURES)
+    loaded = Registry(spark, registry.path).load("pm25_best")
     again = loaded.predict(pm25_frame(observations).dropna(), ["observation_id"], "again")
     again = as_pandas(again, ["observation_id"])["again"].to_numpy()
     assert again == pytest.approx(found[f"{winner}_pred"].to_numpy())
 
+    # Later rows with only some of the labels, and gaps to fill, are prepared as in training.
+    (first_label,) = observations.agg({"weather": "min"}).first()
+    some = observations.where(observations.weather != first_label).dropna(subset=OBSERVED_WEATHER)
+    some = some.where(all_finite(OBSERVED_WEATHER))
+    scored = as_pandas(loaded.score(some), ["observation_id"]).set_index("observation_id")
+    trained = rows.assign(pred_pm2_5=again).set_index("observation_id").loc[scored.index]
+    assert len(scored) > 100
+    for name in ("weather_code", "pm10", "pred_pm2_5"):
+        assert scored[name].to_numpy() == pytest.approx(trained[name].to_numpy())
+
+
+def test_later_observations_are_scored_with_what_the_history_taught(spark, awkward):
+    raw = pd.read_parquet(f"{awkward}/observations.parquet").replace([np.inf, -np.inf], np.nan)
+    raw = raw.sort_values(["datetime", "observation_id"]).set_index("observation_id")
+    series = raw.groupby("location_id")
+    is_history = series.cumcount() < 4 * series["datetime"].transform("size") // 5
+    filled = series[[*OBSERVED_WEATHER, "weather"]].ffill().fillna({"weather": "nan"})
+    codes = {label: code for code, label in enumerate(sorted(set(filled["weather"][is_history])))}
+    wanted = raw[~is_history].assign(weather_code=filled["weather"].map(codes)).sort_index()
+    wanted = wanted.fillna({"ozone": raw["ozone"][is_history].mean()})
+
+    found = as_pandas(pm25_train_and_score(spark, awkward), ["observation_id"])
+    assert found["observation_id"].tolist() == wanted.index.tolist()
+    for name in ("weather_code", "ozone", "pm2_5"):
+        assert found[name].to_numpy() == pytest.approx(wanted[name].to_numpy(), nan_ok=True)
+    lacking = filled.loc[wanted.index].isna().any(axis=1) | wanted["weather_code"].isna()
+    assert found["pred_pm2_5"].isna().tolist() == lacking.tolist()
+    naive_errors = raw["pm2_5"][is_history].mean() - found["pm2_5"]
+    assert (found["pred_pm2_5"] - found["pm2_5"]).abs().mean() < naive_errors.abs().mean()
+
 
 @pytest.mark.parametrize("size, returned", [(1, 0), (2, 2)])
 def test_pm25_training_needs_two_rows(spark, tiny, registry, size, returned):
