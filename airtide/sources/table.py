@@ -57,6 +57,10 @@ class DataFile(NamedTuple):
     masked: int
     masks: list[str]
 
+    def is_worn(self) -> bool:
+        """Whether writing the file anew has become cheaper than reading it through its masks."""
+        return self.masked > MAX_MASKED_SHARE * self.rows or len(self.masks) > MAX_MASKS
+
 
 class Version(NamedTuple):
     """One published state of a table."""
@@ -244,11 +248,7 @@ class Table:
         ]
         if marked:
             stale.select("_file", *self.key).hint("rebalance").write.parquet(f"{self.path}/{mask}")
-        worn = [
-            file
-            for file in marked
-            if self.as_csv or file.masked > MAX_MASKED_SHARE * file.rows or len(file.masks) > MAX_MASKS
-        ]
+        worn = [file for file in marked if self.as_csv or file.is_worn()]
         kept = _other_than(base.files, marked) + _other_than(marked, worn)
         self._commit(base, self._read(worn).drop("_file").unionByName(fresh), sorted(kept))
 
