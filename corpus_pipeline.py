@@ -2,8 +2,8 @@
 
     spark-submit corpus_pipeline.py TABLES OUTPUT
 
-``TABLES`` is the folder with ``documents.parquet`` and ``benchmark.parquet``. Every stage takes what
-the one before it kept. The first three return those rows unchanged, with all their columns.
+``TABLES`` is the folder with ``documents.parquet`` and ``benchmark.parquet``. Every stage takes
+what the one before it kept. The first three return those rows unchanged, with all their columns.
 """
 
 import argparse
@@ -32,7 +32,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents, with their token ids and their places in 2048-token sequences."""
+    """The pieces of all documents, with their ids and their places in 2048-token sequences."""
     return packing.pack_documents(docs, tokenizer_file(WORD_TOKENIZER), PACKED_END_ID)
 
 
