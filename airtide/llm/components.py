@@ -17,7 +17,9 @@ from airtide.session import stage
 TASK_LINKS = 1_000_000
 
 
-def connected_components(links: DataFrame, task_links: int = TASK_LINKS, depth: int = 0) -> DataFrame:
+def connected_components(
+    links: DataFrame, task_links: int = TASK_LINKS, depth: int = 0
+) -> DataFrame:
     """For each ``id`` in some link (``id``, ``other``), a ``group`` that names its component.
 
     No task holds more than ``task_links`` links.
@@ -26,8 +28,10 @@ def connected_components(links: DataFrame, task_links: int = TASK_LINKS, depth:
     if links.count() <= task_links:
         return stage(links.coalesce(1).mapInArrow(_finish, "id long, group long"))
     both_ways = links.union(links.select("other", "id"))
-    own, others = (F.struct(F.xxhash64(F.lit(depth), end), F.col(end).alias("to")) for end in links.columns)
-    moves = stage(both_ways.groupBy("id").agg(F.min(F.least(own, others)).to.alias("to")))
+    own, others = (
+        F.struct(F.xxhash64(F.lit(depth), end), F.col(end).alias("to")) for end in ("id", "other")
+    )
+    moves = stage(both_ways.groupBy("id").agg(F.min(F.least(own, others))["to"].alias("to")))
     contracted = (
         links.join(moves, "id")
         .join(moves.toDF("other", "other_to"), "other")
@@ -35,7 +39,7 @@ def connected_components(links: DataFrame, task_links: int = TASK_LINKS, depth:
         .distinct()
     )
     groups = connected_components(contracted, task_links, depth + 1).toDF("to", "group")
-    return stage(moves.join(groups, "to", "left").select("id", F.coalesce("group", "to").alias("group")))
+    return stage(moves.join(groups, "to", "left").selectExpr("id", "coalesce(group, to) AS group"))
 
 
 def with_component_id(nodes: DataFrame, links: DataFrame, name: str) -> DataFrame:

@@ -31,7 +31,8 @@ def scratch_name() -> str:
 def join_by_key(docs: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
     """Join ``docs`` with narrow ``facts`` whose column ``key`` holds a :func:`row_key`.
 
-    The facts are counted first. If they are few they are broadcast, which spares the texts a shuffle.
+    The facts are counted first. If they are few they are broadcast, which spares the texts a
+    shuffle.
     """
     name = scratch_name()
     facts = stage(facts.withColumnRenamed("key", name))

@@ -54,7 +54,8 @@ class Grammar:
             quota *= 4
         steps = np.arange(0, len(symbols), SAMPLE_STEP)
         samples = offsets_of(np.add.reduceat(lengths.take(symbols), steps))[:-1].astype("<u4")
-        return cls(alphabet, np.concatenate(rules).ravel(), lengths[len(alphabet) :], symbols, samples)
+        rules = np.concatenate(rules).ravel()
+        return cls(alphabet, rules, lengths[len(alphabet) :], symbols, samples)
 
     @classmethod
     def from_bytes(cls, fields: dict[str, bytes]) -> "Grammar":

@@ -97,8 +97,8 @@ def learn_languages(
 
     A language holds an n-gram that makes up at least ``min_share`` of its n-grams, and at least
     ``min_ratio`` of the share it has where it is commonest. This keeps quotations and wrong labels
-    from putting every n-gram into every filter as the corpus grows, and bounds a language's n-grams.
-    Rows whose text has no letter teach nothing.
+    from putting every n-gram into every filter as the corpus grows, and bounds a language's
+    n-grams. Rows whose text has no letter teach nothing.
     """
     counts = stage(
         labelled.selectExpr("CAST(lang AS string)", "CAST(text AS string)")
@@ -142,10 +142,10 @@ def learn_languages(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with the ``lang_pred`` of each whole ``text`` and its ``score`` from 0 to 1.
 
-    The score is the corrected share of the text's n-grams that the language holds. A tie goes to the
-    language with more training text. A text that is null or has no letter is ``und`` with score 0,
-    and so is every text if the model learned nothing. Rows are judged one by one, without a shuffle;
-    columns named like the two results are replaced.
+    The score is the corrected share of the text's n-grams that the language holds. A tie goes to
+    the language with more training text. A text that is null or has no letter is ``und`` with score
+    0, and so is every text if the model learned nothing. Rows are judged one by one, without a
+    shuffle; columns named like the two results are replaced.
     """
     verdict = _verdict(docs, model)
     return docs.withColumns({"lang_pred": verdict.lang_pred, "score": verdict.score})
@@ -185,7 +185,8 @@ def _count_ngrams(max_order: int, batches: Iterator[pa.RecordBatch]) -> Iterator
             if tallies:
                 summed = pa.concat_tables(tallies).group_by("gram", use_threads=False)
                 summed = summed.aggregate([("count", "sum")]).rename_columns(["gram", "count"])
-                yield from summed.add_column(0, "lang", pa.repeat(language, len(summed))).to_batches()
+                labels = pa.repeat(language, len(summed))
+                yield from summed.add_column(0, "lang", labels).to_batches()
 
 
 def _ngrams(texts: pa.Array, max_order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -1,4 +1,4 @@
-"""The wordings from which licence families are learned, and against which findings are confirmed."""
+"""The wordings from which licence families are learned and by which findings are confirmed."""
 
 # How a short notice leads up to the name of a licence.
 LEAD_INS = (

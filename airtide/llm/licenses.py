@@ -43,21 +43,21 @@ _WORD = re.compile(r"[a-z0-9\x80-\U0010FFFF]+")
 _FOLDED = np.frombuffer(re.sub(rb"[^a-z0-9\x80-\xff]", b" ", bytes(range(256)).lower()), np.uint8)
 # Paragraphs that might be notices are no examples of ordinary prose.
 _CUES = r"(?i)licen[cs]|copyright|rights|permission|public domain|redistribut|prohibited|\bcc\b|gpl"
-# The classifier never sees more text at once than it was taught on. No template exceeds the overlap.
+# The classifier sees no more text at once than it was taught on. No template exceeds the overlap.
 _PARAGRAPH_CHARS = 2_000
 _OVERLAP_CHARS = 400
 _FINDING = pa.struct(
     {
         "start": pa.int64(),
         "stop": pa.int64(),
-        "family": pa.string(),
         "probability": pa.float64(),
+        "family": pa.string(),
         "similarity": pa.float64(),
         "confirmed": pa.bool_(),
     }
 )
 _FINDINGS = (
-    "array<struct<start: long, stop: long, family: string, probability: double,"
+    "array<struct<start: long, stop: long, probability: double, family: string,"
     " similarity: double, confirmed: boolean>>"
 )
 
@@ -92,7 +92,8 @@ class Vocabulary:
         found = self.bigrams.searchsorted(pairs)
         known = self.bigrams.take(found, mode="clip") == pairs
         owners = np.concatenate([owners, owners[firsts[known]]])
-        cells = np.sort(owners * len(self) + np.concatenate([codes, len(self.words) + found[known]]))
+        features = np.concatenate([codes, len(self.words) + found[known]])
+        cells = np.sort(owners * len(self) + features)
         return np.divmod(cells[run_starts(cells)], len(self))
 
 
@@ -119,12 +120,12 @@ class LicenseModel:
         return _softmax(self.logits(paragraphs))
 
     def similarity(self, paragraph: str, family: str) -> float:
-        """The largest share of the bigrams of one of the family's templates that a paragraph holds."""
+        """The largest share of the bigrams of a template of the family that a paragraph holds."""
         held = _bigrams(paragraph)
-        return max(len(template & held) / max(len(template), 1) for template in self.templates[family])
+        return max(len(one & held) / max(len(one), 1) for one in self.templates[family])
 
     def calibrated(self, paragraphs: pa.Array, labels: np.ndarray) -> "LicenseModel":
-        """The model with the temperature and the odds of unknown that best fit held-out examples."""
+        """The model with the temperature and odds of unknown that best fit held-out examples."""
         logits, unknown = self.logits(paragraphs), np.arange(len(self.classes)) == 0
 
         def loss(setting: tuple[float, float]) -> float:
@@ -132,7 +133,9 @@ class LicenseModel:
             return -np.log(chances[np.arange(len(labels)), labels] + 1e-12).mean()
 
         scale, shift = min(product(np.geomspace(0.25, 4, 17), np.linspace(-3, 3, 13)), key=loss)
-        return replace(self, weights=scale * self.weights, biases=scale * self.biases + shift * unknown)
+        return replace(
+            self, weights=scale * self.weights, biases=scale * self.biases + shift * unknown
+        )
 
 
 def learn_licenses(
@@ -144,18 +147,21 @@ def learn_licenses(
 ) -> LicenseModel:
     """Fit the classifier on ``templates`` by family, by default the built-in ones.
 
-    At most ``max_prose_examples`` random paragraphs of ``docs`` show it what is no notice, and serve
-    as surroundings for the notices. Without any, the decoys alone do. A fifth of all examples is
-    held out for calibration.
+    At most ``max_prose_examples`` random paragraphs of ``docs`` show it what is no notice, and
+    serve as surroundings for the notices. Without any, the decoys alone do. A fifth of all examples
+    is held out for calibration.
     """
     templates, decoys = templates or license_templates.templates(), license_templates.decoys()
     prose, chance = _ordinary_paragraphs(docs, max_prose_examples, seed), random.Random(seed)
     examples = [(paragraph, 0) for paragraph in ["", *prose]]
     for label, wordings in enumerate([decoys, *templates.values()]):
         count = max(examples_per_family * (1 if label else 3), len(wordings))
-        examples += [(_vary(wordings[i % len(wordings)], prose, chance), label) for i in range(count)]
+        examples += [
+            (_vary(wordings[i % len(wordings)], prose, chance), label) for i in range(count)
+        ]
     chance.shuffle(examples)
-    paragraphs, labels = pa.array([text for text, _ in examples]), np.array([it for _, it in examples])
+    paragraphs = pa.array([text for text, _ in examples])
+    labels = np.array([label for _, label in examples])
     fitted = len(examples) * 4 // 5
 
     vocabulary = Vocabulary.of([*decoys, *(one for family in templates.values() for one in family)])
@@ -213,7 +219,7 @@ def _notices(model: LicenseModel, texts: pa.Array, min_probability: float) -> It
             at, family = part.start + found, model.classes[best[found]]
             paragraph = paragraphs[at].as_py()
             span = starts[at], starts[at] + len(paragraph)
-            yield rows[at], *span, family, chance[found], model.similarity(paragraph, family)
+            yield rows[at], *span, chance[found], family, model.similarity(paragraph, family)
 
 
 def _paragraphs(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -240,13 +246,14 @@ def _paragraphs(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def _ordinary_paragraphs(docs: DataFrame, count: int, seed: int) -> list[str]:
-    """At most ``count`` short paragraphs without a cue of a notice, from as many random documents."""
+    """At most ``count`` paragraphs without a cue of a notice, from as many random documents."""
     texts = texts_of(docs)
     every = max(texts.count() // max(count, 1), 1)
     drawn = (
         texts.where(F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(every)) == 0)
         .select(F.explode(F.split("text", "\n")).alias("paragraph"))
-        .where(F.length("paragraph").between(1, _PARAGRAPH_CHARS) & ~F.col("paragraph").rlike(_CUES))
+        .where(F.length("paragraph").between(1, _PARAGRAPH_CHARS))
+        .where(~F.col("paragraph").rlike(_CUES))
         .distinct()
         .orderBy(F.xxhash64(F.lit(seed), "paragraph"))
     )

@@ -67,7 +67,8 @@ def drop_near_duplicates(docs: DataFrame, matching: Matching = Matching()) -> Da
 
     Of kept rows that repeat both id and text, one stays.
     """
-    verdicts = stage(_judged(docs, matching).groupBy("key", "kept").count().where("NOT kept OR count > 1"))
+    counted = _judged(docs, matching).groupBy("key", "kept").count()
+    verdicts = stage(counted.where("NOT kept OR count > 1"))
     rest = without(docs, verdicts)
     if verdicts.where("kept").isEmpty():
         return rest
@@ -150,7 +151,7 @@ def _links_to_pivots(
 def _remaining_links(
     members: DataFrame, classes: DataFrame, sets: DataFrame, matching: Matching
 ) -> DataFrame:
-    """Enough links to join all similar members of a bucket that its pivot left in different groups."""
+    """Enough links to join the similar members of a bucket that are still in different groups."""
     rest, group = members.where("id != pivot AND size > 2"), F.coalesce("group", "id")
     mixed = rest.groupBy("bucket").agg((F.min(group) < F.max(group)).alias("mixed")).where("mixed")
     unsettled = stage(rest.join(stage(mixed), "bucket", "left_semi"))
@@ -210,11 +211,14 @@ def _screen(matching: Matching, max_distance: int, rows: pa.Table, columns: pa.T
     pairs = (distance <= max_distance) & matching.reached(most_in_common, *sizes)
     if not pairs.any():
         return pairs
-    earlier = (lists_to_rows(side["bands"])[:, : rows["band"][0].as_py()] for side in (rows, columns))
+    band = rows["band"][0].as_py()
+    earlier = (lists_to_rows(side["bands"])[:, :band] for side in (rows, columns))
     return pairs & ~met_before(*earlier, pairs)
 
 
-def _confirm(matching: Matching, rows: pa.Table, columns: pa.Table, pairs: np.ndarray) -> np.ndarray:
+def _confirm(
+    matching: Matching, rows: pa.Table, columns: pa.Table, pairs: np.ndarray
+) -> np.ndarray:
     mine, theirs = (side["shingles"].to_numpy() for side in (rows, columns))
     links = np.zeros_like(pairs)
     for row, column in np.argwhere(pairs):

@@ -42,8 +42,8 @@ def pack_documents(
     cuts a document that fits a window. Pools expect at most ``pool_pieces`` pieces.
 
     The result does not depend on the order or partitioning of ``docs``: equal lengths are taken in
-    the order of ``doc_id``. Repeated rows and rows without an id are each packed, and columns besides
-    ``doc_id`` and ``text`` are ignored.
+    the order of ``doc_id``. Repeated rows and rows without an id are each packed, and columns
+    besides ``doc_id`` and ``text`` are ignored.
     """
     if capacity < 1 or pool_pieces < 1 or max_slack < 0:
         raise ValueError("capacity and pool_pieces must be positive, and max_slack not negative")
@@ -60,8 +60,9 @@ def pack_documents(
         numbers = pa.array(placed.pop("window") * pools + key[0].as_py())
         return pa.table({**placed, "sequence_id": numbers})
 
+    cut = partial(_cut, tokenizer, end_id, capacity, dtype)
     return (
-        texts.mapInArrow(partial(_cut, tokenizer, end_id, capacity, dtype), f"{_PIECES}, ids binary")
+        texts.mapInArrow(cut, f"{_PIECES}, ids binary")
         .withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(pools)))
         .groupBy("pool")
         .applyInArrow(pack, f"{_PIECES}, sequence_id long, offset long, ids binary")
@@ -71,11 +72,13 @@ def pack_documents(
 def to_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
     """The sequences of :func:`pack_documents`: ``sequence_id``, ``n_tokens`` and padded ``ids``.
 
-    A sequence is padded to ``capacity`` unless its length is a power of two. ``offsets`` lists where
-    its pieces begin, for attention masks.
+    A sequence is padded to ``capacity`` unless its length is a power of two. ``offsets`` lists
+    where its pieces begin, for attention masks.
     """
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))
-    grouped = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), parts.alias("parts"))
+    grouped = pieces.groupBy("sequence_id").agg(
+        F.sum("length").alias("n_tokens"), parts.alias("parts")
+    )
     missing = F.when(F.bit_count("n_tokens") == 1, 0).otherwise(capacity - F.col("n_tokens"))
     padding = F.unhex(F.repeat(F.lit(pad_id.to_bytes(4, "little").hex()), missing.cast("int")))
     joined = F.aggregate("parts.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))

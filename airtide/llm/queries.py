@@ -39,7 +39,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block each page: by the rules, else by trees that learned from the rules' verdicts."""
+    """Allow or block each page: by the rules, else by trees that learned from the rules."""
     pages = read_table(spark, folder, "pages").select("page_id", "url")
     model = urls.learn_url_model(urls.label_by_rules(pages, URL_RULES))
     judged = urls.judge_urls(pages, URL_RULES, model)
@@ -69,13 +69,12 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's surest confirmed licence family, or ``unknown``, and all that it names."""
     docs = read_table(spark, folder, "documents")
     confirmed = F.filter("findings", lambda finding: finding.confirmed)
-    surest = F.array_max(
-        F.transform(confirmed, lambda it: F.struct(it.probability.alias("p"), it.family.alias("name")))
-    )
+    # Without its span, a finding sorts by its probability.
+    surest = F.array_max(F.transform(confirmed, lambda found: found.dropFields("start", "stop")))
     return licenses.scan_licenses(docs, licenses.learn_licenses(docs)).select(
         "doc_id",
-        F.coalesce(surest["name"], F.lit(licenses.UNKNOWN)).alias("license"),
-        surest["p"].alias("probability"),
+        F.coalesce(surest["family"], F.lit(licenses.UNKNOWN)).alias("license"),
+        surest["probability"].alias("probability"),
         F.array_join("families", ",").alias("families"),
         F.size(confirmed).cast("long").alias("n_confirmed"),
         (F.size("findings") - F.size(confirmed)).cast("long").alias("n_unconfirmed"),

@@ -6,7 +6,8 @@ plus noise that is perpendicular to it, points in a uniformly random direction a
 length, so inner products with it are unbiased and come with a confidence bound.
 
 Each vector has a code under two independent rotations. A pair is judged by the first code of one
-vector and the second of the other, so their noises are independent too and neither vector is needed.
+vector and the second of the other, so their noises are independent too and neither vector is
+needed.
 """
 
 import math
@@ -30,13 +31,17 @@ class Quantizer:
         return 64 * math.ceil(max(self.dims, self.min_bits) / 64)
 
     def encode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per unit vector, both codes as a row of 64-bit words, and their two correction factors."""
+        """Per unit vector, both codes as a row of 64-bit words, and their correction factors."""
         rotated = np.hstack([units @ _rotation(self, which)[: self.dims] for which in (0, 1)])
         factors = np.abs(rotated).reshape(len(units), 2, -1).sum(axis=2) / math.sqrt(self.bits)
         return np.packbits(rotated > 0, axis=1).view(np.int64), factors.astype(np.float32)
 
     def estimate(
-        self, codes: np.ndarray, factors: np.ndarray, other_codes: np.ndarray, other_factors: np.ndarray
+        self,
+        codes: np.ndarray,
+        factors: np.ndarray,
+        other_codes: np.ndarray,
+        other_factors: np.ndarray,
     ) -> np.ndarray:
         """Unbiased estimates of the cosine of every vector with every other vector."""
 
@@ -82,8 +87,8 @@ class Banding:
 
     def keys(self, codes: np.ndarray) -> np.ndarray:
         """Per code, its key in each band."""
-        bits = unpack(codes)
-        picks = np.random.default_rng(self.seed).integers(bits.shape[1], size=(self.band_bits, self.bands))
+        bits, chance = unpack(codes), np.random.default_rng(self.seed)
+        picks = chance.integers(bits.shape[1], size=(self.band_bits, self.bands))
         keys = np.zeros((len(codes), self.bands), np.int64)
         for picked in picks:
             keys = keys << 1 | bits[:, picked]

@@ -66,10 +66,10 @@ def similar_vector_groups(vectors: DataFrame, search: VectorSearch = VectorSearc
     ``n_links`` counts the other rows linked directly. ``component_id`` is the smallest ``vec_id``
     that links reach, and that vector is the one kept. No pair below the threshold is ever linked.
 
-    An ``embedding`` that is null, empty or zero, or holds a null or non-finite component, links with
-    nothing, nor do vectors of different lengths. Repeated rows are separate vectors, linked with
-    each other. A row without an id is kept only if it reaches no row with one. Other columns are
-    ignored.
+    An ``embedding`` that is null, empty or zero, or holds a null or non-finite component, links
+    with nothing, nor do vectors of different lengths. Repeated rows are separate vectors, linked
+    with each other. A row without an id is kept only if it reaches no row with one. Other columns
+    are ignored.
     """
     values = F.col("embedding").cast("array<double>")
     finite = F.forall(values, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
@@ -118,7 +118,7 @@ def similar_vector_groups(vectors: DataFrame, search: VectorSearch = VectorSearc
 
 
 def _crowds(members: DataFrame, payloads: DataFrame, search: VectorSearch) -> DataFrame:
-    """Each ``id`` that lies close to the ``pivot`` of an overfull bucket, and the ``group`` of those.
+    """Each ``id`` that lies close to the ``pivot`` of an overfull bucket, with its ``group``.
 
     A pivot is its bucket's first member in one random order, so the buckets that one crowd fills
     mostly agree on it. Groups are negative, which keeps them apart from all ids.
@@ -160,7 +160,9 @@ def _encode(
             )
 
 
-def _screen(search: VectorSearch, banding: Banding, rows: pa.Table, columns: pa.Table) -> np.ndarray:
+def _screen(
+    search: VectorSearch, banding: Banding, rows: pa.Table, columns: pa.Table
+) -> np.ndarray:
     quantizer, band = search.quantizer(rows["dims"][0].as_py()), rows["band"][0].as_py()
     code, other_code = (lists_to_rows(side["code"]) for side in (rows, columns))
     factors, other_factors = (lists_to_rows(side["factors"]) for side in (rows, columns))
@@ -171,7 +173,9 @@ def _screen(search: VectorSearch, banding: Banding, rows: pa.Table, columns: pa.
     return pairs & ~met_before(*earlier, pairs)
 
 
-def _confirm(search: VectorSearch, rows: pa.Table, columns: pa.Table, pairs: np.ndarray) -> np.ndarray:
+def _confirm(
+    search: VectorSearch, rows: pa.Table, columns: pa.Table, pairs: np.ndarray
+) -> np.ndarray:
     (mine, norms), (theirs, other_norms) = _scaled(rows["embedding"]), _scaled(columns["embedding"])
     return pairs & (mine @ theirs.T / np.outer(norms, other_norms) >= search.cosine)
 
@@ -179,7 +183,8 @@ def _confirm(search: VectorSearch, rows: pa.Table, columns: pa.Table, pairs: np.
 def _cosines(vectors: pa.Array, others: pa.Array) -> pa.Array:
     cosines = np.empty(len(vectors))
     for _, rows in _by_length(vectors):
-        (mine, norms), (theirs, other_norms) = _scaled(vectors.take(rows)), _scaled(others.take(rows))
+        mine, norms = _scaled(vectors.take(rows))
+        theirs, other_norms = _scaled(others.take(rows))
         cosines[rows] = np.vecdot(mine, theirs) / (norms * other_norms)
     return pa.array(cosines)
 

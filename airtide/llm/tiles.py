@@ -72,7 +72,8 @@ def link_in_tiles(
     def candidates(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         rows, columns = (np.flatnonzero(pc.equal(tile["block"], tile[side])) for side in TILE[2:])
         groups = pc.coalesce(tile["group"], tile["id"]).to_numpy()
-        pairs = screen(tile.take(rows), tile.take(columns)) & (groups[rows, None] != groups[columns])
+        apart = groups[rows, None] != groups[columns]
+        pairs = screen(tile.take(rows), tile.take(columns)) & apart
         on_diagonal = tile["row_block"][0] == tile["column_block"][0]
         return rows, columns, np.triu(pairs) if on_diagonal else pairs
 

@@ -24,6 +24,7 @@ from airtide.llm.batches import by_text_size, run_starts, to_binaries
 from airtide.llm.documents import texts_of
 from airtide.llm.grammar import FIELDS, Grammar
 from airtide.llm.tokenizing import BATCH_BYTES, SharedTokenizer
+from airtide.session import LARGE_ROWS
 
 # Bounds the table of parts, which is collected and broadcast. Beyond it, parts grow instead.
 MAX_PARTS = 200_000
@@ -37,16 +38,11 @@ _SHARD = pa.schema(
         **dict.fromkeys(FIELDS, pa.binary()),
     }
 )
-_SHARD_DDL = "start long, n_tokens long, doc_ids array<long>, doc_offsets array<long>, " + ", ".join(
-    f"{name} binary" for name in FIELDS
+_SHARD_DDL = (
+    "start long, n_tokens long, doc_ids array<long>, doc_offsets array<long>, "
+    + ", ".join(f"{name} binary" for name in FIELDS)
 )
 _PART_DDL = "part int, part_start long"
-# Parquet's defaults would buffer a hundred rows, and so a hundred shards, before checking sizes.
-_LARGE_ROWS = {
-    "parquet.block.size": 8 << 20,
-    "parquet.page.size.row.check.min": 1,
-    "parquet.enable.dictionary": "false",
-}
 # Requested stretches meet the shards that hold them in an equi-join on blocks of this many ids.
 _LOOKUP_BLOCK = 1 << 20
 
@@ -63,8 +59,8 @@ def write_token_files(
 
     A null or empty text is its ``end_id`` alone. Rows without an id come first, rows that share one
     follow each other in the order of their texts, and repeated rows are each stored. A shard closes
-    with the document that takes it past ``shard_tokens``; a part takes about ``part_bytes`` of text.
-    Columns besides ``doc_id`` and ``text`` are ignored.
+    with the document that takes it past ``shard_tokens``; a part takes about ``part_bytes`` of
+    text. Columns besides ``doc_id`` and ``text`` are ignored.
     """
     spark, texts = docs.sparkSession, texts_of(docs)
     tokenizer = SharedTokenizer.load(spark, tokenizer_path)
@@ -75,7 +71,7 @@ def write_token_files(
         .sortWithinPartitions("doc_id", "text")
         .mapInArrow(partial(_compress, tokenizer, end_id, shard_tokens), _SHARD_DDL)
         .withColumn("part", F.spark_partition_id())
-        .write.options(**_LARGE_ROWS)
+        .write.options(**LARGE_ROWS)
         .parquet(f"{path}/shards")
     )
     totals = sorted(_stored_shards(spark, path).groupBy("part").sum("n_tokens").collect())

@@ -1,7 +1,7 @@
 """Allowing or blocking URLs: rules decide where they can, and boosted trees judge the rest.
 
-The trees see only lexical features of a URL, all computed by built-in expressions, so judging is one
-pass over the ``url`` column without a shuffle.
+The trees see only lexical features of a URL, all computed by built-in expressions, so judging is
+one pass over the ``url`` column without a shuffle.
 """
 
 import string
@@ -25,7 +25,7 @@ _PRIOR_EXAMPLES = 10
 
 @dataclass(frozen=True)
 class Rule:
-    """A ``verdict`` on the URLs of a ``host`` and its subdomains whose path starts with ``path``."""
+    """A ``verdict`` on URLs of a ``host`` or its subdomains whose path starts with ``path``."""
 
     verdict: str
     host: str
@@ -63,7 +63,7 @@ class UrlModel:
 
 
 def host_of(url: Column) -> Column:
-    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased; else empty."""
+    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased."""
     return F.translate(_part(url, r"://([^/?#]*)"), string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -77,13 +77,16 @@ def matching_rule(url: Column, rules: Sequence[Rule]) -> Column:
 
     The longest wins; among equally long ones a block, and then the longer host.
     """
-    ordered = sorted(rules, key=lambda rule: (-len(str(rule)), rule.verdict != BLOCK, -len(rule.host)))
-    table = F.array(
-        *(F.struct(*map(F.lit, (str(rule), rule.verdict, f".{rule.host}", rule.path))) for rule in ordered)
-    ).cast("array<struct<rule: string, verdict: string, domain: string, prefix: string>>")
+    ordered = sorted(rules, key=lambda it: (-len(str(it)), it.verdict != BLOCK, -len(it.host)))
+    entries = ((str(rule), rule.verdict, f".{rule.host}", rule.path) for rule in ordered)
+    table = F.array(*(F.struct(*map(F.lit, entry)) for entry in entries)).cast(
+        "array<struct<rule: string, verdict: string, domain: string, prefix: string>>"
+    )
 
     def first_fit(at: Column) -> Column:
-        fits = F.filter(table, lambda it: at.host.endswith(it.domain) & at.path.startswith(it.prefix))
+        fits = F.filter(
+            table, lambda it: at.host.endswith(it.domain) & at.path.startswith(it.prefix)
+        )
         return F.get(fits, 0).dropFields("domain", "prefix")
 
     place = F.struct(F.concat(F.lit("."), host_of(url)).alias("host"), path_of(url).alias("path"))
@@ -116,14 +119,19 @@ def lexical_features(url: Column) -> dict[str, Column]:
 
 
 def learn_url_model(
-    labelled: DataFrame, max_examples: int = 200_000, trees: int = 12, depth: int = 4, seed: int = 42
+    labelled: DataFrame,
+    max_examples: int = 200_000,
+    trees: int = 12,
+    depth: int = 4,
+    seed: int = 42,
 ) -> UrlModel:
     """Fit the trees on distinct examples of a ``url`` and whether it is ``blocked``.
 
-    Rows that lack either are left out. Of more than ``max_examples``, a random sample of at most that
-    many is used, which also bounds the statistics that are broadcast.
+    Rows that lack either are left out. Of more than ``max_examples``, a random sample of at most
+    that many is used, which also bounds the statistics that are broadcast.
     """
-    labelled = labelled.selectExpr("CAST(url AS string)", "CAST(blocked AS double) AS label").dropna()
+    labelled = labelled.selectExpr("CAST(url AS string)", "CAST(blocked AS double) AS label")
+    labelled = labelled.dropna()
     every = -(-labelled.count() // max_examples) or 1
     drawn = labelled.where(F.pmod(F.xxhash64(F.lit(seed), "url"), F.lit(every)) == 0).distinct()
     examples = stage(drawn.orderBy(F.xxhash64("url"), "url", "label").limit(max_examples))
@@ -137,7 +145,9 @@ def learn_url_model(
     )
     if rate in (0.0, 1.0):
         return UrlModel(None, suffixes, rate)
-    booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=5, seed=seed)
+    booster = GBTClassifier(
+        maxIter=trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=5, seed=seed
+    )
     features = stage(_with_features(examples, suffixes, rate).select("label", "features"))
     return UrlModel(booster.fit(features), suffixes, rate)
 
@@ -145,11 +155,11 @@ def learn_url_model(
 def judge_urls(
     pages: DataFrame, rules: Sequence[Rule], model: UrlModel, threshold: float = 0.5
 ) -> DataFrame:
-    """``pages`` with the ``host``, ``path``, ``rule``, ``verdict`` and ``block_score`` of their ``url``.
+    """``pages`` with their ``url``'s ``host``, ``path``, ``rule``, ``verdict`` and ``block_score``.
 
-    Without a fitting rule, a score above ``threshold`` blocks and one equal to it allows. A null URL
-    or one without ``://`` has an empty host and path, fits no rule and is scored like any text. Rows
-    are judged one by one, repeated or not, and columns named like the results are replaced.
+    Without a fitting rule, a score above ``threshold`` blocks and one equal to it allows. A null
+    URL or one without ``://`` has an empty host and path, fits no rule and is scored like any text.
+    Rows are judged one by one, repeated or not, and columns named like the results are replaced.
     """
     url = F.col("url").cast("string")
     fit = matching_rule(url, rules)
@@ -176,7 +186,7 @@ def _with_features(rows: DataFrame, suffixes: DataFrame, block_rate: float) -> D
 
 
 def _suffixes(url: Column) -> list[Column]:
-    """Hashes of the host's last one, two and three labels, the file extension and the first folder."""
+    """Hashes of the host's last one, two and three labels, the extension and the first folder."""
     host, path = host_of(url), path_of(url)
     parts = [F.substring_index(host, ".", -labels) for labels in (1, 2, 3)]
     parts += [_part(path, r"(\.[^./]*+)\z"), _part(path, r"^(/[^/]*/)")]

@@ -18,7 +18,9 @@ def smallest_reachable(names, links):
         if groups[i] is not groups[j]:
             joined = groups[i] | groups[j]
             groups.update(dict.fromkeys(joined, joined))
-    return [min((names[j] for j in groups[i] if names[j] is not None), default=None) for i in groups]
+    return [
+        min((names[j] for j in groups[i] if names[j] is not None), default=None) for i in groups
+    ]
 
 
 def shingles(text, width=5):
@@ -45,8 +47,10 @@ def similar_vectors(rows, threshold=0.9):
             by_length[len(vector)][place] = vector / np.linalg.norm(vector)
     for units in by_length.values():
         matrix = np.array(list(units.values()))
-        links += np.array(list(units))[np.argwhere(np.triu(matrix @ matrix.T >= threshold, 1))].tolist()
-    ids, degrees = [i for i, _ in rows], np.bincount(np.array(links, int).ravel(), minlength=len(rows))
+        close = np.argwhere(np.triu(matrix @ matrix.T >= threshold, 1))
+        links += np.array(list(units))[close].tolist()
+    ids = [i for i, _ in rows]
+    degrees = np.bincount(np.array(links, int).ravel(), minlength=len(rows))
     return [(i, n, c, i == c) for i, n, c in zip(ids, degrees, smallest_reachable(ids, links))]
 
 
@@ -66,4 +70,5 @@ def contamination(docs, items, width=13):
                 if doc[i : i + size] in windows:
                     hit.update(range(i, i + size))
                     found |= windows[doc[i : i + size]]
-        yield doc_id, len(doc), len(hit), tuple(sorted(found - {None})), bool(hit) and 20 * len(hit) >= len(doc)
+        contaminated = bool(hit) and 20 * len(hit) >= len(doc)
+        yield doc_id, len(doc), len(hit), tuple(sorted(found - {None})), contaminated

@@ -51,7 +51,8 @@ def edited(text: str, edits: int, seed: int) -> str:
 def frame(spark: SparkSession, rows, first: str = "doc_id", second: str = "text") -> DataFrame:
     """A table of (id, text) rows."""
     rows = list(rows)
-    ids, texts = pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.string())
+    ids = pa.array([row[0] for row in rows], pa.int64())
+    texts = pa.array([row[1] for row in rows], pa.string())
     return spark.createDataFrame(pa.table({first: ids, second: texts}))
 
 

@@ -22,7 +22,11 @@ def test_every_window_is_found_wherever_it_lies(spark):
     items = odd_rows(" ".join(ITEM), " ".join(ITEM[20:]), prose(7, 5000), *short)
     rows = odd_rows(
         "; ".join(ITEM).upper(),
-        *(f"{prose(k, 9)} {' '.join(ITEM[k : k + size])} zz" for k in range(28) for size in (12, 13)),
+        *(
+            f"{prose(k, 9)} {' '.join(ITEM[k : k + size])} zz"
+            for k in range(28)
+            for size in (12, 13)
+        ),
         *(f"{'zz ' * lead}{' '.join(ITEM[:13])} zz" for lead in range(2030, 2052)),
         *(f"zz {text}_zz" for text in short),
         " ".join(prose(7, 5000).split()[2040:2060]),
@@ -36,14 +40,17 @@ def test_repetitive_texts_with_tied_hashes(spark, width):
     chance = random.Random(width)
 
     def texts(count, low, high):
-        return [(i, " ".join(chance.choices("aaab", k=chance.randint(low, high)))) for i in range(count)]
+        return [
+            (i, " ".join(chance.choices("aaab", k=chance.randint(low, high)))) for i in range(count)
+        ]
 
     assert_matches_brute_force(spark, texts(150, 0, 90), texts(12, 9, 30), width)
 
 
 def test_a_twentieth_of_the_words_contaminates(spark):
     rows = [(size, " ".join(ITEM[:13] + ["zz"] * (size - 13))) for size in (260, 261)] + [(1, None)]
-    docs, benchmark = with_clashes(frame(spark, rows * 2)), frame(spark, [(5, " ".join(ITEM))], "item_id")
+    docs = with_clashes(frame(spark, rows * 2))
+    benchmark = frame(spark, [(5, " ".join(ITEM))], "item_id")
     kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
     assert sorted(row.doc_id for row in kept.collect()) == [1, 1, 261, 261]

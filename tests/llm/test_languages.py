@@ -3,7 +3,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from airtide.llm.languages import FilterShape, drop_unidentified, identify_languages, learn_languages
+from airtide.llm.languages import (
+    FilterShape,
+    drop_unidentified,
+    identify_languages,
+    learn_languages,
+)
 from tests.llm.corpus import frame, odd_rows, prose, with_clashes
 
 # Made-up languages, more than fit one byte of a mask. Neighbours share most of their letters.
@@ -12,8 +17,14 @@ ALPHABETS = {f"l{k}": "abcdefghijklmnopqrstuvwxyzäöüßéñ"[2 * k : 2 * k + 8
 
 @pytest.fixture(scope="module")
 def labelled(spark):
-    rows = [(lang, prose(seed, 600, letters)) for lang, letters in ALPHABETS.items() for seed in range(5)]
-    odd = [(None, "ignored"), ("l0", None), ("digits", "12 34"), ("l0", prose(0, 10, ALPHABETS["l9"]))]
+    rows = [
+        (lang, prose(seed, 600, letters))
+        for lang, letters in ALPHABETS.items()
+        for seed in range(5)
+    ]
+    odd = [
+        (None, "ignored"), ("l0", None), ("digits", "12 34"), ("l0", prose(0, 10, ALPHABETS["l9"]))
+    ]
     return spark.createDataFrame(rows + odd, "lang string, text string")
 
 
@@ -23,8 +34,14 @@ def model(labelled):
 
 
 def test_unseen_texts_get_their_language(spark, model):
-    rows = [(lang, prose(seed, 12, letters).upper()) for lang, letters in ALPHABETS.items() for seed in range(50, 70)]
-    found = identify_languages(spark.createDataFrame(rows, "lang string, text string"), model).collect()
+    rows = [
+        (lang, prose(seed, 12, letters).upper())
+        for lang, letters in ALPHABETS.items()
+        for seed in range(50, 70)
+    ]
+    found = identify_languages(
+        spark.createDataFrame(rows, "lang string, text string"), model
+    ).collect()
     assert set(model.languages) == set(ALPHABETS)
     assert np.mean([row.lang == row.lang_pred for row in found]) > 0.98
 
@@ -42,7 +59,8 @@ def test_chance_matches_of_crowded_filters_are_taken_out(labelled):
 
 
 def test_odd_rows(spark, model):
-    docs = with_clashes(frame(spark, odd_rows(prose(9, 40, ALPHABETS["l2"])))).withColumn("score", F.lit("old"))
+    docs = with_clashes(frame(spark, odd_rows(prose(9, 40, ALPHABETS["l2"]))))
+    docs = docs.withColumn("score", F.lit("old"))
     found = identify_languages(docs, model).collect()
     assert len(found) == docs.count()
     for row in found:
@@ -52,7 +70,9 @@ def test_odd_rows(spark, model):
 
 
 def test_only_texts_of_no_learned_language_are_dropped(spark, model):
-    docs = with_clashes(frame(spark, enumerate([prose(9, 40, ALPHABETS["l2"]), "中文没有空格", "42", None])))
+    docs = with_clashes(
+        frame(spark, enumerate([prose(9, 40, ALPHABETS["l2"]), "中文没有空格", "42", None]))
+    )
     assert drop_unidentified(docs, model).collect() == docs.where("doc_id = 0").collect()
     untaught = learn_languages(docs.withColumn("lang", F.lit(None)))
     assert {row.lang_pred for row in identify_languages(docs, untaught).collect()} == {"und"}

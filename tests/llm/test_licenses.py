@@ -28,13 +28,16 @@ OTHERS = [
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return learn_licenses(frame(spark, odd_rows(*(f"the {prose(s, 20)} of this" for s in range(200)))))
+    return learn_licenses(
+        frame(spark, odd_rows(*(f"the {prose(s, 20)} of this" for s in range(200))))
+    )
 
 
 def test_unseen_notices_are_named_and_confirmed_and_other_texts_are_not(spark, model):
     texts = [*NOTICES, *OTHERS]
     found = sorted(scan_licenses(frame(spark, enumerate(texts)), model).collect())
-    assert [row.families for row in found] == [[family] for family in NOTICES.values()] + [[]] * len(OTHERS)
+    wanted = [[family] for family in NOTICES.values()] + [[]] * len(OTHERS)
+    assert [row.families for row in found] == wanted
 
 
 def test_prose_is_unknown_with_high_probability(model):
@@ -44,7 +47,8 @@ def test_prose_is_unknown_with_high_probability(model):
 
 def test_a_paraphrase_is_found_but_not_confirmed(spark, model):
     (row,) = scan_licenses(frame(spark, [(1, "We chose the MIT License.")]), model).collect()
-    assert [(it.family, it.confirmed) for it in row.findings] == [("MIT", False)] and row.families == []
+    assert [(it.family, it.confirmed) for it in row.findings] == [("MIT", False)]
+    assert row.families == []
 
 
 def test_findings_point_at_their_paragraphs_among_odd_rows(spark, model):
@@ -64,4 +68,5 @@ def test_findings_point_at_their_paragraphs_among_odd_rows(spark, model):
 def test_an_empty_corpus_still_teaches_given_templates(spark):
     model = learn_licenses(frame(spark, []), {"house": ["Shared by our house rules only"]}, 40)
     assert scan_licenses(frame(spark, []), model).collect() == []
-    assert scan_licenses(frame(spark, [(1, "Shared by our house rules only.")]), model).first().families == ["house"]
+    docs = frame(spark, [(1, "Shared by our house rules only.")])
+    assert scan_licenses(docs, model).first().families == ["house"]

@@ -11,16 +11,28 @@ from tests.llm.corpus import ODD_TEXTS, edited, frame, odd_rows, prose, with_cla
 
 
 def test_sets_overlap_as_their_shingles_do():
-    texts = [*ODD_TEXTS, "a b", "A\x0bB ", "a b c d e", "b c d e", "a a a a a a a", "É", "é", prose(1, 50)]
+    texts = [
+        *ODD_TEXTS,
+        "a b",
+        "A\x0bB ",
+        "a b c d e",
+        "b c d e",
+        "a a a a a a a",
+        "É",
+        "é",
+        prose(1, 50),
+    ]
     sets, plain = shingle_sets(pa.array(texts), 5), [brute_force.shingles(text) for text in texts]
-    assert [len(np.intersect1d(a, b)) for a in sets for b in sets] == [len(a & b) for a in plain for b in plain]
+    overlaps = [len(np.intersect1d(a, b)) for a in sets for b in sets]
+    assert overlaps == [len(a & b) for a in plain for b in plain]
 
 
 @pytest.mark.parametrize("similarity", [0.75, 0.9, 0.98])
 def test_sketches_estimate_high_similarities_and_bands_catch_them(similarity):
     sketcher, unions = Sketcher(), np.random.default_rng(0).integers(2**63, size=(2000, 200))
     own = round(100 * (1 - similarity))
-    (bands, sketches), (other_bands, others) = (sketcher.sign(list(s)) for s in (unions[:, own:], unions[:, :-own]))
+    bands, sketches = sketcher.sign(list(unions[:, own:]))
+    other_bands, others = sketcher.sign(list(unions[:, :-own]))
     distance = np.diag(distances(sketches, others))
     assert sketcher.estimate(distance).mean() == pytest.approx(similarity, abs=0.003)
     assert sketcher.estimate(distance).std() < 0.035
@@ -43,13 +55,17 @@ def test_groups_equal_those_of_comparing_all_pairs(spark):
         "Two  words",
         None,
     ) + [(None, prose(4, 20))]
-    found = near_duplicate_groups(with_clashes(frame(spark, rows)), Matching(block_rows=16)).collect()
+    found = near_duplicate_groups(
+        with_clashes(frame(spark, rows)), Matching(block_rows=16)
+    ).collect()
     assert Counter(found) == Counter(brute_force.near_duplicates(rows))
 
 
 def test_one_row_of_each_group_stays_unchanged(spark):
     text = prose(1, 200)
-    rows = [(3, text), (3, text), (8, edited(text, 1, 0)), (9, text), (5, None), (6, ""), (7, "other")]
+    rows = [
+        (3, text), (3, text), (8, edited(text, 1, 0)), (9, text), (5, None), (6, ""), (7, "other")
+    ]
     docs = with_clashes(frame(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

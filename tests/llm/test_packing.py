@@ -12,9 +12,12 @@ from tests.llm.corpus import WORD_BPE, frame, ids_of, odd_rows, prose, with_clas
 @given(st.dictionaries(st.integers(1, 30), st.integers(1, 5), max_size=4), st.integers(0, 60))
 def test_the_fill_is_the_best_of_all_multisets(supply, room):
     taken = fullest_fill(supply.items(), room)
-    sums = (np.dot(counts, list(supply)) for counts in product(*(range(n + 1) for n in supply.values())))
+    sums = (
+        np.dot(counts, list(supply)) for counts in product(*(range(n + 1) for n in supply.values()))
+    )
     assert all(count <= supply[length] for length, count in taken.items())
-    assert sum(length * count for length, count in taken.items()) == max(s for s in sums if s <= room)
+    filled = sum(length * count for length, count in taken.items())
+    assert filled == max(total for total in sums if total <= room)
 
 
 def test_a_window_is_filled_where_taking_the_longest_first_leaves_a_gap():

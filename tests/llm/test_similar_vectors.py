@@ -28,7 +28,8 @@ def test_estimates_are_unbiased_and_their_errors_as_stated(cosine):
     chance, quantizer = np.random.default_rng(0), Quantizer(64)
     vectors = units(chance.standard_normal((2000, 64)))
     mine, theirs = quantizer.encode(vectors), quantizer.encode(turned(vectors, cosine, chance))
-    misses = (quantizer.estimate(*mine, *theirs) - cosine) / quantizer.error(mine[1], theirs[1], cosine)
+    errors = quantizer.error(mine[1], theirs[1], cosine)
+    misses = (quantizer.estimate(*mine, *theirs) - cosine) / errors
     assert np.diag(misses).mean() == pytest.approx(0, abs=0.08)
     assert np.diag(misses).std() == pytest.approx(1, abs=0.08)
 

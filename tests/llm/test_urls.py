@@ -18,13 +18,14 @@ def examples(seed, count):
     for _ in range(count):
         host, *path = prose(chance.random(), chance.randint(2, 4)).split()
         suffix, tracked = chance.choice(["com", "org", "net", "test"]), chance.random() < 0.25
-        query = f"?a={chance.getrandbits(40)}&b=1&c=2" if tracked else chance.choice(["", "?page=2"])
+        query = f"?a={chance.getrandbits(40)}&b=1&c=2" if tracked else chance.choice(["", "?p=2"])
         yield f"https://{host}.example.{suffix}/{'/'.join(path)}{query}", tracked or suffix == "test"
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return learn_url_model(spark.createDataFrame([*examples(0, 900), (None, True), ("x", None)], LABELLED), 500, trees=5)
+    labelled = spark.createDataFrame([*examples(0, 900), (None, True), ("x", None)], LABELLED)
+    return learn_url_model(labelled, max_examples=500, trees=5)
 
 
 def test_unseen_urls_are_judged_by_their_spelling(spark, model):
@@ -34,7 +35,7 @@ def test_unseen_urls_are_judged_by_their_spelling(spark, model):
 
 def test_hosts_paths_and_the_longest_rule(spark, model):
     wanted = {
-        "https://WWW.Example.ORG/es/5?x=/y#z": ("www.example.org", "/es/5", "example.org/es/", "block"),
+        "http://W.Example.ORG/es/5?x=/y#z": ("w.example.org", "/es/5", "example.org/es/", "block"),
         "http://example.org/en/12": ("example.org", "/en/12", "example.org/en/1", "block"),
         "http://example.org/ES/": ("example.org", "/ES/", "org/", "allow"),
         "http://notexample.org/es/": ("notexample.org", "/es/", "org/", "allow"),
