@@ -18,10 +18,13 @@ def slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
 
 
 def by_text_size(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that are cut by the :func:`slices` of their ``text``."""
+    """The same rows in batches that are cut by the :func:`slices` of their ``text``.
+
+    The rows are copied, because some Arrow kernels misread strings that start within a buffer.
+    """
     for batch in batches:
         for rows in slices(batch["text"], max_bytes):
-            yield batch[rows]
+            yield batch.take(np.arange(rows.start, rows.stop))
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:

@@ -12,10 +12,21 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from airtide.llm.token_counts import count_tokens
-from airtide.llm.tokenizing import Encoder
-from tests.llm.corpus import BYTE_BPE, ODD_TEXTS, WORD_BPE, frame, ids_of, odd_rows, prose, with_clashes
-
-PIECES = [" ", " ", "\n", "\t", ".", ",", "'", "s", "re", "A", "7", "é", "\u0301", "Σ", "<|endoftext|>"]
+from airtide.llm.tokenizing import BATCH_BYTES, Encoder
+from tests.llm.corpus import (
+    BYTE_BPE,
+    ODD_TEXTS,
+    WORD_BPE,
+    frame,
+    ids_of,
+    odd_rows,
+    prose,
+    with_clashes,
+)
+
+PIECES = [
+    " ", " ", "\n", "\t", ".", ",", "'", "s", "re", "A", "7", "é", "\u0301", "Σ", "<|endoftext|>"
+]
 WIDE_SPACES = list("\x1c\x85\xa0\u1680\u180e\u2003\u2028\u202f\u205f\u3000")
 TEXTS = st.lists(st.sampled_from(PIECES + WIDE_SPACES) | st.text(max_size=3)).map("".join)
 
@@ -67,6 +78,14 @@ def test_spliced_counts_equal_whole_counts(spark, path):
     assert chunks[1800] == 1
 
 
+def test_a_task_with_more_text_than_it_encodes_at_once(spark):
+    texts = [prose(1, 8_000), prose(2, 3_000), None]
+    docs = frame(spark, enumerate(texts * 250)).coalesce(1)
+    counted = count_tokens(docs, BYTE_BPE).orderBy("doc_id").collect()
+    assert sum(row.n_bytes for row in counted) > 2 * BATCH_BYTES
+    assert [row.n_tokens for row in counted] == [len(ids_of(BYTE_BPE, t)) for t in texts] * 250
+
+
 def test_no_documents_give_no_counts(spark):
     assert count_tokens(frame(spark, []), BYTE_BPE).collect() == []
 
