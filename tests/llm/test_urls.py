@@ -19,7 +19,8 @@ def examples(seed, count):
         host, *path = prose(chance.random(), chance.randint(2, 4)).split()
         suffix, tracked = chance.choice(["com", "org", "net", "test"]), chance.random() < 0.25
         query = f"?a={chance.getrandbits(40)}&b=1&c=2" if tracked else chance.choice(["", "?p=2"])
-        yield f"https://{host}.example.{suffix}/{'/'.join(path)}{query}", tracked or suffix == "test"
+        url = f"https://{host}.example.{suffix}/{'/'.join(path)}{query}"
+        yield url, tracked or suffix == "test"
 
 
 @pytest.fixture(scope="module")
