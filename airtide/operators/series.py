@@ -8,6 +8,8 @@ the same three steps:
 2. run a window over each location's summaries to make *lead-in rows*, which stand for everything
    before a block;
 3. run the real window per block, over its lead-in rows followed by its own rows.
+
+Steps 1 and 3 read one and the same shuffle, so the rows are scanned and prepared only once.
 """
 
 from collections.abc import Sequence
@@ -20,6 +22,10 @@ from airtide.operators.blocks import BLOCK, with_block
 _BLOCKS = "PARTITION BY location_id ORDER BY _block"
 _EARLIER_BLOCKS = f"{_BLOCKS} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL_BLOCKS = f"{_BLOCKS} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+_PLACE_IN_SERIES = (
+    f"coalesce(sum(_size) OVER ({_EARLIER_BLOCKS}), 0) AS _before",
+    f"sum(_size) OVER ({_ALL_BLOCKS}) AS _length",
+)
 
 
 def with_lags(rows: DataFrame, column: str, count: int, among: Column | None = None) -> DataFrame:
@@ -29,23 +35,20 @@ def with_lags(rows: DataFrame, column: str, count: int, among: Column | None = N
     does not read costs nothing. With ``among``, only the rows that meet it make up the series and
     are returned. A datetime must not repeat within a location.
     """
-    blocked = with_block(rows) if among is None else with_block(rows).where(among)
+    blocked = _in_blocks(rows, among=among)
     newest_first = "PARTITION BY location_id, _block ORDER BY datetime DESC"
     tail = f"collect_list(struct(_age, `{column}`)) FILTER (WHERE _age <= {count})"
-    summaries = (
-        blocked.selectExpr("*", f"row_number() OVER ({newest_first}) AS _age")
-        .groupBy(*BLOCK)
-        .agg(F.expr("count(*) AS _size"), F.expr(f"sort_array({tail}).`{column}` AS _tail"))
-    )
+    aged = blocked.selectExpr("*", f"row_number() OVER ({newest_first}) AS _age")
+    summaries = _summarize(aged, {"_size": "count(*)", "_tail": f"sort_array({tail}).`{column}`"})
     # No block is empty, so the last `count` values lie within the last `count` blocks.
     tails = f"collect_list(_tail) OVER ({_BLOCKS} ROWS BETWEEN {count} PRECEDING AND 1 PRECEDING)"
     lead_in = (
         summaries.selectExpr(
-            *BLOCK,
-            f"coalesce(sum(_size) OVER ({_EARLIER_BLOCKS}), 0) AS _before",
-            f"sum(_size) OVER ({_ALL_BLOCKS}) AS _length",
+            f"* EXCEPT (_age, _size, _tail, `{column}`)",
+            *_PLACE_IN_SERIES,
             f"slice(flatten(reverse({tails})), 1, {count}) AS _earlier",
         )
+        .repartition(*BLOCK)
         .selectExpr("*", f"explode(sequence(0, {count - 1})) AS _lead_in")
         .selectExpr("* EXCEPT (_earlier)", f"get(_earlier, _lead_in) AS `{column}`")
     )
@@ -65,16 +68,11 @@ def with_lags(rows: DataFrame, column: str, count: int, among: Column | None = N
 
 def with_position(rows: DataFrame, tie_breaker: str) -> DataFrame:
     """Add ``position`` from 1 and ``series_length``, for rows in which a datetime may repeat."""
-    blocked = with_block(rows, tie_breaker)
+    blocked = _in_blocks(rows, tie_breaker)
     lead_in = (
-        blocked.groupBy(*BLOCK)
-        .agg(F.expr("count(*) AS _size"))
-        .selectExpr(
-            *BLOCK,
-            "0 AS _lead_in",
-            f"coalesce(sum(_size) OVER ({_EARLIER_BLOCKS}), 0) AS _before",
-            f"sum(_size) OVER ({_ALL_BLOCKS}) AS _length",
-        )
+        _summarize(blocked, {"_size": "count(*)"})
+        .selectExpr("* EXCEPT (_size)", "0 AS _lead_in", *_PLACE_IN_SERIES)
+        .repartition(*BLOCK)
     )
     so_far = f"{_in_block(tie_breaker)} ROWS UNBOUNDED PRECEDING"
     placed = _prepend(lead_in, blocked).selectExpr(
@@ -91,29 +89,27 @@ def ending_a_run(rows: DataFrame, column: str, length: int, eligible: Column) ->
     Adds ``<column>_lag_1``, the value of the row before. A datetime must not repeat within a
     location.
     """
-    blocked = with_block(rows)
+    blocked = _in_blocks(rows)
     oldest_first = "PARTITION BY location_id, _block ORDER BY datetime"
-    summaries = (
-        blocked.selectExpr("*", f"row_number() OVER ({oldest_first}) AS _row")
-        .groupBy(*BLOCK)
-        .agg(
-            F.expr("count(*) AS _size"),
-            F.expr(f"max(_row) FILTER (WHERE `{column}` IS NULL) AS _break"),
-            F.expr(f"max_by(`{column}`, _row) AS _last"),
-            F.bool_or(eligible).alias("_needed"),
-        )
+    summaries = _summarize(
+        blocked.selectExpr("*", f"row_number() OVER ({oldest_first}) AS _row"),
+        {
+            "_size": "count(*)",
+            "_break": f"max(_row) FILTER (WHERE `{column}` IS NULL)",
+            "_last": f"max_by(`{column}`, _row)",
+        },
     )
     # `_break` is the row number of the latest null, counted from the block's start: a lead-in
     # row puts it at zero or below.
     lead_in = (
         summaries.selectExpr("*", f"coalesce(sum(_size) OVER ({_EARLIER_BLOCKS}), 0) AS _before")
         .selectExpr(
-            *BLOCK,
-            "IF(_needed, 0, NULL) AS _lead_in",
+            f"* EXCEPT (_row, _size, _break, _last, _before, `{column}`)",
+            "0 AS _lead_in",
             f"coalesce(max(_before + _break) OVER ({_EARLIER_BLOCKS}), 0) - _before AS _break",
             f"lag(_last) OVER ({_BLOCKS}) AS `{column}`",
         )
-        .where("_lead_in IS NOT NULL")
+        .repartition(*BLOCK)
     )
     window = _in_block()
     breaks = f"coalesce(_break, IF(`{column}` IS NULL, _row, NULL))"
@@ -136,15 +132,14 @@ def forward_fill(
 
     ``tie_breaker`` names the column that orders rows with the same datetime.
     """
-    blocked = with_block(rows, tie_breaker)
+    blocked = _in_blocks(rows, tie_breaker)
     order = f"struct(datetime, `{tie_breaker}`)" if tie_breaker else "datetime"
-    summaries = blocked.groupBy(*BLOCK).agg(
-        *(F.expr(f"max_by(`{c}`, IF(`{c}` IS NULL, NULL, {order})) AS `{c}`") for c in columns)
-    )
-    lead_in = summaries.selectExpr(
-        *BLOCK,
-        "0 AS _lead_in",
-        *(f"last(`{c}`, true) OVER ({_EARLIER_BLOCKS}) AS `{c}`" for c in columns),
+    last_known = {c: f"max_by(`{c}`, IF(`{c}` IS NULL, NULL, {order}))" for c in columns}
+    lead_in = (
+        _summarize(blocked, last_known)
+        .withColumns({c: F.expr(f"last(`{c}`, true) OVER ({_EARLIER_BLOCKS})") for c in columns})
+        .withColumn("_lead_in", F.lit(0))
+        .repartition(*BLOCK)
     )
     so_far = f"{_in_block(tie_breaker)} ROWS UNBOUNDED PRECEDING"
     filled = _prepend(lead_in, blocked).withColumns(
@@ -153,6 +148,24 @@ def forward_fill(
     return _own_rows(filled)
 
 
+def _in_blocks(
+    rows: DataFrame, tie_breaker: str | None = None, among: Column | None = None
+) -> DataFrame:
+    blocked = with_block(rows, tie_breaker)
+    return (blocked if among is None else blocked.where(among)).repartition(*BLOCK)
+
+
+def _summarize(blocked: DataFrame, aggregates: dict[str, str]) -> DataFrame:
+    """One row per block: the named SQL ``aggregates``, and any value of each other column.
+
+    Carrying the others along makes Spark prune the same columns here as for the block's own rows,
+    which is what lets it reuse their shuffle.
+    """
+    others = {name: f"first(`{name}`)" for name in blocked.columns if name not in BLOCK}
+    values = (F.expr(value).alias(name) for name, value in (others | aggregates).items())
+    return blocked.groupBy(*BLOCK).agg(*values)
+
+
 def _in_block(tie_breaker: str | None = None) -> str:
     """The window over a block: its lead-in rows, the highest ``_lead_in`` first, then its own."""
     order = f"datetime, `{tie_breaker}`" if tie_breaker else "datetime"

@@ -11,6 +11,7 @@ from airtide.operators import blocks, keys, series
 from airtide.operators.columns import unfused
 from airtide.plans.catalog import named_queries
 from airtide.reports.forecasts import scored_points
+from tests.compare import assert_same_rows, expected
 
 QUERIES = named_queries()
 ROW_LEVEL = [
@@ -53,6 +54,17 @@ def test_the_index_reads_only_pollutants_and_shuffles_only_itself(spark, tiny, c
     assert re.search(r"row_number\(\), 1, Partial", text)
 
 
+@pytest.mark.parametrize("name", ["aqi_training_frame", "aqi_trend", "impute_readings"])
+def test_series_work_scans_and_deduplicates_the_readings_once(spark, small, setting, capsys, name):
+    # Small partitions, so that adaptive execution would merge those of the two branches unalike.
+    setting("spark.sql.adaptive.coalescePartitions.minPartitionSize", "40k")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "80k")
+    rows = QUERIES[name](spark, small)
+    assert_same_rows(rows, expected(name, small))
+    final = plan(rows, capsys).split("== Initial Plan ==")[0]
+    assert final.count("Scan parquet") == 1 and final.count("WindowGroupLimit") == 2
+
+
 @pytest.fixture
 def one_location(spark, setting):
     setting("spark.sql.adaptive.enabled", False)
