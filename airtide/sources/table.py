@@ -157,7 +157,8 @@ class Table:
         if not base.number:
             return self._commit(base, first_row(rows, self.key, order), kept=[])
         stored = self._read(self._files_near(base, rows))
-        rivals = stored.join(rows, [*self.key], "left_semi").unionByName(rows, True)
+        offered = rows.select(*self.key).distinct()
+        rivals = stored.join(offered, [*self.key], "left_semi").unionByName(rows, True)
         winners = first_row(rivals, self.key, [*order, F.isnull("_file")])
         with cached(winners.where("_file IS NULL").drop("_file")) as fresh:
             self._change(base, fresh, stale=stored.join(fresh, [*self.key], "left_semi"))
