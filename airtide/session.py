@@ -6,6 +6,10 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from io import BytesIO
+from pathlib import Path
+from threading import Lock
+from zipfile import ZIP_DEFLATED, ZipFile
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +32,8 @@ LARGE_ROWS = {
 }
 
 _staged: ContextVar[list] = ContextVar("staged")
+_shipped_to: set[str] = set()
+_shipping = Lock()
 
 
 def build_session(settings: Mapping[str, str | int] | None = None) -> SparkSession:
@@ -51,6 +57,24 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, even if it is not installed there."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _shipping:
+        # A package that is no folder came in an archive, which was sent along with the job.
+        if context.applicationId in _shipped_to or not package.is_dir():
+            return
+        with ZipFile(archive := BytesIO(), "w", ZIP_DEFLATED) as modules:
+            for module in sorted(package.rglob("*.py")):
+                modules.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+        path = f"{new_work_folder(spark, package.name)}.zip"
+        files.publish(spark, path, archive.getvalue())
+        filesystem, made_here = files.locate(spark, path)
+        filesystem.deleteOnExit(made_here)
+        context.addPyFile(filesystem.makeQualified(made_here).toUri().toString())
+        _shipped_to.add(context.applicationId)
+
+
 def stage(rows: DataFrame, *partition_by: str, large_rows: bool = False) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them from there.
 

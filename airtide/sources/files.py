@@ -36,12 +36,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """:func:`publish` a text as UTF-8."""
+    publish(spark, path, text.encode())
+
+
+def publish(spark: SparkSession, path: str, content: bytes) -> None:
     """Make a new file appear whole or not at all. Raises ``FileExistsError`` if it is taken."""
     filesystem, location = locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = filesystem.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if filesystem.exists(location) or not filesystem.rename(draft, location):
