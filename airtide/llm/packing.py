@@ -55,10 +55,16 @@ def pack_documents(
     # A token covers a byte at least, which bounds the number of pieces before any is made.
     pools = max(1, math.ceil((rows + (size or 0) / capacity) / pool_pieces))
 
-    def pack(key: tuple[pa.Scalar], pieces: pa.Table) -> pa.Table:
-        placed = _pack_pool(pieces, dtype, capacity, max_slack)
-        numbers = pa.array(placed.pop("window") * pools + key[0].as_py())
-        return pa.table({**placed, "sequence_id": numbers})
+    def pack(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        windows = 0
+        for pieces in _at_most(batches, 2 * pool_pieces):
+            placed = _pack_pool(pieces, dtype, capacity, max_slack)
+            window = windows + placed.pop("window")
+            windows = window[-1] + 1
+            numbered = {**placed, "sequence_id": window * pools + key[0].as_py()}
+            yield from pa.table(numbered).to_batches()
 
     cut = partial(_cut, tokenizer, end_id, capacity, dtype)
     return (
@@ -173,6 +179,16 @@ def _cut(
         )
 
 
+def _at_most(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """A pool's pieces in bounded lots. Only a row that repeats very often makes a second."""
+    lot = pa.Table.from_batches([next(batches)])
+    while len(lot):
+        while len(lot) <= rows and (batch := next(batches, None)):
+            lot = pa.Table.from_batches([*lot.to_batches(), batch])
+        yield lot[:rows]
+        lot = lot[rows:]
+
+
 def _pack_pool(pieces: pa.Table, dtype: np.dtype, capacity: int, max_slack: int) -> dict:
     """The columns of one pool's placed pieces, with its windows numbered from 0."""
     pieces = pieces.sort_by([(name, "ascending") for name in ("doc_id", "start", "ids")])

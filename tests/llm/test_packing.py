@@ -56,6 +56,13 @@ def test_pieces_rebuild_every_document_and_fill_their_sequences(spark):
     assert Counter(again) == Counter(pieces)
 
 
+def test_a_row_repeated_beyond_a_pool_is_packed_in_lots(spark):
+    docs = frame(spark, [(1, "a b c")] * 1_000)
+    pieces = pack_documents(docs, WORD_BPE, 1, capacity=16, pool_pieces=20).collect()
+    assert len({(piece.sequence_id, piece.offset) for piece in pieces}) == len(pieces) == 1_000
+    assert set(Counter(piece.sequence_id for piece in pieces).values()) == {4}
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     def piece(sequence, offset, *ids):
         return sequence, offset, len(ids), np.array(ids, "<u4").tobytes()
