@@ -23,7 +23,7 @@ from airtide.llm.components import connected_components, with_component_id
 from airtide.llm.documents import join_by_key, row_key, texts_of, without
 from airtide.llm.odd_sketches import Sketcher, distances, shingle_sets
 from airtide.llm.tiles import link_in_tiles, met_before
-from airtide.session import stage
+from airtide.session import ship_package, stage
 
 _BATCH_BYTES = 2 << 20
 
@@ -78,6 +78,7 @@ def drop_near_duplicates(docs: DataFrame, matching: Matching = Matching()) -> Da
 
 
 def _judged(docs: DataFrame, matching: Matching) -> DataFrame:
+    ship_package(docs.sparkSession)
     texts = texts_of(docs)
     signed = stage(
         texts.select(row_key(), "text").mapInArrow(

@@ -23,7 +23,7 @@ from airtide.llm.batches import lists_to_rows, rows_to_lists
 from airtide.llm.components import with_component_id
 from airtide.llm.rotation_codes import Banding, Quantizer
 from airtide.llm.tiles import link_in_tiles, met_before
-from airtide.session import stage
+from airtide.session import ship_package, stage
 
 _ENCODED_AT_ONCE = 1024
 # Keeps rounding from carrying a vector across the edge of a crowd.
@@ -71,14 +71,16 @@ def similar_vector_groups(vectors: DataFrame, search: VectorSearch = VectorSearc
     with each other. A row without an id is kept only if it reaches no row with one. Other columns
     are ignored.
     """
-    values = F.col("embedding").cast("array<double>")
+    ship_package(vectors.sparkSession)
+    is_single = vectors.select("embedding").dtypes[0][1] == "array<float>"
+    values = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     finite = F.forall(values, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     usable = finite & F.exists(values, lambda value: value != 0)
     # Ids are drawn once, on writing, so that they stay the same when tasks run again.
     rows = stage(
         vectors.select(
             F.col("vec_id").cast("long"),
-            F.when(usable, F.col("embedding")).alias("embedding"),
+            F.when(usable, values).alias("embedding"),
             F.monotonically_increasing_id().alias("id"),
         )
     )

@@ -19,6 +19,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from airtide.llm.batches import flat_bytes, slices, to_binaries
+from airtide.session import ship_package
 
 # Text that a task should hand over at once, and the words that a worker remembers.
 BATCH_BYTES = 6 << 20
@@ -117,6 +118,7 @@ class SharedTokenizer:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SharedTokenizer":
         """Read the JSON file at a local ``path``."""
+        ship_package(spark)
         text = Path(path).read_text(encoding="utf-8")
         digest = hashlib.sha256(text.encode()).hexdigest()
         largest_id = max(Tokenizer.from_str(text).get_vocab().values())
