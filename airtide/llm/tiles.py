@@ -56,6 +56,8 @@ def deal(members: DataFrame, block_rows: int) -> DataFrame:
         .withColumn("row_block", F.least("block", "partner"))
         .withColumn("column_block", F.greatest("block", "partner"))
         .drop("partner")
+        # Rows partitioned by bucket for the join would pass as grouped by tile, all in one task.
+        .repartition(*TILE)
     )
 
 
