@@ -1,6 +1,6 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
-In each round every node moves to the first, in a fresh random order, of itself and its neighbours.
+In each pass every node moves to the first, in a fresh random order, of itself and its neighbours.
 That shrinks any graph, long chains and huge stars alike, by a constant share. Once the links that
 are left fit a task, that task finishes them.
 """

@@ -181,12 +181,14 @@ def _cut(
 
 def _at_most(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
     """A pool's pieces in bounded lots. Only a row that repeats very often makes a second."""
-    lot = pa.Table.from_batches([next(batches)])
-    while len(lot):
-        while len(lot) <= rows and (batch := next(batches, None)):
-            lot = pa.Table.from_batches([*lot.to_batches(), batch])
-        yield lot[:rows]
-        lot = lot[rows:]
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        while sum(map(len, waiting)) > rows:
+            pieces = pa.Table.from_batches(waiting)
+            waiting = pieces[rows:].to_batches()
+            yield pieces[:rows]
+    yield pa.Table.from_batches(waiting)
 
 
 def _pack_pool(pieces: pa.Table, dtype: np.dtype, capacity: int, max_slack: int) -> dict:
