@@ -13,8 +13,8 @@ Everything here is built-in expressions and joins.
 
 import string
 from collections.abc import Callable
-from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,43 +26,21 @@ WINDOW_WORDS = 13
 # A document is contaminated if at least one word in this many is hit.
 WORDS_PER_HIT = 20
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
 # Texts are winnowed in overlapping segments, so that no row's arrays grow with its document.
 _SEGMENT_WORDS = 2048
-# The low bits of a k-gram's rank hold its position in the segment, so the leftmost minimum wins.
-_POSITION_MASK = 0xFFFF
+# A *mark* is a k-gram's hash with its position in the low bits, so the leftmost minimum wins.
+_POSITION_BITS = 12
+_POSITION_MASK = (1 << _POSITION_BITS) - 1
 # Rows of the bit set that screens fingerprints before the shuffle: all that is ever broadcast.
 _SCREEN_ROWS = 1 << 20
 
 
-@dataclass(frozen=True)
-class _Winnower:
-    """Fingerprinting that notices every shared run of at least ``span`` words."""
+class _Findings(NamedTuple):
+    """A row per row of the documents, and one per occurrence of a window and item that has it."""
 
-    span: int
-
-    @property
-    def gram(self) -> int:
-        """Words in a k-gram; few enough to winnow, and enough to be rare."""
-        return min(self.span, max(4, (self.span + 1) // 2))
-
-    def fingerprint(self, hashes: Column, at: Column) -> Column:
-        """The hash of the k-gram at a position in an array of word hashes."""
-        return F.xxhash64(*(hashes[at + step] for step in range(self.gram)))
-
-    def choices(self, hashes: Column) -> Column:
-        """For each run of ``span`` words, the position of its smallest k-gram."""
-        ranks = _tabulate(
-            F.size(hashes) - self.gram + 1,
-            lambda at: self.fingerprint(hashes, at).bitwiseAND(~_POSITION_MASK).bitwiseOR(at),
-        )
-        # Minima over runs of doubling width take three passes where sliding one would take seven.
-        covered, width = 1, self.span - self.gram + 1
-        while covered < width:
-            step = min(covered, width - covered)
-            ranks = _let(ranks, lambda ranks, step=step: _least_with_later(ranks, step))
-            covered += step
-        return F.transform(ranks, lambda rank: rank.bitwiseAND(_POSITION_MASK).cast("int"))
+    documents: DataFrame
+    occurrences: DataFrame
 
 
 def contaminated_spans(
@@ -76,8 +54,8 @@ def contaminated_spans(
     in_order = Window.partitionBy("key", "item_id").orderBy("start", "stop")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        _occurrences(docs, benchmark, window_words)
-        .withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
+        _search(docs, benchmark, window_words)
+        .occurrences.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
         .withColumn("span", F.count_if("opens").over(in_order))
         .groupBy("key", "item_id", "span")
         .agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
@@ -98,11 +76,8 @@ def contamination(
     listed. Repeated documents each get their row, repeated items count once, and other columns are
     ignored.
     """
-    counted = texts_of(docs).select(
-        row_key(), F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).alias("n_words")
-    )
-    hits = _hits(docs, benchmark, window_words, words_per_hit)
-    return counted.join(hits, "key", "left").select(
+    found = _search(docs, benchmark, window_words)
+    return found.documents.join(_verdicts(found.occurrences, words_per_hit), "key", "left").select(
         "key.doc_id",
         F.col("n_words").cast("long"),
         F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
@@ -118,10 +93,11 @@ def drop_contaminated(
     words_per_hit: int = WORDS_PER_HIT,
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, that :func:`contamination` does not call contaminated."""
-    return without(docs, _hits(docs, benchmark, window_words, words_per_hit).where("contaminated"))
+    verdicts = _verdicts(_search(docs, benchmark, window_words).occurrences, words_per_hit)
+    return without(docs, verdicts.where("contaminated"))
 
 
-def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int, per_hit: int) -> DataFrame:
+def _verdicts(occurrences: DataFrame, words_per_hit: int) -> DataFrame:
     """The verdict on each document that holds a window."""
 
     def cover(so_far: Column, run: Column) -> Column:
@@ -132,43 +108,43 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int, per_hit: int
     runs = F.sort_array(F.collect_set(F.struct("start", "stop")))
     covered = F.aggregate(runs, F.expr("named_struct('words', 0, 'reach', 0)"), cover).words
     return (
-        _occurrences(docs, benchmark, window_words)
-        .groupBy("key", "n_words")
+        occurrences.groupBy("key", "n_words")
         .agg(
             covered.cast("long").alias("n_hit"),
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
-        .withColumn("contaminated", per_hit * F.col("n_hit") >= F.col("n_words"))
+        .withColumn("contaminated", words_per_hit * F.col("n_hit") >= F.col("n_words"))
         .drop("n_words")
     )
 
 
-def _occurrences(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
-    """Every occurrence of a window in a document, once for each item that has the window."""
+def _search(docs: DataFrame, benchmark: DataFrame, window_words: int) -> _Findings:
+    """Read the texts once. Only fingerprints that pass the screen go on, with the words nearby."""
     if not 0 < window_words <= _SEGMENT_WORDS:
         raise ValueError(f"window_words must be from 1 to {_SEGMENT_WORDS}")
     windows = stage(_item_windows(benchmark, window_words))
     spans = [span for (span,) in windows.select("span").distinct().collect()] or [window_words]
-    # One row per fingerprint, however many items share it, with the ways it sits in a window.
-    anchors = windows.groupBy("fingerprint").agg(
-        F.collect_set(F.struct("lead", "length")).alias("fits")
-    )
     first = F.greatest(F.col("at") - window_words, F.lit(0))
-    hits = (
+    screened = stage(
         _screen(_fingerprints(docs, sorted(spans), window_words), windows)
-        .select(
-            "key",
-            "n_words",
-            "fingerprint",
-            (F.col("origin") + first).alias("origin"),
-            (F.col("at") - first).alias("at"),
-            F.slice("words", first + 1, 2 * window_words).alias("words"),
+        .where("passes OR opens_text")
+        .withColumns(
+            {
+                "origin": F.col("origin") + first,
+                "at": F.col("at") - first,
+                "words": F.when(F.col("passes"), F.slice("words", first + 1, 2 * window_words)),
+            }
         )
-        .join(anchors, "fingerprint")
+    )
+    # One row per fingerprint, however many items share it, with the ways it sits in a window.
+    anchors = windows.groupBy("fingerprint").agg(
+        F.collect_set(F.struct("lead", "length")).alias("fits")
     )
     start = F.col("at") - F.col("lead")
     extended = (
-        hits.select("*", F.inline("fits"))
+        screened.where("passes")
+        .join(stage(anchors), "fingerprint")
+        .select("*", F.inline("fits"))
         .where((start >= 0) & (start + F.col("length") <= F.size("words")))
         .select(
             "key",
@@ -178,56 +154,87 @@ def _occurrences(docs: DataFrame, benchmark: DataFrame, window_words: int) -> Da
             F.concat_ws(" ", F.slice("words", start + 1, F.col("length"))).alias("passage"),
         )
     )
-    return extended.join(windows.select("passage", "item_id"), "passage").drop("passage")
+    return _Findings(
+        screened.where("opens_text").select("key", "n_words"),
+        extended.join(windows.select("passage", "item_id"), "passage").drop("passage"),
+    )
 
 
 def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """Each item's distinct windows, with the fingerprint and the words that ``lead`` up to it.
 
-    Items shorter than a window need denser fingerprints; they are winnowed by the largest power of
-    two that fits them, and documents only by the spans that some item needs.
+    Items shorter than a window need denser fingerprints. They are winnowed for the ``span`` of the
+    largest power of two that fits them, and documents only for the spans that some item needs.
     """
     items = benchmark.select(F.col("item_id").alias("key"), F.col("text").cast("string"))
-    length = F.least("n_words", F.lit(window_words))
-    segments = _segments(items, window_words).withColumn("length", length)
-    spans = [1 << power for power in range((window_words - 1).bit_length())] + [window_words]
-
-    def windows(span: int, next_span: int) -> DataFrame:
-        winnower, hashes = _Winnower(span), F.col("hashes")
-        return (
-            segments.where(F.col("length").between(span, next_span - 1))
-            .select("*", F.posexplode_outer(winnower.choices(hashes)).alias("start", "at"))
-            .where("start + length <= size(words)")
-            .select(
-                F.col("key").alias("item_id"),
-                F.expr("concat_ws(' ', slice(words, start + 1, length))").alias("passage"),
-                "length",
-                F.lit(span).alias("span"),
-                (F.col("at") - F.col("start")).alias("lead"),
-                winnower.fingerprint(hashes, F.col("at")).alias("fingerprint"),
-            )
+    spans = [window_words, *(1 << power for power in reversed(range(window_words.bit_length())))]
+    span, marks = (
+        F.coalesce(*(F.when(F.col("length") >= span, of(span)) for span in spans))
+        for of in (F.lit, _winnow)
+    )
+    return (
+        _segments(items, window_words)
+        .withColumn("length", F.least("n_words", F.lit(window_words)))
+        .select("*", F.posexplode_outer(marks).alias("start", "mark"))
+        .where("start + length <= size(words)")
+        .withColumns(_unpacked(F.col("mark")))
+        .select(
+            F.col("key").alias("item_id"),
+            F.expr("concat_ws(' ', slice(words, start + 1, length))").alias("passage"),
+            "length",
+            span.alias("span"),
+            (F.col("at") - F.col("start")).alias("lead"),
+            "fingerprint",
         )
-
-    return reduce(DataFrame.union, map(windows, spans, [*spans[1:], window_words + 1])).distinct()
+        .distinct()
+    )
 
 
 def _fingerprints(docs: DataFrame, spans: list[int], window_words: int) -> DataFrame:
-    """The segments of all documents, with a row for each position that winnowing keeps."""
+    """The segments of all documents, with a row for each k-gram that winnowing keeps.
 
-    def marks(winnower: _Winnower) -> Column:
-        hashes = F.col("hashes")
-        return F.transform(
-            F.array_distinct(winnower.choices(hashes)),
-            lambda at: F.struct(at.alias("at"), winnower.fingerprint(hashes, at).alias("fingerprint")),
-        )
+    Every document has exactly one row that ``opens_text``, even if it has no words.
+    """
+    return (
+        _segments(texts_of(docs).select(row_key(), "text"), window_words)
+        .withColumn("marks", F.array_distinct(F.concat(*map(_winnow, spans))))
+        .select("*", F.posexplode_outer("marks").alias("number", "mark"))
+        .withColumns(_unpacked(F.col("mark")))
+        .withColumn("opens_text", F.expr("origin = 0 AND coalesce(number, 0) = 0"))
+        .drop("marks", "number", "mark")
+    )
+
+
+def _winnow(span: int) -> Column:
+    """For each position in ``words``, the smallest mark within the ``span`` words from there on."""
+    # Words in a k-gram: few enough to leave a choice, and enough to be rare.
+    gram = min(span, max(4, (span + 1) // 2))
+    hashes = F.transform("words", lambda word: F.xxhash64(word))
+    grams = _slide(hashes, gram, lambda head, tail, at: head.bitwiseXOR(F.shiftleft(tail, at)))
+    marks = F.transform(grams, lambda hashed, at: hashed.bitwiseAND(~_POSITION_MASK).bitwiseOR(at))
+    return _slide(marks, span - gram + 1, lambda head, tail, _: F.least(head, tail))
+
+
+def _slide(values: Column, width: int, merge: Callable, covered: int = 1) -> Column:
+    """Merge each value with the ``width`` - 1 after it, doubling the run ``covered`` per pass."""
+    if covered == width:
+        return values
+    step = min(covered, width - covered)
 
-    segments = _segments(texts_of(docs).select(row_key(), "text"), window_words)
-    marked = segments.withColumn("marks", F.concat(*(marks(_Winnower(span)) for span in spans)))
-    return marked.select("key", "n_words", "origin", "words", F.inline_outer("marks"))
+    def widen(runs: Column) -> Column:
+        later = F.slice(runs, step + 1, _POSITION_MASK)
+        return F.zip_with(runs, later, lambda head, tail: merge(head, tail, covered))
+
+    return _slide(_let(values, widen), width, merge, covered + step)
+
+
+def _unpacked(mark: Column) -> dict[str, Column]:
+    at = mark.bitwiseAND(_POSITION_MASK).cast("int")
+    return {"fingerprint": F.shiftright(mark, _POSITION_BITS), "at": at}
 
 
 def _screen(fingerprints: DataFrame, windows: DataFrame) -> DataFrame:
-    """Drop, ahead of any shuffle, nearly all fingerprints that the benchmark does not have.
+    """Add ``passes``, which is false for nearly all fingerprints that the benchmark does not have.
 
     The screen is a Bloom filter in rows of 64 bits. It has the same bound for any benchmark; a huge
     one only lets more strangers through to the join.
@@ -237,43 +244,34 @@ def _screen(fingerprints: DataFrame, windows: DataFrame) -> DataFrame:
     places = (F.shiftright(fingerprint, by).bitwiseAND(63).cast("int") for by in (20, 26, 32))
     bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, place) for place in places))
     screen = windows.groupBy(row.alias("screen_row")).agg(F.bit_or(bits).alias("screen_bits"))
-    passes = (row == F.col("screen_row")) & (F.col("screen_bits").bitwiseAND(bits) == bits)
-    return fingerprints.join(F.broadcast(screen), passes, "left_semi")
+    passes = F.coalesce(F.col("screen_bits").bitwiseAND(bits) == bits, F.lit(False))
+    joined = fingerprints.join(F.broadcast(screen), row == F.col("screen_row"), "left")
+    return joined.select(*fingerprints.columns, passes.alias("passes"))
 
 
 def _segments(texts: DataFrame, window_words: int) -> DataFrame:
-    """Each text's ``words`` and their ``hashes``, in pieces that hold every window whole."""
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    """Each text's ``words`` from an ``origin`` on, in pieces that hold every window whole."""
+    folded = F.translate(
+        "text",
+        string.ascii_uppercase + _SEPARATORS,
+        string.ascii_lowercase + " " * len(_SEPARATORS),
+    )
 
     def cut(words: Column) -> Column:
-        return _tabulate(
-            F.ceil(F.size(words) / _SEGMENT_WORDS).cast("int"),
-            lambda piece: F.struct(
+        return F.transform(
+            F.sequence(F.lit(0), F.greatest(F.size(words) - 1, F.lit(0)), F.lit(_SEGMENT_WORDS)),
+            lambda origin: F.struct(
                 F.size(words).alias("n_words"),
-                (piece * _SEGMENT_WORDS).alias("origin"),
-                F.slice(words, piece * _SEGMENT_WORDS + 1, _SEGMENT_WORDS + window_words - 1).alias(
-                    "words"
-                ),
+                origin.alias("origin"),
+                F.slice(words, origin + 1, _SEGMENT_WORDS + window_words - 1).alias("words"),
             ),
         )
 
     # Outer generators are used because Spark guards an inner one by evaluating its input again.
-    pieces = _let(F.regexp_extract_all(lowered, F.lit(_WORD), 0), cut)
-    return texts.select("key", F.inline_outer(pieces)).withColumn(
-        "hashes", F.transform("words", lambda word: F.xxhash64(word))
-    )
-
-
-def _tabulate(count: Column, value: Callable[[Column], Column]) -> Column:
-    """The array of a function's values at 0 to ``count`` - 1."""
-    positions = F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
-    return F.transform(positions, value)
-
-
-def _least_with_later(values: Column, step: int) -> Column:
-    return _tabulate(F.size(values) - step, lambda at: F.least(values[at], values[at + step]))
+    words = F.array_remove(F.split(F.coalesce(folded, F.lit("")), " "), "")
+    return texts.select("key", F.inline_outer(_let(words, cut)))
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with the value computed once however often the body's lambdas read it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    """``body(value)``, with the value computed once however often the body reads it."""
+    return F.transform(F.array(value), body)[0]
