@@ -31,13 +31,13 @@ RANDOM_FOREST = "Random Forest"
 RIDGE_REGRESSION = "Ridge Regression"
 
 # `artifact` is the saved model's folder within the registry, `forest_id` its forest in there, and
-# `features` its inputs in order. A model of observations also has the pollutant means that filled
-# its train rows, as JSON, and the artifact with its weather codes.
+# `features` the JSON list of its inputs. A model of observations also has the pollutant means that
+# filled its train rows, as JSON, and the artifact with its weather codes.
 VERSIONS = {
     **MODEL_VERSIONS,
     "artifact": "string",
     "forest_id": "bigint",
-    "features": "array<string>",
+    "features": "string",
     "fill_means": "string",
     "weather_codes": "string",
 }
@@ -141,9 +141,8 @@ class Registry:
             model = Ridge.from_terms(saved)
         else:
             trees = saved.where(F.col("forest_id") == chosen.forest_id)
-            model = Forest(
-                trees, chosen.features or FEATURES, chosen.model_id, chosen.model_version
-            )
+            features = json.loads(chosen.features) if chosen.features else FEATURES
+            model = Forest(trees, features, chosen.model_id, chosen.model_version)
         if chosen.weather_codes is None:
             return model
         means, codes = json.loads(chosen.fill_means), self.open(chosen.weather_codes)
