@@ -55,21 +55,22 @@ def same_day_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scheduled_ingest_and_retrain(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the service hour by hour into three training periods, and return its log of runs.
+    """Run the service through three training periods, with stops, and return its log of runs.
 
-    It starts on the existing stores an hour before the last but one period, and takes all earlier
-    polls as its backlog. Three runs later it stops. A new instance resumes ten hours after that,
-    and runs until the last poll is in.
+    It starts on the existing stores with all earlier polls as its backlog. It runs hour by hour
+    across each of the last two changes of period, and is stopped in between. After every stop a new
+    instance resumes; the last one takes in the remaining polls.
     """
     inputs = Inputs(spark, folder)
     registry = Registry(spark, new_work_folder(spark, "registry"))
     registry.adopt(inputs.read("model_versions"))
     new_instance = partial(Service, _existing_store(inputs), registry, inputs.scale)
     if end := run_after_last_poll(inputs.read("weather_responses")):
-        last_period = period_start(end, RETRAIN_EVERY)
-        period_before = last_period - RETRAIN_EVERY
-        for period, until in ((period_before, period_before + INGEST_EVERY), (last_period, end)):
-            new_instance().run_hourly(*inputs.responses(), period - INGEST_EVERY, until)
+        last_change = period_start(end, RETRAIN_EVERY)
+        for change in (last_change - RETRAIN_EVERY, last_change):
+            hours = change - INGEST_EVERY, change + INGEST_EVERY
+            new_instance().run_hourly(*inputs.responses(), *hours)
+        new_instance().run(*inputs.responses(), end)
     return new_instance().log()
 
 
