@@ -5,6 +5,21 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+from airtide.session import ship_package
+
+# Text that a task takes in at once. Spark's own bound is sixteen times as much, and both its JVM
+# and the worker hold several copies of a batch outside the heap.
+BATCH_BYTES = 4 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the package to the Python workers, and bound their batches unless the session does."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
 def slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
@@ -20,11 +35,14 @@ def slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
 def by_text_size(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that are cut by the :func:`slices` of their ``text``.
 
-    The rows are copied, because some Arrow kernels misread strings that start within a buffer.
+    The rows are copied, because some Arrow kernels misread strings that start within a buffer. At
+    the end, freed memory goes back to the system, since a worker outlives its task.
     """
     for batch in batches:
         for rows in slices(batch["text"], max_bytes):
             yield batch.take(np.arange(rows.start, rows.stop))
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:

@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtide.session import ship_package, stage
+from airtide.llm.batches import prepare_workers
+from airtide.session import stage
 
 TASK_LINKS = 1_000_000
 
@@ -24,7 +25,7 @@ def connected_components(
 
     No task holds more than ``task_links`` links.
     """
-    ship_package(links.sparkSession)
+    prepare_workers(links.sparkSession)
     links = stage(links.select("id", "other").where("id != other"))
     if links.count() <= task_links:
         return stage(links.coalesce(1).mapInArrow(_finish, "id long, group long"))

@@ -19,8 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtide.llm.batches import offsets_of, run_starts, scramble, slices
-from airtide.session import ship_package, stage
+from airtide.llm.batches import offsets_of, prepare_workers, run_starts, scramble, slices
+from airtide.session import stage
 
 UNDETERMINED = "und"
 # With the slots of a filter, this bounds the model that is collected and broadcast.
@@ -100,7 +100,7 @@ def learn_languages(
     from putting every n-gram into every filter as the corpus grows, and bounds a language's
     n-grams. Rows whose text has no letter teach nothing.
     """
-    ship_package(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     counts = stage(
         labelled.selectExpr("CAST(lang AS string)", "CAST(text AS string)")
         .dropna()
@@ -164,7 +164,7 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float =
 
 
 def _verdict(docs: DataFrame, model: LanguageModel) -> Column:
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang_pred string, score double")

@@ -29,12 +29,12 @@ from airtide.llm.batches import (
     by_text_size,
     flat_bytes,
     offsets_of,
+    prepare_workers,
     run_starts,
     slices,
     to_binaries,
 )
 from airtide.llm.documents import texts_of
-from airtide.session import ship_package
 
 UNKNOWN = "unknown"
 
@@ -195,7 +195,7 @@ def scan_licenses(
     Null and empty texts have no findings. Rows are scanned one by one, repeated or not, without a
     shuffle, and columns besides ``doc_id`` and ``text`` are ignored.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,12 +18,18 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtide.llm.batches import by_text_size, lists_to_rows, offsets_of, rows_to_lists
+from airtide.llm.batches import (
+    by_text_size,
+    lists_to_rows,
+    offsets_of,
+    prepare_workers,
+    rows_to_lists,
+)
 from airtide.llm.components import connected_components, with_component_id
 from airtide.llm.documents import join_by_key, row_key, texts_of, without
 from airtide.llm.odd_sketches import Sketcher, distances, shingle_sets
 from airtide.llm.tiles import link_in_tiles, met_before
-from airtide.session import ship_package, stage
+from airtide.session import stage
 
 _BATCH_BYTES = 2 << 20
 
@@ -78,7 +84,7 @@ def drop_near_duplicates(docs: DataFrame, matching: Matching = Matching()) -> Da
 
 
 def _judged(docs: DataFrame, matching: Matching) -> DataFrame:
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = texts_of(docs)
     signed = stage(
         texts.select(row_key(), "text").mapInArrow(

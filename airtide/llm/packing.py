@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtide.llm.batches import by_text_size, flat_bytes, offsets_of, to_binaries
+from airtide.llm.batches import BATCH_BYTES, by_text_size, flat_bytes, offsets_of, to_binaries
 from airtide.llm.documents import texts_of
-from airtide.llm.tokenizing import BATCH_BYTES, SharedTokenizer
+from airtide.llm.tokenizing import SharedTokenizer
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long"
 

@@ -19,11 +19,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtide.llm.batches import lists_to_rows, rows_to_lists
+from airtide.llm.batches import lists_to_rows, prepare_workers, rows_to_lists
 from airtide.llm.components import with_component_id
 from airtide.llm.rotation_codes import Banding, Quantizer
 from airtide.llm.tiles import link_in_tiles, met_before
-from airtide.session import ship_package, stage
+from airtide.session import stage
 
 _ENCODED_AT_ONCE = 1024
 # Keeps rounding from carrying a vector across the edge of a crowd.
@@ -71,7 +71,7 @@ def similar_vector_groups(vectors: DataFrame, search: VectorSearch = VectorSearc
     with each other. A row without an id is kept only if it reaches no row with one. Other columns
     are ignored.
     """
-    ship_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     is_single = vectors.select("embedding").dtypes[0][1] == "array<float>"
     values = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     finite = F.forall(values, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))

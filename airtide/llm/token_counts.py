@@ -25,9 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Encoding
 
-from airtide.llm.batches import by_text_size
+from airtide.llm.batches import BATCH_BYTES, by_text_size
 from airtide.llm.documents import texts_of
-from airtide.llm.tokenizing import BATCH_BYTES, SharedTokenizer
+from airtide.llm.tokenizing import SharedTokenizer
 from airtide.session import stage
 
 WIDENING = 4

@@ -20,10 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtide.llm.batches import by_text_size, run_starts, to_binaries
+from airtide.llm.batches import BATCH_BYTES, by_text_size, run_starts, to_binaries
 from airtide.llm.documents import texts_of
 from airtide.llm.grammar import FIELDS, Grammar
-from airtide.llm.tokenizing import BATCH_BYTES, SharedTokenizer
+from airtide.llm.tokenizing import SharedTokenizer
 from airtide.session import LARGE_ROWS
 
 # Bounds the table of parts, which is collected and broadcast. Beyond it, parts grow instead.

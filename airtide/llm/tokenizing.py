@@ -18,12 +18,10 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from airtide.llm.batches import flat_bytes, slices, to_binaries
-from airtide.session import ship_package
+from airtide.llm.batches import flat_bytes, prepare_workers, slices, to_binaries
 
-# Text that a task should hand over at once, and the words that a worker remembers.
-BATCH_BYTES = 6 << 20
-REMEMBERED_WORDS = 500_000
+# A worker remembers the ids of this many of the words that it has met most often.
+REMEMBERED_WORDS = 300_000
 
 # The library keeps some hundred bytes per token and per text, so it is given little at a time.
 _LIBRARY_BYTES = 1 << 16
@@ -118,7 +116,7 @@ class SharedTokenizer:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SharedTokenizer":
         """Read the JSON file at a local ``path``."""
-        ship_package(spark)
+        prepare_workers(spark)
         text = Path(path).read_text(encoding="utf-8")
         digest = hashlib.sha256(text.encode()).hexdigest()
         largest_id = max(Tokenizer.from_str(text).get_vocab().values())

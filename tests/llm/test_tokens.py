@@ -11,8 +11,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from airtide.llm.batches import BATCH_BYTES
 from airtide.llm.token_counts import count_tokens
-from airtide.llm.tokenizing import BATCH_BYTES, Encoder
+from airtide.llm.tokenizing import Encoder
 from tests.llm.corpus import (
     BYTE_BPE,
     ODD_TEXTS,
