@@ -9,9 +9,9 @@ from pyspark.sql import SparkSession
 
 from airtide.session import ship_package
 
-# Text that a task takes in at once. Spark's own bound is sixteen times as much, and both its JVM
-# and the worker hold several copies of a batch outside the heap.
-BATCH_BYTES = 4 << 20
+# Text that a task works on at once; it receives twice as much. Spark's own bound is 64 MB, and both
+# its JVM and the worker hold several copies of a batch outside the heap.
+BATCH_BYTES = 2 << 20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -19,7 +19,7 @@ def prepare_workers(spark: SparkSession) -> None:
     """Send the package to the Python workers, and bound their batches unless the session does."""
     ship_package(spark)
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * BATCH_BYTES)
 
 
 def slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:

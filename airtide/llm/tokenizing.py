@@ -20,8 +20,8 @@ from tokenizers import Tokenizer
 
 from airtide.llm.batches import flat_bytes, prepare_workers, slices, to_binaries
 
-# A worker remembers the ids of this many of the words that it has met most often.
-REMEMBERED_WORDS = 300_000
+# A worker remembers the ids of up to this many words, and prefers those that it meets often.
+REMEMBERED_WORDS = 220_000
 
 # The library keeps some hundred bytes per token and per text, so it is given little at a time.
 _LIBRARY_BYTES = 1 << 16
@@ -70,6 +70,8 @@ class Encoder:
 
         With an ``end_id``, that id follows every text.
         """
+        # Arrow would otherwise keep the last batch's tables beside those of this one.
+        pa.default_memory_pool().release_unused()
         data, offsets = flat_bytes(texts)
         if self.wordwise:
             starts = _word_starts(data)
@@ -92,8 +94,12 @@ class Encoder:
         ids = pa.concat_arrays([self._ids, self._by_library(coded.dictionary[known:])])
         uses = np.bincount(codes.to_numpy(), minlength=len(ids))
         uses[:known] += self._uses
-        kept = np.argsort(-uses, kind="stable")[: self._capacity]
-        self._words, self._ids, self._uses = coded.dictionary.take(kept), ids.take(kept), uses[kept]
+        memory = coded.dictionary, ids, uses
+        if len(ids) > self._capacity:
+            # A quarter is forgotten at a time, so that most batches need no sorting.
+            kept = np.argsort(-uses)[: self._capacity * 3 // 4]
+            memory = (column.take(kept) for column in memory)
+        self._words, self._ids, self._uses = memory
         return ids.take(codes)
 
     def _by_library(self, texts: pa.Array) -> pa.ListArray:
