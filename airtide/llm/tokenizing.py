@@ -8,12 +8,14 @@ Any other tokenizer gets whole texts.
 import hashlib
 import json
 import os
+import string
 from dataclasses import dataclass, field
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -45,6 +47,8 @@ _SPLITTING_STEPS = (
 )
 # Bytes that come second to last in the UTF-8 form of some white space outside ASCII.
 _IN_WIDE_SPACE = np.isin(np.arange(256), (0x80, 0x81, 0x9A, 0xA0, 0xC2))
+# The Latin letters up to Extended-A. The steps above change each regardless of its neighbours.
+_LETTERS = [letter for letter in map(chr, range(0x180)) if letter.isalpha()]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -52,6 +56,36 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class PlainWords:
+    """Encodes words of letters alone, after a blank or line feed at most, by the tokenizer's model.
+
+    Normalising and splitting a word costs several times as much as merging its symbols. A wordwise
+    tokenizer treats a letter alike in every such word, so it is asked once how it spells each.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        def pre_tokens(text: str) -> list[str]:
+            if tokenizer.normalizer is not None:
+                text = tokenizer.normalizer.normalize_str(text)
+            return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+        self._merge = tokenizer.model.tokenize
+        probes = {letter: pre_tokens(f"a{letter}a") for letter in _LETTERS}
+        spelling = {letter: whole[0][1:-1] for letter, whole in probes.items() if len(whole) == 1}
+        self.pattern = rf"\A[ \n]?[{''.join(spelling)}]+\z"
+        self._lead_ids = {}
+        for lead in " \n":
+            *apart, attached = pre_tokens(f"{lead}a")
+            spelling[lead] = attached[:-1]
+            self._lead_ids[lead] = [token.id for piece in apart for token in self._merge(piece)]
+        self._spelling = str.maketrans(spelling)
+
+    def ids(self, word: str) -> list[int]:
+        """The ids of a word that matches ``pattern``."""
+        tokens = self._merge(word.translate(self._spelling))
+        return self._lead_ids.get(word[0], []) + [token.id for token in tokens]
+
+
 class Encoder:
     """A tokenizer without truncation, padding or added special tokens, and its memory of words."""
 
@@ -60,6 +94,10 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.wordwise = _is_wordwise(json.loads(definition))
+        # An added token without punctuation could lie inside a plain word.
+        added = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        punctuated = all(set(content) & set(string.punctuation) for content in added)
+        self._plain = PlainWords(self.tokenizer) if self.wordwise and punctuated else None
         self._capacity = remembered_words
         self._words = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.uint32()))
@@ -91,7 +129,7 @@ class Encoder:
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
         codes = coded.indices[known:]
-        ids = pa.concat_arrays([self._ids, self._by_library(coded.dictionary[known:])])
+        ids = pa.concat_arrays([self._ids, self._of_new_words(coded.dictionary[known:])])
         uses = np.bincount(codes.to_numpy(), minlength=len(ids))
         uses[:known] += self._uses
         memory = coded.dictionary, ids, uses
@@ -102,6 +140,15 @@ class Encoder:
         self._words, self._ids, self._uses = memory
         return ids.take(codes)
 
+    def _of_new_words(self, words: pa.Array) -> pa.ListArray:
+        if self._plain is None:
+            return self._by_library(words)
+        words = words.cast(pa.string())
+        plain = pc.match_substring_regex(words, self._plain.pattern).to_numpy(zero_copy_only=False)
+        spelled = map(self._plain.ids, words.filter(plain).to_numpy(zero_copy_only=False))
+        parts = self._by_library(words.filter(~plain)), pa.array(spelled, self._ids.type)
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(plain, kind="stable")))
+
     def _by_library(self, texts: pa.Array) -> pa.ListArray:
         parts = [self._ids[:0]]
         for rows in slices(texts, _LIBRARY_BYTES):

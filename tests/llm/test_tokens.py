@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from airtide.llm.batches import BATCH_BYTES
 from airtide.llm.token_counts import count_tokens
@@ -50,6 +51,22 @@ def test_remembered_words_give_the_ids_of_whole_texts(path, texts):
     assert encoded(forgetful(path), texts, 2) == [[*ids_of(path, text), 2] for text in texts]
 
 
+@pytest.mark.parametrize("path", [BYTE_BPE, WORD_BPE])
+def test_words_of_any_two_latin_letters_get_the_ids_of_whole_texts(path):
+    letters = [letter for letter in map(chr, range(0x190)) if letter.isalpha()]
+    texts = [gap.join(one + other for other in letters) for one in letters for gap in " \n"]
+    assert encoded(forgetful(path), texts) == [ids_of(path, text) for text in texts]
+
+
+def test_an_added_token_is_found_inside_a_plain_word(tmp_path):
+    tokenizer, path = Tokenizer.from_file(BYTE_BPE), str(tmp_path / "extended.json")
+    tokenizer.add_tokens(["qzq"])
+    tokenizer.save(path)
+    [ids] = encoded(Encoder(tokenizer.to_str()), ["one aqzqb two"])
+    assert ids == ids_of(path, "one aqzqb two")
+    assert tokenizer.token_to_id("qzq") in ids
+
+
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts(tmp_path):
     definition = json.loads(Path(BYTE_BPE).read_text(encoding="utf-8"))
     definition["pre_tokenizer"]["add_prefix_space"] = True
