@@ -1,9 +1,10 @@
 """Preparing a text corpus for language-model training.
 
-Filters:      ``urls``, ``licenses``, ``languages``, ``decontamination``
+Filters:      ``urls``, ``licenses``, ``languages``, ``quality``, ``decontamination``
 Duplicates:   ``near_duplicates`` (texts), ``similar_vectors`` (embeddings)
 Tokens:       ``token_counts``, ``packing``, ``token_files``
 Placement:    ``sharding``
+Fine-tuning:  ``prefix_trie`` (conversations), ``hard_negatives`` (embeddings)
 
 Every operator takes DataFrames and returns one. ``queries`` applies each to a folder of tables.
 Nothing else in the library depends on this package.

@@ -1,6 +1,6 @@
 """Each corpus operator, with production settings, over the whole tables in a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtide.llm import (
@@ -9,6 +9,7 @@ from airtide.llm import (
     licenses,
     near_duplicates,
     packing,
+    quality,
     sharding,
     similar_vectors,
     token_counts,
@@ -24,6 +25,7 @@ STORED_END_ID = 2
 PACKED_END_ID = 1
 TOKEN_LIMIT = 1024
 SHARDS = 24
+MIN_QUALITY = 0.3
 URL_RULES = (
     urls.Rule(urls.ALLOW, "org", "/"),
     urls.Rule(urls.BLOCK, "example.org", "/es/"),
@@ -88,11 +90,10 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, by filters that never saw the held-out fifth of the documents."""
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     docs = read_table(spark, folder, "documents")
-    model = languages.learn_languages(docs.where(~held_out))
+    model = languages.learn_languages(docs.where(~_held_out()))
     identified = languages.identify_languages(docs.select("doc_id", "text"), model)
-    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    return identified.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,3 +141,19 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
         "n_chunks",
     )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality, by a classifier that never saw the held-out fifth of the labels."""
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    model = quality.learn_quality(docs, labels.where(~_held_out()))
+    return quality.score_quality(docs.select("doc_id", "text"), model).select(
+        "doc_id",
+        _held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted"),
+    )
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
