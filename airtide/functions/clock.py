@@ -51,6 +51,16 @@ def plus_hours(time: Column, hours: Column | str) -> Column:
     return time + F.make_dt_interval(F.lit(0), hours)
 
 
+def event_time(time: Column) -> Column:
+    """The instant at which a clock in UTC shows the time. Watermarks only work on instants."""
+    return F.timestamp_seconds((time - F.expr(_EPOCH)).cast("decimal(18, 6)"))
+
+
+def wall_clock(instant: Column) -> Column:
+    """The inverse of :func:`event_time`."""
+    return F.expr(_EPOCH) + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
+
+
 def month_start(time: Column | str) -> Column:
     """The first day of the time's month."""
     return F.trunc(F.to_date(time), "month")

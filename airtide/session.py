@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -75,28 +75,45 @@ def ship_package(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
-def stage(rows: DataFrame, *partition_by: str, large_rows: bool = False) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and read them from there.
-
-    This cuts the lineage in a way that survives the loss of executors, and later readers prune
-    columns and partitions as on any Parquet table. The folder made here is removed at the end of
-    the enclosing :func:`staging_scope`, or else of the application.
-    """
-    spark = rows.sparkSession
-    folder = new_work_folder(spark, "staged")
-    options = LARGE_ROWS if large_rows else {}
-    rows.write.options(**options).partitionBy(*partition_by).parquet(folder)
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a :func:`new_work_folder` that goes with the :func:`staging_scope` or application."""
+    folder = new_work_folder(spark, purpose)
     filesystem, made_here = files.locate(spark, folder)
+    filesystem.mkdirs(made_here)
     if (made_in_scope := _staged.get(None)) is None:
         filesystem.deleteOnExit(made_here)
     else:
         made_in_scope.append((filesystem, made_here))
-    return spark.read.schema(rows.schema).parquet(folder).select(*map(_quoted, rows.columns))
+    return folder
+
+
+def stage(rows: DataFrame, *partition_by: str, large_rows: bool = False) -> DataFrame:
+    """Compute ``rows`` once into a :func:`scratch_folder` and read them from there.
+
+    This cuts the lineage in a way that survives the loss of executors, and later readers prune
+    columns and partitions as on any Parquet table.
+    """
+    folder = scratch_folder(rows.sparkSession, "staged")
+    return _stored(rows, folder, partition_by, LARGE_ROWS if large_rows else {})
+
+
+def in_steps(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply and :func:`stage` each step in turn, then free all that it no longer needs."""
+    spark, earlier = rows.sparkSession, None
+    for step in steps:
+        folder = scratch_folder(spark, "step")
+        with staging_scope():
+            rows = _stored(step(rows), folder, (), {})
+        if earlier:
+            filesystem, made_here = files.locate(spark, earlier)
+            filesystem.delete(made_here, True)
+        earlier = folder
+    return rows
 
 
 @contextmanager
 def staging_scope() -> Iterator[None]:
-    """Remove the folders that :func:`stage` makes within a ``with`` block when the block ends.
+    """Remove the scratch folders that are made within a ``with`` block when the block ends.
 
     A service or stream that runs for months would otherwise pile them up.
     """
@@ -136,5 +153,11 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     return [action.result() for action in running]
 
 
+def _stored(rows: DataFrame, folder: str, partition_by: Iterable[str], options: dict) -> DataFrame:
+    rows.write.options(**options).partitionBy(*partition_by).parquet(folder, mode="append")
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return stored.select(*map(_quoted, rows.columns))
+
+
 def _quoted(name: str) -> str:
     return f"`{name.replace('`', '``')}`"

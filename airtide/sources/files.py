@@ -51,3 +51,11 @@ def publish(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
     if filesystem.exists(location) or not filesystem.rename(draft, location):
         raise FileExistsError(f"another writer has already made {path}")
+
+
+def publish_folder(spark: SparkSession, draft: str, path: str) -> None:
+    """Make a finished folder appear under a new name."""
+    filesystem, location = locate(spark, path)
+    filesystem.mkdirs(location.getParent())
+    if filesystem.exists(location) or not filesystem.rename(locate(spark, draft)[1], location):
+        raise FileExistsError(f"another writer has already made {path}")

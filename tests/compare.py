@@ -39,3 +39,8 @@ def _nulls(table: pa.Table) -> dict[str, int]:
 def _ordered(table: pa.Table) -> pd.DataFrame:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first]).to_pandas()
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as it was run if it has been."""
+    return rows._jdf.queryExecution().executedPlan().toString()

@@ -28,15 +28,18 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def setting(spark):
     """A function that changes a session setting until the test ends."""
-    changed = []
+    earlier = {}
 
     def change(name, value):
-        changed.append(name)
+        earlier.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, str(value))
 
     yield change
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in earlier.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture(scope="session")
