@@ -40,7 +40,7 @@ _EPA = {
 
 POLLUTANT_NAMES = tuple(_EPA)
 
-# A scale is compiled into the query, so a table is only accepted up to this size.
+# A scale of up to this many bands is compiled into the query. A larger one is joined.
 MAX_BANDS = 1_000
 
 
@@ -93,11 +93,36 @@ class Pollutant:
         return f"CASE {' '.join(branches)} END"
 
 
-# The six pollutants in the order of POLLUTANT_NAMES.
-Scale = Sequence[Pollutant]
+class Axis(NamedTuple):
+    """A pollutant whose range from ``bottom`` to ``top`` is cut into ``cells`` of equal width."""
 
+    name: str
+    measure: str
+    divisor: float
+    bottom: float
+    top: float
+    cells: int
+
+    def cell(self, concentration: Column) -> Column:
+        """The number of the cell that is nearest to a concentration."""
+        place = (concentration - self.bottom) / (self.top - self.bottom) * self.cells
+        return F.greatest(F.least(place, F.lit(self.cells)), F.lit(0)).cast("bigint")
+
+
+@dataclass(frozen=True)
+class BandTable:
+    """A scale of any size, whose ``bands`` stay in a table of ``size`` rows, filed by cell."""
+
+    axes: Sequence[Axis]
+    bands: DataFrame
+    size: int
 
-def epa_scale() -> Scale:
+
+# Either way, the six pollutants go in the order of POLLUTANT_NAMES.
+Scale = Sequence[Pollutant] | BandTable
+
+
+def epa_scale() -> list[Pollutant]:
     """The built-in US EPA scale."""
     ids = count(1)
     return [
@@ -106,8 +131,17 @@ def epa_scale() -> Scale:
     ]
 
 
-def read_scale(breakpoints: DataFrame) -> Scale:
-    """The scale in a breakpoint table with one row per band."""
+def breakpoint_records(scale: Sequence[Pollutant]) -> list[dict]:
+    """The rows of the breakpoint table from which :func:`read_scale` reads that scale."""
+    return [
+        {"pollutant": p.name, "measure_name": p.measure, "divisor": p.divisor, **band._asdict()}
+        for p in scale
+        for band in p.bands
+    ]
+
+
+def read_scale(breakpoints: DataFrame) -> list[Pollutant]:
+    """The scale in a small breakpoint table with one row per band."""
     rows = breakpoints.take(MAX_BANDS + 1)
     if len(rows) > MAX_BANDS:
         raise ValueError(f"a breakpoint table may hold at most {MAX_BANDS} bands")

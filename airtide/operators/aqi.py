@@ -1,35 +1,36 @@
 """The Air Quality Index of each row, as plain expressions: no join, no shuffle, no Python.
 
 Bands are closed on both ends and leave gaps. A concentration in a gap or above the top band has
-no sub-index and drops out of the maximum, unless the gaps are closed.
+no sub-index and drops out of the maximum, unless the gaps are closed. Only a scale too large to be
+compiled is joined, by :mod:`airtide.operators.breakpoints`.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtide.functions.categories import category
-from airtide.functions.scale import Pollutant, Scale, pollutant_name
+from airtide.functions.scale import BandTable, Pollutant, Scale, pollutant_name
+from airtide.operators.breakpoints import joined_sub_indices, with_sub_indices
 from airtide.operators.columns import unfused
 from airtide.schema import KEY
 
 
-def aqi_columns(scale: Scale, close_gaps: bool = False) -> tuple[Column, Column]:
-    """The largest sub-index, to one decimal, and the position in the scale of its pollutant.
+def with_aqi(rows: DataFrame, scale: Scale, close_gaps: bool = False) -> DataFrame:
+    """Add ``aqi``, the largest sub-index to one decimal, and its ``pollutant_rank`` in the scale.
 
     Both are null without any sub-index. With ``close_gaps`` a concentration in no band takes the
     top index of the nearest band below it.
     """
-    past_band = (lambda band: f"{band.i_hi!r}D") if close_gaps else (lambda band: "NULL")
-    each = [F.expr(pollutant.by_band(pollutant.sub_index, past_band)) for pollutant in scale]
+    if isinstance(scale, BandTable):
+        joined = [f"_{axis.measure}_index" for axis in scale.axes]
+        rows, each = with_sub_indices(rows, scale, joined, close_gaps), joined
+    else:
+        past_band = (lambda band: f"{band.i_hi!r}D") if close_gaps else (lambda band: "NULL")
+        joined, each = [], [F.expr(p.by_band(p.sub_index, past_band)) for p in scale]
     largest = F.greatest(*each)
     leader = (F.array_position(F.array(*each), largest) - 1).cast("int")
-    return unfused(F.bround(largest, 1)), unfused(leader)
-
-
-def with_aqi(rows: DataFrame, scale: Scale) -> DataFrame:
-    """Add the :func:`aqi_columns` as ``aqi`` and ``pollutant_rank``."""
-    aqi, leader = aqi_columns(scale)
-    return rows.withColumns({"aqi": aqi, "pollutant_rank": leader})
+    index = {"aqi": unfused(F.bround(largest, 1)), "pollutant_rank": unfused(leader)}
+    return rows.withColumns(index).drop(*joined)
 
 
 def with_aqi_labels(rows: DataFrame) -> DataFrame:
@@ -48,6 +49,8 @@ def sub_indices(readings: DataFrame, scale: Scale) -> DataFrame:
     ``status`` is ``in_band``, or says why there is no band: ``missing``, ``below`` or ``above``
     all bands, or in a ``gap`` between two.
     """
+    if isinstance(scale, BandTable):
+        return joined_sub_indices(readings, scale)
     lookups = unfused(F.array(*(_look_up(pollutant) for pollutant in scale)))
     return readings.withColumn("_lookups", lookups).select(*KEY, F.inline_outer("_lookups"))
 

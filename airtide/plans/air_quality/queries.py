@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airtide.operators.aqi import sub_indices, with_aqi_labels
+from airtide.operators.breakpoints import band_table
 from airtide.operators.frames import serving_rows
 from airtide.reports import air_quality
 from airtide.schema import KEY
@@ -21,6 +22,12 @@ def aqi_subindices(spark: SparkSession, folder: str) -> DataFrame:
     return sub_indices(inputs.current_readings(), inputs.scale)
 
 
+def aqi_subindices_by_join(spark: SparkSession, folder: str) -> DataFrame:
+    """The same sub-indices by a range join, as for a breakpoint table of any size."""
+    inputs = Inputs(spark, folder)
+    return sub_indices(inputs.current_readings(), band_table(inputs.breakpoints()))
+
+
 def aqi_understated_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Readings whose index is too low because a pollutant fell outside the bands."""
     inputs = Inputs(spark, folder)

@@ -9,7 +9,7 @@ from airtide.functions.categories import DEFAULT_PALETTE, UPPER_BOUNDS, category
 from airtide.functions.clock import hour_start, minute_text, month_start, week_features
 from airtide.functions.numbers import one_decimal_text, settled
 from airtide.functions.scale import POLLUTANT_NAMES, Scale, pollutant_name
-from airtide.operators.aqi import aqi_columns
+from airtide.operators.aqi import with_aqi
 from airtide.operators.hourly import (
     continuous_aqi,
     hourly_aqi,
@@ -27,16 +27,16 @@ DEFAULT_ROLLING_WINDOW = 24
 
 def understated(readings: DataFrame, scale: Scale) -> DataFrame:
     """Readings whose index would be higher if no concentration could fall outside the bands."""
-    closed_aqi, leader = aqi_columns(scale, close_gaps=True)
     return (
-        readings.withColumn("closed_aqi", closed_aqi)
+        with_aqi(readings.withColumnRenamed("aqi", "_stated"), scale, close_gaps=True)
+        .withColumns({"closed_aqi": F.col("aqi"), "aqi": F.col("_stated")})
         .where("closed_aqi > coalesce(aqi, double('-Infinity'))")
         .select(
             *KEY,
             "aqi",
             category(F.col("aqi")).alias("category"),
             "closed_aqi",
-            pollutant_name(leader).alias("closed_pollutant"),
+            pollutant_name(F.col("pollutant_rank")).alias("closed_pollutant"),
             category(F.col("closed_aqi")).alias("closed_category"),
         )
     )

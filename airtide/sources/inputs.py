@@ -6,9 +6,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from airtide.functions.categories import DEFAULT_PALETTE, read_palette
-from airtide.functions.scale import Scale, epa_scale, read_scale
+from airtide.functions.scale import Scale, breakpoint_records, epa_scale
+from airtide.operators.breakpoints import scale_of
 from airtide.operators.readings import current_readings, typed_measures
-from airtide.schema import MEASURES, OBSERVED_WEATHER, POLLUTANTS, ddl, doubles
+from airtide.schema import MEASURES, OBSERVED_WEATHER, POLLUTANTS, ddl, doubles, from_records
 from airtide.sources import files
 from airtide.sources.fallback import load_readings
 from airtide.sources.history import history_rows
@@ -163,11 +164,17 @@ class Inputs:
         """The current readings with their Air Quality Index."""
         return current_readings(self.read("readings"), self.scale)
 
+    def breakpoints(self) -> DataFrame:
+        """The bands in ``aqi_breakpoints``, or the built-in ones without that table."""
+        name = "aqi_breakpoints"
+        if self.has(name):
+            return self.read(name)
+        return from_records(self.spark, breakpoint_records(epa_scale()), SCHEMAS[name])
+
     @cached_property
     def scale(self) -> Scale:
-        """The index scale in ``aqi_breakpoints``, or the built-in one without that table."""
-        name = "aqi_breakpoints"
-        return read_scale(self.read(name)) if self.has(name) else epa_scale()
+        """The index scale of the :meth:`breakpoints`."""
+        return scale_of(self.breakpoints())
 
     @cached_property
     def palette(self) -> dict[str, str]:

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from airtide.functions.categories import DEFAULT_PALETTE
-from airtide.functions.scale import epa_scale
+from airtide.functions.scale import breakpoint_records, epa_scale
 from airtide.schema import (
     AIR,
     FEATURES,
@@ -56,11 +56,7 @@ def write(folder, **tables):
 
 
 def breakpoints():
-    return [
-        {"pollutant": p.name, "measure_name": p.measure, "divisor": p.divisor, **band._asdict()}
-        for p in epa_scale()
-        for band in p.bands
-    ]
+    return breakpoint_records(epa_scale())
 
 
 def colors():
