@@ -22,12 +22,12 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtide.operators.keys import first_row
 from airtide.schema import KEY, Schema, ddl, empty, verify
-from airtide.session import cached, stage
+from airtide.session import cached, stage, staging_scope
 from airtide.sources import files
 from airtide.sources.csv_files import read_csv, write_csv
 
@@ -36,6 +36,9 @@ log = logging.getLogger(__name__)
 # A file is written anew when more than this share of its rows, or this many changes, mask it.
 MAX_MASKED_SHARE = 0.25
 MAX_MASKS = 32
+# An upsert takes the small files of its slices along once there are this many.
+SMALL_FILE_ROWS = 10_000
+MAX_SMALL_FILES = 4
 
 
 def by_day(column: str) -> str:
@@ -136,32 +139,42 @@ class Table:
     def insert_absent(self, rows: DataFrame, interleave: bool = False) -> None:
         """Add those of ``rows``, one per key, whose key is not stored yet.
 
-        They go into files of their own, unless ``interleave`` asks for the files from their first
-        slice on to be written anew with all rows in key order.
+        They go into files of their own, unless ``interleave`` asks for the files around them to be
+        written anew in their place, with all rows in key order.
         """
         rows, base = self._checked(rows), self.version()
         if not base.number:
             return self._commit(base, rows, kept=[])
         with cached(rows.join(self.read_near(rows, base), [*self.key], "left_anti")) as absent:
-            if slices := self._slices_of(absent):
-                later = [f for f in base.files if interleave and max(f.slices) >= min(slices)]
-                merged = self._read(later).drop("_file").unionByName(absent)
-                self._commit(base, merged, kept=_other_than(base.files, later))
+            if not (slices := self._slices_of(absent)):
+                return
+            first, last = min(slices), max(slices)
+            before = [file for file in base.files if not interleave or max(file.slices) < first]
+            after = [file for file in base.files if interleave and min(file.slices) > last]
+            around = self._read(_other_than(base.files, before + after)).drop("_file")
+            self._commit(base, around.unionByName(absent), before, after)
 
     def upsert(self, rows: DataFrame, order: Sequence[Column]) -> None:
         """Merge rows in: per key, the first in ``order`` among stored and new rows stays, whole.
 
-        Since ``order`` decides and arrival does not, batches may come in any order or twice.
+        Since ``order`` decides and arrival does not, batches may come in any order or twice. The
+        batch is computed once, and of stored rows only the key and what orders them are read.
         """
-        rows, base = self._checked(rows), self.version()
+        offered, base = first_row(self._checked(rows), self.key, order), self.version()
         if not base.number:
-            return self._commit(base, first_row(rows, self.key, order), kept=[])
-        stored = self._read(self._files_near(base, rows))
-        offered = rows.select(*self.key).distinct()
-        rivals = stored.join(offered, [*self.key], "left_semi").unionByName(rows, True)
-        winners = first_row(rivals, self.key, [*order, F.isnull("_file")])
-        with cached(winners.where("_file IS NULL").drop("_file")) as fresh:
-            self._change(base, fresh, stale=stored.join(fresh, [*self.key], "left_semi"))
+            return self._commit(base, offered, kept=[])
+        with staging_scope():
+            offered = stage(offered)
+            near = self._files_near(base, offered)
+            stored = self._read(near).join(offered, [*self.key], "left_semi")
+            contest = Window.partitionBy(*self.key).orderBy(*order, F.isnull("_file"))
+            place = F.row_number().over(contest).alias("_place")
+            rivals = stored.unionByName(offered, True).select("_file", *self.key, place)
+            beaten = stage(rivals.where("_place > 1"))
+            fresh = offered.join(beaten.where("_file IS NULL"), [*self.key], "left_anti")
+            small = [file for file in near if file.rows < SMALL_FILE_ROWS]
+            folded = small if len(small) >= MAX_SMALL_FILES else []
+            self._change(base, fresh, beaten.where("_file IS NOT NULL"), folded)
 
     def replace(self, scope: DataFrame, rows: DataFrame) -> None:
         """Swap the stored rows that match ``scope`` on its columns for ``rows``.
@@ -236,31 +249,42 @@ class Table:
         else:
             ordered.write.parquet(folder)
 
-    def _change(self, base: Version, fresh: DataFrame, stale: DataFrame) -> None:
-        """Add the ``fresh`` rows and take away the ``stale`` stored ones, if there are any."""
+    def _change(
+        self, base: Version, fresh: DataFrame, stale: DataFrame, folded: Sequence[DataFile] = ()
+    ) -> None:
+        """Add the ``fresh`` rows and take away the ``stale`` stored ones, if there are any.
+
+        The files that this wears out are written anew, and the ``folded`` ones with them.
+        """
+        stale = stale.select("_file", *self.key)
         counts = dict(stale.groupBy("_file").count().collect())
         if not counts and fresh.isEmpty():
             return
         mask = f"masks/{_new_id(base)}"
         marked = [
             file._replace(masked=file.masked + counts[file.name], masks=[*file.masks, mask])
-            for file in base.files
+            for file in _other_than(base.files, folded)
             if file.name in counts
         ]
-        if marked:
-            stale.select("_file", *self.key).hint("rebalance").write.parquet(f"{self.path}/{mask}")
-        worn = [file for file in marked if self.as_csv or file.is_worn()]
-        kept = _other_than(base.files, marked) + _other_than(marked, worn)
-        self._commit(base, self._read(worn).drop("_file").unionByName(fresh), sorted(kept))
-
-    def _commit(self, base: Version, rows: DataFrame, kept: list[DataFile]) -> None:
+        masked = [file for file in marked if not self.as_csv and not file.is_worn()]
+        if masked:
+            stale.hint("rebalance").write.parquet(f"{self.path}/{mask}")
+        kept = _other_than(base.files, [*marked, *folded]) + masked
+        if worn := _other_than(base.files, kept):
+            remains = self._read(worn).join(stale, stale.columns, "left_anti")
+            fresh = fresh.unionByName(remains.drop("_file"))
+        self._commit(base, fresh, sorted(kept))
+
+    def _commit(
+        self, base: Version, rows: DataFrame, kept: list[DataFile], after: Sequence[DataFile] = ()
+    ) -> None:
         folder = f"data/{_new_id(base)}"
         self._write(rows, f"{self.path}/{folder}")
         summaries = self._scan([folder]).groupBy("_file")
         summaries = summaries.agg(F.expr(f"sort_array(collect_set({self.slice_by}))"), F.count("*"))
         written = [DataFile(*summary, 0, []) for summary in sorted(summaries.collect())]
         version_file = self._version_file(base.number + 1)
-        listing = [file._asdict() for file in kept + written]
+        listing = [file._asdict() for file in [*kept, *written, *after]]
         files.publish_text(self.spark, version_file, json.dumps(listing))
         log.info("published %s: %d rows written", version_file, sum(file.rows for file in written))
 

@@ -48,11 +48,31 @@ def test_a_change_leaves_the_files_of_other_days_alone(spark, table):
 def test_insert_absent_never_changes_a_stored_row(spark, table, interleave):
     table.insert_absent(rows(spark, (1, 1, None)))
     first_files = set(table.files())
-    table.insert_absent(rows(spark, (0, 2, 2.0), (1, 3, 3.0)), interleave)
-    assert content(table.read()) == [(0, 2, 2.0), (1, 1, None)]
+    table.insert_absent(rows(spark, (0, 2, 2.0), (1, 3, 3.0), (2, 4, 4.0)), interleave)
+    assert content(table.read()) == [(0, 2, 2.0), (1, 1, None), (2, 4, 4.0)]
     assert first_files.isdisjoint(table.files()) == interleave
 
 
+def test_a_late_hour_rewrites_only_the_file_around_it(spark, tmp_path):
+    table = Table(spark, str(tmp_path), SCHEMA, as_csv=True)
+    for day in (0, 10.5, 20):
+        table.insert_absent(rows(spark, (day, 1, 1.0)))
+    first, middle, last = table.files()
+    table.insert_absent(rows(spark, (10.25, 2, 2.0)), interleave=True)
+    now = table.files()
+    assert (now[0], now[-1]) == (first, last) and middle not in now
+    lines = [line for path in now for line in Path(path).read_text().splitlines()[1:]]
+    assert len(lines) == 4 and lines == sorted(lines)
+
+
+def test_small_upserts_do_not_pile_up_files(spark, tmp_path):
+    table = Table(spark, str(tmp_path), SCHEMA)
+    for hour in range(6):
+        table.upsert(rows(spark, (hour / 24, hour, 1.0)), [F.desc("id")])
+    assert len(table.files()) == 2
+    assert content(table.read()) == [(0, hour, 1.0) for hour in range(6)]
+
+
 def test_replace_also_removes_rows_and_earlier_reads_stay_valid(spark, table):
     table.overwrite(rows(spark, (0, 1, 1.0), (1, 2, 2.0), (2, 3, 3.0)))
     earlier = table.read()
