@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from airtide.models.registry import stored_forest
 from airtide.session import new_work_folder
 from airtide.sources.inputs import Inputs
-from airtide.streaming import feeds, forecasts, readings
+from airtide.streaming import closing, feeds, forecasts, pairing, readings, repeats
+from airtide.streaming.replay import Replay
 
 
 def stream_hourly_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,5 +55,32 @@ def stream_forecast_errors(spark: SparkSession, folder: str) -> DataFrame:
     return forecasts.live_errors(*streams, inputs.scale, work).catch_up()
 
 
+def stream_pairing_timeouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every hour of both feeds: paired if its halves came within an hour, else released alone."""
+    inputs, work = _places(spark, folder)
+    replay = Replay(inputs.responses(), by="fetched_at")
+    job = pairing.pair_within(*replay.streams, work)
+    replay.feed(job)
+    return job.finish()
+
+
+def stream_closed_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Each location's hourly index as published when the hour closed, and its late readings."""
+    inputs, work = _places(spark, folder)
+    replay = Replay([inputs.read("readings")], by="inserted_at")
+    job = closing.closed_hours(*replay.streams, inputs.scale, work)
+    replay.feed(job)
+    return job.result()
+
+
+def stream_first_inserts(spark: SparkSession, folder: str) -> DataFrame:
+    """What was first inserted for each location and time; repeats end in the state store."""
+    inputs, work = _places(spark, folder)
+    replay = Replay([inputs.read("readings")], by="inserted_at")
+    job = repeats.append_first_inserts(*replay.streams, work)
+    replay.feed(job)
+    return job.result()
+
+
 def _places(spark: SparkSession, folder: str) -> tuple[Inputs, str]:
     return Inputs(spark, folder), new_work_folder(spark, "stream")

@@ -20,6 +20,7 @@ from airtide.schema import AIR, MEASURES, WEATHER
 # The feeds: a backfill window, the hourly poll for the whole day, the hourly poll of the archive.
 ARCHIVE, LIVE, SAME_DAY = "archive", "live", "same_day"
 
+_CURRENT_HOUR = "array_max(filter(shared_times, t -> t <= fetched_at))"
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "mismatch"}
 
 
@@ -93,37 +94,65 @@ def usable_pairs(weather: DataFrame, air: DataFrame) -> DataFrame:
     It has the weather row's columns, ``shared_times`` (those in both bodies, once each) and each
     side's arrays for :func:`joined_hours` and :func:`current_hours`.
     """
-    weather_side = _decoded_side(_answered(weather), WEATHER_PROVIDER)
+    weather_side = decoded_side(_answered(weather), WEATHER_PROVIDER)
     # Air bodies are decoded after the join, so that those of other feeds never are.
     air_bodies = _answered(air).select("fetch_id", "http_status", "body").hint("merge")
-    pairs = _decoded_side(weather_side.join(air_bodies, "fetch_id"), AIR_PROVIDER)
+    pairs = decoded_side(weather_side.join(air_bodies, "fetch_id"), AIR_PROVIDER)
     return pairs.withColumn("shared_times", F.array_intersect("weather_times", "air_times"))
 
 
-def joined_hours(pairs: DataFrame) -> DataFrame:
-    """One row with all measures per usable pair and time present in both of its bodies."""
+def joined_hours(pairs: DataFrame, *carried: str) -> DataFrame:
+    """One row with all measures, and any ``carried`` columns, per pair and ``shared_times``."""
     hours = f"""CASE
         WHEN weather_times = shared_times AND air_times = shared_times
             THEN arrays_zip(shared_times, weather_values, air_values)
         ELSE transform(shared_times, t -> struct(t AS shared_times, {_values_at('t')}))
     END"""
-    exploded = pairs.selectExpr("fetch_id", "location_id", "feed", f"inline({hours})")
+    exploded = pairs.selectExpr("fetch_id", "location_id", "feed", *carried, f"inline({hours})")
     return _flatten(exploded.withColumnRenamed("shared_times", "datetime"))
 
 
+def all_hours(halves: DataFrame) -> DataFrame:
+    """One row per time in either :func:`decoded_side` of a fetch, of which one may be null.
+
+    Its ``status`` says which sides have the time. The measures of one that does not are null.
+    """
+    times = "array_union(coalesce(weather_times, array()), coalesce(air_times, array()))"
+    hours = f"""CASE
+        WHEN coalesce(weather_times, times) = times AND coalesce(air_times, times) = times
+            THEN transform(times, (t, i) -> struct(
+                t, get(weather_values, i) AS weather_values, get(air_values, i) AS air_values
+            ))
+        ELSE transform(times, t -> struct(t, {_values_at('t')}))
+    END"""
+    status = """CASE WHEN air_values IS NULL THEN 'weather_only'
+                     WHEN weather_values IS NULL THEN 'air_only' ELSE 'paired' END"""
+    return _flatten(
+        halves.withColumn("times", F.expr(times))
+        .selectExpr("fetch_id", "location_id", "fetched_at", f"inline({hours})")
+        .selectExpr("fetch_id", "t AS datetime", f"{status} AS status", "* EXCEPT (fetch_id, t)")
+    )
+
+
+def stored_hours(pairs: DataFrame) -> DataFrame:
+    """What pairs of any feed add to the feature table, with their ``fetched_at``.
+
+    That is all :func:`joined_hours` of a backfill and the :func:`current_hours` of the polls.
+    """
+    wanted = f"IF(feed = '{ARCHIVE}', shared_times, array_compact(array({_CURRENT_HOUR})))"
+    known = pairs.where(F.col("feed").isin(ARCHIVE, LIVE, SAME_DAY))
+    return joined_hours(known.withColumn("shared_times", F.expr(wanted)), "fetched_at")
+
+
 def current_hours(pairs: DataFrame) -> DataFrame:
     """Per usable pair, its latest joined hour at or before ``fetched_at``, if there is one."""
-    latest = F.expr("array_max(filter(shared_times, t -> t <= fetched_at))")
-    chosen = with_column_once(pairs, "datetime", latest).where("datetime IS NOT NULL")
+    chosen = with_column_once(pairs, "datetime", F.expr(_CURRENT_HOUR))
+    chosen = chosen.where("datetime IS NOT NULL")
     values = f"inline(array(struct({_values_at('datetime')})))"
     return _flatten(chosen.selectExpr("fetch_id", "location_id", "fetched_at", "datetime", values))
 
 
-def _answered(responses: DataFrame) -> DataFrame:
-    return responses.where("http_status = 200").dropDuplicates(["fetch_id"])
-
-
-def _decoded_side(responses: DataFrame, provider: Provider) -> DataFrame:
+def decoded_side(responses: DataFrame, provider: Provider) -> DataFrame:
     """The usable responses with ``<provider>_times`` and ``<provider>_values`` for their body.
 
     Both are reversed, so that a search finds the last position of a repeated time, which wins.
@@ -136,9 +165,13 @@ def _decoded_side(responses: DataFrame, provider: Provider) -> DataFrame:
     )
 
 
+def _answered(responses: DataFrame) -> DataFrame:
+    return responses.where("http_status = 200").dropDuplicates(["fetch_id"])
+
+
 def _values_at(time: str) -> str:
     return ", ".join(
-        f"element_at({side}_values, int(array_position({side}_times, {time}))) AS {side}_values"
+        f"get({side}_values, int(array_position({side}_times, {time})) - 1) AS {side}_values"
         for side in ("weather", "air")
     )
 

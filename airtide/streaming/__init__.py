@@ -1,7 +1,11 @@
-"""Structured Streaming jobs.
+"""Structured Streaming jobs, of two kinds.
 
-Rows may arrive days late and revise earlier ones, and none may be dropped, so no watermark could
-bound the state. These jobs keep their state in stored tables instead: each micro-batch is merged
-by key and only what it touches is recomputed. Merging a batch twice changes nothing, so together
-with Spark's checkpoint a restart neither loses nor doubles a row.
+``feeds``, ``readings`` and ``forecasts`` drop no row, however late, so no watermark could bound
+their state. They keep it in stored tables instead: each micro-batch is merged by key and only what
+it touches is recomputed. Merging a batch twice changes nothing, so together with Spark's checkpoint
+a restart neither loses nor doubles a row.
+
+``pairing``, ``closing`` and ``repeats`` wait only so long. They keep their state in Spark's state
+store, from which a watermark evicts it, and what they publish is final. They need their input
+roughly in order of time; ``replay`` feeds them a stored table that way.
 """

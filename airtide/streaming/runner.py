@@ -1,17 +1,66 @@
-"""Starting a stream whose micro-batches are merged into a stored table."""
+"""Starting a stream that is merged into a stored table, or appended to a log."""
 
+import logging
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from airtide.session import staging_scope
 from airtide.sources.table import Table
 
+log = logging.getLogger(__name__)
+
+_REPORT_SECONDS = 10
+
+
+class Progress(NamedTuple):
+    """What the state store saw in a run.
+
+    That is the rows which its operators dropped for being behind the watermark, and the rows which
+    they held at the end. Both are zero for a run without batches.
+    """
+
+    dropped_rows: int
+    held_rows: int
+
+
+class Job(ABC):
+    """One or more streaming queries that resume from their checkpoints."""
+
+    @abstractmethod
+    def writers(self) -> list[DataStreamWriter]:
+        """The queries, ready to start."""
+
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """What the job has published so far."""
+
+    def run(self, every: str | None = None) -> Progress:
+        """Process everything that has landed and stop, or go on with a batch ``every`` interval."""
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        watches = []
+        try:
+            for writer in self.writers():
+                watches.append(_Watch(writer.trigger(**trigger).start()))
+            while not all([watch.wait() for watch in watches]):
+                pass
+        finally:
+            for watch in watches:
+                watch.query.stop()
+        return Progress(sum(w.dropped for w in watches), sum(w.held for w in watches))
+
+    def catch_up(self) -> DataFrame:
+        """:meth:`run` on everything that has landed, and return the :meth:`result`."""
+        self.run()
+        return self.result()
+
 
 @dataclass(frozen=True)
-class StreamJob:
+class StreamJob(Job):
     """A stream, what to do with each batch of it, and the table that this keeps up to date.
 
     A job resumes where the last one with the same ``folder`` stopped.
@@ -22,21 +71,57 @@ class StreamJob:
     output: Table
     folder: str
 
-    def start(self, **trigger: str | bool) -> StreamingQuery:
-        """Start with the arguments of ``DataStreamWriter.trigger``."""
-
+    def writers(self) -> list[DataStreamWriter]:
         def merge(batch: DataFrame, _: int) -> None:
             with staging_scope():
                 self.merge_batch(batch)
 
-        return (
-            self.source.writeStream.foreachBatch(merge)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .trigger(**trigger)
-            .start()
-        )
+        return [_resuming(self.source, self.folder).foreachBatch(merge)]
 
-    def catch_up(self) -> DataFrame:
-        """Process everything that has landed, stop, and return the output table's rows."""
-        self.start(availableNow=True).awaitTermination()
+    def result(self) -> DataFrame:
         return self.output.read()
+
+
+@dataclass(frozen=True)
+class LogJob(Job):
+    """A stream whose rows are appended to the Parquet folder ``<folder>/rows``, exactly once.
+
+    Spark's readers see only the batches that were committed there.
+    """
+
+    source: DataFrame
+    folder: str
+
+    def writers(self) -> list[DataStreamWriter]:
+        writer = _resuming(self.source, self.folder).format("parquet")
+        return [writer.option("path", f"{self.folder}/rows")]
+
+    def result(self) -> DataFrame:
+        reader = self.source.sparkSession.read.schema(self.source.schema)
+        return reader.parquet(f"{self.folder}/rows")
+
+
+@dataclass
+class _Watch:
+    """Follows a running query, so that no row is dropped without a warning."""
+
+    query: StreamingQuery
+    last_batch: int = -1
+    dropped: int = 0
+    held: int = 0
+
+    def wait(self) -> bool:
+        """Whether the query ends within a while. Its failure is raised here."""
+        ended = self.query.awaitTermination(_REPORT_SECONDS)
+        for batch in self.query.recentProgress:
+            if batch.batchId > self.last_batch and "addBatch" in batch.durationMs:
+                dropped = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+                if dropped:
+                    log.warning("batch %d dropped %d rows as too late", batch.batchId, dropped)
+                self.last_batch, self.dropped = batch.batchId, self.dropped + dropped
+                self.held = sum(state.numRowsTotal for state in batch.stateOperators)
+        return ended
+
+
+def _resuming(source: DataFrame, folder: str) -> DataStreamWriter:
+    return source.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
