@@ -1,11 +1,14 @@
 """CSV history files as people left them: headers differ and any line may be faulty.
 
 The input has one row per line: ``line_id`` (rising within a file), ``file_id``,
-``location_id`` and ``line_text``. Fields are separated by commas and never quoted. A file's first
-line is its header; columns are matched by name, the first if a name repeats.
+``location_id`` and ``line_text``. A file's first line is its header; columns are matched by name,
+the first if a name repeats. Fields are separated by commas. They are never quoted in the table of
+old lines, but may be in the ordinary files that :func:`typed_records` is for.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtide.functions.clock import CSV_TIME, FEED_TIME, parse_time
@@ -13,52 +16,54 @@ from airtide.functions.numbers import finite_columns, parse_number
 from airtide.operators.columns import with_column_once
 from airtide.operators.keys import first_row, salted_join
 from airtide.schema import KEY, MEASURES
+from airtide.sources import csv_records
 
-REJECTIONS = ("surplus_fields", "bad_time")
+REJECTIONS = ("open_quote", "surplus_fields", "bad_time", "no_location")
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the files in ``<folder>/location_id=<id>/``; large files are read in pieces.
+    """The :func:`~airtide.sources.csv_records.read_records` of a folder.
 
-    Lines are numbered within their file. ``file_order`` sorts files by when they were written, then
-    by name, and a file that has changed since gets a new ``file_id``.
+    Their ``location_id`` is that of a folder ``location_id=<id>`` in the path, else null.
     """
-    texts = spark.read.schema("value string, location_id bigint").text(folder)
-    file_order = F.struct("_metadata.file_modification_time", "_metadata.file_name", "location_id")
-    pieces = texts.select(
-        F.xxhash64(file_order, "_metadata.file_size").alias("file_id"),
-        file_order.alias("file_order"),
-        "location_id",
-        F.col("value").alias("line_text"),
-        F.col("_metadata.file_block_start").alias("first_byte"),
-        F.monotonically_increasing_id().alias("read_order"),
-    )
-    # A piece has no more lines than bytes, so these numbers rise from piece to piece as well.
-    piece = Window.partitionBy("file_id", "first_byte").orderBy("read_order")
-    line_id = (F.col("first_byte") + F.row_number().over(piece)).alias("line_id")
-    return pieces.select(line_id, "file_id", "location_id", "line_text", "file_order")
+    location = F.regexp_extract("path", r"/location_id=(-?\d+)/", 1).try_cast("bigint")
+    return csv_records.read_records(spark, folder).withColumn("location_id", location)
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Read every line under its file's header.
+    """Read every unquoted line under its file's header.
 
     Adds ``status`` (``header``, ``skipped``, one of :data:`REJECTIONS` or ``accepted``),
     ``datetime``, ``is_short`` (fewer fields than the header) and ``positions``: the field number
     of each measure, -1 where the header lacks it.
     """
-    headed = salted_join(lines, _headers(lines), ["file_id"], "line_id")
-    split = with_column_once(headed, "_fields", F.split("line_text", ","))
-    time = parse_time(F.expr("trim(get(_fields, _time_position))"), CSV_TIME, FEED_TIME)
-    return with_column_once(split, "datetime", time).selectExpr(
-        *lines.columns,
-        "datetime",
-        "positions",
-        "size(_fields) < _width AS is_short",
-        """CASE WHEN line_id = _header_id THEN 'header'
-                WHEN trim(line_text) = '' OR line_text = _header THEN 'skipped'
-                WHEN size(_fields) > _width THEN 'surplus_fields'
-                WHEN datetime IS NULL THEN 'bad_time'
-                ELSE 'accepted' END AS status""",
+    return _judged(lines, lambda text: F.split(text, ",")).selectExpr(
+        *lines.columns, "datetime", "positions", "size(_fields) < _width AS is_short", "status"
+    )
+
+
+def typed_records(lines: DataFrame) -> DataFrame:
+    """The records of :func:`read_lines`, but for headers, each read under its own file's header.
+
+    Adds ``status`` (``accepted`` or the first that applies of :data:`REJECTIONS`), and ``others``,
+    which maps the names of unknown columns to their unchanged text. ``datetime`` and the measures
+    are null unless the record is accepted. A column ``location_id`` overrides the file's location.
+    """
+    others = "map_from_arrays(_other_names, transform(_other_positions, p -> get(_fields, p)))"
+    location = "coalesce(try_cast(others['location_id'] AS bigint), location_id)"
+    status = "IF(status = 'accepted' AND location_id IS NULL, 'no_location', status)"
+    accepted = F.col("status") == "accepted"
+    numbers = F.transform("positions", lambda place: parse_number(F.get("_fields", place)))
+    return (
+        _judged(lines, csv_records.fields)
+        .where("status NOT IN ('header', 'skipped')")
+        .withColumn("others", F.expr(others))
+        .withColumn("location_id", F.expr(location))
+        .withColumn("status", F.expr(status))
+        .withColumn("datetime", F.when(accepted, F.col("datetime")))
+        .withColumn("numbers", F.when(accepted, numbers))
+        .selectExpr(*lines.columns, "status", "others", "datetime", *_measures_in_numbers())
+        .withColumns(finite_columns(MEASURES))
     )
 
 
@@ -83,7 +88,7 @@ def history_rows(lines: DataFrame) -> DataFrame:
     return (
         with_measure_texts(last_lines)
         .withColumn("numbers", F.transform("texts", parse_number))
-        .selectExpr(*KEY, "line_id", *(f"get(numbers, {i}) AS {m}" for i, m in enumerate(MEASURES)))
+        .selectExpr(*KEY, "line_id", *_measures_in_numbers())
         .withColumns(finite_columns(MEASURES))
     )
 
@@ -94,16 +99,36 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return rejected.selectExpr(*lines.columns, "status AS reason")
 
 
-def _headers(lines: DataFrame) -> DataFrame:
+def _judged(lines: DataFrame, fields_of: Callable[[Column], Column]) -> DataFrame:
+    """The lines with their file's :func:`_headers`, ``_fields``, ``datetime`` and ``status``."""
+    headed = salted_join(lines, _headers(lines, fields_of), ["file_id"], "line_id")
+    split = with_column_once(headed, "_fields", fields_of(F.col("line_text")))
+    time = parse_time(F.expr("trim(get(_fields, _time_position))"), CSV_TIME, FEED_TIME)
+    status = """CASE WHEN line_id = _header_id THEN 'header'
+                     WHEN trim(line_text) = '' OR line_text = _header THEN 'skipped'
+                     WHEN _fields IS NULL THEN 'open_quote'
+                     WHEN size(_fields) > _width THEN 'surplus_fields'
+                     WHEN datetime IS NULL THEN 'bad_time'
+                     ELSE 'accepted' END"""
+    return with_column_once(split, "datetime", time).withColumn("status", F.expr(status))
+
+
+def _headers(lines: DataFrame, fields_of: Callable[[Column], Column]) -> DataFrame:
     first_lines = first_row(lines, ["file_id"], [F.col("line_id")])
     wanted = ", ".join(f"'{name}'" for name in MEASURES)
-    return first_lines.selectExpr(
-        "*", "transform(split(line_text, ','), name -> trim(name)) AS _names"
-    ).selectExpr(
+    position = "name -> int(array_position(_names, name)) - 1"
+    names = F.transform(fields_of(F.col("line_text")), lambda name: F.trim(name))
+    return first_lines.withColumn("_names", names).selectExpr(
         "file_id",
         "line_id AS _header_id",
         "line_text AS _header",
         "size(_names) AS _width",
         "int(array_position(_names, 'datetime')) - 1 AS _time_position",
-        f"transform(array({wanted}), name -> int(array_position(_names, name)) - 1) AS positions",
+        f"transform(array({wanted}), {position}) AS positions",
+        f"array_except(_names, array('datetime', {wanted})) AS _other_names",
+        f"transform(_other_names, {position}) AS _other_positions",
     )
+
+
+def _measures_in_numbers() -> list[str]:
+    return [f"get(numbers, {place}) AS {name}" for place, name in enumerate(MEASURES)]

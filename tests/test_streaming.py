@@ -87,6 +87,20 @@ def test_polls_are_ingested_and_faults_quarantined(spark, landing, in_waves, awk
     assert Store(spark, landing.work).bad_responses.read().count() == faults
 
 
+def test_an_hourly_run_opens_no_file_of_an_earlier_run(spark, landing, awkward):
+    store, given = Store(spark, landing.work), tables.awkward()
+    for run in range(2):
+        for path in landing.folder.glob("*/*.parquet"):
+            path.write_text("spoilt for the test, so that reading it again would fail")
+        for side, name in enumerate(RESPONSES):
+            landing.land(name, [r for r in given[name] if (r["fetch_id"] >> side) % 2 == run])
+        streams = landing.inputs.response_streams()
+        feeds.follow_polls(*streams, store, tables.START + run * tables.HOUR).run()
+    columns = [*KEY, "fetch_id", *POLLUTANTS]
+    wanted = expected("stream_hourly_ingest", awkward).select(columns)
+    assert_same_rows(store.features.read().select(columns), wanted)
+
+
 def test_the_history_takes_each_key_once_and_a_replay_adds_nothing(landing, in_waves, awkward):
     job = readings.append_new_readings(landing.inputs.stream("readings"), landing.work)
     history = in_waves(job, "readings")
