@@ -1,11 +1,15 @@
 """Inspecting, regularising and repairing the readings."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airtide.operators import hourly, imputation
+from airtide.operators.aqi import with_aqi, with_aqi_labels
 from airtide.operators.keys import newest_rows
 from airtide.reports import ingest_health
 from airtide.schema import KEY, MEASURES
+from airtide.session import new_work_folder
+from airtide.sources.day_archive import DAY, DayArchive
 from airtide.sources.inputs import Inputs
 
 PREVIEW_ROWS = 200
@@ -22,6 +26,15 @@ def recent_readings(spark: SparkSession, folder: str) -> DataFrame:
     return newest.select(*KEY, "recency", "reading_id", *MEASURES)
 
 
+def archive_day_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all readings by date; fetch each location's for the day of its latest forecast."""
+    inputs, archive = Inputs(spark, folder), DayArchive(spark, new_work_folder(spark, "archive"))
+    archive.write(inputs.current_readings())
+    latest = F.to_date(F.max("issued_at")).alias(DAY)
+    found = archive.look_up(inputs.read("forecast_log").groupBy("location_id").agg(latest))
+    return with_aqi_labels(with_aqi(found, inputs.scale)).drop("pollutant_rank")
+
+
 def series_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The runs of hours missing from each location's series."""
     return ingest_health.missing_hours(Inputs(spark, folder).read("readings"))
