@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtide.jobs import ingest
+from airtide.jobs import ingest, repair
 from airtide.jobs.service import (
     INGEST_EVERY,
     RETRAIN_EVERY,
@@ -74,6 +74,14 @@ def scheduled_ingest_and_retrain(spark: SparkSession, folder: str) -> DataFrame:
     return new_instance().log()
 
 
+def repair_missing_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill the feature table's gaps from responses and CSV files; what became of each hour."""
+    inputs, store = Inputs(spark, folder), _new_store(spark)
+    ingest.upsert_readings(inputs.read("readings"), store)
+    fetch_list = new_work_folder(spark, "fetch-list")
+    return repair.repair_gaps(store, *inputs.responses(), inputs.history_rows(), fetch_list)
+
+
 def readings_with_fallback(spark: SparkSession, folder: str) -> DataFrame:
     """Each location's current readings, or its CSV history if it has none."""
     return Inputs(spark, folder).readings_or_history().select(*KEY, "source", *MEASURES)
