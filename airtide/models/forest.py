@@ -100,27 +100,30 @@ def predict_by_forest(
     each part of the rows meets each part of the trees, and the partial sums are added up.
     """
     vectors = rows.select("forest_id", *key, feature_vector(features).alias("x"))
-    return walk_in_parts(*cut_into_parts(vectors, trees, features, key), len(features), key, name)
+    compacted = compact_trees(trees, features, "forest_id", "tree_id")
+    return _walk_in_parts(*cut_into_parts(vectors, trees, compacted, key), len(features), key, name)
 
 
 def cut_into_parts(
-    rows: DataFrame, trees: DataFrame, features: Sequence[str], key: Sequence[str]
+    rows: DataFrame, trees: DataFrame, to_send: DataFrame, key: Sequence[str], min_meetings: int = 1
 ) -> tuple[DataFrame, DataFrame]:
-    """The rows that have a forest, with ``row_part`` and ``tree_parts``; the trees per meeting."""
+    """The rows that have a forest, with ``row_part`` and ``tree_parts``; the trees per meeting.
+
+    ``to_send`` holds the stored ``trees`` in the form in which they are to meet the rows.
+    """
     row_parts = rows.groupBy("forest_id").agg(
         F.expr(f"int(ceil(count(*) / {ROWS_PER_GROUP})) AS row_parts")
     )
     needed = f"ceil(sum(size(low_child)) / {max_nodes(trees.sparkSession)})"
-    tree_parts = trees.groupBy("forest_id").agg(
-        F.expr(f"int(least({needed}, count(*))) AS tree_parts")
-    )
-    parts = stage(row_parts.join(tree_parts, "forest_id"))
+    sizes = trees.groupBy("forest_id").agg(F.expr(f"{needed} AS needed"), F.expr("count(*) trees"))
+    wanted = f"greatest(needed, ceil({min_meetings} / row_parts))"
+    tree_parts = f"int(least({wanted}, trees)) AS tree_parts"
+    parts = stage(row_parts.join(sizes, "forest_id").selectExpr(*row_parts.columns, tree_parts))
     drawn = rows.withColumn("draw", F.xxhash64(*key))
     row_groups = lookup_join(drawn, parts, ["forest_id"], "draw").selectExpr(
         "* EXCEPT (draw, row_parts)", "int(pmod(draw, row_parts)) AS row_part"
     )
-    compacted = compact_trees(trees, features, "forest_id", "tree_id")
-    tree_groups = lookup_join(compacted, parts, ["forest_id"], "tree_id").selectExpr(
+    tree_groups = lookup_join(to_send, parts, ["forest_id"], "tree_id").selectExpr(
         "* EXCEPT (row_parts, tree_parts)",
         "explode(sequence(0, row_parts - 1)) AS row_part",
         "int(pmod(tree_id, tree_parts)) AS tree_part",
@@ -128,7 +131,7 @@ def cut_into_parts(
     return row_groups, tree_groups
 
 
-def walk_in_parts(
+def _walk_in_parts(
     row_groups: DataFrame, tree_groups: DataFrame, width: int, carried: Sequence[str], name: str
 ) -> DataFrame:
     """For the parts of :func:`cut_into_parts`, the prediction from each row's vector ``x``.
