@@ -1,12 +1,14 @@
 """Training into a new registry, and using the models on record."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from airtide.jobs import serving, training
+from airtide.models.pipeline import AqiForecaster, NoTrainRowsError
 from airtide.models.registry import PM25_BEST, Registry, stored_forest
 from airtide.operators import frames, series
-from airtide.reports import modelling
-from airtide.schema import KEY_TYPES, POLLUTANTS, doubles, empty
+from airtide.reports import explanations, modelling
+from airtide.schema import KEY, KEY_TYPES, POLLUTANTS, doubles, empty
 from airtide.session import new_work_folder, stage
 from airtide.sources.inputs import Inputs
 
@@ -16,6 +18,20 @@ def train_aqi_forecaster(spark: SparkSession, folder: str) -> DataFrame:
     return training.train_forecaster(Inputs(spark, folder).indexed_readings(), _new_registry(spark))
 
 
+def packaged_forecaster(spark: SparkSession, folder: str) -> DataFrame:
+    """Save preparation and forest as one Spark ML model; load it and apply it to raw inserts."""
+    inputs, path = Inputs(spark, folder), new_work_folder(spark, "model")
+    prepared = doubles(["aqi", "aqi_lag_1", "aqi_lag_24"])
+    columns = {**KEY_TYPES, **prepared, "split": "string", "pred_aqi": "double"}
+    try:
+        AqiForecaster(inputs.breakpoints()).fit(inputs.read("readings")).save(path)
+    except NoTrainRowsError:
+        return empty(spark, columns)
+    scored = PipelineModel.load(path).transform(inputs.read("readings"))
+    roles = frames.training_roles(inputs.indexed_readings()).where("role != 'warmup'")
+    return scored.join(roles.withColumnRenamed("role", "split"), [*KEY], "left").select(*columns)
+
+
 def train_location_forests(spark: SparkSession, folder: str) -> DataFrame:
     """Train and register a separate AQI forest per location; their test predictions."""
     readings = Inputs(spark, folder).indexed_readings()
@@ -64,6 +80,20 @@ def score_stored_forest(spark: SparkSession, folder: str) -> DataFrame:
     return serving.score(frame, stored_forest(*inputs.models()))
 
 
+def score_forest_in_jvm(spark: SparkSession, folder: str) -> DataFrame:
+    """The same predictions by built-in expressions alone, for executors without Python."""
+    inputs = Inputs(spark, folder)
+    frame = frames.serving_frame(inputs.indexed_readings())
+    return serving.score(frame, stored_forest(*inputs.models()), in_jvm=True)
+
+
+def forest_feature_contributions(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each feature moves each location's predictions by the newest stored forest."""
+    inputs = Inputs(spark, folder)
+    frame = frames.serving_frame(inputs.indexed_readings())
+    return explanations.feature_contributions(frame, stored_forest(*inputs.models()))
+
+
 def compare_stored_forests(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored forest scored on the current test rows, the most accurate marked."""
     inputs = Inputs(spark, folder)
