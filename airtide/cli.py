@@ -4,16 +4,19 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from functools import cached_property
 
 from pyspark.errors import AnalysisException
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from airtide.jobs import backfill, ingest, serving, training
+from airtide.jobs import backfill, ingest, landed, repair, serving, training
 from airtide.jobs.service import Service
 from airtide.models.forecast import DEFAULT_HORIZON, HORIZONS
 from airtide.models.forest import Forest
+from airtide.models.pipeline import AqiForecaster, NoTrainRowsError
+from airtide.models.portable import as_spark_model
 from airtide.models.registry import (
     FORECASTER,
     PM25_BEST,
@@ -22,21 +25,32 @@ from airtide.models.registry import (
     load_for_serving,
     stored_forest,
 )
-from airtide.models.training import ForestSettings
+from airtide.models.training import AQI_FOREST, PM25_FOREST, ForestSettings
+from airtide.operators.aqi import with_aqi, with_aqi_labels
 from airtide.operators.frames import serving_frame, serving_rows
 from airtide.operators.keys import newest_rows
 from airtide.operators.readings import indexed
 from airtide.plans.catalog import named_queries
 from airtide.reports.air_quality import DEFAULT_ROLLING_WINDOW, ROLLING_WINDOWS
+from airtide.reports.explanations import feature_contributions
 from airtide.reports.forecasts import latest_daily_view
 from airtide.session import build_session
+from airtide.sources.day_archive import DayArchive
 from airtide.sources.exports import export_parquet
 from airtide.sources.fallback import NoReadingsError
 from airtide.sources.feeds import LIVE, SAME_DAY
-from airtide.sources.history import read_lines
 from airtide.sources.inputs import Inputs
+from airtide.sources.landing import Landing
 from airtide.sources.store import Store
-from airtide.streaming import feeds, forecasts, readings
+from airtide.streaming import closing, feeds, forecasts, pairing, readings, repeats
+
+_MISTAKES = (
+    AnalysisException,
+    FileNotFoundError,
+    ModelNotFoundError,
+    NoReadingsError,
+    NoTrainRowsError,
+)
 
 
 class Run:
@@ -57,11 +71,9 @@ class Run:
     def registry(self) -> Registry:
         return Registry(self.spark, self.args.registry)
 
-    def csv_lines(self) -> DataFrame:
-        """The lines of ``--csv-files``, else those of the input table."""
-        if self.args.csv_files:
-            return ingest.in_load_order(read_lines(self.spark, self.args.csv_files), self.store)
-        return self.inputs.read("history_lines")
+    def hours(self, default: timedelta) -> timedelta:
+        """The span of ``--hours``, if that is given."""
+        return default if self.args.hours is None else timedelta(hours=self.args.hours)
 
     def readings(self) -> DataFrame:
         """Indexed readings from the feature table of ``--store``, else from the input table."""
@@ -78,7 +90,7 @@ class Run:
         """The table that the PM2.5 models are trained on."""
         return self.inputs.read("observations")
 
-    def settings(self, shape: ForestSettings = training.AQI_FOREST) -> ForestSettings:
+    def settings(self, shape: ForestSettings = AQI_FOREST) -> ForestSettings:
         """A forest's settings with ``--task-rows``."""
         return replace(shape, task_rows=self.args.task_rows)
 
@@ -113,6 +125,15 @@ _STREAMS = {
     "errors": lambda run, inputs, folder: forecasts.live_errors(
         inputs.stream("forecast_log"), inputs.stream("readings"), inputs.scale, folder
     ),
+    "pairing": lambda run, inputs, folder: pairing.pair_within(
+        *inputs.response_streams(), folder, run.hours(pairing.DEFAULT_WAIT)
+    ),
+    "closed-hours": lambda run, inputs, folder: closing.closed_hours(
+        inputs.stream("readings"), inputs.scale, folder, run.hours(closing.DEFAULT_DELAY)
+    ),
+    "first-inserts": lambda run, inputs, folder: repeats.append_first_inserts(
+        inputs.stream("readings"), folder, run.hours(repeats.DEFAULT_DISORDER)
+    ),
 }
 _TRAININGS = {
     "forecaster": lambda run: training.train_forecaster(
@@ -123,7 +144,7 @@ _TRAININGS = {
     ),
     "aqi-ridge": lambda run: training.train_aqi_ridge(run.readings(), run.registry),
     "pm25-best": lambda run: training.train_pm25_best(
-        run.observations(), run.registry, run.settings(training.PM25_FOREST)
+        run.observations(), run.registry, run.settings(PM25_FOREST)
     ),
     "pm25-ridge": lambda run: training.fit_pm25_ridge(run.observations(), run.registry),
 }
@@ -133,7 +154,15 @@ _OPTIONS = {
     "store": dict(help="root of the feature table, the CSV history and the quarantines"),
     "table": dict(default=Store.table_name, help="name of the feature table"),
     "table-version": dict(type=int, default=Store.table_version, help="its version"),
-    "csv-files": dict(help="folder of old CSV files, in subfolders named location_id=<id>"),
+    "csv-files": dict(help="folder of CSV files with a column or subfolder location_id"),
+    "landing": dict(help="folder of the providers' raw JSON files"),
+    "follow": dict(metavar="FOLDER", help="read only new files, keeping track of them here"),
+    "new-files": dict(action="store_true", help="read only response files that are new"),
+    "archive": dict(help="folder of the archive of readings by date"),
+    "days": dict(help="a date, or a Parquet table of location_id and reading_date"),
+    "package": dict(help="folder of a forecaster saved as a Spark ML pipeline"),
+    "jvm": dict(action="store_true", help="walk the trees without Python on the executors"),
+    "hours": dict(type=float, help="how long a stream with a watermark waits"),
     "batches": dict(type=int, default=1, help="number of separately published batches"),
     "feed": dict(choices=[LIVE, SAME_DAY], default=LIVE, help="which polls to ingest"),
     "registry": dict(help="folder of the model registry"),
@@ -191,10 +220,22 @@ def _plan_backfill(run: Run) -> None:
 
 @_command("load-csv", "store", f"csv-files {_TABLE}")
 def _load_csv(run: Run) -> None:
-    """Load old CSV files into the feature table and the CSV history."""
-    lines = run.csv_lines()
-    ingest.load_csv_files(lines, run.store)
-    ingest.adopt_csv_files(lines, run.store)
+    """Load CSV files, else the table of old lines, into the feature table and the CSV history."""
+    if run.args.csv_files:
+        ingest.import_csv_files(run.args.csv_files, run.store).groupBy("status").count().show()
+    else:
+        ingest.load_csv_files(run.inputs.read("history_lines"), run.store)
+        ingest.adopt_csv_files(run.inputs.read("history_lines"), run.store)
+
+
+@_command("load-json", "landing store", f"follow every {_TABLE}")
+def _load_json(run: Run) -> None:
+    """Build the feature table from the providers' raw files, at once or as they land."""
+    landing = Landing(run.spark, run.args.landing)
+    if run.args.follow:
+        feeds.follow_landing(landing, run.store, run.args.follow).run(run.args.every)
+    else:
+        landed.ingest_landed_files(landing, run.store)
 
 
 @_command("load-readings", "store", f"batches {_TABLE}")
@@ -210,10 +251,38 @@ def _load_models(run: Run) -> None:
     run.registry.adopt(*run.inputs.models())
 
 
-@_command("ingest", "store", f"feed {_TABLE}")
+@_command("ingest", "store", f"feed new-files {_TABLE}")
 def _ingest(run: Run) -> None:
     """Store the current hour of every poll that has landed since the last run."""
-    ingest.ingest_new_polls(*run.inputs.responses(), run.store, feed=run.args.feed)
+    if run.args.new_files:
+        streams = run.inputs.response_streams()
+        feeds.follow_polls(*streams, run.store, datetime.now(), run.args.feed).run()
+    else:
+        ingest.ingest_new_polls(*run.inputs.responses(), run.store, feed=run.args.feed)
+
+
+@_command("repair", "store output", _TABLE)
+def _repair(run: Run) -> None:
+    """Fill missed hours from responses and the CSV history; export the dates still to fetch."""
+    csv_rows = run.store.history.read().drop("fetch_id")
+    repair.repair_gaps(run.store, *run.inputs.responses(), csv_rows, run.args.output)
+
+
+@_command("archive", "archive", f"store {_TABLE}")
+def _archive(run: Run) -> None:
+    """Write all current readings to an archive with a folder per date."""
+    DayArchive(run.spark, run.args.archive).write(run.readings())
+
+
+@_command("look-up", "archive days output")
+def _look_up(run: Run) -> None:
+    """Export the archived readings of some days with their index, opening no other day."""
+    archive, days = DayArchive(run.spark, run.args.archive), run.args.days
+    try:
+        rows = archive.on(date.fromisoformat(days))
+    except ValueError:
+        rows = archive.look_up(run.spark.read.parquet(days))
+    export_parquet(with_aqi_labels(with_aqi(rows, run.inputs.scale)), run.args.output)
 
 
 @_command("quarantine", "store", _TABLE)
@@ -258,10 +327,38 @@ def _forecast_per_location(run: Run) -> None:
     serving.publish_location_forecasts(rows, run.registry, run.args.output, run.args.horizon)
 
 
-@_command("score", "output", f"store {_TABLE} {_MODEL}")
+@_command("score", "output", f"jvm store {_TABLE} {_MODEL}")
 def _score(run: Run) -> None:
     """Export a forest's prediction for every serving row as Parquet."""
-    export_parquet(serving.score(serving_frame(run.readings()), run.forest()), run.args.output)
+    scored = serving.score(serving_frame(run.readings()), run.forest(), run.args.jvm)
+    export_parquet(scored, run.args.output)
+
+
+@_command("explain", "output", f"store {_TABLE} {_MODEL}")
+def _explain(run: Run) -> None:
+    """Export how far each feature moves each location's predictions, as Parquet."""
+    report = feature_contributions(serving_frame(run.readings()), run.forest())
+    export_parquet(report, run.args.output)
+
+
+@_command("package", "package", "task-rows")
+def _package(run: Run) -> None:
+    """Train the forecaster and save it, preparation included, as one Spark ML model."""
+    forecaster = AqiForecaster(run.inputs.breakpoints(), task_rows=run.args.task_rows)
+    forecaster.fit(run.inputs.read("readings")).save(run.args.package)
+
+
+@_command("score-package", "package output")
+def _score_package(run: Run) -> None:
+    """Apply a saved Spark ML model to the raw inserts, and export its rows as Parquet."""
+    model = PipelineModel.load(run.args.package)
+    export_parquet(model.transform(run.inputs.read("readings")), run.args.output)
+
+
+@_command("export-model", "output", _MODEL)
+def _export_model(run: Run) -> None:
+    """Save a forest as Spark ML's own model, for jobs that lack this library."""
+    as_spark_model(run.forest()).save(run.args.output)
 
 
 @_command("score-pm25", "registry output", "model-version")
@@ -298,25 +395,29 @@ def _cold_start(run: Run) -> None:
     service.cold_start(*run.inputs.responses(), args.model_copy, args.output, args.horizon)
 
 
-@_command("service", "store registry", f"now task-rows {_TABLE}")
+@_command("service", "store registry", f"now new-files task-rows {_TABLE}")
 def _service(run: Run) -> None:
     """Do the hourly ingest and twelve-hourly retraining that are due."""
     service = Service(run.store, run.registry, run.inputs.scale, run.settings())
-    if run.args.now:
+    if run.args.new_files:
+        service.run_on_new_files(*run.inputs.response_streams(), run.args.now or datetime.now())
+    elif run.args.now:
         service.run(*run.inputs.responses(), run.args.now)
     else:
         service.catch_up(*run.inputs.responses())
 
 
-@_command("stream", "job output", f"every files-per-batch horizon {_MODEL}")
+@_command("stream", "job output", f"every files-per-batch horizon hours {_MODEL}")
 def _stream(run: Run) -> None:
     """Run a streaming job until it has caught up, or for good."""
     inputs = replace(run.inputs, files_per_batch=run.args.files_per_batch)
-    job = _STREAMS[run.args.job](run, inputs, run.args.output)
-    if run.args.every:
-        job.start(processingTime=run.args.every).awaitTermination()
-    else:
-        job.catch_up()
+    _STREAMS[run.args.job](run, inputs, run.args.output).run(run.args.every)
+
+
+@_command("release", "now output", "hours")
+def _release(run: Run) -> None:
+    """Run the pairing stream, and end the waits that are over even if a provider is silent."""
+    _STREAMS["pairing"](run, run.inputs, run.args.output).advance_clock(run.args.now)
 
 
 @_command("list-files", "store", _TABLE)
@@ -342,5 +443,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("airtide").setLevel(logging.INFO)
     try:
         args.action(Run(build_session(), args))
-    except (AnalysisException, FileNotFoundError, ModelNotFoundError, NoReadingsError) as error:
+    except _MISTAKES as error:
         _parser.exit(1, f"airtide: {error}\n")

@@ -24,6 +24,9 @@ def test_from_landed_data_to_a_dashboard(spark, run, tmp_path):
     run("load-models --registry {0}/models")
     run(f"train --kind aqi-ridge {places} --registry {{0}}/models")
     run(f"score {places} --registry {{0}}/models --output {{0}}/scores")
+    run(f"score --jvm {places} --registry {{0}}/models --output {{0}}/scores")
+    run(f"explain {places} --registry {{0}}/models --output {{0}}/explained")
+    run("export-model --registry {0}/models --output {0}/exported")
     serve = f"{places} --registry {{0}}/models --model-version 1 --horizon 24"
     run(f"forecast {serve} --output {{0}}/forecast")
     run(f"dashboard {serve} --rolling-window 3 --rows 100 --output {{0}}/dashboard")
@@ -41,6 +44,12 @@ def test_from_landed_data_to_a_dashboard(spark, run, tmp_path):
     [
         "plan-backfill --output {0}",
         "ingest --feed same_day --store {0}",
+        "ingest --new-files --store {0}",
+        "service --new-files --store {0}/store --registry {0}/models",
+        "repair --store {0}/store --output {0}/out",
+        "archive --archive {0}",
+        "release --output {0} --now 2025-03-09T02:00 --hours 0.5",
+        *(f"stream --output {{0}} --hours 2 --job {j}" for j in ("closed-hours", "first-inserts")),
         "list-files --store {0}",
         "quarantine --store {0}",
         "daily-view --output {0}",
