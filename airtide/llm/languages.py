@@ -10,8 +10,8 @@ N-grams are taken within lower-cased runs of letters, with a mark for the run's
 
 import sys
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cache, partial
+from dataclasses import dataclass, replace
+from functools import cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtide.llm.batches import offsets_of, prepare_workers, run_starts, scramble, slices
+from airtide.llm.documents import scratch_name
+from airtide.operators.keys import first_row, lookup_join
 from airtide.session import stage
 
 UNDETERMINED = "und"
-# With the slots of a filter, this bounds the model that is collected and broadcast.
-MAX_LANGUAGES = 256
+# With the slots of a filter, this bounds what is collected and broadcast at a time.
+GROUP_LANGUAGES = 256
 
 _BATCH_BYTES = 1 << 20
 _BLOCK_CHARS = 1 << 17
@@ -48,16 +50,43 @@ class FilterShape:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The filters of some ``languages``.
+    """The filters of a group of ``languages``, and the stored ``rest`` if there are more.
 
     Each row of ``planes`` holds eight of them, as one byte per slot. ``chance`` is the share of
-    unknown n-grams that each language's filter accepts.
+    unknown n-grams that each language's filter accepts, and ``usual`` the share that it can be
+    expected to hold of a new text in its language.
     """
 
     shape: FilterShape
     languages: tuple[str, ...]
     planes: np.ndarray
     chance: np.ndarray
+    usual: np.ndarray
+    rest: DataFrame | None = None
+
+    @classmethod
+    def of(cls, shape: FilterShape, filters: DataFrame) -> "LanguageModel":
+        """Slice the stored filters of the languages with most training text."""
+        ranked = filters.orderBy(F.desc("size"), "lang").select("lang", "usual")
+        leading = ranked.take(GROUP_LANGUAGES + 1)
+        usual = dict(leading[:GROUP_LANGUAGES])
+        languages, in_group = tuple(usual), F.col("lang").isin(*usual)
+        planes = np.zeros((-(-len(languages) // 8), 1 << shape.slot_bits), np.uint8)
+        chance = np.zeros(len(languages))
+        for language, packed in filters.where(in_group).select("lang", "bits").collect():
+            number, bits = languages.index(language), np.unpackbits(np.frombuffer(packed, np.uint8))
+            planes[number // 8] |= bits << 7 - number % 8
+            chance[number] = bits.mean() ** shape.probes
+        rest = filters.where(~in_group) if len(leading) > len(languages) else None
+        return cls(shape, languages, planes, chance, np.array([*usual.values()]), rest)
+
+    def groups(self) -> Iterator["LanguageModel"]:
+        """This group and, loaded one at a time, those of the rest."""
+        group = self
+        while group.rest is not None:
+            yield replace(group, rest=None)
+            group = self.of(self.shape, group.rest)
+        yield group
 
     def shares(self, texts: pa.Array) -> np.ndarray:
         """Per text and language, the corrected share of its n-grams held; NaN without letters."""
@@ -76,7 +105,7 @@ class LanguageModel:
         return (seen - self.chance) / np.maximum(1 - self.chance, 1e-9)
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        """Per text, its ``lang_pred`` and ``score``."""
+        """Per text, its ``lang_pred`` within the group, its ``score`` and the ``usual`` one."""
         choice, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         for rows in slices(texts, _BATCH_BYTES) if self.languages else ():
             shares = self.shares(texts[rows])
@@ -84,7 +113,8 @@ class LanguageModel:
             choice[rows][lettered] = shares[lettered].argmax(axis=1)
             score[rows][lettered] = shares[lettered].max(axis=1).clip(0, 1)
         names = pa.array([*self.languages, UNDETERMINED]).take(choice)
-        return pa.StructArray.from_arrays([names, pa.array(score)], ["lang_pred", "score"])
+        usual = np.append(self.usual, 1.0)[choice]
+        return pa.StructArray.from_arrays([names, score, usual], ["lang_pred", "score", "usual"])
 
 
 def learn_languages(
@@ -98,7 +128,9 @@ def learn_languages(
     A language holds an n-gram that makes up at least ``min_share`` of its n-grams, and at least
     ``min_ratio`` of the share it has where it is commonest. This keeps quotations and wrong labels
     from putting every n-gram into every filter as the corpus grows, and bounds a language's
-    n-grams. Rows whose text has no letter teach nothing.
+    n-grams. Its usual score is found by leaving one out: it is the share of its n-grams that would
+    still be held had they been seen once less. There may be any number of languages. Rows whose
+    text has no letter teach nothing, repeated rows count each time, and no rows give no languages.
     """
     prepare_workers(labelled.sparkSession)
     counts = stage(
@@ -108,70 +140,83 @@ def learn_languages(
         .groupBy("lang", "gram")
         .agg(F.sum("count").alias("count"))
     )
-    sizes = counts.groupBy("lang").agg(F.sum("count").alias("size"))
-    sizes = dict(sizes.orderBy(F.desc("size"), "lang").limit(MAX_LANGUAGES + 1).collect())
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
+    sizes = stage(counts.groupBy("lang").agg(F.sum("count").alias("size")))
 
     def fill(grams: pa.Table) -> pa.Table:
         bits = np.zeros(1 << shape.slot_bits, bool)
         for slots in shape.slots(grams["gram"].to_numpy().view(np.uint32)):
             bits[slots] = True
-        return pa.table({"lang": grams["lang"][:1], "bits": [np.packbits(bits).tobytes()]})
+        seen, size = grams["count"].to_numpy(), grams["size"][0].as_py()
+        usual = seen[seen - 1 >= max(min_share * size, 1)].sum() / size
+        filled = {"size": [size], "usual": [usual], "bits": [np.packbits(bits).tobytes()]}
+        return pa.table({"lang": grams["lang"][:1], **filled})
 
-    size_of = F.create_map(*(F.lit(part) for pair in sizes.items() for part in pair))
-    share = F.col("count") / size_of.cast("map<string, long>")[F.col("lang")]
     filters = (
-        counts.withColumn("share", share)
+        lookup_join(counts, sizes, ["lang"], "gram")
+        .withColumn("share", F.col("count") / F.col("size"))
         .where(F.col("share") >= min_share)
         .withColumn("top_share", F.expr("max(share) OVER (PARTITION BY gram)"))
         .where(F.col("share") >= min_ratio * F.col("top_share"))
-        .select("lang", "gram")
+        .select("lang", "gram", "count", "size")
         .groupBy("lang")
-        .applyInArrow(fill, "lang string, bits binary")
+        .applyInArrow(fill, "lang string, size long, usual double, bits binary")
     )
-    languages = tuple(sizes)
-    planes = np.zeros((-(-len(languages) // 8), 1 << shape.slot_bits), np.uint8)
-    chance = np.zeros(len(languages))
-    for language, packed in filters.collect():
-        number, bits = languages.index(language), np.unpackbits(np.frombuffer(packed, np.uint8))
-        planes[number // 8] |= bits << 7 - number % 8
-        chance[number] = bits.mean() ** shape.probes
-    return LanguageModel(shape, languages, planes, chance)
+    return LanguageModel.of(shape, stage(filters, large_rows=True))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with the ``lang_pred`` of each whole ``text`` and its ``score`` from 0 to 1.
 
     The score is the corrected share of the text's n-grams that the language holds. A tie goes to
-    the language with more training text. A text that is null or has no letter is ``und`` with score
-    0, and so is every text if the model learned nothing. Rows are judged one by one, without a
-    shuffle; columns named like the two results are replaced.
+    the language with more training text, then to the first by name. A text that is null or has no
+    letter is ``und`` with score 0, and so is every text if the model learned nothing. Rows of any
+    length are judged one by one, so repeated rows stay repeated and no rows give none. Columns
+    named like the two results are replaced.
     """
-    verdict = _verdict(docs, model)
-    return docs.withColumns({"lang_pred": verdict.lang_pred, "score": verdict.score})
+    name = scratch_name()
+    results = {field: F.col(name)[field] for field in ("lang_pred", "score")}
+    return _with_verdict(docs, model, name).withColumns(results).drop(name)
 
 
-def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
-    """The rows of ``docs``, unchanged, that score at least ``min_score`` in a learned language.
+def drop_unidentified(docs: DataFrame, model: LanguageModel, min_fit: float = 0.4) -> DataFrame:
+    """The rows of ``docs``, unchanged, that reach ``min_fit`` times their language's usual score.
 
-    A model that learned nothing has no grounds to reject a text that has a letter.
+    Scores in a large alphabet are low, and vary with the size of the corpus; the usual score varies
+    with them. A model that learned nothing has no grounds to reject a text that has a letter.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    verdict = _verdict(docs, model)
-    return docs.where((verdict.lang_pred != UNDETERMINED) & (verdict.score >= min_score))
+    name = scratch_name()
+    fits = F.expr(f"{name}.score > 0 AND {name}.score >= {min_fit} * {name}.usual")
+    return _with_verdict(docs, model, name).where(fits).drop(name)
 
 
-def _verdict(docs: DataFrame, model: LanguageModel) -> Column:
+def _with_verdict(docs: DataFrame, model: LanguageModel, name: str) -> DataFrame:
+    """One group of languages needs no shuffle. More take a pass each, and the best one wins."""
     prepare_workers(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    text = F.col("text").cast("string")
 
-    @F.arrow_udf("lang_pred string, score double")
-    def predict(texts: pa.Array) -> pa.Array:
-        return shared.value.predict(texts)
+    def verdict_by(group: LanguageModel) -> Column:
+        shared = docs.sparkSession.sparkContext.broadcast(group)
 
-    return predict(F.col("text").cast("string"))
+        @F.arrow_udf("lang_pred string, score double, usual double")
+        def predict(texts: pa.Array) -> pa.Array:
+            return shared.value.predict(texts)
+
+        return predict(text).alias(name)
+
+    if model.rest is None:
+        return docs.select("*", verdict_by(model))
+    key, spread = scratch_name(), scratch_name()
+    keyed = docs.withColumn(key, F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256)))
+    passes = (
+        stage(keyed.select(key, F.lit(number).alias("group"), verdict_by(group)))
+        for number, group in enumerate(model.groups())
+    )
+    order = [F.desc(f"{name}.score"), F.asc("group")]
+    best = stage(first_row(reduce(DataFrame.union, passes), [key], order).drop("group"))
+    spread_out = keyed.withColumn(spread, F.spark_partition_id())
+    return lookup_join(spread_out, best, [key], spread).drop(key, spread)
 
 
 def _count_ngrams(max_order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

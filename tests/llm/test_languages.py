@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -58,6 +60,49 @@ def test_chance_matches_of_crowded_filters_are_taken_out(labelled):
     assert crowded.chance.min() > 0.3 and np.abs(shares).max() < 0.05
 
 
+def plain_ngrams(text):
+    runs = [f" {run} " for run in re.findall(r"[^\W\d_]+", text.lower())]
+    grams = (run[i : i + n] for run in runs for n in range(1, 5) for i in range(len(run) - n + 1))
+    return [gram for gram in grams if gram != " "]
+
+
+def test_the_filters_answer_like_exact_sets_of_ngrams(labelled):
+    model, known = learn_languages(labelled, min_share=0, min_ratio=0), {}
+    for lang, text in labelled.dropna().collect():
+        known.setdefault(lang, set()).update(plain_ngrams(text))
+    texts = [prose(77, 60, letters).title().replace(" ", ", 1") for letters in ALPHABETS.values()]
+    wanted = [
+        [np.mean([gram in known[lang] for gram in plain_ngrams(text)]) for lang in model.languages]
+        for text in texts
+    ]
+    np.testing.assert_allclose(model.shares(pa.array(texts)), wanted, atol=2e-3)
+
+
+@pytest.mark.parametrize("size", [100, 6_000])
+def test_texts_in_a_large_alphabet_are_kept_at_any_size_of_corpus(spark, size):
+    weights = np.arange(1, 5_001) ** -0.7
+    points = np.random.default_rng(0).choice(5_000, (size, 1_000), p=weights / weights.sum())
+    texts = (points.astype(np.uint32) + 0x4E00).view("U1000").ravel().tolist()
+    model = learn_languages(frame(spark, enumerate(texts)).withColumn("lang", F.lit("made up")))
+    foreign = prose(1, 200, "".join(map(chr, range(0x430, 0x450))))
+    kept = drop_unidentified(frame(spark, enumerate([*texts[:100], foreign])), model)
+    assert sorted(row.doc_id for row in kept.collect()) == [*range(100)]
+
+
+def test_hundreds_of_languages_and_ties_within_and_between_their_groups(spark):
+    scripts = np.arange(0x4E00, 0x4E00 + 9 * 300, dtype=np.uint32).view("U9").tolist()
+    rows = [(f"l{k:03d}", prose(0, 60, letters)) for k, letters in enumerate(scripts)]
+    twins = [("l000 twin", rows[0][1]), ("twin", rows[1][1]), *[("twofold", rows[299][1])] * 2]
+    labelled = spark.createDataFrame(rows + twins, "lang string, text string")
+    model = learn_languages(labelled, FilterShape(slot_bits=16))
+    docs = with_clashes(spark.createDataFrame([*rows, ("und", None)] * 2, labelled.schema))
+    found = identify_languages(docs, model).select("lang", "lang_pred").collect()
+    assert len(found) == 602
+    assert [pair for pair in found if pair[0] != pair[1]] == [("l299", "twofold")] * 2
+    kept = drop_unidentified(docs, model)
+    assert kept.columns == docs.columns and kept.count() == 600
+
+
 def test_odd_rows(spark, model):
     docs = with_clashes(frame(spark, odd_rows(prose(9, 40, ALPHABETS["l2"]))))
     docs = docs.withColumn("score", F.lit("old"))
