@@ -1,5 +1,8 @@
 """The wordings from which licence families are learned and by which findings are confirmed."""
 
+# The family of notices that grant nothing. Many licence texts open with such a line.
+RESERVED = "proprietary"
+
 # How a short notice leads up to the name of a licence.
 LEAD_INS = (
     "Licensed under",
@@ -28,13 +31,19 @@ NAMES = {
     "CC-BY-ND": ("CC BY-ND", "a Creative Commons Attribution-NoDerivatives"),
     "CC-BY-SA": ("CC BY-SA", "a Creative Commons Attribution-ShareAlike"),
     "GPL": ("the GNU General Public License", "the GNU GPL", "the GPLv2", "the GPLv3"),
-    "LGPL": ("the GNU Lesser General Public License", "the GNU LGPL", "the LGPLv3"),
+    "LGPL": (
+        "the GNU Lesser General Public License",
+        "the GNU Library General Public License",
+        "the GNU LGPL",
+        "the LGPLv3",
+    ),
     "MIT": ("the MIT License", "the MIT Licence", "the Expat License"),
     "MPL": ("the Mozilla Public License", "the MPL"),
     "public-domain": ("CC0", "the Unlicense"),
 }
 
-# Each family's SPDX identifiers.
+# Each family's SPDX identifiers, and the titles that they stand under.
+TITLES = ("SPDX-License-Identifier:", "License:")
 IDENTIFIERS = {
     "AGPL": ("AGPL-3.0",),
     "Apache": ("Apache-2.0",),
@@ -58,7 +67,9 @@ _GNU_HEADER = (
 SENTENCES = {
     "AGPL": (_GNU_HEADER.format("Affero "),),
     "Apache": (
-        "you may not use this file except in compliance with the License",
+        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file"
+        " except in compliance with the License",
+        "licenses this file to you under the Apache License",
         "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ),
     "BSD": (
@@ -66,13 +77,22 @@ SENTENCES = {
         "Redistributions of source code must retain the above copyright notice",
     ),
     "GPL": (_GNU_HEADER.format(""),),
-    "LGPL": (_GNU_HEADER.format("Lesser "),),
+    "LGPL": (
+        _GNU_HEADER.format("Lesser "),
+        _GNU_HEADER.format("Library "),
+        "This version of the GNU Lesser General Public License incorporates the terms and"
+        " conditions of version 3 of the GNU General Public License",
+    ),
     "MIT": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy",
         "The above copyright notice and this permission notice shall be included in all",
     ),
-    "MPL": ("This Source Code Form is subject to the terms of the Mozilla Public License",),
-    "proprietary": (
+    "MPL": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License",
+        "The contents of this file are subject to the Mozilla Public License Version 1.1 (the"
+        " License); you may not use this file except in compliance with the License",
+    ),
+    RESERVED: (
         "All rights reserved",
         "Unauthorized copying of this file is strictly prohibited",
         "No part of this publication may be reproduced without permission",
@@ -80,6 +100,7 @@ SENTENCES = {
     "public-domain": (
         "This is free and unencumbered software released into the public domain",
         "This work is dedicated to the public domain",
+        "CC0 1.0 Universal",
     ),
 }
 
@@ -114,7 +135,7 @@ def templates() -> dict[str, list[str]]:
     return {
         family: [
             *(f"{lead_in} {name}" for lead_in in LEAD_INS for name in NAMES.get(family, ())),
-            *(f"SPDX-License-Identifier: {name}" for name in IDENTIFIERS.get(family, ())),
+            *(f"{title} {name}" for title in TITLES for name in IDENTIFIERS.get(family, ())),
             *SENTENCES.get(family, ()),
         ]
         for family in sorted({*NAMES, *SENTENCES})

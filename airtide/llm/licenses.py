@@ -2,12 +2,13 @@
 
 A multinomial logistic regression on sparse word unigrams and bigrams names a paragraph's licence
 family, or ``unknown``. It learns the families from varied wordings of templates, and ``unknown``
-from the corpus's own prose and from decoys. Examples held out from the fit calibrate its
-probabilities. A finding is *confirmed* if the paragraph also holds nearly all the bigrams of one of
-the family's templates.
+from the corpus's own prose and from decoys. Wordings held out from a first fit calibrate its
+probabilities. A finding is *confirmed* if a stretch of the paragraph also holds nearly all the
+bigrams of one of the family's templates, and is not negated.
 
-A paragraph is a line, or one of the overlapping pieces of a very long line. Words are runs of
-digits, ASCII letters and characters outside ASCII.
+A paragraph is a line together with those that it is wrapped into, or one of the overlapping pieces
+of a very long one. Words are runs of digits, ASCII letters and characters outside ASCII, so comment
+marks play no part.
 """
 
 import random
@@ -15,13 +16,14 @@ import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise, product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import SparseVector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtide.llm import license_templates
@@ -35,6 +37,7 @@ from airtide.llm.batches import (
     to_binaries,
 )
 from airtide.llm.documents import texts_of
+from airtide.session import side_by_side
 
 UNKNOWN = "unknown"
 
@@ -44,9 +47,19 @@ _WORD = re.compile(r"[a-z0-9\x80-\U0010FFFF]+")
 _FOLDED = np.frombuffer(re.sub(rb"[^a-z0-9\x80-\xff]", b" ", bytes(range(256)).lower()), np.uint8)
 # Paragraphs that might be notices are no examples of ordinary prose.
 _CUES = r"(?i)licen[cs]|copyright|rights|permission|public domain|redistribut|prohibited|\bcc\b|gpl"
+# Calibration assumes so many ordinary paragraphs for each that is worded like a notice.
+_PROSE_PER_WORDING = 10
 # The classifier sees no more text at once than it was taught on. No template exceeds the overlap.
 _PARAGRAPH_CHARS = 2_000
 _OVERLAP_CHARS = 400
+# A line of this length runs on into the next, unless it ends a sentence or either has no word.
+_WRAPPED_CHARS = range(20, 161)
+_SENTENCE_END = r"[.!?][^\pL\pN]*$"
+_DENIALS = frozenset(["not", "never", "nor", "neither", "cannot", "t", "longer"])
+_GAP = r"[^\w.!?;:]+"
+_DENIED_BEFORE = re.compile(rf"\b({'|'.join(_DENIALS)})({_GAP}(be|been|yet|\w+ly))*{_GAP}\Z")
+# Words that may be added within a template.
+_SPARE_WORDS = 3
 _FINDING = pa.struct(
     {
         "start": pa.int64(),
@@ -54,12 +67,13 @@ _FINDING = pa.struct(
         "probability": pa.float64(),
         "family": pa.string(),
         "similarity": pa.float64(),
+        "matched": pa.int64(),
         "confirmed": pa.bool_(),
     }
 )
 _FINDINGS = (
     "array<struct<start: long, stop: long, probability: double, family: string,"
-    " similarity: double, confirmed: boolean>>"
+    " similarity: double, matched: long, confirmed: boolean>>"
 )
 
 
@@ -98,6 +112,16 @@ class Vocabulary:
         return np.divmod(cells[run_starts(cells)], len(self))
 
 
+class Match(NamedTuple):
+    """Characters that hold so many ``matched`` bigrams of a template, that being this share."""
+
+    similarity: float = 0.0
+    matched: int = 0
+    start: int = 0
+    stop: int = 0
+    denied: bool = False
+
+
 @dataclass(frozen=True)
 class LicenseModel:
     """``weights`` per feature and class and ``biases`` per class; class 0 is unknown."""
@@ -120,23 +144,39 @@ class LicenseModel:
         """Per paragraph, the probability of each class."""
         return _softmax(self.logits(paragraphs))
 
-    def similarity(self, paragraph: str, family: str) -> float:
-        """The largest share of the bigrams of a template of the family that a paragraph holds."""
-        held = _bigrams(paragraph)
-        return max(len(one & held) / max(len(one), 1) for one in self.templates[family])
-
-    def calibrated(self, paragraphs: pa.Array, labels: np.ndarray) -> "LicenseModel":
-        """The model with the temperature and odds of unknown that best fit held-out examples."""
+    def compare(self, paragraph: str, family: str, min_similarity: float) -> tuple[Match, bool]:
+        """The family's longest confirmed match, else its most similar; and if it is confirmed."""
+        lowered = paragraph.encode().lower().decode()
+        words = list(_WORD.finditer(lowered))
+        pairs = list(pairwise(word[0] for word in words))
+        matches = [_match(template, words, pairs) for template in self.templates[family]]
+        close = [match for match in matches if match.matched and match.similarity >= min_similarity]
+        denied = [match for match in close if match.denied]
+        sound = [a for a in close if all(a.stop <= b.start or b.stop <= a.start for b in denied)]
+        if not sound:
+            return max(matches), False
+        return max(sound, key=lambda match: (match.matched, match.similarity)), True
+
+    def calibration(
+        self, paragraphs: pa.Array, labels: np.ndarray, weights: np.ndarray
+    ) -> tuple[float, float]:
+        """The scale of the logits and shift of that of unknown which best fit unseen examples."""
         logits, unknown = self.logits(paragraphs), np.arange(len(self.classes)) == 0
+        # Like Platt's, the targets stop short of certainty by what so many examples cannot show.
+        doubt = 1 / (np.bincount(labels)[labels, None] + 2)
+        is_right = np.arange(len(self.classes)) == labels[:, None]
+        targets = np.where(is_right, 1 - doubt, doubt / (len(self.classes) - 1))
 
         def loss(setting: tuple[float, float]) -> float:
             chances = _softmax(setting[0] * logits + setting[1] * unknown)
-            return -np.log(chances[np.arange(len(labels)), labels] + 1e-12).mean()
+            return -weights @ (targets * np.log(chances + 1e-300)).sum(axis=1)
 
-        scale, shift = min(product(np.geomspace(0.25, 4, 17), np.linspace(-3, 3, 13)), key=loss)
-        return replace(
-            self, weights=scale * self.weights, biases=scale * self.biases + shift * unknown
-        )
+        return min(product(np.geomspace(0.25, 4, 17), np.linspace(-3, 3, 13)), key=loss)
+
+    def rescaled(self, scale: float, shift: float) -> "LicenseModel":
+        """The model under a :meth:`calibration`."""
+        biases = scale * self.biases + shift * (np.arange(len(self.classes)) == 0)
+        return replace(self, weights=scale * self.weights, biases=biases)
 
 
 def learn_licenses(
@@ -149,39 +189,46 @@ def learn_licenses(
     """Fit the classifier on ``templates`` by family, by default the built-in ones.
 
     At most ``max_prose_examples`` random paragraphs of ``docs`` show it what is no notice, and
-    serve as surroundings for the notices. Without any, the decoys alone do. A fifth of all examples
-    is held out for calibration.
+    serve as surroundings for the notices. Without any, the decoys alone do. A first fit leaves out
+    a fifth of the prose and of each class's wordings, with all their variants, and is calibrated on
+    those. The model is then fitted on everything, under that calibration.
     """
     templates, decoys = templates or license_templates.templates(), license_templates.decoys()
     prose, chance = _ordinary_paragraphs(docs, max_prose_examples, seed), random.Random(seed)
-    examples = [(paragraph, 0) for paragraph in ["", *prose]]
+    examples = [(paragraph, 0, number) for number, paragraph in enumerate(["", *prose])]
     for label, wordings in enumerate([decoys, *templates.values()]):
-        count = max(examples_per_family * (1 if label else 3), len(wordings))
-        examples += [
-            (_vary(wordings[i % len(wordings)], prose, chance), label) for i in range(count)
-        ]
-    chance.shuffle(examples)
-    paragraphs = pa.array([text for text, _ in examples])
-    labels = np.array([label for _, label in examples])
-    fitted = len(examples) * 4 // 5
-
+        wordings = chance.sample(wordings, len(wordings))
+        for i in range(max(examples_per_family * (1 if label else 3), len(wordings))):
+            number = i % len(wordings)
+            examples.append((_vary(wordings[number], prose, chance), label, number))
+    texts, labels, numbers = zip(*examples)
+    paragraphs, labels, held_out = pa.array(texts), np.array(labels), np.array(numbers) % 5 == 4
     vocabulary = Vocabulary.of([*decoys, *(one for family in templates.values() for one in family)])
-    owners, features = vocabulary.features(paragraphs[:fitted])
-    rows = [
-        (float(label), SparseVector(len(vocabulary), present, np.ones(len(present))))
-        for label, present in zip(labels, np.split(features, owners.searchsorted(range(1, fitted))))
-    ]
-    regression = LogisticRegression(
-        family="multinomial", regParam=1e-4, standardization=False, maxIter=30
-    ).fit(docs.sparkSession.createDataFrame(rows, ["label", "features"]).coalesce(1))
-    model = LicenseModel(
-        (UNKNOWN, *templates),
-        vocabulary,
-        np.ascontiguousarray(regression.coefficientMatrix.toArray().T),
-        regression.interceptVector.toArray(),
-        {family: [_bigrams(one) for one in wordings] for family, wordings in templates.items()},
+    bigrams = {family: list(map(_bigrams, wordings)) for family, wordings in templates.items()}
+
+    def fit(paragraphs: pa.Array, labels: np.ndarray) -> LicenseModel:
+        owners, features = vocabulary.features(paragraphs)
+        each = np.split(features, owners.searchsorted(range(1, len(labels))))
+        rows = [
+            (float(label), SparseVector(len(vocabulary), present, np.ones(len(present))))
+            for label, present in zip(labels, each)
+        ]
+        regression = LogisticRegression(
+            family="multinomial", regParam=1e-4, standardization=False, maxIter=30
+        ).fit(docs.sparkSession.createDataFrame(rows, ["label", "features"]).coalesce(1))
+        weights = np.ascontiguousarray(regression.coefficientMatrix.toArray().T)
+        biases = regression.interceptVector.toArray()
+        return LicenseModel((UNKNOWN, *templates), vocabulary, weights, biases, bigrams)
+
+    trial, model = side_by_side(
+        docs.sparkSession,
+        lambda: fit(paragraphs.filter(~held_out), labels[~held_out]),
+        lambda: fit(paragraphs, labels),
     )
-    return model.calibrated(paragraphs[fitted:], labels[fitted:])
+    weights, plain = np.ones(len(labels)), len(prose) + 1
+    weights[:plain] = _PROSE_PER_WORDING * (len(labels) - plain) / plain
+    unseen = paragraphs.filter(held_out), labels[held_out], weights[held_out]
+    return model.rescaled(*trial.calibration(*unseen))
 
 
 def scan_licenses(
@@ -191,19 +238,24 @@ def scan_licenses(
 
     A finding is a paragraph whose likeliest class is a family, with at least ``min_probability``; a
     tie with unknown is unknown. It has the paragraph's ``start`` and ``stop`` in characters, its
-    ``family``, ``probability`` and ``similarity``, and is ``confirmed`` from ``min_similarity`` on.
-    Null and empty texts have no findings. Rows are scanned one by one, repeated or not, without a
-    shuffle, and columns besides ``doc_id`` and ``text`` are ignored.
+    ``family`` and ``probability``, and the ``similarity`` and number of bigrams ``matched`` of a
+    template. It is ``confirmed`` from ``min_similarity`` on, unless that stretch is negated. The
+    rest of the paragraph is then judged anew, and may confirm further families.
+
+    Null and empty texts have no findings. Rows of any length are scanned whole and one by one,
+    without a shuffle, so repeated rows stay repeated and no rows give none. Columns besides
+    ``doc_id`` and ``text`` are ignored.
     """
     prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    limits = min_probability, min_similarity
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches, _BATCH_BYTES):
             findings = [[] for _ in range(len(batch))]
-            for row, *finding, similarity in _notices(shared.value, batch["text"], min_probability):
-                findings[row].append((*finding, similarity, similarity >= min_similarity))
-            findings = pa.array(findings, pa.list_(_FINDING))
+            for row, *finding in _notices(shared.value, batch["text"], *limits):
+                findings[row].append(tuple(finding))
+            findings = pa.array(list(map(sorted, findings)), pa.list_(_FINDING))
             yield pa.record_batch({"doc_id": batch["doc_id"], "findings": findings})
 
     confirmed = F.filter("findings", lambda finding: finding.confirmed).family
@@ -211,28 +263,62 @@ def scan_licenses(
     return scanned.withColumn("families", F.sort_array(F.array_distinct(confirmed)))
 
 
-def _notices(model: LicenseModel, texts: pa.Array, min_probability: float) -> Iterator[tuple]:
-    """The row, start, stop, family, probability and similarity of each likely notice."""
+def surest(findings: Column) -> Column:
+    """The ``family`` and ``probability`` of the best-founded confirmed finding; null without one.
+
+    Any grant comes before a reservation of rights. Then the longest match wins, as the text of a
+    licence also names others; then the highest probability, and last the last family by name.
+    """
+
+    def merits(found: Column) -> Column:
+        grants = found.family != license_templates.RESERVED
+        return F.struct(grants, *(found[c].alias(c) for c in ("matched", "probability", "family")))
+
+    return F.array_max(F.transform(F.filter(findings, lambda found: found.confirmed), merits))
+
+
+def _notices(
+    model: LicenseModel, texts: pa.Array, min_probability: float, min_similarity: float
+) -> Iterator[tuple]:
+    """The row and the fields of each finding, once per paragraph and family."""
     paragraphs, rows, starts = _paragraphs(texts)
+    stops = starts + pc.utf8_length(paragraphs).to_numpy()
     for part in slices(paragraphs, _BATCH_BYTES // 4):
-        chances = model.probabilities(paragraphs[part])
-        best, chance = chances.argmax(axis=1), chances.max(axis=1)
-        for found in np.flatnonzero((best > 0) & (chance >= min_probability)):
-            at, family = part.start + found, model.classes[best[found]]
-            paragraph = paragraphs[at].as_py()
-            span = starts[at], starts[at] + len(paragraph)
-            yield rows[at], *span, chance[found], family, model.similarity(paragraph, family)
+        places, rests, confirmed = range(part.start, part.stop), paragraphs[part], {}
+        while places:
+            chances, shortened = model.probabilities(rests), {}
+            best, chance = chances.argmax(axis=1), chances.max(axis=1)
+            for found in np.flatnonzero((best > 0) & (chance >= min_probability)):
+                at, rest, family = places[found], rests[found].as_py(), model.classes[best[found]]
+                match, is_sound = model.compare(rest, family, min_similarity)
+                if at not in confirmed or is_sound and family not in confirmed[at]:
+                    verdict = chance[found], family, match.similarity, match.matched, is_sound
+                    yield rows[at], starts[at], stops[at], *verdict
+                if is_sound:
+                    confirmed.setdefault(at, set()).add(family)
+                    shortened[at] = f"{rest[: match.start]} {rest[match.stop :]}"
+            places, rests = list(shortened), pa.array(shortened.values(), pa.string())
+
+
+def _match(template: frozenset, words: list[re.Match], pairs: list[tuple]) -> Match:
+    """The stretch of about a template's length that holds most of its bigrams."""
+    hits, best = [place for place, pair in enumerate(pairs) if pair in template], {}
+    for number, first in enumerate(hits):
+        reach = first + len(template) + _SPARE_WORDS
+        held = {pairs[place]: place for place in reversed(hits[number:]) if place <= reach}
+        best = max(held, best, key=len)
+    if not best:
+        return Match()
+    own = words[min(best.values()) : max(best.values()) + 2]
+    start, added = own[0].start(), {word[0] for word in own}.difference(*template)
+    denied = added & _DENIALS or _DENIED_BEFORE.search(own[0].string, max(start - 80, 0), start)
+    return Match(len(best) / len(template), len(best), start, own[-1].end(), bool(denied))
 
 
 def _paragraphs(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """All paragraphs in order, the rows that they are in, and where they start there."""
-    split = pc.split_pattern(texts.fill_null(""), "\n")
-    lines, rows = split.flatten(), split.value_parent_indices().to_numpy()
-    lengths = pc.utf8_length(lines).to_numpy()
-    laid = offsets_of(lengths + 1)
-    starts = laid[:-1] - laid[split.offsets.to_numpy()[rows]]
-
-    stride = _PARAGRAPH_CHARS - _OVERLAP_CHARS
+    lines, rows, starts = _unwrapped_lines(texts)
+    lengths, stride = pc.utf8_length(lines).to_numpy(), _PARAGRAPH_CHARS - _OVERLAP_CHARS
     counts = np.maximum(-((_OVERLAP_CHARS - lengths) // stride), 1)
     line = np.repeat(np.arange(len(lines)), counts)
     skipped = (np.arange(len(line)) - offsets_of(counts)[line]) * stride
@@ -247,6 +333,24 @@ def _paragraphs(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return paragraphs, rows[line], starts[line] + skipped
 
 
+def _unwrapped_lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    split = pc.split_pattern(texts.fill_null(""), "\n")
+    lines, rows = split.flatten(), split.value_parent_indices().to_numpy()
+    lengths = pc.utf8_length(lines).to_numpy()
+    laid = offsets_of(lengths + 1)
+    starts = laid[:-1] - laid[split.offsets.to_numpy()[rows]]
+
+    short = pc.if_else(lengths < _WRAPPED_CHARS.stop, lines, "")
+    has_word, ends_sentence = (
+        np.asarray(pc.match_substring_regex(short, it)) for it in (r"[\pL\pN]", _SENTENCE_END)
+    )
+    runs_on = has_word & ~ends_sentence & (lengths >= _WRAPPED_CHARS.start)
+    continues = np.append(False, runs_on[:-1] & has_word[1:] & (np.diff(rows) == 0))
+    firsts = np.flatnonzero(~continues)
+    runs = pa.ListArray.from_arrays(np.append(firsts, len(lines)), lines)
+    return pc.binary_join(runs, pa.scalar("\n", lines.type)), rows[firsts], starts[firsts]
+
+
 def _ordinary_paragraphs(docs: DataFrame, count: int, seed: int) -> list[str]:
     """At most ``count`` paragraphs without a cue of a notice, from as many random documents."""
     texts = texts_of(docs)

@@ -71,8 +71,7 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's surest confirmed licence family, or ``unknown``, and all that it names."""
     docs = read_table(spark, folder, "documents")
     confirmed = F.filter("findings", lambda finding: finding.confirmed)
-    # Without its span, a finding sorts by its probability.
-    surest = F.array_max(F.transform(confirmed, lambda found: found.dropFields("start", "stop")))
+    surest = licenses.surest(F.col("findings"))
     return licenses.scan_licenses(docs, licenses.learn_licenses(docs)).select(
         "doc_id",
         F.coalesce(surest["family"], F.lit(licenses.UNKNOWN)).alias("license"),

@@ -1,11 +1,51 @@
-"""The notices here are made up for the tests, and worded unlike any one template."""
+"""The short notices here are made up for the tests, and worded unlike any one template."""
 
+import re
+import textwrap
+from dataclasses import replace
+from itertools import pairwise
+
+import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from airtide.llm.licenses import learn_licenses, scan_licenses
+from airtide.llm import license_templates
+from airtide.llm.licenses import learn_licenses, scan_licenses, surest
 from tests.llm.corpus import frame, odd_rows, prose, with_clashes
 
+# The openings of standard licence texts and headers.
+GNU = (
+    "This library is free software; you can redistribute it and/or modify it under the terms of the"
+    " GNU {}General Public License as published by the Free Software Foundation; either version 2"
+    " of the License, or (at your option) any later version."
+)
+HEADERS = [
+    ("GPL", GNU.format("")),
+    ("LGPL", GNU.format("Lesser ")),
+    ("LGPL", GNU.format("Library ")),
+    ("AGPL", GNU.format("Affero ")),
+    (
+        "BSD",
+        "Redistribution and use in source and binary forms, with or without modification, are"
+        " permitted provided that the following conditions are met:",
+    ),
+    (
+        "MIT",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
+        ' software and associated documentation files (the "Software"), to deal in the Software',
+    ),
+    (
+        "Apache",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file'
+        " except in compliance with the License.",
+    ),
+    (
+        "MPL",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a"
+        " copy of the MPL was not distributed with this file, You can obtain one",
+    ),
+]
 NOTICES = {
     "Our widget library is distributed under the MIT license (see the file COPYING).": "MIT",
     '# Licensed under the Apache License, Version 2.0 (the "License");': "Apache",
@@ -40,6 +80,60 @@ def test_unseen_notices_are_named_and_confirmed_and_other_texts_are_not(spark, m
     assert [row.families for row in found] == wanted
 
 
+def test_standard_headers_get_their_family_however_they_are_wrapped(spark, model):
+    def wrapped(header, width, mark):
+        notice = f"Copyright (c) 2020 Example Ltd. All rights reserved. {header}"
+        return textwrap.fill(notice, width, initial_indent=mark, subsequent_indent=mark)
+
+    layouts = [(999, ""), (72, " * "), (50, "# "), (64, "// ")]
+    texts = [wrapped(header, *layout) for _, header in HEADERS for layout in layouts]
+    scanned = scan_licenses(frame(spark, enumerate(texts)), model).orderBy("doc_id")
+    found = [row[0] for row in scanned.select(surest(F.col("findings")).family).collect()]
+    assert found == [family for family, _ in HEADERS for _ in layouts]
+
+
+def test_a_negation_confirms_nothing(spark, model):
+    wanted = {
+        "This work is not licensed under the MIT License.": [],
+        "It isn't currently released under the GNU Affero General Public License.": [],
+        "This Source Code Form is never subject to the terms of the Mozilla Public License": [],
+        "Believe it or not. Licensed under the MIT License.": ["MIT"],
+        "License: MIT": ["MIT"],
+    }
+    found = sorted(scan_licenses(frame(spark, enumerate(wanted)), model).collect())
+    assert [row.families for row in found] == list(wanted.values())
+
+
+def test_probabilities_hold_for_wordings_that_were_never_fitted(model):
+    names = {**license_templates.NAMES, "unknown": ("the Zebra License", "our own house terms")}
+    lead_ins = ("Offered under", "You may share this under", "All files fall under", "Covered by")
+    cases = [(f"{a} {b}", family) for family in names for b in names[family] for a in lead_ins]
+    chances = model.probabilities(pa.array([text for text, _ in cases]))
+    right = [model.classes[best] == it for best, (_, it) in zip(chances.argmax(axis=1), cases)]
+    assert np.mean(right) > 0.9 and abs(chances.max(axis=1).mean() - np.mean(right)) < 0.1
+
+
+def test_logits_and_similarities_equal_a_plain_version(model):
+    words = model.vocabulary.words.to_pylist()
+    pairs = [tuple(words[i] for i in divmod(code, len(words))) for code in model.vocabulary.bigrams]
+    weights = dict(zip(words + pairs, model.weights))
+    for text, logits in zip(NOTICES, model.logits(pa.array([*NOTICES]))):
+        own = re.findall(r"[a-z0-9©]+", text.lower())
+        held = {*own, *pairwise(own)}
+        assert logits == pytest.approx(model.biases + sum(weights.get(f, 0) for f in held))
+        plain = max(len(one & held) / len(one) for one in model.templates[NOTICES[text]])
+        assert model.compare(text, NOTICES[text], 1.1)[0].similarity == plain
+
+
+def test_ties_go_to_unknown_and_among_families_to_the_last_by_name(spark, model):
+    undecided = replace(model, weights=0 * model.weights, biases=0 * model.biases)
+    docs = frame(spark, enumerate(NOTICES))
+    assert not any(row.findings for row in scan_licenses(docs, undecided, 0).collect())
+    finding = "struct(name AS family, 4 AS matched, 0.9 AS probability, true AS confirmed)"
+    tied = f"transform(array('MIT', 'BSD'), name -> {finding})"
+    assert spark.range(1).select(surest(F.expr(tied)).family).first()[0] == "MIT"
+
+
 def test_prose_is_unknown_with_high_probability(model):
     chances = model.probabilities(pa.array(["", *(prose(seed, 30) for seed in range(500, 550))]))
     assert chances.sum(axis=1) == pytest.approx(1) and chances[:, 0].min() > 0.9
