@@ -4,8 +4,11 @@ A *window* is a run of ``window_words`` words of a benchmark item, or all of a s
 *fingerprint* is the smallest hash among its k-grams. A document that holds the window holds the
 same k-grams side by side, so keeping the smallest hash of each sliding run of k-grams is sure to
 keep that fingerprint, while only about a quarter of the document's k-grams are kept. Fingerprints
-of both sides are joined, and each hit is extended to the windows around it and compared word by
-word. Hash collisions thus cost time but never change a result.
+of both sides are joined, and each hit is extended to the windows around it, which are compared by
+the SHA-256 of their words. Collisions of fingerprints thus cost time but never change a result.
+
+Many items may share a passage. So an occurrence names only its window's *owners*, a digest of the
+set of items that have it, and items are listed once for all documents with the same owners.
 
 Words are the runs of digits, ASCII letters and characters outside ASCII, with A-Z lower-cased.
 Everything here is built-in expressions and joins.
@@ -20,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtide.llm.documents import row_key, texts_of, without
+from airtide.operators.keys import lookup_join, salted_join
 from airtide.session import stage
 
 WINDOW_WORDS = 13
@@ -37,10 +41,11 @@ _SCREEN_ROWS = 1 << 20
 
 
 class _Findings(NamedTuple):
-    """A row per row of the documents, and one per occurrence of a window and item that has it."""
+    """A row per row of the documents, per occurrence of a window, and per item of some owners."""
 
     documents: DataFrame
     occurrences: DataFrame
+    items: DataFrame
 
 
 def contaminated_spans(
@@ -51,16 +56,9 @@ def contaminated_spans(
     Returns ``doc_id``, ``item_id``, and the word positions ``start`` (from 0) and ``stop``
     (exclusive). Repeated rows give their spans once.
     """
-    in_order = Window.partitionBy("key", "item_id").orderBy("start", "stop")
-    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        _search(docs, benchmark, window_words)
-        .occurrences.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
-        .withColumn("span", F.count_if("opens").over(in_order))
-        .groupBy("key", "item_id", "span")
-        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
-        .select("key.doc_id", "item_id", "start", "stop")
-    )
+    found = _search(docs, benchmark, window_words)
+    by_item = _merged(found.occurrences, "owners").join(found.items, "owners")
+    return _merged(by_item, "item_id").select("key.doc_id", "item_id", "start", "stop")
 
 
 def contamination(
@@ -72,17 +70,26 @@ def contamination(
     """Per row of ``docs``: ``doc_id``, ``n_words``, ``n_hit``, ``item_ids`` and ``contaminated``.
 
     A word is hit if it lies in any occurrence of a window of ``benchmark`` (``item_id``, ``text``).
-    Null and empty texts have no words, on either side. An item without an id hits words but is not
-    listed. Repeated documents each get their row, repeated items count once, and other columns are
-    ignored.
+    Null and empty texts have no words, on either side, and texts of any length are searched whole.
+    An item without an id hits words but is not listed. Repeated documents each get their row,
+    repeated items count once, and other columns are ignored. No documents give no rows, and an
+    empty benchmark hits nothing.
     """
     found = _search(docs, benchmark, window_words)
-    return found.documents.join(_verdicts(found.occurrences, words_per_hit), "key", "left").select(
-        "key.doc_id",
-        F.col("n_words").cast("long"),
-        F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
-        F.coalesce("item_ids", F.array()).alias("item_ids"),
-        F.coalesce("contaminated", F.lit(False)).alias("contaminated"),
+    mix_id = F.unhex(F.sha2(F.col("mix").cast("string"), 256))
+    verdicts = stage(_verdicts(found.occurrences, words_per_hit).withColumn("mix_id", mix_id))
+    lists = (
+        verdicts.select("mix_id", F.explode("mix").alias("owners"))
+        .distinct()
+        .join(found.items, "owners")
+        .groupBy("mix_id")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    )
+    hit = salted_join(found.documents.join(verdicts, "key"), lists, ["mix_id"], "key")
+    document = "key.doc_id", "bigint(n_words) AS n_words"
+    clean = found.documents.join(verdicts, "key", "left_anti")
+    return hit.selectExpr(*document, "n_hit", "item_ids", "contaminated").union(
+        clean.selectExpr(*document, "0L", "array()", "false")
     )
 
 
@@ -97,8 +104,20 @@ def drop_contaminated(
     return without(docs, verdicts.where("contaminated"))
 
 
+def _merged(stretches: DataFrame, per: str) -> DataFrame:
+    """Per document and value of a column, the stretches that touch or overlap as one."""
+    in_order = Window.partitionBy("key", per).orderBy("start", "stop")
+    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        stretches.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
+        .withColumn("span", F.count_if("opens").over(in_order))
+        .groupBy("key", per, "span")
+        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
+    )
+
+
 def _verdicts(occurrences: DataFrame, words_per_hit: int) -> DataFrame:
-    """The verdict on each document that holds a window."""
+    """The verdict on each document that holds a window, and the ``mix`` of its windows' owners."""
 
     def cover(so_far: Column, run: Column) -> Column:
         fresh = F.greatest(run.stop - F.greatest(run.start, so_far.reach), F.lit(0))
@@ -111,7 +130,7 @@ def _verdicts(occurrences: DataFrame, words_per_hit: int) -> DataFrame:
         occurrences.groupBy("key", "n_words")
         .agg(
             covered.cast("long").alias("n_hit"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+            F.sort_array(F.collect_set("owners")).alias("mix"),
         )
         .withColumn("contaminated", words_per_hit * F.col("n_hit") >= F.col("n_words"))
         .drop("n_words")
@@ -142,8 +161,7 @@ def _search(docs: DataFrame, benchmark: DataFrame, window_words: int) -> _Findin
     )
     start = F.col("at") - F.col("lead")
     extended = (
-        screened.where("passes")
-        .join(stage(anchors), "fingerprint")
+        lookup_join(screened.where("passes"), stage(anchors), ["fingerprint"], "key")
         .select("*", F.inline("fits"))
         .where((start >= 0) & (start + F.col("length") <= F.size("words")))
         .select(
@@ -151,15 +169,24 @@ def _search(docs: DataFrame, benchmark: DataFrame, window_words: int) -> _Findin
             "n_words",
             (F.col("origin") + start).alias("start"),
             (F.col("origin") + start + F.col("length")).alias("stop"),
-            F.concat_ws(" ", F.slice("words", start + 1, F.col("length"))).alias("passage"),
+            _passage(start),
         )
     )
+    holders = windows.select("passage", "item_id").distinct()
+    digests = ", ".join(f"bit_xor(xxhash64({half}, item_id))" for half in (1, 2))
+    passages = stage(holders.groupBy("passage").agg(F.expr(f"struct({digests}) AS owners")))
     return _Findings(
         screened.where("opens_text").select("key", "n_words"),
-        extended.join(windows.select("passage", "item_id"), "passage").drop("passage"),
+        lookup_join(extended, passages, ["passage"], "key").drop("passage"),
+        holders.join(passages, "passage").select("owners", "item_id").distinct(),
     )
 
 
+def _passage(start: Column) -> Column:
+    words = F.concat_ws(" ", F.slice("words", start + 1, F.col("length")))
+    return F.unhex(F.sha2(words, 256)).alias("passage")
+
+
 def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """Each item's distinct windows, with the fingerprint and the words that ``lead`` up to it.
 
@@ -180,7 +207,7 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
         .withColumns(_unpacked(F.col("mark")))
         .select(
             F.col("key").alias("item_id"),
-            F.expr("concat_ws(' ', slice(words, start + 1, length))").alias("passage"),
+            _passage(F.col("start")),
             "length",
             span.alias("span"),
             (F.col("at") - F.col("start")).alias("lead"),

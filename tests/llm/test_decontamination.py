@@ -4,7 +4,9 @@ from collections import Counter
 
 import pytest
 
+from airtide.llm import decontamination
 from airtide.llm.decontamination import contaminated_spans, contamination, drop_contaminated
+from airtide.operators import keys
 from tests.llm import brute_force
 from tests.llm.corpus import frame, odd_rows, plan_of, prose, with_clashes
 
@@ -47,6 +49,15 @@ def test_repetitive_texts_with_tied_hashes(spark, width):
     assert_matches_brute_force(spark, texts(150, 0, 90), texts(12, 9, 30), width)
 
 
+def test_a_shared_preamble_is_not_multiplied_by_its_items(spark, monkeypatch):
+    monkeypatch.setattr(keys, "MAX_BROADCAST_ROWS", 0)
+    items = [(i, f"{' '.join(ITEM)} {prose(1_000 + i, 5)}") for i in range(400)]
+    rows = [(i, f"{' '.join(ITEM)} own{i}") for i in range(400)]
+    found = decontamination._search(frame(spark, rows), frame(spark, items, "item_id"), 13)
+    assert found.occurrences.count() == 400 * (len(ITEM) - 12)
+    assert_matches_brute_force(spark, rows + items[:9], items)
+
+
 def test_a_twentieth_of_the_words_contaminates(spark):
     rows = [(size, " ".join(ITEM[:13] + ["zz"] * (size - 13))) for size in (260, 261)] + [(1, None)]
     docs = with_clashes(frame(spark, rows * 2))
