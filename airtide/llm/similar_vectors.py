@@ -4,14 +4,16 @@ Vectors are reduced to :mod:`~airtide.llm.rotation_codes`, and only the codes ar
 buckets. Within a bucket, a pair whose upper confidence bound stays below the threshold is settled.
 The vectors of the other pairs are fetched and compared in double precision.
 
-Vectors within half the threshold's angle of one pivot are all linked with each other, by the
-triangle inequality. Crowds of copies are counted that way, without looking at their pairs.
+The vectors around the pivot of an overfull bucket form a *crowd*, whose pairs would meet again in
+band after band. So they skip each other in the bands, and meet once in a bucket of their own. Those
+within half the threshold's angle of a pivot form a *group*. They are all linked with each other, by
+the triangle inequality, and are counted without looking at their pairs at all.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +25,15 @@ from airtide.llm.batches import lists_to_rows, prepare_workers, rows_to_lists
 from airtide.llm.components import with_component_id
 from airtide.llm.rotation_codes import Banding, Quantizer
 from airtide.llm.tiles import link_in_tiles, met_before
+from airtide.operators.keys import lookup_join, salted_join
 from airtide.session import stage
 
+# Codes are copied into the buckets of this many bands at a time.
+BANDS_AT_ONCE = 32
+
+_CROWD_BAND = -1
 _ENCODED_AT_ONCE = 1024
-# Keeps rounding from carrying a vector across the edge of a crowd.
+# Keeps rounding from carrying a vector across the edge of a group.
 _ROUNDING_GUARD = 1e-9
 
 
@@ -66,10 +73,10 @@ def similar_vector_groups(vectors: DataFrame, search: VectorSearch = VectorSearc
     ``n_links`` counts the other rows linked directly. ``component_id`` is the smallest ``vec_id``
     that links reach, and that vector is the one kept. No pair below the threshold is ever linked.
 
-    An ``embedding`` that is null, empty or zero, or holds a null or non-finite component, links
-    with nothing, nor do vectors of different lengths. Repeated rows are separate vectors, linked
-    with each other. A row without an id is kept only if it reaches no row with one. Other columns
-    are ignored.
+    A pair exactly at the threshold is linked. An ``embedding`` that is null, empty or zero, or
+    holds a null or non-finite component, links with nothing, nor do vectors of different lengths.
+    Repeated rows are separate vectors, linked with each other. A row without an id is kept only if
+    it reaches no row with one. Other columns are ignored, and no rows give none.
     """
     prepare_workers(vectors.sparkSession)
     is_single = vectors.select("embedding").dtypes[0][1] == "array<float>"
@@ -98,13 +105,23 @@ def similar_vector_groups(vectors: DataFrame, search: VectorSearch = VectorSearc
         return keyed.withColumn("bucket", F.xxhash64("dims", "key")).drop("keys", "key")
 
     crowds = stage(_crowds(bucketed(codes), payloads, search))
-    members = bucketed(stage(codes.join(crowds, "id", "left")))
+    placed = stage(codes.join(crowds, "id", "left"))
+    in_bands = bucketed(placed).withColumn("group", F.col("crowd")).drop("crowd", "pivot")
+    own_bucket = {"band": F.lit(_CROWD_BAND), "bucket": F.col("crowd")}
+    in_crowds = placed.where("crowd IS NOT NULL").withColumns(own_bucket)
+    members = in_bands.union(in_crowds.select(*in_bands.columns))
     screen, confirm = partial(_screen, search, banding), partial(_confirm, search)
-    crowd_links = crowds.groupBy("group").agg((F.count("*") - 1).alias("n_links"))
-    links = stage(
-        link_in_tiles(members, payloads, screen, confirm, search.block_rows).union(
-            crowds.join(stage(crowd_links), "group").select("id", "n_links", "pivot")
-        )
+
+    def links_from(band: int) -> DataFrame:
+        wave = members.where(F.col("band").between(band, band + BANDS_AT_ONCE - 1))
+        return stage(link_in_tiles(wave, payloads, screen, confirm, search.block_rows))
+
+    grouped = crowds.where("group IS NOT NULL")
+    sizes = stage(grouped.groupBy("group").agg((F.count("*") - 1).alias("n_links")))
+    links = reduce(
+        DataFrame.union,
+        map(links_from, range(_CROWD_BAND, banding.bands, BANDS_AT_ONCE)),
+        lookup_join(grouped, sizes, ["group"], "id").selectExpr("id", "n_links", "pivot AS other"),
     )
     degrees = links.groupBy("id").agg(F.sum("n_links").alias("n_links"))
     return (
@@ -120,27 +137,34 @@ def similar_vector_groups(vectors: DataFrame, search: VectorSearch = VectorSearc
 
 
 def _crowds(members: DataFrame, payloads: DataFrame, search: VectorSearch) -> DataFrame:
-    """Each ``id`` that lies close to the ``pivot`` of an overfull bucket, with its ``group``.
+    """Each ``id`` near a pivot with its ``crowd``, and its ``group`` and ``pivot`` if it has one.
 
     A pivot is its bucket's first member in one random order, so the buckets that one crowd fills
-    mostly agree on it. Groups are negative, which keeps them apart from all ids.
+    mostly agree on it. A group lies whole in its pivot's crowd. Crowds and groups are negative,
+    which keeps them apart from all ids.
     """
-    overfull = (
+    overfull = stage(
         members.groupBy("band", "bucket")
         .agg(F.count("*").alias("size"), F.min_by("id", F.xxhash64("id")).alias("pivot"))
         .where(F.col("size") > 2 * search.block_rows)
     )
-    radius = math.cos(math.acos(search.cosine) / 2) + _ROUNDING_GUARD
-    return (
-        members.join(stage(overfull), ["band", "bucket"])
-        .select("id", "pivot")
-        .distinct()
-        .join(payloads, "id")
-        .join(payloads.toDF("pivot", "centre"), "pivot")
-        .where(F.arrow_udf(_cosines, "double")("embedding", "centre") >= radius)
-        .groupBy("id")
-        .agg(F.min_by("pivot", F.xxhash64("pivot")).alias("pivot"))
-        .withColumn("group", -1 - F.col("pivot"))
+    centres = payloads.toDF("pivot", "centre").join(overfull, "pivot", "left_semi")
+    suitors = lookup_join(members, overfull, ["band", "bucket"], "id").select("id", "pivot")
+    nearby = stage(
+        salted_join(suitors.distinct().join(payloads, "id"), centres, ["pivot"], "id")
+        .select("id", "pivot", F.arrow_udf(_cosines, "double")("embedding", "centre").alias("cos"))
+    )
+
+    def first_pivots(cosine: float) -> DataFrame:
+        within = nearby.where(F.col("cos") >= cosine)
+        return within.groupBy("id").agg(F.min_by("pivot", F.xxhash64("pivot")).alias("pivot"))
+
+    angle = math.acos(search.cosine)
+    loose = stage(first_pivots(math.cos(1.5 * angle)).toDF("id", "leader"))
+    tight = first_pivots(math.cos(angle / 2) + _ROUNDING_GUARD)
+    leaders = loose.toDF("pivot", "pivot_leader").join(overfull, "pivot", "left_semi")
+    return loose.join(salted_join(tight, leaders, ["pivot"], "id"), "id", "left").selectExpr(
+        "id", "pivot", "-1 - pivot AS group", "-1 - coalesce(pivot_leader, leader) AS crowd"
     )
 
 
@@ -171,7 +195,7 @@ def _screen(
     estimate = quantizer.estimate(code, factors, other_code, other_factors)
     margin = search.deviations * quantizer.error(factors, other_factors, search.cosine)
     pairs = estimate + margin >= search.cosine
-    earlier = (banding.keys(side)[:, :band] for side in (code, other_code))
+    earlier = (banding.keys(side)[:, : max(band, 0)] for side in (code, other_code))
     return pairs & ~met_before(*earlier, pairs)
 
 

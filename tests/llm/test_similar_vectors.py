@@ -2,8 +2,10 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from airtide.llm import similar_vectors, tiles
 from airtide.llm.rotation_codes import Quantizer
 from airtide.llm.similar_vectors import VectorSearch, similar_vector_groups
 from tests.llm import brute_force
@@ -64,5 +66,31 @@ def test_links_equal_those_of_comparing_all_pairs(spark):
     assert Counter(found) == Counter(brute_force.similar_vectors(rows))
 
 
+def test_a_loose_crowd_costs_the_bands_work_in_proportion_to_its_size(spark, monkeypatch):
+    def deal_and_note(members, block_rows):
+        dealt = deal(members, block_rows)
+        rows_by_band.update(dealt.groupBy("band").count().collect())
+        return dealt
+
+    deal, rows_by_band, chance = tiles.deal, {}, np.random.default_rng(2)
+    monkeypatch.setattr(tiles, "deal", deal_and_note)
+    monkeypatch.setattr(similar_vectors, "BANDS_AT_ONCE", 10)
+    others = units(chance.standard_normal((200, 64)))
+    crowd = turned(np.repeat(others[:1], 2_000, axis=0), math.sqrt(0.92), chance)
+    vectors = [*others.tolist(), *crowd.tolist()]
+    table = spark.createDataFrame(pa.table({"vec_id": range(len(vectors)), "embedding": vectors}))
+    found = similar_vector_groups(table, VectorSearch(block_rows=128)).collect()
+    missed = np.array(brute_force.similar_vectors([*enumerate(vectors)])) - sorted(found)
+    # Of two million links this near the threshold, the confidence bound may rule out one or two.
+    assert not missed[:, [0, 2, 3]].any() and missed.min() == 0 and missed.sum() <= 2 * 2
+    assert max(rows for band, rows in rows_by_band.items() if band >= 0) < 1.3 * len(vectors)
+
+
+def test_a_pair_exactly_at_the_threshold_is_linked(spark):
+    rows = [(1, [1.0, 0.0, 0.0, 0.0]), (2, [9.0, 3.0, 3.0, 1.0]), (3, [9.0, -3.0, -3.0, -1.001])]
+    found = similar_vector_groups(spark.createDataFrame(rows, COLUMNS)).collect()
+    assert sorted(found) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
+
+
 def test_no_vectors_give_no_groups(spark):
     assert similar_vector_groups(spark.createDataFrame([], COLUMNS)).collect() == []
