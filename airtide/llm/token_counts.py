@@ -9,14 +9,16 @@ pre-token with the same ids. That position is proven stable:
 * pre-tokenizers scan forwards without memory and merges never cross a pre-token boundary, so from
   a true boundary on the right chunk reads what the whole text reads.
 
-Where an overlap holds no such position, as inside one enormous word, the text is cut again with a
-wider overlap.
+Where an overlap holds no such position, as inside one enormous word, it is widened and just the two
+chunks beside that seam are encoded again. Once it would cover a whole chunk, the two become one.
 """
 
+import math
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import groupby
+from itertools import groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,12 +36,26 @@ WIDENING = 4
 
 # Characters beyond the end of a pre-token that a split pattern may look at.
 _LOOKAHEAD = 4
+# Encoding with offsets is slow, so a task gets far fewer bytes than Spark would give it.
+_TASK_BYTES = 4 << 20
 _MARKS = "array<struct<position: long, ids: array<long>, dropped: long>>"
 _MARKS_TYPE = pa.list_(
     pa.struct({"position": pa.int64(), "ids": pa.list_(pa.int64()), "dropped": pa.int64()})
 )
 
 
+class _Chunk(NamedTuple):
+    """The text from one seam to the next, with the overlaps that follow each of the two."""
+
+    start: int
+    overlap: int
+    stop: int
+    next_overlap: int
+
+
+_CHUNK = "digest binary, " + ", ".join(f"{name} long" for name in _Chunk._fields)
+
+
 def count_tokens(
     docs: DataFrame, tokenizer_path: str, chunk_chars: int = 32_768, overlap_chars: int = 128
 ) -> DataFrame:
@@ -47,8 +63,8 @@ def count_tokens(
 
     The count is that of encoding the whole text without added special tokens. A text of up to
     ``chunk_chars`` is one chunk and is never shuffled. A null or empty text has no bytes and no
-    tokens. Repeated rows and rows without an id are counted like any other, and columns besides
-    ``doc_id`` and ``text`` are ignored.
+    tokens. Repeated rows and rows without an id are counted like any other, no rows give none, and
+    columns besides ``doc_id`` and ``text`` are ignored.
     """
     if not 0 < 2 * overlap_chars <= chunk_chars:
         raise ValueError("overlap_chars must be positive and at most half of chunk_chars")
@@ -62,43 +78,56 @@ def count_tokens(
     )
     short = rows.where("text IS NULL").drop("text").withColumn("n_chunks", F.lit(1).cast("long"))
     long = rows.where("text IS NOT NULL").withColumn("digest", F.unhex(F.sha2("text", 256)))
-    counts = _count_long(long.select("digest", "text"), tokenizer, chunk_chars, overlap_chars)
+    counts = _count_long(long, tokenizer, chunk_chars, overlap_chars)
     spliced = long.select("doc_id", "n_bytes", "digest").join(counts, "digest")
     return short.unionByName(spliced.select(*short.columns))
 
 
-def _count_long(texts: DataFrame, tokenizer: SharedTokenizer, size: int, overlap: int) -> DataFrame:
-    """Per distinct text its count, from the narrowest overlap at which all of its seams align."""
-    attempts = []
+def _count_long(long: DataFrame, tokenizer: SharedTokenizer, size: int, overlap: int) -> DataFrame:
+    """Per distinct text its count, with each seam at the narrowest overlap at which it aligns."""
+    by_size = math.ceil((long.agg(F.sum("n_bytes")).first()[0] or 0) / _TASK_BYTES)
+    tasks = max(by_size, long.sparkSession.sparkContext.defaultParallelism)
+    encode = partial(_encoded, tokenizer=tokenizer, size=size, overlap=overlap, tasks=tasks)
+    texts, counts = long.select("digest", "text"), []
+    chunks = stage(encode(texts))
     while True:
-        attempt = stage(_splice(texts, tokenizer, size, overlap))
-        attempts.append(attempt.where("aligned"))
-        failed = attempt.where("NOT aligned")
+        seams = stage(_seams(chunks))
+        spliced = seams.groupBy("digest").agg(
+            F.expr("sum(n_tokens - dropped) AS n_tokens"),
+            F.expr("count(*) AS n_chunks"),
+            F.expr("count(dropped) = count(*) AS aligned"),
+            F.expr("sort_array(collect_list(struct(start, overlap, dropped))) AS seams"),
+        )
+        counts.append(spliced.where("aligned").drop("seams"))
+        failed = seams.where("dropped IS NULL").select("digest", "start")
         if failed.isEmpty():
-            return reduce(DataFrame.union, attempts)
-        texts = texts.join(failed, "digest", "left_semi")
-        overlap *= WIDENING
-        size = max(size, 2 * overlap)
-
-
-def _splice(texts: DataFrame, tokenizer: SharedTokenizer, size: int, overlap: int) -> DataFrame:
-    # Dropping the chunks of repeated texts is also the shuffle that spreads one text over tasks.
-    chunks = texts.mapInArrow(
-        partial(_cut, size, overlap), "digest binary, chunk long, text string"
-    ).distinct()
-    encoded = chunks.mapInArrow(
-        partial(_encode_chunks, tokenizer, size, overlap),
-        f"digest binary, chunk long, n_tokens long, head {_MARKS}, tail {_MARKS}",
+            return reduce(DataFrame.union, counts)
+        still_right = (
+            chunks.join(failed, "digest", "left_semi")
+            .join(failed, ["digest", "start"], "left_anti")
+            .join(failed.toDF("digest", "stop"), ["digest", "stop"], "left_anti")
+        )
+        again = texts.join(spliced.where("NOT aligned"), "digest")
+        chunks = stage(still_right.unionByName(encode(again)))
+
+
+def _encoded(
+    texts: DataFrame, tokenizer: SharedTokenizer, size: int, overlap: int, tasks: int
+) -> DataFrame:
+    chunks = texts.mapInArrow(partial(_cut, size, overlap), f"{_CHUNK}, text string").distinct()
+    return chunks.repartition(tasks, "digest", "start").mapInArrow(
+        partial(_encode_chunks, tokenizer), f"{_CHUNK}, n_tokens long, head {_MARKS}, tail {_MARKS}"
     )
-    # Seam k lies before chunk k: it gets that chunk's head and the tail of the chunk before.
+
+
+def _seams(chunks: DataFrame) -> DataFrame:
+    """Per chunk, the tokens ``dropped`` in splicing it to the one before; null if that fails."""
+    sides = "start, overlap, n_tokens, head, NULL, stop, NULL, NULL, NULL, tail"
+    parts = "overlap", "n_tokens", "head", "tail"
     seams = (
-        encoded.selectExpr(
-            "digest",
-            "stack(2, chunk, n_tokens, head, NULL, chunk + 1, NULL, NULL, tail)"
-            " AS (seam, n_tokens, head, tail)",
-        )
-        .groupBy("digest", "seam")
-        .agg(*(F.any_value(name, True).alias(name) for name in ("n_tokens", "head", "tail")))
+        chunks.selectExpr("digest", f"stack(2, {sides}) AS (start, {', '.join(parts)})")
+        .groupBy("digest", "start")
+        .agg(*(F.any_value(name, True).alias(name) for name in parts))
         .where("head IS NOT NULL")
     )
     dropped_at_common_marks = F.flatten(
@@ -110,16 +139,8 @@ def _splice(texts: DataFrame, tokenizer: SharedTokenizer, size: int, overlap: in
             ),
         )
     )
-    dropped = F.when(F.col("seam") == 0, 0).otherwise(F.get(dropped_at_common_marks, 0))
-    return (
-        seams.withColumn("dropped", dropped)
-        .groupBy("digest")
-        .agg(
-            F.sum(F.col("n_tokens") - F.col("dropped")).alias("n_tokens"),
-            F.count("*").alias("n_chunks"),
-            F.bool_and(F.col("dropped").isNotNull()).alias("aligned"),
-        )
-    )
+    dropped = F.when(F.col("start") == 0, 0).otherwise(F.get(dropped_at_common_marks, 0))
+    return seams.withColumn("dropped", dropped).drop("head", "tail")
 
 
 def _count_short(
@@ -141,20 +162,34 @@ def _count_short(
 
 
 def _cut(size: int, overlap: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All chunks of each text; or, if it comes with ``seams``, those that widening changes."""
     for batch in by_text_size(batches, BATCH_BYTES):
-        yield pa.RecordBatch.from_pylist(
-            [
-                {"digest": row["digest"], "chunk": chunk, "text": row["text"][start : start + size]}
-                for row in batch.to_pylist()
-                for chunk, start in enumerate(
-                    range(0, max(len(row["text"]) - overlap, 1), size - overlap)
-                )
-            ]
-        )
+        rows = []
+        for row in batch.to_pylist():
+            text, seams = row["text"], row.get("seams")
+            even = [(at, overlap) for at in range(0, max(len(text) - overlap, 1), size - overlap)]
+            for chunk in _widened(seams, len(text)) if seams else _between(even, len(text)):
+                own = text[chunk.start : chunk.stop + chunk.next_overlap]
+                rows.append({"digest": row["digest"], **chunk._asdict(), "text": own})
+        yield pa.RecordBatch.from_pylist(rows)
+
+
+def _between(seams: list[tuple[int, int]], length: int) -> list[_Chunk]:
+    return [_Chunk(*seam, *following) for seam, following in pairwise([*seams, (length, 0)])]
+
+
+def _widened(seams: list[dict], length: int) -> list[_Chunk]:
+    chunks, kept = _between([(seam["start"], seam["overlap"]) for seam in seams], length), []
+    for seam, chunk in zip(seams, chunks):
+        if seam["dropped"] is not None:
+            kept.append((chunk.start, chunk.overlap))
+        elif chunk.start + WIDENING * chunk.overlap <= chunk.stop:
+            kept.append((chunk.start, WIDENING * chunk.overlap))
+    return sorted(set(_between(kept, length)) - set(chunks))
 
 
 def _encode_chunks(
-    tokenizer: SharedTokenizer, size: int, overlap: int, batches: Iterator[pa.RecordBatch]
+    tokenizer: SharedTokenizer, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         library = tokenizer.encoder().tokenizer
@@ -162,19 +197,17 @@ def _encode_chunks(
         specials = library.get_added_tokens_decoder().values()
         margin = _LOOKAHEAD + max((len(token.content) for token in specials), default=0)
         counts, heads, tails = [], [], []
-        for text in batch["text"]:
-            encoding = library.encode(text.as_py(), add_special_tokens=False)
-            head, tail = (
-                _pre_tokens(encoding, origin, margin, overlap - margin)
-                for origin in (0, size - overlap)
-            )
+        for chunk in batch.to_pylist():
+            encoding = library.encode(chunk["text"], add_special_tokens=False)
+            next_seam = chunk["stop"] - chunk["start"]
+            head = _pre_tokens(encoding, 0, margin, chunk["overlap"] - margin)
+            tail = _pre_tokens(encoding, next_seam, margin, chunk["next_overlap"] - margin)
             counts.append(len(encoding))
             heads.append(head)
             tails.append([(at, ids, len(encoding) - before) for at, ids, before in tail])
         yield pa.record_batch(
             {
-                "digest": batch["digest"],
-                "chunk": batch["chunk"],
+                **{name: batch[name] for name in ("digest", *_Chunk._fields)},
                 "n_tokens": pa.array(counts, pa.int64()),
                 "head": pa.array(heads, _MARKS_TYPE),
                 "tail": pa.array(tails, _MARKS_TYPE),

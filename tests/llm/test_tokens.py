@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from airtide.llm import token_counts
 from airtide.llm.batches import BATCH_BYTES
 from airtide.llm.token_counts import count_tokens
 from airtide.llm.tokenizing import Encoder
@@ -96,6 +97,20 @@ def test_spliced_counts_equal_whole_counts(spark, path):
     assert chunks[1800] == 1
 
 
+def test_a_failed_seam_has_only_its_neighbours_encoded_again(spark, monkeypatch):
+    def encode_and_note(*arguments, **options):
+        chunks = encode(*arguments, **options)
+        passes.append(chunks.count())
+        return chunks
+
+    encode, passes = token_counts._encoded, []
+    monkeypatch.setattr(token_counts, "_encoded", encode_and_note)
+    text = f"{prose(1, 3_000)[:9_990]}{'x' * 100} {prose(2, 9_000)}"
+    (row,) = count_tokens(frame(spark, [(1, text)]), BYTE_BPE, 1_064, 64).collect()
+    assert row.n_tokens == len(ids_of(BYTE_BPE, text))
+    assert row.n_chunks > 50 and passes == [row.n_chunks, 2]
+
+
 def test_a_task_with_more_text_than_it_encodes_at_once(spark):
     texts = [prose(1, 8_000), prose(2, 3_000), None]
     docs = frame(spark, enumerate(texts * 250)).coalesce(1)
