@@ -13,18 +13,18 @@ Documents follow one another by ``doc_id``, each closed by an end id. The stream
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtide.llm.batches import BATCH_BYTES, by_text_size, run_starts, to_binaries
+from airtide.llm.batches import BATCH_BYTES, by_text_size, offsets_of, to_binaries
 from airtide.llm.documents import texts_of
 from airtide.llm.grammar import FIELDS, Grammar
 from airtide.llm.tokenizing import SharedTokenizer
-from airtide.session import LARGE_ROWS
+from airtide.session import LARGE_ROWS, stage
 
 # Bounds the table of parts, which is collected and broadcast. Beyond it, parts grow instead.
 MAX_PARTS = 200_000
@@ -60,7 +60,7 @@ def write_token_files(
     A null or empty text is its ``end_id`` alone. Rows without an id come first, rows that share one
     follow each other in the order of their texts, and repeated rows are each stored. A shard closes
     with the document that takes it past ``shard_tokens``; a part takes about ``part_bytes`` of
-    text. Columns besides ``doc_id`` and ``text`` are ignored.
+    text. No rows give an output without shards. Other columns are ignored.
     """
     spark, texts = docs.sparkSession, texts_of(docs)
     tokenizer = SharedTokenizer.load(spark, tokenizer_path)
@@ -94,19 +94,21 @@ def read_stretches(path: str, stretches: DataFrame) -> DataFrame:
     """The ``ids`` of each distinct (``start``, ``stop``) of the stream, without decoding the rest.
 
     A stretch may cross documents and shards. It is clipped to the stream, and gives no row if it
-    is empty, outside the stream or has a null end.
+    is empty, outside the stream or has a null end. Only the parts that hold a stretch are scanned.
     """
 
     def blocks(start: str, stop: str) -> list:
         ends = (F.expr(f"{at} DIV {_LOOKUP_BLOCK}") for at in (start, f"({stop} - 1)"))
         return ["*", F.explode(F.sequence(*ends)).alias("block")]
 
-    shards = _placed_shards(stretches.sparkSession, path)
+    asked = stage(
+        stretches.selectExpr("bigint(start) AS low", "bigint(stop) AS high").where("low < high")
+    )
+    is_wanted = F.col("part").isin(_parts_holding(path, asked))
+    shards = _placed_shards(stretches.sparkSession, path).where(is_wanted)
     extents = shards.selectExpr("start", "start + n_tokens AS stop").select(blocks("start", "stop"))
     wanted = (
-        stretches.selectExpr("CAST(start AS long) AS low", "CAST(stop AS long) AS high")
-        .where("low < high")
-        .select(blocks("low", "high"))
+        asked.select(blocks("low", "high"))
         .join(extents, "block")
         .where("low < stop AND start < high")
         .select("start", "low", "high")
@@ -127,34 +129,53 @@ def _stored_shards(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(f"{_SHARD_DDL}, part int").parquet(f"{path}/shards")
 
 
+def _stored_parts(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(_PART_DDL).parquet(f"{path}/parts")
+
+
+def _parts_holding(path: str, asked: DataFrame) -> list[int]:
+    parts = sorted(_stored_parts(asked.sparkSession, path).collect())
+    later_starts = np.array([start for _, start in parts[1:]], np.int64)
+
+    @F.arrow_udf("long")
+    def place(positions: pa.Array) -> pa.Array:
+        return pa.array(later_starts.searchsorted(positions, side="right"))
+
+    touched = asked.select(F.explode(F.sequence(place("low"), place(F.col("high") - 1))))
+    return [parts[at].part for (at,) in touched.distinct().collect()] if parts else []
+
+
 def _placed_shards(spark: SparkSession, path: str) -> DataFrame:
     """The shards, with ``start`` counted from the beginning of the stream."""
-    parts = spark.read.schema(_PART_DDL).parquet(f"{path}/parts")
     return (
         _stored_shards(spark, path)
-        .join(F.broadcast(parts), "part")
+        .join(F.broadcast(_stored_parts(spark, path)), "part")
         .withColumn("start", F.col("part_start") + F.col("start"))
-        .drop("part", "part_start")
+        .drop("part_start")
     )
 
 
 def _compress(
     tokenizer: SharedTokenizer, end_id: int, shard_tokens: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    written = 0
+    def shard() -> pa.RecordBatch:
+        offsets = offsets_of([len(ids) for ids in documents])
+        layout = dict(start=start, n_tokens=stop - start, doc_ids=doc_ids, doc_offsets=offsets)
+        grammar = Grammar.compress(np.concatenate(documents))
+        return pa.RecordBatch.from_pylist([layout | grammar.to_bytes()], _SHARD)
+
+    start, stop, doc_ids, documents = 0, 0, [], []
     for batch in by_text_size(batches, BATCH_BYTES):
         ids, offsets = tokenizer.encoder().encode(batch["text"], end_id)
-        firsts = run_starts(offsets[:-1] // shard_tokens)
-        for first, stop in zip(firsts, [*firsts[1:], len(batch)]):
-            shard = {
-                "start": written + offsets[first],
-                "n_tokens": offsets[stop] - offsets[first],
-                "doc_ids": batch["doc_id"][first:stop].to_pylist(),
-                "doc_offsets": offsets[first : stop + 1] - offsets[first],
-                **Grammar.compress(ids[offsets[first] : offsets[stop]]).to_bytes(),
-            }
-            yield pa.RecordBatch.from_pylist([shard], _SHARD)
-        written += len(ids)
+        for doc_id, (first, last) in zip(batch["doc_id"].to_pylist(), pairwise(offsets.tolist())):
+            doc_ids.append(doc_id)
+            documents.append(ids[first:last])
+            stop += last - first
+            if stop - start >= shard_tokens:
+                yield shard()
+                start, doc_ids, documents = stop, [], []
+    if documents:
+        yield shard()
 
 
 def _expand_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
