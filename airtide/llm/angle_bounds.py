@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Added to both ends of a cosine interval. It far exceeds what single-precision angles can be off by.
+# Added to both ends of a cosine interval. It far exceeds the error of single-precision angles.
 COSINE_SLACK = 1e-4
 
 # Anchors and rows that are bounded at once, sized for the CPU cache.
@@ -33,7 +33,7 @@ class Vectors(NamedTuple):
 
 
 class Hits(NamedTuple):
-    """Rows found for the windows of some anchors. ``window`` counts through all anchors' windows."""
+    """Rows found for the windows of some anchors. ``window`` counts through all of them."""
 
     window: np.ndarray
     row_id: np.ndarray

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from airtide.llm.angle_bounds import Vectors, angles_to, reference_directions, search_tile
 from airtide.llm.batches import lists_to_rows, prepare_workers, rows_to_lists
+from airtide.operators.columns import with_column_once
 from airtide.operators.keys import first_row, lookup_join, top_rows
 from airtide.schema import ddl
 from airtide.session import stage
@@ -90,9 +91,9 @@ def mine_hard_negatives(
 
     Rows go by falling score, ties by lower id. An anchor's positives are its first ``positives``
     other rows of the same label. Each gets the first ``negatives`` rows of other labels whose
-    ``negative_score`` lies between ``min_percent`` and all of the ``positive_score``, ranked from 1.
-    A positive with a score below zero or without such rows gives no triple, and neither does an
-    empty index. A tile holds about ``tile_rows`` anchors and as many rows, at most.
+    ``negative_score`` lies between ``min_percent`` and all of the ``positive_score``, with their
+    ``rank`` from 1. A positive with a score below zero or without such rows gives no triple, and
+    neither does an empty index. A tile holds about ``tile_rows`` anchors and as many rows, at most.
     """
     anchors = index.where("is_anchor")
     any_score = f"array(struct(0L AS window_id, -{_LONGEST}L AS floor, {_LONGEST}L AS ceiling))"
@@ -120,7 +121,8 @@ def _search(
     """The first ``count`` rows in each of the anchors' ``windows``, with their ``rank``."""
     # Within one label, each label is a pool of its own. Each pool is cut into a grid of tiles.
     pool = F.xxhash64("label") if same_label else F.lit(0)
-    anchors, rows = anchors.withColumn("pool", pool), rows.withColumn("pool", pool)
+    # Made by a generator, even a single pool stays a join key and is not folded away.
+    anchors, rows = (with_column_once(side, "pool", pool) for side in (anchors, rows))
     cores = rows.sparkSession.sparkContext.defaultParallelism
     parts = f"ceil(count(*) / {tile_rows})"
     per_core = f"least({cores}, ceil(count(*) / {_MIN_TILE_ROWS}))"

@@ -32,7 +32,7 @@ class Paths(NamedTuple):
 
 
 class Loads(NamedTuple):
-    """What ends at, or hangs below, each of some nodes. ``saved_bytes`` leaves out their own turn."""
+    """What ends at, or hangs below, each of some nodes. ``saved_bytes`` is without their turn."""
 
     conv_id: np.ndarray
     n_convs: np.ndarray
@@ -70,7 +70,7 @@ class ZFastTrie:
         self.prefixes = paths.prefixes
         self.start, self.top, self.bottom = np.zeros((3, 1), np.int64)
         self._file_nodes()
-        # In random order few paths have to wait, and batches as large as the trie pay for filing it.
+        # In random order few paths have to wait. Batches as large as the trie pay for filing it.
         waiting = np.random.default_rng(0).permutation(len(paths.start))
         while len(waiting):
             batch, later = np.split(waiting, [max(len(self.start), 16)])

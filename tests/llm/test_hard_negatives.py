@@ -99,7 +99,8 @@ def test_odd_rows(spark):
         *((42 + n, [0, 0, 0, big, n * unit], 6) for n in range(4)),
     ]
     unusable = [
-        *[(50, None, 0), (51, [0.35, None], 1), (52, [0.35, math.nan], 1), (53, [0.35, math.inf], 1)],
+        *[(50, None, 0), (51, [0.35, None], 1), (52, [0.35, math.nan], 1)],
+        (53, [0.35, math.inf], 1),
         *[(54, [0.35], None), (None, [0.35], 1), (55, [0.35, 1e30], 1), usable[3], (3, [0.35], 9)],
     ]
     wanted = plain_triples(usable)

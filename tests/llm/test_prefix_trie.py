@@ -86,7 +86,8 @@ def test_a_search_past_hundreds_of_nodes_takes_few_look_ups(monkeypatch):
 
 
 @pytest.mark.parametrize(
-    "options", [{"crown_share": 0}, {}, {"crown_share": 1}, {"crown_share": 1, "max_crown_turns": 40}]
+    "options",
+    [{"crown_share": 0}, {}, {"crown_share": 1}, {"crown_share": 1, "max_crown_turns": 40}],
 )
 def test_any_crown_gives_the_plain_trie(spark, setting, options):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
