@@ -63,7 +63,7 @@ def near_duplicate_groups(docs: DataFrame, matching: Matching = Matching()) -> D
     ``component_id`` is the smallest ``doc_id`` that links reach, and that document is the one kept.
     A text that is null or has no words links with nothing and is kept. Repeated rows each get their
     row. A row without an id links like any other but is kept only if no row with an id is reached.
-    Columns besides ``doc_id`` and ``text`` are ignored.
+    Texts of any length count whole, no rows give none, and other columns are ignored.
     """
     return _judged(docs, matching).select("key.doc_id", "n_shingles", "component_id", "kept")
 

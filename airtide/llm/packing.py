@@ -42,8 +42,8 @@ def pack_documents(
     cuts a document that fits a window. Pools expect at most ``pool_pieces`` pieces.
 
     The result does not depend on the order or partitioning of ``docs``: equal lengths are taken in
-    the order of ``doc_id``. Repeated rows and rows without an id are each packed, and columns
-    besides ``doc_id`` and ``text`` are ignored.
+    the order of ``doc_id``. Repeated rows and rows without an id are each packed, no rows give no
+    pieces, and columns besides ``doc_id`` and ``text`` are ignored.
     """
     if capacity < 1 or pool_pieces < 1 or max_slack < 0:
         raise ValueError("capacity and pool_pieces must be positive, and max_slack not negative")

@@ -54,7 +54,8 @@ def assign_shards(
     Slots follow a hash of the first ``order_by`` column, which should tell rows apart; a shard is
     thus shuffled reproducibly, and a ``key`` that a third of the rows share is still numbered by
     many tasks. The other ``order_by`` columns break ties. Repeated rows get neighbouring slots,
-    nulls are values like any other, and columns named ``shard`` or ``slot`` are replaced.
+    nulls are values like any other, and columns named ``shard`` or ``slot`` are replaced. Other
+    columns pass unchanged, however long, and no rows give none.
     """
     shard, cell, offset = scratch_name(), scratch_name(), scratch_name()
     place = F.xxhash64(F.lit("slot"), order_by[0])

@@ -159,7 +159,8 @@ def judge_urls(
 
     Without a fitting rule, a score above ``threshold`` blocks and one equal to it allows. A null
     URL or one without ``://`` has an empty host and path, fits no rule and is scored like any text.
-    Rows are judged one by one, repeated or not, and columns named like the results are replaced.
+    URLs of any length are judged whole and one by one, so repeated rows stay repeated and no rows
+    give none. Columns named like the results are replaced.
     """
     url = F.col("url").cast("string")
     fit = matching_rule(url, rules)

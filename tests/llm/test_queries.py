@@ -1,17 +1,20 @@
 """The named corpus queries and the pipeline, on the generated tables."""
 
+import hashlib
 import os
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from airtide.llm import queries, statements
+from airtide.llm import queries, statements, urls
 from airtide.session import stage
 from tests.compare import assert_same_rows
 from tests.llm import brute_force
@@ -81,6 +84,41 @@ def test_the_trees_mostly_agree_with_the_rules(spark, small):
     assert np.mean([(row.block_score > 0.5) == (row.verdict == "block") for row in ruled]) > 0.9
 
 
+def test_the_trees_agree_with_the_rules_on_pages_that_they_never_saw(spark, small):
+    pages = queries.read_table(spark, small, "pages")
+    taught = urls.label_by_rules(pages.where("page_id % 4 > 0"), queries.URL_RULES)
+    model = urls.learn_url_model(taught)
+    judged = urls.judge_urls(pages.where("page_id % 4 = 0"), queries.URL_RULES, model)
+    ruled = judged.where("rule IS NOT NULL").select("block_score", "verdict").collect()
+    assert np.mean([(score > 0.5) == (verdict == "block") for score, verdict in ruled]) > 0.9
+
+
+def test_contamination_equals_a_plain_search(spark, small, documents):
+    items = queries.read_table(spark, small, "benchmark").collect()
+    wanted = []
+    for *counts, found, verdict in brute_force.contamination(
+        [(i, documents[i]["text"]) for i in sorted(documents)], items
+    ):
+        digest = hashlib.sha256(",".join(sorted(map(str, found))).encode()).hexdigest()
+        wanted.append((*counts, len(found), digest, verdict))
+    assert sorted(queries.benchmark_contamination(spark, small).collect()) == wanted
+
+
+def test_near_copies_of_embeddings_equal_those_of_all_pairs(spark, tiny, tmp_path):
+    given = np.array(pq.read_table(f"{tiny}/embeddings.parquet")["embedding"].to_pylist())
+    blurred = given + np.random.default_rng(0).normal(0, 0.45 * given.std(), given.shape)
+    rows = list(enumerate([*given.tolist(), *blurred.tolist()]))
+    table = pa.table([*map(list, zip(*rows))], ["vec_id", "embedding"])
+    pq.write_table(table, tmp_path / "embeddings.parquet")
+    found = sorted(queries.near_duplicate_embeddings(spark, str(tmp_path)).collect())
+    assert found == brute_force.similar_vectors(rows) and {row.n_links for row in found} == {0, 1}
+
+
+def test_a_null_text_is_sharded_as_an_empty_one(spark, tmp_path):
+    frame(spark, [(1, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert queries.document_shards(spark, str(tmp_path)).first()[:3] == (1, 8, 0)
+
+
 def test_every_notice_is_found_and_nothing_else(spark, small, documents):
     phrases = {
         "Apache": "Apache License",
@@ -128,3 +166,13 @@ def test_the_pipeline_runs_on_an_empty_table(spark, tiny, tmp_path):
     pq.write_table(pq.read_table(f"{tiny}/documents.parquet")[:0], tmp_path / "documents.parquet")
     os.symlink(f"{tiny}/benchmark.parquet", tmp_path / "benchmark.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_the_command_writes_padded_sequences_and_frees_its_steps(spark, tiny, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(shared.glob("st*"))
+    corpus_pipeline.main([tiny, str(tmp_path / "sequences")])
+    sequences = pq.read_table(tmp_path / "sequences").to_pylist()
+    assert sequences and len(set(shared.glob("st*")) - earlier) == 1
+    for row in sequences:
+        assert len(row["ids"]) == 4 * (2048 if row["n_tokens"].bit_count() > 1 else row["n_tokens"])

@@ -1,6 +1,10 @@
 """All URLs here are made up."""
 
+import math
 import random
+import re
+from collections import Counter, defaultdict
+from urllib.parse import urlsplit
 
 import numpy as np
 import pytest
@@ -34,6 +38,57 @@ def test_unseen_urls_are_judged_by_their_spelling(spark, model):
     assert np.mean([row.blocked == (row.verdict == "block") for row in judged]) > 0.97
 
 
+def plain_suffixes(url):
+    _, host, path, _, _ = urlsplit(url)
+    ends = [".".join(host.split(".")[-labels:]) for labels in (1, 2, 3)]
+    ends += ["".join(re.findall(pattern, path)) for pattern in (r"\.[^./]*$", r"^/[^/]*/")]
+    return list(enumerate(ends))
+
+
+def plain_features(url, labels_by_suffix, rate):
+    def entropy(text):
+        return -sum(n / len(text) * math.log2(n / len(text)) for n in Counter(text).values())
+
+    _, host, path, query, _ = urlsplit(url)
+    values = [*map(len, (url, host, path, query)), host.count(".") + 1, path.count("/")]
+    values += [host.count("-"), query.count("="), sum(map(str.isdigit, url)) / len(url)]
+    values += [entropy(url), entropy(host)]
+    for labels in map(labels_by_suffix.__getitem__, plain_suffixes(url)):
+        labels = labels if len(labels) >= 10 else []
+        values += [(sum(labels) + 10 * rate) / (len(labels) + 10), len(labels)]
+    return values
+
+
+def plain_leaf(tree, features):
+    """Follow the tree as it prints itself: an If or Else per line, indented by its depth."""
+    depth = 2
+    for line in tree.splitlines()[1:]:
+        if len(line) - len(line.lstrip()) == depth:
+            if "Predict" in line:
+                return float(line.split()[-1])
+            _, _, feature, sign, threshold = line.rstrip(")").split()
+            depth += (features[int(feature)] <= float(threshold)) == (sign == "<=")
+
+
+def test_scores_equal_a_plain_version_of_features_statistics_and_trees(spark):
+    taught, labels_by_suffix = list(examples(2, 300)), defaultdict(list)
+    for url, blocked in taught:
+        for suffix in plain_suffixes(url):
+            labels_by_suffix[suffix].append(blocked)
+    model = learn_url_model(spark.createDataFrame(taught, LABELLED), trees=3)
+    trees = [tree.toDebugString for tree in model.trees.trees]
+    for row in model.score(spark.createDataFrame(examples(3, 100), LABELLED)).collect():
+        x = plain_features(row.url, labels_by_suffix, np.mean([label for _, label in taught]))
+        margin = np.dot(model.trees.treeWeights, [plain_leaf(tree, x) for tree in trees])
+        assert row.block_score == pytest.approx(1 / (1 + math.exp(-2 * margin)))
+
+
+def test_a_score_equal_to_the_threshold_allows(spark):
+    model = learn_url_model(spark.createDataFrame([("a", True)], LABELLED))
+    pages = frame(spark, [(1, "x://d/")], "page_id", "url")
+    assert judge_urls(pages, [], model, threshold=1.0).first().verdict == "allow"
+
+
 def test_hosts_paths_and_the_longest_rule(spark, model):
     wanted = {
         "http://W.Example.ORG/es/5?x=/y#z": ("w.example.org", "/es/5", "example.org/es/", "block"),
