@@ -3,36 +3,51 @@
     spark-submit corpus_pipeline.py TABLES OUTPUT
 
 ``TABLES`` is the folder with ``documents.parquet`` and ``benchmark.parquet``. Every stage takes
-what the one before it kept. The first three return those rows unchanged, with all their columns.
+what the one before it kept, reads texts of any length whole, and gives no rows for none. The first
+three return their rows unchanged, with all their columns. ``OUTPUT`` gets the padded sequences.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airtide.llm import decontamination, languages, near_duplicates, packing
 from airtide.llm.queries import PACKED_END_ID, WORD_TOKENIZER, read_table
 from airtide.llm.tokenizing import tokenizer_file
-from airtide.session import build_session, stage
+from airtide.session import build_session, in_steps
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or fit no language that the labelled rows show."""
+    """Drop texts that are null, have no letter, or fit no language that the labelled rows show.
+
+    A text that fits two languages equally stays, and repeated rows stay or go together.
+    """
     return languages.drop_unidentified(docs, languages.learn_languages(docs))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact copies, near copies and repeated rows, keep the lowest ``doc_id``."""
+    """Of each group of exact copies, near copies and repeated rows, keep the lowest ``doc_id``.
+
+    A text that is null or has no words is a copy of nothing but its own repeats.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more is benchmark text. Texts without words stay."""
+    """Drop documents of which a twentieth or more is benchmark text.
+
+    Texts that are null or have no words stay, and repeated rows stay or go together.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents, with their ids and their places in 2048-token sequences."""
+    """The pieces of all documents, with their ids and their places in 2048-token sequences.
+
+    A null or empty text is the end id alone, and repeated rows are each packed. Pieces of equal
+    length go by ``doc_id``. Columns besides that and ``text`` are ignored.
+    """
     return packing.pack_documents(docs, tokenizer_file(WORD_TOKENIZER), PACKED_END_ID)
 
 
@@ -46,15 +61,20 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, each written to the shared folder and read by the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir))
-    return docs
+    steps = [partial(function, spark, sf_dir=sf_dir) for _, function in STAGES]
+    return in_steps(read_table(spark, sf_dir, "documents"), steps)
 
 
-if __name__ == "__main__":
+def main(argv: list[str] | None = None) -> None:
+    """Run the stages and write the padded sequences."""
     parser = argparse.ArgumentParser(description="Clean a corpus and pack it for training.")
     parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
-    parser.add_argument("output", help="new folder for the packed pieces")
-    arguments = parser.parse_args()
-    run(build_session(), arguments.tables).write.parquet(arguments.output)
+    parser.add_argument("output", help="new folder for the sequences")
+    parser.add_argument("--pad-id", type=int, default=PACKED_END_ID, help="fills sequences up")
+    arguments = parser.parse_args(argv)
+    pieces = run(build_session(), arguments.tables)
+    packing.to_sequences(pieces, arguments.pad_id).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
