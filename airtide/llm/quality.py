@@ -41,6 +41,9 @@ from airtide.session import stage
 
 _FEATURE = np.dtype([("bucket", "<i4"), ("value", "<f2")])
 _DITTO = xxhash.xxh3_64_intdigest(b"")
+# Sums travel in slabs of every so-manieth feature, at a fraction of the bytes of a row for each.
+_SLAB = "slab int, sums binary"
+_MAX_SLABS = 1_024
 
 # A word is a run of bytes of one kind. All that is not ASCII counts as letters.
 _BLANK, _LINE_END, _LETTER, _DIGIT, _MARK = range(5)
@@ -178,22 +181,24 @@ def learn_quality(
         .mapInArrow(partial(_as_examples, hashing), "lane int, label double, features binary")
         .persist(StorageLevel.DISK_ONLY)
     )
-    z, n = np.zeros((2, hashing.bias + 1))
+    sums, slabs = np.zeros((2, hashing.bias + 1)), min(math.ceil(lanes / 4), _MAX_SLABS)
     try:
         for _ in range(epochs):
-            start = spark.sparkContext.broadcast((z, n))
+            start = spark.sparkContext.broadcast(sums)
             mixed = (
-                examples.mapInArrow(partial(_run_lanes, rule, start), "bucket int, z float, n float")
-                .groupBy("bucket")
-                .agg(F.avg("z").alias("z"), F.avg("n").alias("n"))
-                .toArrow()
+                examples.mapInArrow(partial(_run_lanes, rule, start, slabs), f"lane int, {_SLAB}")
+                .repartitionById(slabs, "slab")
+                .sortWithinPartitions("slab", "lane")
+                .mapInArrow(_mix_slabs, _SLAB)
+                .collect()
             )
             start.destroy()
-            met = mixed["bucket"].to_numpy()
-            z[met], n[met] = mixed["z"].to_numpy(), mixed["n"].to_numpy()
+            for slab, packed in mixed:
+                means = np.frombuffer(packed).reshape(2, -1)
+                np.copyto(sums[:, slab::slabs], means, where=~np.isnan(means))
     finally:
         examples.unpersist()
-    return QualityModel(hashing, rule.weights(z, n))
+    return QualityModel(hashing, rule.weights(*sums))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:
@@ -243,16 +248,32 @@ def _as_examples(
 
 
 def _run_lanes(
-    rule: Ftrl, start: Broadcast, batches: Iterator[pa.RecordBatch]
+    rule: Ftrl, start: Broadcast, slabs: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """For each lane, the sums of the features that it met, after one pass from ``start``."""
-    examples = (example for batch in batches for example in batch.to_pylist())
-    for _, lane in groupby(examples, itemgetter("lane")):
-        z, n = (sums.copy() for sums in start.value)
-        for example in lane:
+    """Each lane's sums after one pass from ``start``; NaN for the features that it did not meet."""
+    for lane, examples in groupby(_rows(batches), itemgetter("lane")):
+        z, n = sums = start.value.copy()
+        for example in examples:
             rule.update(z, n, np.frombuffer(example["features"], _FEATURE), example["label"])
-        met = np.flatnonzero(n != start.value[1]).astype(np.int32)
-        yield pa.record_batch({"bucket": met, "z": np.float32(z[met]), "n": np.float32(n[met])})
+        met = np.where(n != start.value[1], sums, np.nan).astype(np.float32)
+        packed = [met[:, slab::slabs].tobytes() for slab in range(slabs)]
+        slab = np.arange(slabs, dtype=np.int32)
+        yield pa.record_batch({"lane": np.full_like(slab, lane), "slab": slab, "sums": packed})
+
+
+def _mix_slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per slab, each feature's mean sums over the lanes that met it, else NaN."""
+    for slab, lanes in groupby(_rows(batches), itemgetter("slab")):
+        total = count = 0
+        for lane in lanes:
+            sums = np.frombuffer(lane["sums"], np.float32).astype(float)
+            total, count = total + np.nan_to_num(sums), count + ~np.isnan(sums)
+        means = total / np.where(count > 0, count, np.nan)
+        yield pa.record_batch({"slab": np.int32([slab]), "sums": [means.tobytes()]})
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
