@@ -127,6 +127,17 @@ def staging_scope() -> Iterator[None]:
             filesystem.delete(folder, True)
 
 
+@contextmanager
+def overriding(spark: SparkSession, name: str, value: str | int | bool) -> Iterator[None]:
+    """Change a session setting for the length of a ``with`` block."""
+    earlier = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, earlier)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a ``with`` block."""

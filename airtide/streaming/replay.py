@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtide.functions.clock import event_time
-from airtide.session import input_bytes, scratch_folder
+from airtide.session import input_bytes, overriding, scratch_folder
 from airtide.sources import files
 from airtide.streaming.runner import Job
 
 # Stored bytes that each core gets in a wave.
 _WAVE_BYTES_PER_CORE = 16 << 20
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_EVICT_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
 class Replay:
@@ -36,7 +38,10 @@ class Replay:
         ]
 
     def waves(self) -> Iterator[int]:
-        """Let the waves land one by one. No query may read the streams while one is landing."""
+        """Let the waves land one by one, and say after each how many are left.
+
+        No query may read the streams while one is landing.
+        """
         time = F.unix_micros(event_time(F.col(self._by)))
         cuts = self._cuts(time)
         passed = F.size(F.filter(F.lit(cuts).cast("array<bigint>"), lambda cut: cut < time))
@@ -46,12 +51,21 @@ class Replay:
             for folder in self._folders:
                 if files.exists(self._spark, held := f"{folder}/cut/wave={wave}"):
                     files.publish_folder(self._spark, held, f"{folder}/landed/{wave}")
-            yield wave
+            yield len(cuts) - wave
 
     def feed(self, job: Job) -> None:
-        """Run a job that reads the streams once for every wave."""
-        for _ in self.waves():
-            job.run()
+        """Run a job that reads the streams once for every wave.
+
+        Adaptive execution does not merge the partitions of state, and each costs files in every
+        batch, so there is at most one per core. Only the last wave gets a batch of its own to evict
+        state, since for the others the next wave does that.
+        """
+        spark = self._spark
+        partitions = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
+        with overriding(spark, _PARTITIONS, partitions):
+            for left in self.waves():
+                with overriding(spark, _EVICT_WITHOUT_DATA, not left):
+                    job.run()
 
     def _cuts(self, time: Column) -> list[int]:
         """The last time of every wave but the last."""

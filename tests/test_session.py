@@ -1,9 +1,10 @@
 import threading
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from airtide.session import input_bytes, new_work_folder, side_by_side, stage
+from airtide.session import in_steps, input_bytes, new_work_folder, side_by_side, stage
 
 
 def test_staged_rows_lie_in_the_shared_folder(spark):
@@ -13,6 +14,14 @@ def test_staged_rows_lie_in_the_shared_folder(spark):
     assert input_bytes(staged.union(staged).where("id = 1")) == 2 * input_bytes(staged) > 0
 
 
+def test_of_several_steps_only_the_last_result_is_kept(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    result = in_steps(spark.range(3), [lambda rows: stage(rows).selectExpr("2 * id AS id")] * 3)
+    assert sorted(row.id for row in result.collect()) == [0, 8, 16]
+    assert len(set(shared.iterdir()) - before) == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
