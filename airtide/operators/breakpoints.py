@@ -51,8 +51,11 @@ def band_table(breakpoints: DataFrame) -> BandTable:
 
 def joined_sub_indices(readings: DataFrame, table: BandTable) -> DataFrame:
     """The rows of :func:`~airtide.operators.aqi.sub_indices`: unpivoted, then joined once."""
-    positions = [_position(axis).alias(axis.name) for axis in table.axes]
-    return _with_band(readings.unpivot([*KEY], positions, "pollutant", "_at"), table).selectExpr(
+    values = [_concentration(axis).alias(axis.name) for axis in table.axes]
+    name, value = F.col("pollutant"), F.col("value")
+    cell = F.coalesce(*(F.when(name == axis.name, axis.cell(value)) for axis in table.axes))
+    long = readings.unpivot([*KEY], values, "pollutant", "value")
+    return _with_band(long.withColumn("_at", _position(name, value, cell)), table).selectExpr(
         *KEY,
         "pollutant",
         "_at.value AS concentration",
@@ -70,15 +73,19 @@ def with_sub_indices(
     """Add the pollutants' sub-indices as columns with these ``names``, by one join each."""
     sub_index = F.expr(f"IF({_IN_BAND}, {_ON_LINE}, {'_band.i_hi' if close_gaps else 'NULL'})")
     for axis, name in zip(table.axes, names):
-        placed = _with_band(readings.withColumn("_at", _position(axis)), table)
+        value = _concentration(axis)
+        position = _position(F.lit(axis.name), value, axis.cell(value))
+        placed = _with_band(readings.withColumn("_at", position), table)
         readings = placed.withColumn(name, sub_index).drop("_at", "_band")
     return readings
 
 
-def _position(axis: Axis) -> Column:
-    value = finite(axis.measure) / axis.divisor
-    parts = {"pollutant": F.lit(axis.name), "value": value, "cell": axis.cell(value)}
-    return F.struct(*(part.alias(name) for name, part in parts.items()))
+def _concentration(axis: Axis) -> Column:
+    return finite(axis.measure) / axis.divisor
+
+
+def _position(pollutant: Column, value: Column, cell: Column) -> Column:
+    return F.struct(pollutant.alias("pollutant"), value.alias("value"), cell.alias("cell"))
 
 
 def _with_band(rows: DataFrame, table: BandTable) -> DataFrame:
