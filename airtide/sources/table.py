@@ -8,17 +8,17 @@ loses data. So a change writes new files and then publishes a new list of the ta
     <path>/versions/<number>.json    the files of that version, with their slices and masks
 
 A *slice* is a coarse function of the key, by default the day. A change reads only the files that
-share a slice with it, and writes only the rows that differ: nothing at all if it is a replay. A
-file is written anew once much of it is masked, and a CSV file at once, since people read those as
-they are. Nothing is deleted here; :meth:`Table.files` tells a retention policy which data to keep.
-A table has one writer at a time and any number of readers.
+share a slice with it, and adds only the rows that differ: nothing at all if it is a replay. A file
+is written anew once much of it is masked, and a CSV file at once, since people read those as they
+are. Nothing that was published is deleted here; :meth:`Table.files` tells a retention policy which
+data to keep. A table has one writer at a time and any number of readers.
 """
 
 import json
 import logging
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from airtide.operators.keys import first_row
 from airtide.schema import KEY, Schema, ddl, empty, verify
-from airtide.session import cached, stage, staging_scope
+from airtide.session import cached, stage
 from airtide.sources import files
 from airtide.sources.csv_files import read_csv, write_csv
 
@@ -36,7 +36,7 @@ log = logging.getLogger(__name__)
 # A file is written anew when more than this share of its rows, or this many changes, mask it.
 MAX_MASKED_SHARE = 0.25
 MAX_MASKS = 32
-# An upsert takes the small files of its slices along once there are this many.
+# A change takes the small files of its slices along once there are this many.
 SMALL_FILE_ROWS = 10_000
 MAX_SMALL_FILES = 4
 
@@ -158,23 +158,23 @@ class Table:
         """Merge rows in: per key, the first in ``order`` among stored and new rows stays, whole.
 
         Since ``order`` decides and arrival does not, batches may come in any order or twice. The
-        batch is computed once, and of stored rows only the key and what orders them are read.
+        batch goes straight to its final files; only keys and what orders them are compared.
         """
         offered, base = first_row(self._checked(rows), self.key, order), self.version()
         if not base.number:
             return self._commit(base, offered, kept=[])
-        with staging_scope():
-            offered = stage(offered)
-            near = self._files_near(base, offered)
-            stored = self._read(near).join(offered, [*self.key], "left_semi")
-            contest = Window.partitionBy(*self.key).orderBy(*order, F.isnull("_file"))
-            place = F.row_number().over(contest).alias("_place")
-            rivals = stored.unionByName(offered, True).select("_file", *self.key, place)
-            beaten = stage(rivals.where("_place > 1"))
-            fresh = offered.join(beaten.where("_file IS NULL"), [*self.key], "left_anti")
-            small = [file for file in near if file.rows < SMALL_FILE_ROWS]
-            folded = small if len(small) >= MAX_SMALL_FILES else []
-            self._change(base, fresh, beaten.where("_file IS NOT NULL"), folded)
+
+        def beaten(near: list[DataFile], new: list[DataFile]) -> DataFrame | None:
+            if not near:
+                return None
+            fresh = self._read(new)
+            stored = self._read(near).join(fresh.select(*self.key), [*self.key], "left_semi")
+            # File names start with their version, so a tie goes to the stored row.
+            place = F.row_number().over(Window.partitionBy(*self.key).orderBy(*order, "_file"))
+            rivals = stored.unionByName(fresh).select("_file", *self.key, place.alias("_place"))
+            return rivals.where("_place > 1")
+
+        self._change(base, offered, beaten)
 
     def replace(self, scope: DataFrame, rows: DataFrame) -> None:
         """Swap the stored rows that match ``scope`` on its columns for ``rows``.
@@ -194,7 +194,7 @@ class Table:
         stored = self._read(self._files_near(base, scope)).join(scope, scope.columns, "left_semi")
         # Both comparisons must see the same values, down to the rounding of sums.
         rows = stage(rows)
-        self._change(base, lacking_in(rows, stored), stale=lacking_in(stored, rows))
+        self._change(base, lacking_in(rows, stored), lambda *_: lacking_in(stored, rows))
 
     def _checked(self, rows: DataFrame) -> DataFrame:
         verify(rows, self.schema)
@@ -235,7 +235,8 @@ class Table:
         superseded = self.spark.read.schema(place.schema).parquet(*masks)
         return rows.join(superseded, place.columns, "left_anti").select(*rows.columns)
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
+    def _write(self, rows: DataFrame, folder: str) -> list[DataFile]:
+        """Write rows to a new folder of the table, and describe the files that hold any."""
         sliced = rows.withColumn("_slice", F.expr(self.slice_by))
         if self.as_csv:
             # Ranges keep each location in time order from one file to the next.
@@ -245,48 +246,73 @@ class Table:
             grouped = sliced.hint("rebalance", "_slice")
         ordered = grouped.sortWithinPartitions(*self.key).select(*self.schema)
         if self.as_csv:
-            write_csv(ordered, folder)
+            write_csv(ordered, f"{self.path}/{folder}")
         else:
-            ordered.write.parquet(folder)
+            ordered.write.parquet(f"{self.path}/{folder}")
+        summaries = self._scan([folder]).groupBy("_file")
+        summaries = summaries.agg(F.expr(f"sort_array(collect_set({self.slice_by}))"), F.count("*"))
+        return [DataFile(*summary, 0, []) for summary in sorted(summaries.collect())]
+
+    def _write_mask(self, stale: DataFrame, mask: str) -> dict[str, int]:
+        """Write the places of rows to a new folder of the table, and count them by file."""
+        places, path = stale.select("_file", *self.key), f"{self.path}/{mask}"
+        places.write.parquet(path)
+        written = self.spark.read.schema(places.schema).parquet(path)
+        return dict(written.groupBy("_file").count().collect())
 
     def _change(
-        self, base: Version, fresh: DataFrame, stale: DataFrame, folded: Sequence[DataFile] = ()
+        self,
+        base: Version,
+        fresh: DataFrame,
+        find_stale: Callable[[list[DataFile], list[DataFile]], DataFrame | None],
     ) -> None:
-        """Add the ``fresh`` rows and take away the ``stale`` stored ones, if there are any.
+        """Add the ``fresh`` rows and take away the stale ones, unless that changes nothing.
 
-        The files that this wears out are written anew, and the ``folded`` ones with them.
+        ``find_stale`` is given the stored files near the fresh rows and the new files with them.
         """
-        stale = stale.select("_file", *self.key)
-        counts = dict(stale.groupBy("_file").count().collect())
-        if not counts and fresh.isEmpty():
-            return
-        mask = f"masks/{_new_id(base)}"
-        marked = [
-            file._replace(masked=file.masked + counts[file.name], masks=[*file.masks, mask])
-            for file in _other_than(base.files, folded)
-            if file.name in counts
-        ]
-        masked = [file for file in marked if not self.as_csv and not file.is_worn()]
-        if masked:
-            stale.hint("rebalance").write.parquet(f"{self.path}/{mask}")
-        kept = _other_than(base.files, [*marked, *folded]) + masked
-        if worn := _other_than(base.files, kept):
-            remains = self._read(worn).join(stale, stale.columns, "left_anti")
-            fresh = fresh.unionByName(remains.drop("_file"))
-        self._commit(base, fresh, sorted(kept))
+        folder, mask = (f"{kind}/{_new_id(base)}" for kind in ("data", "masks"))
+        new = self._write(fresh, folder)
+        near = base.files_with({number for file in new for number in file.slices})
+        stale = find_stale(near, new)
+        counts = {} if stale is None else self._write_mask(stale, mask)
+        stored, new = (_masked(some, mask, counts) for some in (base.files, new))
+        listed = []
+        if new or stored != base.files:
+            worn = [file for file in stored if file.is_worn() or self.as_csv and file.masked]
+            worn += [file for file in new if file.masked]
+            if sum(file.rows < SMALL_FILE_ROWS for file in near) >= MAX_SMALL_FILES:
+                worn += [file for file in near + new if file.rows < SMALL_FILE_ROWS]
+            listed = _other_than(stored + new, worn)
+            if remains := _other_than(stored + new, listed):
+                listed += self._write(self._read(remains), f"data/{_new_id(base)}")
+            self._publish(base, listed)
+        in_use = {name for file in listed for name in (file.name.rpartition("/")[0], *file.masks)}
+        # These two folders were made by this call, and no version has ever named them.
+        for unused in self._paths({folder, mask} - in_use):
+            filesystem, made_here = files.locate(self.spark, unused)
+            filesystem.delete(made_here, True)
 
     def _commit(
         self, base: Version, rows: DataFrame, kept: list[DataFile], after: Sequence[DataFile] = ()
     ) -> None:
-        folder = f"data/{_new_id(base)}"
-        self._write(rows, f"{self.path}/{folder}")
-        summaries = self._scan([folder]).groupBy("_file")
-        summaries = summaries.agg(F.expr(f"sort_array(collect_set({self.slice_by}))"), F.count("*"))
-        written = [DataFile(*summary, 0, []) for summary in sorted(summaries.collect())]
-        version_file = self._version_file(base.number + 1)
-        listing = [file._asdict() for file in [*kept, *written, *after]]
-        files.publish_text(self.spark, version_file, json.dumps(listing))
-        log.info("published %s: %d rows written", version_file, sum(file.rows for file in written))
+        self._publish(base, [*kept, *self._write(rows, f"data/{_new_id(base)}"), *after])
+
+    def _publish(self, base: Version, listed: list[DataFile]) -> None:
+        path = self._version_file(base.number + 1)
+        files.publish_text(self.spark, path, json.dumps([file._asdict() for file in listed]))
+        written = sum(file.rows for file in _other_than(listed, base.files))
+        log.info("published %s: %d rows written", path, written)
+
+
+def _masked(stored: Iterable[DataFile], mask: str, counts: dict[str, int]) -> list[DataFile]:
+    """The files under a further mask that covers so many of their rows, if any are left."""
+    marked = (
+        file._replace(masked=file.masked + counts[file.name], masks=[*file.masks, mask])
+        if file.name in counts
+        else file
+        for file in stored
+    )
+    return [file for file in marked if file.masked < file.rows]
 
 
 def _new_id(base: Version) -> str:

@@ -117,6 +117,20 @@ def test_a_small_change_writes_as_much_in_any_table_until_a_file_is_worn(spark,
     assert dict(table.read().groupBy("id").count().collect()) == {1: size // 2, 3: size // 2}
 
 
+def test_an_upsert_writes_its_rows_once_unless_some_of_them_lose(spark, tmp_path, monkeypatch):
+    table, writes, write = Table(spark, str(tmp_path), SCHEMA), [], Table._write
+    table.overwrite(rows(spark, *[(day, 5, 0.0) for day in range(20)]))
+    monkeypatch.setattr(Table, "_write", lambda *args: writes.append(write(*args)) or writes[-1])
+    table.upsert(rows(spark, (0, 6, 1.0), (20, 6, 1.0)), [F.desc("id")])
+    assert [sum(file.rows for file in written) for written in writes] == [2]
+
+    before = on_disk(table)
+    table.upsert(rows(spark, (1, 4, 2.0), (2, 5, 2.0), (21, 1, 2.0)), [F.desc("id")])
+    assert sum(pq.read_metadata(path).num_rows for path in on_disk(table) - before) == 1
+    unchanged = [(day, 5, 0.0) for day in range(1, 20)]
+    assert content(table.read()) == [(0, 6, 1.0), *unchanged, (20, 6, 1.0), (21, 1, 2.0)]
+
+
 @pytest.mark.parametrize("newest", [1, 2, 3, 64, 1_000])
 def test_the_current_version_is_found_by_a_few_probes(spark, tmp_path, monkeypatch, newest):
     (tmp_path / "versions").mkdir()
