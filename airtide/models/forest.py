@@ -5,9 +5,9 @@ A tree is a set of parallel arrays with the root at position 0. An inner node le
 -1 for both. A forest predicts the mean ``node_value`` of the leaves reached.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -67,28 +67,56 @@ class Forest:
         nodes = self.trees.agg(F.sum(F.size("low_child"))).first()[0]
         if nodes > max_nodes(self.trees.sparkSession):
             return None
-        packed = pack(compact_trees(self.trees, self.features, "tree_id").toArrow())
-        return self.trees.sparkSession.sparkContext.broadcast(tuple(packed))
+        return self.trees.sparkSession.sparkContext.broadcast(tuple(self._packed(self.trees)))
 
     def predict(self, rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
         """Add the prediction as column ``name`` to rows that are unique in ``key``."""
-        shared, width = self.broadcast, len(self.features)
-        if shared is None:
-            one_forest = F.lit(0).alias("forest_id")
-            predictions = predict_by_forest(
-                rows.select(*key, *self.features, one_forest),
-                self.trees.withColumn("forest_id", one_forest),
-                self.features,
-                key,
-                name,
-            )
-            return rows.join(predictions, [*key])
+        if self.broadcast is None:
+            return rows.join(self._predict_in_passes(rows, key, name), [*key])
+        return rows.withColumn(name, self._walk(self.broadcast, PackedTrees.predict))
+
+    def _predict_in_passes(self, rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+        """``key`` and prediction by a forest that is sent to the rows one bounded part at a time.
+
+        The features are stored once and never shuffled. A pass leaves one sum per row.
+        """
+        inputs = stage(rows.select(*dict.fromkeys([*key, *self.features])))
+        sums, size, lowest, highest = [], 0, np.inf, -np.inf
+        for part in map(self._packed, self._parts()):
+            shared = rows.sparkSession.sparkContext.broadcast(tuple(part))
+            total = self._walk(shared, PackedTrees.leaf_sums).alias(name)
+            sums.append(stage(inputs.select(*key, total)))
+            shared.destroy()
+            size += len(part.roots)
+            lowest, highest = min(lowest, part.lowest), max(highest, part.highest)
+        mean = F.least(F.greatest(F.sum(name) / size, F.lit(lowest)), F.lit(highest))
+        return reduce(DataFrame.union, sums).groupBy(*key).agg(mean.alias(name))
+
+    def _parts(self) -> list[DataFrame]:
+        """Runs of the trees, each of which fits the session's bound but for its last tree."""
+        before = "sum(nodes) OVER (ORDER BY tree_id) - nodes"
+        runs = (
+            self.trees.selectExpr("tree_id", "size(low_child) AS nodes")
+            .selectExpr("tree_id", f"({before}) DIV {max_nodes(self.trees.sparkSession)} AS part")
+            .groupBy("part")
+            .agg(F.min("tree_id"), F.max("tree_id"))
+        )
+        tree_id = F.col("tree_id")
+        return [self.trees.where(tree_id.between(*ends)) for _, *ends in sorted(runs.collect())]
+
+    def _packed(self, trees: DataFrame) -> PackedTrees:
+        return pack(compact_trees(trees, self.features, "tree_id").toArrow())
+
+    def _walk(
+        self, shared: Broadcast, result: Callable[[PackedTrees, np.ndarray], np.ndarray]
+    ) -> Column:
+        width = len(self.features)
 
         @F.arrow_udf("double")
         def walk_trees(vectors: pa.Array) -> pa.Array:
-            return pa.array(PackedTrees(*shared.value).predict(matrix(vectors, width)))
+            return pa.array(result(PackedTrees(*shared.value), matrix(vectors, width)))
 
-        return rows.withColumn(name, walk_trees(feature_vector(self.features)))
+        return walk_trees(feature_vector(self.features))
 
 
 def predict_by_forest(
