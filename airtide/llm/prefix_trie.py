@@ -10,10 +10,13 @@
 4. Spark sums up the branches per crown node, and the crown is expanded with those sums.
 
 The sample only spreads the work. The result is the same for any sample.
+
+A very long conversation is several paths, one per segment. Segments that leave the same node form
+a trie below a *seam*, and the totals of each seam are hung on the segments that lead to it.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -25,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtide.llm.batches import flat_bytes, offsets_of, prepare_workers, to_binaries
+from airtide.llm.turn_segments import ROOT_ID, hashed_segments
 from airtide.llm.z_fast import PREFIX, Directory, Loads, Paths, ZFastTrie
 from airtide.schema import ddl
 from airtide.session import stage
@@ -34,9 +38,10 @@ NODES = {
     "parent_id": "binary",
     **dict.fromkeys(["depth", "parent_conv_id", "turn_bytes", *Loads._fields], "bigint"),
 }
-ROOT_ID = bytes(PREFIX.itemsize)
 
 _TASK_TURNS = 2_000_000
+# What hangs below the end of a path.
+_BELOW = ("n_children", "n_leaves", "saved_bytes")
 
 
 class PrefixTrie(NamedTuple):
@@ -60,6 +65,7 @@ def prefix_trie(
     conversations: DataFrame | None = None,
     crown_share: float = 1 / 16,
     max_crown_turns: int = 1_000_000,
+    segment_turns: int = 10_000,
 ) -> PrefixTrie:
     """The trie of the conversations in ``turns``: ``conv_id``, ``turn``, ``role`` and ``text``.
 
@@ -68,14 +74,75 @@ def prefix_trie(
     counts whole. Rows without a ``conv_id`` and other columns are ignored. Any ``conv_id`` in
     ``conversations`` that has no turns ends at the root. No conversations give no nodes.
 
-    A conversation travels as one row of 20 bytes a turn. The crown takes ``crown_share`` of the
-    distinct conversations, but never more than ``max_crown_turns`` turns.
+    A conversation travels in rows of up to ``segment_turns`` turns of 20 bytes. The crown takes
+    ``crown_share`` of the distinct rows, but never more than ``max_crown_turns`` turns. None of the
+    three changes the result.
+    """
+    prepare_workers(turns.sparkSession)
+    segments = stage(hashed_segments(turns, conversations, segment_turns))
+    nodes_of = partial(_nodes, crown_share, max_crown_turns)
+    if segments.where("goes_on").count():
+        nodes = _across_seams(segments, segment_turns, nodes_of)
+    else:
+        nodes = nodes_of(segments.withColumns(dict.fromkeys(_BELOW, F.lit(0))))
+    return PrefixTrie(nodes, segments.where("NOT goes_on").select("conv_id", "node_id"))
+
+
+def _across_seams(
+    segments: DataFrame, segment_turns: int, nodes_of: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The nodes of conversations of any number of segments, in three passes.
+
+    The first pass totals the one layer of segments below each seam. A seam belongs to the lowest
+    conversation that crosses it, which carries those totals up to all its earlier segments; so each
+    node above counts them once. With these loads, later and first segments then take a pass each.
     """
-    spark = turns.sparkSession
-    prepare_workers(spark)
-    hashed = stage(_hashed_conversations(turns, conversations))
+    seam, place = "unhex(md5({}))".format, ["conv_id", "segment"]
+    later = segments.where("segment > 0")
+    rooted = later.selectExpr(
+        *place,
+        *("goes_on", "node_id", "length + 1 AS length", "array(0) || turn_bytes AS turn_bytes"),
+        f"array(X'{ROOT_ID.hex()}', {seam('prefixes[0]')}) || slice(prefixes, 2, length) prefixes",
+    )
+    unloaded = dict.fromkeys(_BELOW, F.lit(0)) | {"n_children": F.col("goes_on").cast("int")}
+    seams = nodes_of(rooted.withColumns(unloaded)).where("depth = 1")
+    onwards = "OVER (PARTITION BY conv_id ORDER BY segment DESC)"
+    loads = stage(
+        rooted.selectExpr("conv_id", "segment - 1 AS segment", "prefixes[1] AS node_id")
+        .join(seams, ["conv_id", "node_id"], "left")
+        .selectExpr(*place, "n_children", *(f"sum({c}) {onwards} AS {c}" for c in _BELOW[1:]))
+    )
+    upper, lower = (
+        nodes_of(stage(paths.join(loads, place, "left").fillna(0, _BELOW)))
+        for paths in (segments.where("segment = 0"), rooted)
+    )
+    steps = later.selectExpr("*", "explode(sequence(1, length)) AS step").selectExpr(
+        *("conv_id", "prefixes[step] AS node_id", "prefixes[step - 1] AS parent_id"),
+        f"segment * {segment_turns} + step AS depth",
+    )
+    # Conversations that end right at a seam are members of its node without crossing it.
+    at_seams = (
+        segments.where(F.col("length") == segment_turns)
+        .groupBy(F.expr(seam("node_id")).alias("parent_id"))
+        .agg(F.min("conv_id").alias("seam_conv_id"))
+    )
+    return upper.unionByName(
+        lower.where("depth > 1")
+        .join(at_seams, "parent_id", "left")
+        .withColumn("parent_conv_id", F.coalesce("seam_conv_id", "parent_conv_id"))
+        .drop("parent_id", "depth")
+        .join(steps, ["conv_id", "node_id"])
+        .select(*NODES)
+    )
+
+
+def _nodes(crown_share: float, max_crown_turns: int, hashed: DataFrame) -> DataFrame:
+    """The nodes of paths from the root, each with what hangs below its end."""
+    spark = hashed.sparkSession
     paths = hashed.groupBy("node_id", "prefixes", "turn_bytes").agg(
-        F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs")
+        F.min("conv_id").alias("conv_id"),
+        F.count("*").alias("n_convs"),
+        *(F.sum(name).alias(name) for name in _BELOW),
     )
     all_turns = hashed.agg(F.sum(F.col("length") + 1)).first()[0] or 1
     share = min(crown_share, max_crown_turns / all_turns)
@@ -93,7 +160,7 @@ def prefix_trie(
         .selectExpr(
             "xxhash64(prefixes[base + 1]) AS branch",
             *(f"slice({c}, base + 1, size({c})) AS {c}" for c in ("prefixes", "turn_bytes")),
-            *("base", "conv_id", "n_convs"),
+            *("base", *Loads._fields),
         )
         .repartition(tasks, "branch")
         .sortWithinPartitions("branch")
@@ -106,8 +173,7 @@ def prefix_trie(
     attached = branch_nodes.join(F.broadcast(forks), "parent_id", "left").withColumn(
         "parent_conv_id", F.coalesce("parent_conv_id", "fork_conv_id")
     )
-    nodes = crown_nodes.unionByName(attached.select(*NODES))
-    return PrefixTrie(nodes, hashed.select("conv_id", "node_id"))
+    return crown_nodes.unionByName(attached.select(*NODES))
 
 
 class _Crown(NamedTuple):
@@ -123,38 +189,6 @@ class _Crown(NamedTuple):
         return cls(paths, np.asarray(pc.list_flatten(sample["turn_bytes"])), ZFastTrie(paths))
 
 
-def _hashed_conversations(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
-    """Per conversation, from the root on, its ``prefixes`` and ``turn_bytes``; and its last node.
-
-    Each half of a prefix hash is the XOR, over the turns so far, of a hash of turn and depth.
-    """
-    role, text = (f"coalesce(string({name}), '')" for name in ("role", "text"))
-    so_far = "PARTITION BY conv_id ORDER BY turn, half_1, half_2 ROWS UNBOUNDED PRECEDING"
-    halves = (f"bit_xor(xxhash64(half_{k}, depth)) OVER ({so_far})" for k in (1, 2))
-    prefix = " || ".join(f"lpad(hex({half}), 16, '0')" for half in halves)
-    steps = (
-        turns.selectExpr(
-            "bigint(conv_id) AS conv_id",
-            "turn",
-            f"octet_length({text}) AS bytes",
-            *(f"xxhash64({k}, {role}, {text}) AS half_{k}" for k in (1, 2)),
-        )
-        .where("conv_id IS NOT NULL")
-        .selectExpr("*", f"count(*) OVER ({so_far}) AS depth")
-        .selectExpr("*", f"unhex({prefix}) AS prefix")
-        .groupBy("conv_id")
-        .agg(F.expr("sort_array(collect_list(struct(depth, prefix, bytes))) AS steps"))
-    )
-    if conversations is not None:
-        listed = conversations.selectExpr("bigint(conv_id) AS conv_id").dropna().distinct()
-        steps = steps.join(listed, "conv_id", "full")
-    return steps.selectExpr(
-        "conv_id",
-        f"array(X'{ROOT_ID.hex()}') || coalesce(steps.prefix, array()) AS prefixes",
-        "array(0) || coalesce(steps.bytes, array()) AS turn_bytes",
-    ).selectExpr("*", "size(prefixes) - 1 AS length", "element_at(prefixes, -1) AS node_id")
-
-
 def _sample(hashed: DataFrame, share: float, max_turns: int) -> pa.Table:
     """About a ``share`` of the distinct conversations, cut off where they exceed ``max_turns``."""
     drawn = hashed.where(F.pmod(F.xxhash64("node_id"), F.lit(1 << 40)) < share * (1 << 40))
@@ -175,8 +209,7 @@ def _crown_loads(ending: DataFrame, branch_tops: DataFrame) -> DataFrame:
     hanging = branch_tops.withColumns({"node_id": F.col("parent_id"), "n_children": F.lit(1)})
     return (
         hanging.select("node_id", *Loads._fields)
-        .unionByName(ending.select("node_id", "conv_id", "n_convs"), allowMissingColumns=True)
-        .fillna(0)
+        .unionByName(ending.select("node_id", *Loads._fields))
         .groupBy("node_id")
         .agg(F.min("conv_id").alias("conv_id"), *(F.sum(name).alias(name) for name in sums))
     )
@@ -187,7 +220,7 @@ def _expand_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for rows in _whole_branches(batches):
         paths = _paths(rows["prefixes"])
         turn_bytes = np.asarray(pc.list_flatten(rows["turn_bytes"]))
-        loads = Loads(rows["conv_id"].to_numpy(), rows["n_convs"].to_numpy(), 0, 0, 0)
+        loads = Loads(*(rows[name].to_numpy() for name in Loads._fields))
         nodes = ZFastTrie(paths).expand(paths, loads, turn_bytes)
         nodes["parent_conv_id"] = pa.array(nodes["parent_conv_id"], mask=nodes["depth"] == 1)
         nodes["depth"] += np.repeat(rows["base"].to_numpy(), paths.length + 1)[nodes["place"]]

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from airtide.llm.batches import offsets_of
 from airtide.llm.prefix_trie import ROOT_ID, prefix_trie
+from airtide.llm.turn_segments import hashed_segments
 from airtide.llm.z_fast import PREFIX, Directory, Paths, ZFastTrie, two_fattest
 from tests.llm.corpus import with_clashes
 
@@ -103,6 +104,31 @@ def test_any_crown_gives_the_plain_trie(spark, setting, options):
     assert dict(depths.collect()) == {c: len(turns) for c, turns in conversations.items()}
 
 
+def test_conversations_cut_into_segments_give_the_same_trie(spark):
+    chance, conversations = random.Random(7), {0: []}
+    for conv_id in range(1, 200):
+        earlier = conversations[chance.randrange(conv_id)]
+        own = [("user", chance.choice(["", "é", "yes"])) for _ in range(chance.randrange(9))]
+        conversations[conv_id] = earlier[: chance.randrange(30)] + own
+    # One conversation holds a third of all turns; lower and higher ids end at and between seams.
+    endless = conversations[150] + [("user", "again")] * 1_000
+    conversations |= {500: endless, -1: endless[:8], -2: endless[:13], 501: endless[:400]}
+    cut, whole = (trie_of(spark, conversations, segment_turns=turns) for turns in (4, 10_000))
+    nodes = cut.nodes.collect()
+    assert sorted(tuple(node[name] for name in COLUMNS) for node in nodes) == plain_trie(
+        conversations
+    )
+    assert sorted(nodes) == sorted(whole.nodes.collect())
+    assert sorted(cut.ends.collect()) == sorted(whole.ends.collect())
+
+
+def test_no_row_outgrows_a_segment_even_if_one_turn_is_repeated(spark):
+    rows = [(1, None, None, None)] * 2_500 + [(2, 0, "user", "hello")]
+    segments = hashed_segments(turn_table(spark, rows), None, 1_000)
+    found = sorted(segments.select("conv_id", "segment", "length", "goes_on").collect())
+    assert found == [(1, 0, 1_000, True), (1, 1, 1_000, True), (1, 2, 500, False), (2, 0, 1, False)]
+
+
 def test_odd_rows(spark):
     long = "x" * 3_000_000
     rows = [
