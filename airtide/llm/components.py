@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtide.llm.batches import prepare_workers
+from airtide.llm.hot_keys import HotKeys
 from airtide.session import stage
 
 TASK_LINKS = 1_000_000
@@ -33,10 +34,12 @@ def connected_components(
     own, others = (
         F.struct(F.xxhash64(F.lit(depth), end), F.col(end).alias("to")) for end in ("id", "other")
     )
-    moves = stage(both_ways.groupBy("id").agg(F.min(F.least(own, others))["to"].alias("to")))
+    first = F.min(F.least(own, others))["to"].alias("to")
+    nodes = stage(both_ways.groupBy("id").agg(first, F.count("*").alias("size")))
+    moves, hubs = nodes.drop("size"), HotKeys.among(nodes, "id")
+    half_moved = hubs.join(links, moves, "other").toDF("other", "id", "other_to")
     contracted = (
-        links.join(moves, "id")
-        .join(moves.toDF("other", "other_to"), "other")
+        hubs.join(half_moved, moves, "other")
         .select(F.least("to", "other_to").alias("id"), F.greatest("to", "other_to").alias("other"))
         .distinct()
     )
@@ -47,10 +50,12 @@ def connected_components(
 def with_component_id(nodes: DataFrame, links: DataFrame, name: str) -> DataFrame:
     """``nodes`` with ``component_id``: the smallest ``name`` among the ids that links reach."""
     grouped = nodes.join(connected_components(links), "id", "left")
-    smallest = grouped.where("group IS NOT NULL").groupBy("group").agg(F.min(name).alias("least"))
+    components = grouped.where("group IS NOT NULL").groupBy("group")
+    smallest = stage(components.agg(F.min(name).alias("least"), F.count("*").alias("size")))
+    grouped = grouped.withColumn("group", F.coalesce("group", "id"))
     return (
-        grouped.withColumn("group", F.coalesce("group", "id"))
-        .join(stage(smallest), "group", "left")
+        HotKeys.among(smallest, "group")
+        .join(grouped, smallest.drop("size"), "id", "left")
         .withColumn("component_id", F.coalesce("least", name))
         .drop("group", "least")
     )

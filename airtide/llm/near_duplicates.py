@@ -5,7 +5,8 @@
    member, which joins a group of near copies in time linear in its size.
 3. Buckets that still span several groups are searched completely, in bounded tiles.
 
-A pair's sets are fetched only if its sketches say that it may reach the threshold.
+A pair's sets are fetched only if its sketches say that it may reach the threshold. Joins are salted
+for classes, buckets and pivots that are too large for a task.
 """
 
 from collections.abc import Iterator
@@ -27,6 +28,7 @@ from airtide.llm.batches import (
 )
 from airtide.llm.components import connected_components, with_component_id
 from airtide.llm.documents import join_by_key, row_key, texts_of, without
+from airtide.llm.hot_keys import HotKeys
 from airtide.llm.odd_sketches import Sketcher, distances, shingle_sets
 from airtide.llm.tiles import link_in_tiles, met_before
 from airtide.session import stage
@@ -99,11 +101,12 @@ def _judged(docs: DataFrame, matching: Matching) -> DataFrame:
         .groupBy("digest")
         .agg(
             F.min("key.doc_id").alias("first_doc"),
+            F.count("*").alias("size"),
             *(F.any_value(name).alias(name) for name in ("key", "n_shingles", "bands", "sketch")),
         )
         .withColumn("id", F.monotonically_increasing_id())
     )
-    members = stage(_shared_buckets(classes))
+    members, buckets, pivots = _shared_buckets(classes)
     involved = classes.join(members, "id", "left_semi").select("key", "id")
     sets = stage(
         join_by_key(texts, involved)
@@ -111,39 +114,43 @@ def _judged(docs: DataFrame, matching: Matching) -> DataFrame:
         .dropDuplicates(["id"])
         .mapInArrow(partial(_full_sets, matching), "id long, shingles array<long>")
     )
-    first_links = stage(_links_to_pivots(members, classes, sets, matching))
+    first_links = stage(_links_to_pivots(members, pivots, classes, sets, matching))
     grouped = members.join(connected_components(first_links), "id", "left")
-    links = first_links.union(_remaining_links(grouped, classes, sets, matching))
+    links = first_links.union(_remaining_links(grouped, buckets, classes, sets, matching))
     named = with_component_id(classes.select("id", "digest", "first_doc"), links, "first_doc")
     # Texts without words would all meet in the join, though none of them has a class.
     blank = signed.where("n_shingles = 0").withColumn("component_id", F.col("key.doc_id"))
     return (
-        signed.where("n_shingles > 0")
-        .join(stage(named.select("digest", "component_id")), "digest")
+        HotKeys.among(classes, "digest")
+        .join(signed.where("n_shingles > 0"), stage(named.select("digest", "component_id")), "key")
         .unionByName(blank)
         .selectExpr("key", "n_shingles", "component_id", "key.doc_id <=> component_id AS kept")
     )
 
 
-def _shared_buckets(classes: DataFrame) -> DataFrame:
-    """The members of buckets that have several, with the bucket's ``size`` and ``pivot``.
+def _shared_buckets(classes: DataFrame) -> tuple[DataFrame, HotKeys, HotKeys]:
+    """The members of buckets that have several, then the hot buckets and the hot pivots.
 
-    The pivot is the member whose buckets are fullest: among edited copies, the original.
+    Members come with their bucket's ``size`` and ``pivot``. That is the member whose buckets are
+    fullest: among edited copies, the original.
     """
     members = classes.select("id", F.posexplode("bands").alias("band", "bucket"))
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    company = F.sum("size").over(Window.partitionBy("id"))
-    shared = stage(members.join(stage(sizes), "bucket").withColumn("company", company))
-    pivots = shared.groupBy("bucket").agg(F.max(F.struct("company", "id")).id.alias("pivot"))
-    return shared.drop("company").join(stage(pivots), "bucket")
+    sizes = stage(members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
+    buckets, company = HotKeys.among(sizes, "bucket"), F.sum("size").over(Window.partitionBy("id"))
+    shared = stage(buckets.join(members, sizes, "id").withColumn("company", company))
+    typical = F.max(F.struct("company", "id")).id.alias("pivot")
+    pivots = stage(shared.groupBy("bucket", "size").agg(typical))
+    suitors = pivots.groupBy(F.col("pivot").alias("other")).agg(F.sum("size").alias("size"))
+    led = stage(buckets.join(shared.drop("company", "size"), pivots, "id"))
+    return led, buckets, HotKeys.among(suitors, "other")
 
 
 def _links_to_pivots(
-    members: DataFrame, classes: DataFrame, sets: DataFrame, matching: Matching
+    members: DataFrame, pivots: HotKeys, classes: DataFrame, sets: DataFrame, matching: Matching
 ) -> DataFrame:
     def of_both(pairs: DataFrame, table: DataFrame, name: str) -> DataFrame:
         values = table.select("id", name)
-        return pairs.join(values, "id").join(values.toDF("other", f"other_{name}"), "other")
+        return pivots.join(pairs.join(values, "id"), values.toDF("other", f"other_{name}"), "id")
 
     pairs = members.where("id != pivot").select("id", F.col("pivot").alias("other")).distinct()
     flipped = F.zip_with("sketch", "other_sketch", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
@@ -156,12 +163,12 @@ def _links_to_pivots(
 
 
 def _remaining_links(
-    members: DataFrame, classes: DataFrame, sets: DataFrame, matching: Matching
+    members: DataFrame, buckets: HotKeys, classes: DataFrame, sets: DataFrame, matching: Matching
 ) -> DataFrame:
     """Enough links to join the similar members of a bucket that are still in different groups."""
     rest, group = members.where("id != pivot AND size > 2"), F.coalesce("group", "id")
     mixed = rest.groupBy("bucket").agg((F.min(group) < F.max(group)).alias("mixed")).where("mixed")
-    unsettled = stage(rest.join(stage(mixed), "bucket", "left_semi"))
+    unsettled = stage(buckets.join(rest, stage(mixed), "id", "left_semi"))
 
     # Documents around one common passage crowd a bucket without being similar. A shingle that no
     # other member has can be in no intersection, which rules most of them out one by one.

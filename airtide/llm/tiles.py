@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtide.llm.components import smallest_connected
+from airtide.llm.hot_keys import HotKeys
 from airtide.session import stage
 
 Screen = Callable[[pa.Table, pa.Table], np.ndarray]
@@ -32,15 +33,14 @@ def deal(members: DataFrame, block_rows: int) -> DataFrame:
     grouped = F.when(F.col("group").isNotNull(), F.struct("count", "group"))
     size, major = F.col("size"), F.coalesce("largest.count", F.lit(0))
     crowded = size > block_rows
-    layout = (
+    layout = stage(
         members.groupBy("band", "bucket", "group")
         .count()
         .groupBy("band", "bucket")
         .agg(F.sum("count").alias("size"), F.max(grouped).alias("largest"))
         .where(size > F.greatest(major, F.lit(1)))
         .select(
-            "band",
-            "bucket",
+            *("band", "bucket", "size"),
             F.when(crowded, F.col("largest.group")).alias("major"),
             F.ceil((size - major) / block_rows).alias("minor_blocks"),
             F.when(crowded, F.ceil(major / block_rows)).otherwise(0).alias("major_blocks"),
@@ -51,7 +51,8 @@ def deal(members: DataFrame, block_rows: int) -> DataFrame:
     block = F.when(in_major, minors + F.pmod(spread, majors)).otherwise(F.pmod(spread, minors))
     partners = F.sequence(F.lit(0), F.when(in_major, minors).otherwise(minors + majors) - 1)
     return (
-        members.join(stage(layout), ["band", "bucket"])
+        HotKeys.among(layout, "band", "bucket")
+        .join(members, layout.drop("size"), "id")
         .select(*members.columns, block.alias("block"), F.explode(partners).alias("partner"))
         .withColumn("row_block", F.least("block", "partner"))
         .withColumn("column_block", F.greatest("block", "partner"))

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from airtide.llm.hot_keys import DEFAULT_KEY_ROWS, KEY_ROWS_SETTING
 from airtide.llm.near_duplicates import Matching, drop_near_duplicates, near_duplicate_groups
 from airtide.llm.odd_sketches import Sketcher, distances, shingle_sets
 from tests.llm import brute_force
@@ -40,7 +41,9 @@ def test_sketches_estimate_high_similarities_and_bands_catch_them(similarity):
     assert (bands == other_bands).any(axis=1).all()
 
 
-def test_groups_equal_those_of_comparing_all_pairs(spark):
+@pytest.mark.parametrize("key_rows", [DEFAULT_KEY_ROWS, 20])
+def test_groups_equal_those_of_comparing_all_pairs(spark, setting, key_rows):
+    setting(KEY_ROWS_SETTING, key_rows)
     base, passage, drift = prose(1, 150), prose(2, 120), prose(3, 700).split()
     rows = odd_rows(
         *(edited(base, 1 + seed % 6, seed) for seed in range(160)),
