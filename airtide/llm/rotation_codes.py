@@ -7,7 +7,7 @@ length, so inner products with it are unbiased and come with a confidence bound.
 
 Each vector has a code under two independent rotations. A pair is judged by the first code of one
 vector and the second of the other, so their noises are independent too and neither vector is
-needed.
+needed. Both are rotated back into the vectors' own dimensions, which sheds the noise in all others.
 """
 
 import math
@@ -47,15 +47,19 @@ class Quantizer:
 
         def corrected(codes: np.ndarray, factors: np.ndarray, which: int) -> np.ndarray:
             signs = unpack(codes)[:, which * self.bits : (which + 1) * self.bits] - np.float32(0.5)
-            return signs * (2 / math.sqrt(self.bits) / factors[:, which, None])
+            scale = 2 / math.sqrt(self.bits) / factors[:, which, None]
+            return signs @ _rotation_back(self, which) * scale
 
-        mine, theirs = corrected(codes, factors, 0), corrected(other_codes, other_factors, 1)
-        return mine @ _first_to_second(self) @ theirs.T
+        return corrected(codes, factors, 0) @ corrected(other_codes, other_factors, 1).T
 
     def error(self, factors: np.ndarray, other_factors: np.ndarray, cosine: float) -> np.ndarray:
         """The standard error of each :meth:`estimate`, if the true value is ``cosine``."""
-        mine, theirs = factors[:, 0, None] ** -2 - 1, other_factors[:, 1] ** -2 - 1
-        variance = ((mine + theirs) * (1 - cosine**2) + mine * theirs) / (self.bits - 1)
+        return self.pair_error(factors[:, 0, None], other_factors[:, 1], cosine)
+
+    def pair_error(self, first: np.ndarray, second: np.ndarray, cosine: float) -> np.ndarray:
+        """The :meth:`error` from one vector's ``first`` factor and the other's ``second``."""
+        mine, theirs, kept = first**-2 - 1, second**-2 - 1, self.dims / self.bits
+        variance = ((mine + theirs) * (1 - cosine**2) + mine * theirs * kept) / (self.bits - 1)
         return np.sqrt(np.maximum(variance, 0))
 
 
@@ -108,6 +112,6 @@ def _rotation(quantizer: Quantizer, which: int) -> np.ndarray:
     return basis * np.sign(np.diag(triangle))
 
 
-@lru_cache(maxsize=4)
-def _first_to_second(quantizer: Quantizer) -> np.ndarray:
-    return (_rotation(quantizer, 0).T @ _rotation(quantizer, 1)).astype(np.float32)
+@lru_cache(maxsize=8)
+def _rotation_back(quantizer: Quantizer, which: int) -> np.ndarray:
+    return np.ascontiguousarray(_rotation(quantizer, which)[: quantizer.dims].T, np.float32)

@@ -193,8 +193,20 @@ def _screen(
     code, other_code = (lists_to_rows(side["code"]) for side in (rows, columns))
     factors, other_factors = (lists_to_rows(side["factors"]) for side in (rows, columns))
     estimate = quantizer.estimate(code, factors, other_code, other_factors)
-    margin = search.deviations * quantizer.error(factors, other_factors, search.cosine)
-    pairs = estimate + margin >= search.cosine
+    first, second = factors[:, 0], other_factors[:, 1]
+
+    def least_estimate(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        error = quantizer.pair_error(first, second, search.cosine)
+        return search.cosine - search.deviations * error
+
+    # The tile's widest bound settles nearly all pairs, and only the others need their own.
+    pairs = estimate >= least_estimate(first.min(), second.min())
+    left, right = np.divmod(np.flatnonzero(pairs), len(second))
+    apart = rows["id"].to_numpy()[left] != columns["id"].to_numpy()[right]
+    reaches = estimate[left, right] >= least_estimate(first[left], second[right])
+    pairs[left, right] = apart & reaches
+    if not pairs.any():
+        return pairs
     earlier = (banding.keys(side)[:, : max(band, 0)] for side in (code, other_code))
     return pairs & ~met_before(*earlier, pairs)
 
