@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -18,7 +19,7 @@ from airtide.llm import queries, statements, urls
 from airtide.session import stage
 from tests.compare import assert_same_rows
 from tests.llm import brute_force
-from tests.llm.corpus import BYTE_BPE, WORD_BPE, frame, ids_of, odd_rows, with_clashes
+from tests.llm.corpus import BYTE_BPE, WORD_BPE, edited, frame, ids_of, odd_rows, with_clashes
 
 
 def checksum(ids):
@@ -136,7 +137,10 @@ def test_every_notice_is_found_and_nothing_else(spark, small, documents):
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tiny):
     docs = queries.read_table(spark, tiny, "documents")
-    odd = frame(spark, odd_rows(docs.first().text)).withColumn("doc_id", -1 - F.col("doc_id"))
+    longest = max((text for (text,) in docs.select("text").collect()), key=len)
+    huge = " ".join(random.Random(0).choices(longest.split(), k=200_000))
+    odd = frame(spark, odd_rows(docs.first().text, huge, edited(huge, 40, 0)))
+    odd = odd.withColumn("doc_id", -1 - F.col("doc_id"))
     docs = with_clashes(docs.unionByName(odd, allowMissingColumns=True))
     columns, kept = docs.columns, []
     for _, function in corpus_pipeline.STAGES:
@@ -155,6 +159,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tiny):
     verdicts = brute_force.contamination(distinct, items)
     assert set(clean) == {row for row, verdict in zip(distinct, verdicts) if not verdict[-1]}
     assert len(given) > len(identified) > len(distinct) > len(clean)
+    huge_texts = [sum(len(text or "") > len(huge) / 2 for _, text in rows) for rows in kept]
+    assert huge_texts == [2, 2, 1, 1]
 
     packed = defaultdict(list)
     for piece in docs.orderBy("start").collect():
