@@ -24,15 +24,17 @@ def hashed_segments(
     """One row per ``conv_id`` and ``segment``, counted from 0, and whether it ``goes_on``.
 
     ``prefixes`` and ``turn_bytes`` start at the node that the segment leaves, and have ``length``
-    more elements. The last prefix is its ``node_id``.
+    more elements. The last prefix is its ``node_id``. The texts are read once.
     """
     role, text = (f"coalesce(string({name}), '')" for name in ("role", "text"))
-    hashed = turns.selectExpr(
-        "bigint(conv_id) AS conv_id",
-        "turn",
-        f"octet_length({text}) AS bytes",
-        *(f"xxhash64({k}, {role}, {text}) AS {half}" for k, half in enumerate(_HALVES, 1)),
-    ).where("conv_id IS NOT NULL")
+    hashed = stage(
+        turns.selectExpr(
+            "bigint(conv_id) AS conv_id",
+            "turn",
+            f"octet_length({text}) AS bytes",
+            *(f"xxhash64({k}, {role}, {text}) AS {half}" for k, half in enumerate(_HALVES, 1)),
+        ).where("conv_id IS NOT NULL")
+    )
     long = stage(hashed.groupBy("conv_id").count().where(F.col("count") > segment_turns))
     if long.isEmpty():
         segments = _whole(hashed)
