@@ -2,7 +2,9 @@
 
 Angles obey the triangle inequality. If two vectors lie at angles a and b to a reference direction,
 the angle between them is at least ``|a - b|`` and at most ``pi - |pi - a - b|``. The tightest of
-these over all references give an interval of cosines, and with both norms one of scores.
+these over all references give an interval of cosines, and with both norms one of scores. The same
+holds for a whole strip of rows, given the range of its angles and norms, so an anchor is bounded
+against single rows only in the strips that can reach one of its windows.
 
 :mod:`airtide.llm.hard_negatives` decides which anchors and rows meet in a tile.
 """
@@ -76,6 +78,20 @@ def score_bounds(anchors: Vectors, rows: Vectors) -> tuple[np.ndarray, np.ndarra
     return np.floor(norms * lower), np.ceil(norms * upper)
 
 
+def strip_bounds(anchors: Vectors, rows: Vectors, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per anchor and strip of ``size`` rows, whole numbers between which all their scores lie."""
+    firsts, ends = np.arange(0, len(rows.ids), size), (np.minimum, np.maximum)
+    near, far = (end.reduceat(rows.angles, firsts) for end in ends)
+
+    def widest_gap(angles: np.ndarray) -> np.ndarray:
+        return np.maximum(near - angles[:, None], angles[:, None] - far).max(axis=2, initial=0)
+
+    lower = -np.cos(widest_gap(np.pi - anchors.angles)) - COSINE_SLACK
+    upper = np.cos(widest_gap(anchors.angles)) + COSINE_SLACK
+    norms = np.stack([np.outer(anchors.norms, end.reduceat(rows.norms, firsts)) for end in ends])
+    return np.floor((norms * lower).min(axis=0)), np.ceil((norms * upper).max(axis=0))
+
+
 def exact_scores(anchors: Vectors, rows: Vectors) -> np.ndarray:
     """All integer inner products. Doubles are much faster, and exact while the sums fit them."""
     if anchors.norms.max() * rows.norms.max() >= 2**52:
@@ -103,20 +119,27 @@ def search_tile(
 def _sweep(
     anchors: Vectors, low: np.ndarray, high: np.ndarray, rows: Vectors, same_label: bool, count: int
 ) -> Hits:
-    """Go through the rows in strips. Once a window is full, its last hit becomes its floor."""
+    """Go through the strips of rows, the most promising first.
+
+    Once a window is full, its last hit becomes its floor, which rules out more of the later strips.
+    """
     best, last_id = Hits(*np.empty((3, 0), np.int64)), np.full(low.shape, np.iinfo(np.int64).max)
-    for first in range(0, len(rows.ids), _ROWS):
-        strip = rows.take(slice(first, first + _ROWS))
-        lower, upper = (bound[:, None] for bound in score_bounds(anchors, strip))
-        allowed = (anchors.labels[:, None] == strip.labels) == same_label
-        allowed &= anchors.ids[:, None] != strip.ids
-        overlaps = allowed[:, None] & (upper >= low[..., None]) & (lower <= high[..., None])
-        asking, asked = (np.flatnonzero(overlaps.any(axis=axes)) for axes in ((1, 2), (0, 1)))
-        if not len(asking):
+    least, most = strip_bounds(anchors, rows, _ROWS)
+    for at in np.argsort(-most.sum(axis=0)):
+        near = np.flatnonzero(((most[:, [at]] >= low) & (least[:, [at]] <= high)).any(axis=1))
+        if not len(near):
+            continue
+        own, strip = anchors.take(near), rows.take(slice(at * _ROWS, (at + 1) * _ROWS))
+        lower, upper = (bound[:, None] for bound in score_bounds(own, strip))
+        allowed = (own.labels[:, None] == strip.labels) == same_label
+        allowed &= own.ids[:, None] != strip.ids
+        overlaps = allowed[:, None] & (upper >= low[near, :, None]) & (lower <= high[near, :, None])
+        hopeful, asked = (np.flatnonzero(overlaps.any(axis=axes)) for axes in ((1, 2), (0, 1)))
+        if not len(asking := near[hopeful]):
             continue
         strip, floor = strip.take(asked), low[asking, :, None]
         scores = exact_scores(anchors.take(asking), strip)[:, None]
-        inside = overlaps[asking][..., asked] & (scores <= high[asking, :, None])
+        inside = overlaps[hopeful][..., asked] & (scores <= high[asking, :, None])
         inside &= (scores > floor) | (scores == floor) & (strip.ids <= last_id[asking, :, None])
         anchor, place, row = np.nonzero(inside)
         new = asking[anchor] * low.shape[1] + place, strip.ids[row], scores[anchor, 0, row]

@@ -5,11 +5,11 @@ and scores just below a positive. Scores are inner products of vectors rounded d
 they do not depend on the order of summation.
 
 Every vector is stored with its norm and its angles to a few reference directions. Anchors and rows
-then meet in tiles of bounded size, where the angles bound each score and only anchors and rows
-whose bounds overlap a wanted window are multiplied out. A tile passes on a few hits per window, and
-Spark ranks those. Nothing but the references is broadcast, and a common label or a crowd of copies
-just makes more tiles. The bounds spare most products if the vectors form clusters, and few if they
-are spread evenly over many dimensions.
+then meet in tiles of bounded size. There the angles bound the scores, first of whole strips of rows
+and then of single rows, and only pairs whose bounds overlap a wanted window are multiplied out. A
+tile passes on a few hits per window, and Spark ranks those. Nothing but the references is
+broadcast, and a common label or a crowd of copies just makes more tiles. The bounds spare most of
+the work if the vectors form clusters, and little if they are spread evenly over many dimensions.
 """
 
 from collections.abc import Iterator

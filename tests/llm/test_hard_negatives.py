@@ -61,6 +61,36 @@ def test_bounds_hold_every_score_despite_rounding(scale):
     assert (lower <= scores).all() and (scores <= upper).all()
 
 
+@pytest.mark.parametrize("size", [1, 7, 1_000])
+def test_the_bounds_of_a_strip_hold_all_its_scores(size):
+    base = np.floor(256 * clustered(150, 0.05)).astype(np.int64)
+    base = base[np.argsort(base[:, 0])]
+    components = np.vstack([base, -base, 0 * base[:1], base * np.arange(150)[:, None]])
+    vectors = indexed(components, np.zeros(len(components)), reference_directions(base, 8))
+    strip, scores = np.arange(len(components)) // size, components @ components.T
+    lower, upper = angle_bounds.strip_bounds(vectors, vectors, size)
+    assert (lower[:, strip] <= scores).all() and (scores <= upper[:, strip]).all()
+
+
+def test_far_strips_are_skipped_without_bounding_their_rows(monkeypatch):
+    components = np.floor(256 * clustered(16_000, 0.15)).astype(np.int64)
+    components[8_000:] = components[:8_000]
+    rows = indexed(components, np.zeros(16_000), reference_directions(components[:500], 8))
+    anchors, pairs = rows.take(slice(1_000)), []
+
+    def counted(own, strip):
+        pairs.append(len(own.ids) * len(strip.ids))
+        return score_bounds(own, strip)
+
+    monkeypatch.setattr(angle_bounds, "score_bounds", counted)
+    anything = np.full((1_000, 1), 2**62)
+    hits = angle_bounds.search_tile(anchors, -anything, anything, rows, True, 5)
+    assert sum(pairs) < 0.3 * 1_000 * 16_000
+    for anchor in range(0, 1_000, 10):
+        ranked = np.argsort(-(components @ components[anchor]), kind="stable")
+        assert hits.row_id[hits.window == anchor].tolist() == ranked[ranked != anchor][:5].tolist()
+
+
 def test_clusters_spare_most_products(monkeypatch):
     components = np.floor(256 * clustered(16_000, 0.15)).astype(np.int64)
     rows = indexed(components, np.arange(16_000) % 3, reference_directions(components[:500], 8))
