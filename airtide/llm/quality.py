@@ -8,12 +8,14 @@ Training is spread by iterative parameter mixing (McDonald et al., 2010). The ex
 *lanes* by their hash. In each epoch every lane streams through its examples from the common state,
 and Spark then averages each feature's sums over the lanes that met it. The lanes and their order
 depend on the examples alone, so partitioning and retries do not change the model.
+
+A model keeps its sums. It can be saved, and taught new labels later without the earlier texts.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import asdict, dataclass, replace
+from functools import cached_property, partial
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -22,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtide.llm.batches import (
@@ -39,6 +41,9 @@ from airtide.llm.documents import texts_of
 from airtide.operators.keys import lookup_join
 from airtide.session import stage
 
+LANE_EXAMPLES = 4_000
+MAX_EXAMPLES = 200_000
+
 _FEATURE = np.dtype([("bucket", "<i4"), ("value", "<f2")])
 _DITTO = xxhash.xxh3_64_intdigest(b"")
 # Sums travel in slabs of every so-manieth feature, at a fraction of the bytes of a row for each.
@@ -133,10 +138,33 @@ class Ftrl:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A weight for every bucket of a ``hashing``; its size does not depend on the corpus."""
+    """The two ``sums`` of every bucket of a ``hashing``; its size does not depend on the corpus."""
 
     hashing: NgramHashing
-    weights: np.ndarray
+    rule: Ftrl
+    sums: np.ndarray
+
+    @cached_property
+    def weights(self) -> np.ndarray:
+        """The weight of every bucket."""
+        return self.rule.weights(*self.sums)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the settings and the sums of all buckets met to a new Parquet folder."""
+        met = np.flatnonzero(self.sums.any(axis=0))
+        z, n = self.sums[:, met]
+        settings = {"hashing": asdict(self.hashing), "rule": asdict(self.rule)}
+        row = pa.Table.from_pylist([{**settings, "buckets": met, "z": z, "n": n}])
+        spark.createDataFrame(row).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        """The model that :meth:`save` wrote."""
+        (row,) = spark.read.parquet(path).toArrow().to_pylist()
+        hashing = NgramHashing(**row["hashing"])
+        sums = np.zeros((2, hashing.bias + 1))
+        sums[:, row["buckets"]] = row["z"], row["n"]
+        return cls(hashing, Ftrl(**row["rule"]), sums)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """Per text, the probability of label 1."""
@@ -153,8 +181,8 @@ def learn_quality(
     hashing: NgramHashing = NgramHashing(),
     rule: Ftrl = Ftrl(),
     epochs: int = 3,
-    lane_examples: int = 4_000,
-    max_examples: int | None = 200_000,
+    lane_examples: int = LANE_EXAMPLES,
+    max_examples: int | None = MAX_EXAMPLES,
 ) -> QualityModel:
     """Fit the whole ``text`` of the documents whose ``doc_id`` has a ``label`` of 0 or 1.
 
@@ -163,10 +191,26 @@ def learn_quality(
     document each time, and a document with both labels once for each. A null text is an empty one.
     Without any example all weights are zero, which scores every text 0.5.
     """
-    spark = docs.sparkSession
+    untaught = QualityModel(hashing, rule, np.zeros((2, hashing.bias + 1)))
+    return refine_quality(untaught, docs, labels, label, epochs, lane_examples, max_examples)
+
+
+def refine_quality(
+    model: QualityModel,
+    docs: DataFrame,
+    labels: DataFrame,
+    label: str = "quality",
+    epochs: int = 1,
+    lane_examples: int = LANE_EXAMPLES,
+    max_examples: int | None = MAX_EXAMPLES,
+) -> QualityModel:
+    """A new model that goes on from ``model`` with examples chosen as in :func:`learn_quality`.
+
+    Features that it has often met move little, and new ones fast. No examples change nothing.
+    """
+    spark, hashing, rule = docs.sparkSession, model.hashing, model.rule
     prepare_workers(spark)
-    known = labels.select(F.col("doc_id").cast("long"), F.col(label).cast("double").alias("label"))
-    known = stage(known.where("doc_id IS NOT NULL AND label IN (0, 1)").distinct())
+    known = _known_labels(labels, label)
     count = known.count()
     if max_examples is not None and count > max_examples:
         known = known.where(f"pmod(xxhash64(doc_id), {count}) < {max_examples}")
@@ -181,7 +225,7 @@ def learn_quality(
         .mapInArrow(partial(_as_examples, hashing), "lane int, label double, features binary")
         .persist(StorageLevel.DISK_ONLY)
     )
-    sums, slabs = np.zeros((2, hashing.bias + 1)), min(math.ceil(lanes / 4), _MAX_SLABS)
+    sums, slabs = model.sums.copy(), min(math.ceil(lanes / 4), _MAX_SLABS)
     try:
         for _ in range(epochs):
             start = spark.sparkContext.broadcast(sums)
@@ -198,7 +242,7 @@ def learn_quality(
                 np.copyto(sums[:, slab::slabs], means, where=~np.isnan(means))
     finally:
         examples.unpersist()
-    return QualityModel(hashing, rule.weights(*sums))
+    return replace(model, sums=sums)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:
@@ -217,6 +261,41 @@ def score_quality(docs: DataFrame, model: QualityModel, name: str = "score") ->
     return docs.withColumn(name, score(F.col("text").cast("string")))
 
 
+def threshold_report(
+    scored: DataFrame, labels: DataFrame, label: str = "quality", steps: int = 100
+) -> DataFrame:
+    """What each ``threshold`` from 0 to 1 would keep of the rows of :func:`score_quality`.
+
+    ``kept_rows`` counts all rows whose ``score`` reaches it. ``precision`` and ``recall`` are those
+    of label 1 among the examples, which count as in :func:`learn_quality`, and are null if there
+    are none. Give labels that the model has not seen. Only a few counts per threshold are summed.
+    """
+    # The product may round across a threshold, so the nearest one is compared with the score.
+    nearest = f"int(rint(score * {steps}))"
+    step = f"{nearest} - int(score < {nearest} / {steps}) AS step"
+    rows = stage(scored.selectExpr("bigint(doc_id) AS doc_id", step))
+    examples = lookup_join(rows, _known_labels(labels, label), ["doc_id"], "step").groupBy("step")
+    tallies = examples.agg(F.count("*").alias("labelled"), F.sum("label").alias("good"))
+    reached = "coalesce(sum({}) OVER (ORDER BY step DESC), 0)".format
+    return (
+        scored.sparkSession.range(steps + 1)
+        .toDF("step")
+        .join(rows.groupBy("step").count(), "step", "left")
+        .join(tallies, "step", "left")
+        .selectExpr(
+            f"step / {steps} AS threshold",
+            f"{reached('count')} AS kept_rows",
+            f"try_divide({reached('good')}, {reached('labelled')}) AS precision",
+            f"try_divide({reached('good')}, sum(good) OVER ()) AS recall",
+        )
+    )
+
+
+def _known_labels(labels: DataFrame, label: str) -> DataFrame:
+    known = labels.select(F.col("doc_id").cast("long"), F.col(label).cast("double").alias("label"))
+    return stage(known.where("doc_id IS NOT NULL AND label IN (0, 1)").distinct())
+
+
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The row and the hash of every word, in order. Each distinct word is hashed once."""
     content, offsets = flat_bytes(texts)
