@@ -5,6 +5,8 @@ segment can be hashed on its own and needs just two numbers from those before it
 holds or sorts a whole conversation that is longer than a segment.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,14 +37,10 @@ def hashed_segments(
             *(f"xxhash64({k}, {role}, {text}) AS {half}" for k, half in enumerate(_HALVES, 1)),
         ).where("conv_id IS NOT NULL")
     )
-    long = stage(hashed.groupBy("conv_id").count().where(F.col("count") > segment_turns))
-    if long.isEmpty():
-        segments = _whole(hashed)
-    else:
-        short_turns, long_turns = (
-            lookup_join(hashed, long, ["conv_id"], "turn", how) for how in ("anti", "semi")
-        )
-        segments = _whole(short_turns).unionByName(_cut(long_turns, segment_turns))
+    short, long = numbered_turns(hashed, _TURN_ORDER, segment_turns)
+    segments = _whole(short)
+    if long is not None:
+        segments = segments.unionByName(_cut(long, segment_turns))
     if conversations is not None:
         listed = conversations.selectExpr("bigint(conv_id) AS conv_id").dropna().distinct()
         turnless = listed.join(hashed.select("conv_id").distinct(), "conv_id", "left_anti")
@@ -61,26 +59,41 @@ def hashed_segments(
     ).selectExpr("*", "size(prefixes) - 1 AS length", "element_at(prefixes, -1) AS node_id")
 
 
+def numbered_turns(
+    turns: DataFrame, order: Sequence[str], task_turns: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """``turns`` with their ``depth`` from 1 in ``order``, split by the conversations' length.
+
+    First come those of up to ``task_turns`` turns, each sorted by one task. Then come the longer
+    ones, if there are any, which many tasks number range by range.
+    """
+    depth = F.expr(f"bigint(row_number() OVER (PARTITION BY conv_id ORDER BY {', '.join(order)}))")
+    sizes = stage(turns.groupBy("conv_id").count().where(F.col("count") > task_turns))
+    if sizes.isEmpty():
+        return turns.withColumn("depth", depth), None
+    short, long = (lookup_join(turns, sizes, ["conv_id"], "turn", how) for how in ("anti", "semi"))
+    # Repeated rows get a number, drawn once on writing, so that ranges can part them as well.
+    key = F.struct("conv_id", *order, F.monotonically_increasing_id().alias("copy"))
+    keyed = stage(long.withColumn("order", key).drop("conv_id", *order))
+    placed = stage(numbered(keyed, "order", "place")).select("order.*", "*")
+    firsts = stage(placed.groupBy("conv_id").agg(F.min("place").alias("first")))
+    deep = lookup_join(placed, firsts, ["conv_id"], "place").selectExpr(
+        *turns.columns, "bigint(place) - first + 1 AS depth"
+    )
+    return short.withColumn("depth", depth), deep
+
+
 def _whole(turns: DataFrame) -> DataFrame:
     """Conversations that fit one segment."""
-    depth = f"row_number() OVER (PARTITION BY conv_id ORDER BY {', '.join(_TURN_ORDER)})"
-    steps = _steps(turns.selectExpr("*", f"bigint({depth}) AS depth"), "conv_id")
-    return steps.selectExpr(
+    return _steps(turns, "conv_id").selectExpr(
         "*", "0L AS segment", "false AS goes_on", *(f"0L AS {half}" for half in _HALVES)
     )
 
 
 def _cut(turns: DataFrame, segment_turns: int) -> DataFrame:
     """Longer conversations, each segment with the halves of the hash that it starts from."""
-    # Repeated rows get a number, drawn once on writing, so that ranges can part them as well.
-    order = F.struct("conv_id", *_TURN_ORDER, F.monotonically_increasing_id().alias("copy"))
-    placed = stage(numbered(stage(turns.select(order.alias("order"), "bytes")), "order", "place"))
-    placed = placed.select("order.*", "bytes", F.col("place").cast("long"))
-    firsts = stage(placed.groupBy("conv_id").agg(F.min("place").alias("first")))
-    deep = lookup_join(placed, firsts, ["conv_id"], "place").selectExpr(
-        "*", "place - first + 1 AS depth", f"(place - first) DIV {segment_turns} AS segment"
-    )
-    steps = stage(_steps(deep, "conv_id", "segment"))
+    cut = turns.selectExpr("*", f"(depth - 1) DIV {segment_turns} AS segment")
+    steps = stage(_steps(cut, "conv_id", "segment"))
     in_order = "PARTITION BY conv_id ORDER BY segment"
     earlier = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     starts = steps.selectExpr(
