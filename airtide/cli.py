@@ -91,8 +91,8 @@ class Run:
         return self.inputs.read("observations")
 
     def settings(self, shape: ForestSettings = AQI_FOREST) -> ForestSettings:
-        """A forest's settings with ``--task-rows``."""
-        return replace(shape, task_rows=self.args.task_rows)
+        """A forest's settings with ``--task-rows`` and ``--edge-rows``."""
+        return replace(shape, task_rows=self.args.task_rows, edge_rows=self.args.edge_rows)
 
     def forest(self) -> Forest:
         """The chosen model from ``--registry`` or its copy, else from the input tables."""
@@ -177,6 +177,9 @@ _OPTIONS = {
     "task-rows": dict(
         type=int, default=ForestSettings.task_rows, help="train rows in a task; changes no result"
     ),
+    "edge-rows": dict(
+        type=int, default=ForestSettings.edge_rows, help="train rows that place the bin edges"
+    ),
     "now": dict(type=datetime.fromisoformat, help="time of the run; by default catch up"),
     "every": dict(help="keep running, with a batch per interval such as '5 minutes'"),
     "files-per-batch": dict(type=int, default=Inputs.files_per_batch, help="micro-batch size"),
@@ -185,6 +188,7 @@ _OPTIONS = {
     "name": dict(choices=sorted(named_queries()), metavar="QUERY", help="which query to run"),
 }
 _TABLE, _MODEL = "table table-version", "registry model model-version model-copy"
+_FOREST = "task-rows edge-rows"
 
 _parser = argparse.ArgumentParser(prog="airtide", description=__doc__)
 _commands = _parser.add_subparsers(required=True, metavar="COMMAND")
@@ -291,13 +295,13 @@ def _quarantine(run: Run) -> None:
     ingest.quarantine_responses(*run.inputs.responses(), run.store)
 
 
-@_command("train", "kind registry", f"task-rows store {_TABLE}")
+@_command("train", "kind registry", f"{_FOREST} store {_TABLE}")
 def _train(run: Run) -> None:
     """Train, evaluate and register a model."""
     _TRAININGS[run.args.kind](run)
 
 
-@_command("retrain", "registry model-copy output", f"horizon task-rows store {_TABLE}")
+@_command("retrain", "registry model-copy output", f"horizon {_FOREST} store {_TABLE}")
 def _retrain(run: Run) -> None:
     """Train the forecaster's next version and publish a forecast by it."""
     args = run.args
@@ -341,10 +345,11 @@ def _explain(run: Run) -> None:
     export_parquet(report, run.args.output)
 
 
-@_command("package", "package", "task-rows")
+@_command("package", "package", _FOREST)
 def _package(run: Run) -> None:
     """Train the forecaster and save it, preparation included, as one Spark ML model."""
-    forecaster = AqiForecaster(run.inputs.breakpoints(), task_rows=run.args.task_rows)
+    rows = {"task_rows": run.args.task_rows, "edge_rows": run.args.edge_rows}
+    forecaster = AqiForecaster(run.inputs.breakpoints(), **rows)
     forecaster.fit(run.inputs.read("readings")).save(run.args.package)
 
 
@@ -388,14 +393,14 @@ def _dashboard(run: Run) -> None:
     )
 
 
-@_command("cold-start", "store registry model-copy output", f"horizon task-rows {_TABLE}")
+@_command("cold-start", "store registry model-copy output", f"horizon {_FOREST} {_TABLE}")
 def _cold_start(run: Run) -> None:
     """Set the service up from landed responses, up to its first forecast."""
     service, args = Service(run.store, run.registry, run.inputs.scale, run.settings()), run.args
     service.cold_start(*run.inputs.responses(), args.model_copy, args.output, args.horizon)
 
 
-@_command("service", "store registry", f"now new-files task-rows {_TABLE}")
+@_command("service", "store registry", f"now new-files {_FOREST} {_TABLE}")
 def _service(run: Run) -> None:
     """Do the hourly ingest and twelve-hourly retraining that are due."""
     service = Service(run.store, run.registry, run.inputs.scale, run.settings())
@@ -420,6 +425,35 @@ def _release(run: Run) -> None:
     _STREAMS["pairing"](run, run.inputs, run.args.output).advance_clock(run.args.now)
 
 
+@_command("pending", "job output", "hours")
+def _pending(run: Run) -> None:
+    """Export a stream's waiting responses or open hours to OUTPUT/pending, also while it runs."""
+    match job := _STREAMS[run.args.job](run, run.inputs, run.args.output):
+        case pairing.Pairing():
+            rows = job.waiting()
+        case closing.ClosedHours():
+            rows = job.open_hours()
+        case _:
+            _parser.error("only pairing and closed-hours hold rows back until a deadline")
+    export_parquet(rows, f"{run.args.output}/pending")
+
+
+@_command("recover", "job output", "hours")
+def _recover(run: Run) -> None:
+    """Catch a stopped stream up, and export what came too late for it to OUTPUT/recovered."""
+    match job := _STREAMS[run.args.job](run, run.inputs, run.args.output):
+        case pairing.Pairing():
+            rows = job.dropped_hours(*run.inputs.responses())
+        case closing.ClosedHours():
+            job.run()
+            rows = job.corrections(run.inputs.read("readings"))
+        case repeats.FirstInserts():
+            rows = job.recover(run.inputs.read("readings"))
+        case _:
+            _parser.error(f"{run.args.job} has no watermark and drops nothing")
+    export_parquet(rows, f"{run.args.output}/recovered")
+
+
 @_command("list-files", "store", _TABLE)
 def _list_files(run: Run) -> None:
     """Print the files that hold the store's tables now."""

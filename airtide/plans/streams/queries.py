@@ -66,11 +66,17 @@ def stream_pairing_timeouts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_closed_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Each location's hourly index as published when the hour closed, and its late readings."""
-    inputs, work = _places(spark, folder)
-    replay = Replay([inputs.read("readings")], by="inserted_at")
-    job = closing.closed_hours(*replay.streams, inputs.scale, work)
-    replay.feed(job)
-    return job.result()
+    return _replayed_hours(spark, folder).result()
+
+
+def stream_open_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """The provisional index of the hours that have not closed yet, read from the stream's state."""
+    return _replayed_hours(spark, folder).open_hours()
+
+
+def stream_hour_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """The closed hours that late readings have changed, beside what was published for them."""
+    return _replayed_hours(spark, folder).corrections(Inputs(spark, folder).read("readings"))
 
 
 def stream_first_inserts(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,5 +88,13 @@ def stream_first_inserts(spark: SparkSession, folder: str) -> DataFrame:
     return job.result()
 
 
+def _replayed_hours(spark: SparkSession, folder: str) -> closing.ClosedHours:
+    inputs, work = _places(spark, folder)
+    replay = Replay([inputs.read("readings")], by="inserted_at")
+    job = closing.closed_hours(*replay.streams, inputs.scale, work)
+    replay.feed(job)
+    return job
+
+
 def _places(spark: SparkSession, folder: str) -> tuple[Inputs, str]:
     return Inputs(spark, folder), new_work_folder(spark, "stream")

@@ -4,12 +4,15 @@ An hour's *deadline* lies a fixed delay after its end. Readings inserted before
 the others *late*. The hour closes when any location has a timely reading measured at or after the
 deadline. That is Spark's watermark on the timely readings, which in order of insertion never fall
 behind it. Lateness is thus a property of the row, and batches and restarts change no result.
+
+The log itself never changes. Provisional values of the open hours are read from the state store,
+and what late readings would have changed is reported beside it.
 """
 
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -18,8 +21,8 @@ from airtide.functions.clock import event_time, hour_number, hour_start, wall_cl
 from airtide.functions.numbers import settled
 from airtide.functions.scale import Scale
 from airtide.operators.aqi import with_aqi
-from airtide.operators.hourly import with_hour_start
-from airtide.schema import KEY
+from airtide.operators.readings import current_readings
+from airtide.schema import KEY, KEY_TYPES, empty
 from airtide.session import side_by_side
 from airtide.sources.inputs import READINGS
 from airtide.sources.table import Table, by_day
@@ -27,6 +30,15 @@ from airtide.streaming.runner import Job, LogJob, StreamJob
 
 DEFAULT_DELAY = timedelta(hours=12)
 
+_HOUR = ["location_id", "hour_start"]
+_SUMMARY = ("reading_count", "mean_aqi", "max_aqi", "category")
+_PLAUSIBLE = "datetime <= inserted_at"
+# The first aggregate of `_hours`: its number among the stateful operators, and its state.
+_READINGS_OPERATOR = 1
+_HELD_READINGS = {**KEY_TYPES, "aqi": "double", "reading_id": "bigint"}
+# Means of the same values differ by less than this, in whatever order they are summed.
+_SUMMING_ERROR = 1e-9
+
 
 @dataclass(frozen=True)
 class ClosedHours(Job):
@@ -39,26 +51,50 @@ class ClosedHours(Job):
     published: LogJob
     late: StreamJob
     clock: Table
+    scale: Scale
 
     def writers(self) -> list[DataStreamWriter]:
         return [*self.published.writers(), *self.late.writers()]
 
     def result(self) -> DataFrame:
         """The closed hours with their ``late_rows`` so far, also those that have only late rows."""
-        first_open = self.clock.read().agg(F.max("hour_no")).first()[0]
-        late = (
-            self.late.result()
-            .groupBy("location_id", hour_number("datetime").alias("hour_no"))
-            .agg(F.count("*").alias("late_rows"))
-            .where(F.col("hour_no") < F.lit(first_open))
-        )
+        late = _by_hour(self._closed(self.late.result())).agg(F.count("*").alias("late_rows"))
         return (
             self.published.result()
-            .join(with_hour_start(late), ["location_id", "hour_start"], "full")
+            .join(late, _HOUR, "full")
             .fillna(0, ["reading_count", "late_rows"])
             .withColumn("category", _category())
         )
 
+    def open_hours(self) -> DataFrame:
+        """The hours that have not closed, as they would be published if no more readings came."""
+        if (state := self.published.state(operatorId=_READINGS_OPERATOR)) is None:
+            held = empty(self.clock.spark, _HELD_READINGS)
+        else:
+            held = state.select(*(f"key.{name}" for name in KEY), "value.*").toDF(*_HELD_READINGS)
+        return _summarised(_by_hour(held))
+
+    def corrections(self, inserts: DataFrame) -> DataFrame:
+        """The closed hours that come out differently once all ``inserts`` count, however late.
+
+        That includes those which the watermark dropped. Each row has the right values, and beside
+        them the ``published_`` ones, which are null if the hour is not in the log.
+        """
+        readings = current_readings(self._closed(inserts.where(_PLAUSIBLE)), self.scale)
+        published = {name: f"published_{name}" for name in _SUMMARY}
+        differs = f"""NOT reading_count <=> published_reading_count
+            OR NOT max_aqi <=> published_max_aqi
+            OR abs(mean_aqi - published_mean_aqi) > {_SUMMING_ERROR}"""
+        return (
+            _summarised(_by_hour(readings))
+            .join(self.published.result().withColumnsRenamed(published), _HOUR, "left")
+            .where(differs)
+        )
+
+    def _closed(self, readings: DataFrame) -> DataFrame:
+        first_open = self.clock.read().agg(F.max("hour_no")).first()[0]
+        return readings.where(hour_number("datetime") < F.lit(first_open))
+
 
 def closed_hours(
     inserts: DataFrame, scale: Scale, folder: str, delay: timedelta = DEFAULT_DELAY
@@ -70,7 +106,7 @@ def closed_hours(
     is delivered only after its hour has closed is dropped, and the run counts it.
     """
     spark = inserts.sparkSession
-    plausible = inserts.where("datetime <= inserted_at")
+    plausible = inserts.where(_PLAUSIBLE)
     is_timely = F.col("inserted_at") < hour_start(hour_number("datetime") + 1) + F.lit(delay)
     late = Table(spark, f"{folder}/late/rows", READINGS, ("reading_id",), by_day("inserted_at"))
     clock = Table(spark, f"{folder}/late/clock", {"hour_no": "int"}, ("hour_no",), "hour_no")
@@ -87,6 +123,7 @@ def closed_hours(
         LogJob(_hours(plausible.where(is_timely), scale, delay), f"{folder}/hours"),
         StreamJob(plausible, set_aside, late, f"{folder}/late"),
         clock,
+        scale,
     )
 
 
@@ -95,25 +132,28 @@ def _hours(timely: DataFrame, scale: Scale, delay: timedelta) -> DataFrame:
 
     It is keyed by location and time, which spreads a busy location, and repeats leave it as it is.
     """
-    return (
+    readings = (
         with_aqi(timely, scale)
         .select(*KEY, "reading_id", "aqi", event_time(F.col("datetime")).alias("at"))
         .withWatermark("at", f"{delay.total_seconds()} seconds")
         .groupBy(F.window("at", "1 hour"), *KEY)
         .agg(F.max_by("aqi", "reading_id").alias("aqi"))
-        .groupBy("window", "location_id")
-        .agg(
-            F.count("*").alias("reading_count"),
-            F.avg("aqi").alias("mean_aqi"),
-            F.max("aqi").alias("max_aqi"),
-        )
-        .select(
-            "location_id",
-            wall_clock(F.col("window.start")).alias("hour_start"),
-            *("reading_count", "mean_aqi", "max_aqi"),
-            _category().alias("category"),
-        )
     )
+    return _summarised(readings.groupBy("window", "location_id")).select(
+        "location_id", wall_clock(F.col("window.start")).alias("hour_start"), *_SUMMARY
+    )
+
+
+def _by_hour(readings: DataFrame) -> GroupedData:
+    return readings.groupBy("location_id", hour_start(hour_number("datetime")).alias("hour_start"))
+
+
+def _summarised(hours: GroupedData) -> DataFrame:
+    return hours.agg(
+        F.count("*").alias("reading_count"),
+        F.avg("aqi").alias("mean_aqi"),
+        F.max("aqi").alias("max_aqi"),
+    ).withColumn("category", _category())
 
 
 def _category() -> Column:

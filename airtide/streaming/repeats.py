@@ -17,6 +17,21 @@ from airtide.streaming.runner import StreamJob
 DEFAULT_DISORDER = timedelta(hours=12)
 
 
+class FirstInserts(StreamJob):
+    """The job of :func:`append_first_inserts`."""
+
+    def recover(self, inserts: DataFrame) -> DataFrame:
+        """Of all landed ``inserts``, store and return the first ones that the watermark dropped.
+
+        They replace any revisions that got in meanwhile. The job must not be running.
+        """
+        self.run()
+        stored = self.result().select(*KEY, "reading_id")
+        missed = stage(_earliest(inserts).join(stored, stored.columns, "left_anti"))
+        self.output.replace(missed.select(*KEY), missed)
+        return missed
+
+
 def without_repeats(inserts: DataFrame, disorder: timedelta = DEFAULT_DISORDER) -> DataFrame:
     """A stream of inserts with every ``reading_id`` once, across batches and restarts.
 
@@ -34,7 +49,7 @@ def without_repeats(inserts: DataFrame, disorder: timedelta = DEFAULT_DISORDER)
 
 def append_first_inserts(
     inserts: DataFrame, folder: str, disorder: timedelta = DEFAULT_DISORDER
-) -> StreamJob:
+) -> FirstInserts:
     """Keep what was first inserted for each location and time: the data as it was known then.
 
     Repeats end at :func:`without_repeats`, and revisions at the anti-join with the stored keys.
@@ -42,8 +57,11 @@ def append_first_inserts(
     history = Table(inserts.sparkSession, f"{folder}/history", STORED_READINGS)
 
     def merge_batch(batch: DataFrame) -> None:
-        earliest = first_row(keyed_inserts(batch), KEY, [F.asc("inserted_at"), F.asc("reading_id")])
         # Every use of the batch itself would go through the state store again.
-        history.insert_absent(stage(earliest))
+        history.insert_absent(stage(_earliest(batch)))
+
+    return FirstInserts(without_repeats(inserts, disorder), merge_batch, history, folder)
+
 
-    return StreamJob(without_repeats(inserts, disorder), merge_batch, history, folder)
+def _earliest(inserts: DataFrame) -> DataFrame:
+    return first_row(keyed_inserts(inserts), KEY, [F.asc("inserted_at"), F.asc("reading_id")])

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from airtide.session import staging_scope
+from airtide.sources import files
 from airtide.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -100,6 +101,16 @@ class LogJob(Job):
         reader = self.source.sparkSession.read.schema(self.source.schema)
         return reader.parquet(f"{self.folder}/rows")
 
+    def state(self, **options: str | int) -> DataFrame | None:
+        """What an operator held after the last batch, by Spark's state source; None before any.
+
+        Tasks read it from the checkpoint, partition by partition, and leave the stream alone.
+        """
+        spark, checkpoint = self.source.sparkSession, f"{self.folder}/checkpoint"
+        if not files.last_match(spark, f"{checkpoint}/commits/[0-9]*"):
+            return None
+        return spark.read.format("statestore").load(checkpoint, **options)
+
 
 @dataclass
 class _Watch:

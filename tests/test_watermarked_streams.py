@@ -5,8 +5,10 @@ from pathlib import Path
 
 import pytest
 
+from airtide.cli import main
 from airtide.functions.scale import epa_scale
 from airtide.schema import AIR, WEATHER
+from airtide.sources.exports import current_export
 from airtide.sources.inputs import Inputs
 from airtide.streaming import closing, pairing, repeats
 from airtide.streaming.replay import Replay
@@ -40,6 +42,18 @@ def statuses(rows):
     return sorted((row.fetch_id, row.status) for row in rows.collect())
 
 
+def exported(landing, command, job, subfolder):
+    """What a command about a stream writes."""
+    spark = landing.inputs.spark
+    main([command, "--input", landing.inputs.folder, "--job", job, "--output", landing.work])
+    return spark.read.parquet(current_export(spark, f"{landing.work}/{subfolder}"))
+
+
+def insert(reading_id, measured, inserted, pm10=27.0, location_id=1):
+    row = reading(reading_id, location_id, START + measured, pm10=pm10)
+    return row | {"inserted_at": START + inserted}
+
+
 def undo_last_commit(folder):
     """Leave the checkpoint as a stop between a batch's output and its commit would."""
     last = max(Path(folder, "checkpoint/commits").glob("[0-9]*"), key=lambda path: int(path.name))
@@ -66,6 +80,22 @@ def test_pairs_come_at_once_and_lone_hours_when_their_wait_ends(landing):
     assert statuses(job.result()) == [*released, (10, "weather_only")]
 
 
+def test_every_response_is_logged_waiting_or_recovered(landing):
+    job = pairing.pair_within(*landing.inputs.response_streams(), landing.work)
+    answer(landing, {1: 0 * HOUR, 7: 9 * HOUR, 9: 9 * HOUR}, {8: 9 * HOUR, 9: 9 * HOUR})
+    job.run()
+    answer(landing, {1: 0 * HOUR, 2: 0 * HOUR, 3: 0 * HOUR}, {1: HOUR, 2: HOUR, 3: HOUR + TICK})
+    answer(landing, {2: 0 * HOUR}, {})
+    landing.land("air_responses", [response(4, "cut off", fetched_at=START)])
+
+    recovered = exported(landing, "recover", "pairing", "recovered")
+    too_late = [(1, "air_only"), (2, "paired"), (3, "air_only"), (3, "weather_only")]
+    assert statuses(recovered) == too_late and recovered.columns == job.result().columns
+    assert statuses(job.result()) == [(1, "weather_only"), (9, "paired")]
+    waiting = exported(landing, "pending", "pairing", "pending")
+    assert sorted(waiting["fetch_id", "source"].collect()) == [(7, "weather"), (8, "air")]
+
+
 def test_within_a_long_wait_the_pairs_are_those_of_the_batch_join(spark, awkward, tmp_path):
     weather, air = Inputs(spark, awkward).responses()
     # The session's zone changes its clocks within this day.
@@ -78,10 +108,6 @@ def test_within_a_long_wait_the_pairs_are_those_of_the_batch_join(spark, awkward
 
 
 def test_an_hour_is_published_once_and_late_rows_are_only_counted(landing):
-    def insert(reading_id, measured, inserted, pm10=27.0, location_id=1):
-        row = reading(reading_id, location_id, START + measured, pm10=pm10)
-        return row | {"inserted_at": START + inserted}
-
     def closed(rows):
         return sorted(rows["location_id", "reading_count", "mean_aqi", "late_rows"].collect())
 
@@ -106,6 +132,38 @@ def test_an_hour_is_published_once_and_late_rows_are_only_counted(landing):
     assert [row.hour_start for row in job.published.result().collect()] == [START]
 
 
+def test_open_hours_are_provisional_and_closed_ones_are_corrected_beside_the_log(landing):
+    job = closing.closed_hours(landing.inputs.stream("readings"), epa_scale(), landing.work)
+    assert job.open_hours().collect() == []
+    timely = [insert(place, 0 * HOUR, HOUR, location_id=place) for place in (1, 2, 3)]
+    still_open = [insert(4, 20 * HOUR, 20 * HOUR), insert(5, 20 * HOUR, 20 * HOUR, 54.0)]
+    landing.land("readings", timely + still_open)
+    job.run()
+    revised, confirmed = insert(6, 0 * HOUR, 20 * HOUR, 54.0), insert(7, 0 * HOUR, 20 * HOUR, 27, 2)
+    dropped, only_late = insert(8, HOUR / 2, HOUR, 54.0, 3), insert(9, 0 * HOUR, 20 * HOUR, 27, 4)
+    landing.land("readings", [revised, confirmed, dropped, dropped, only_late])
+
+    corrected = exported(landing, "recover", "closed-hours", "recovered")
+    found = corrected["location_id", "reading_count", "mean_aqi", "published_mean_aqi"].collect()
+    assert sorted(found) == [(1, 1, 50, 25), (3, 2, 37.5, 25), (4, 1, 25, None)]
+    assert [row.mean_aqi for row in job.published.result().collect()] == [25] * 3
+    provisional = exported(landing, "pending", "closed-hours", "pending")
+    assert provisional.collect() == [(1, START + 20 * HOUR, 1, 50, 50, "Good")]
+
+
+def test_dropped_first_inserts_are_recovered_once_and_replace_their_revisions(landing):
+    job = repeats.append_first_inserts(landing.inputs.stream("readings"), landing.work)
+    landing.land("readings", [insert(3, 0 * HOUR, 99 * HOUR), insert(4, 99 * HOUR, 99 * HOUR)])
+    job.run()
+    landing.land("readings", [insert(1, 0 * HOUR, HOUR), insert(2, HOUR, HOUR)] * 2)
+    recovered = exported(landing, "recover", "first-inserts", "recovered")
+    assert sorted(row.reading_id for row in recovered.collect()) == [1, 2]
+    version = job.output.version()
+    assert job.recover(landing.inputs.read("readings")).collect() == []
+    assert sorted(row.reading_id for row in job.result().collect()) == [1, 2, 4]
+    assert job.output.version() == version
+
+
 def test_repeats_never_reach_the_sink_and_the_state_stays_small(landing):
     distinct = repeats.without_repeats(landing.inputs.stream("readings"), 5 * HOUR)
     job, held = LogJob(distinct, landing.work), []
