@@ -109,6 +109,8 @@ class LogJob(Job):
         spark, checkpoint = self.source.sparkSession, f"{self.folder}/checkpoint"
         if not files.last_match(spark, f"{checkpoint}/commits/[0-9]*"):
             return None
+        # Tasks need the state stores' coordinator, which starts with the manager of streams.
+        spark._jsparkSession.streams()
         return spark.read.format("statestore").load(checkpoint, **options)
 
 
