@@ -17,7 +17,7 @@ def ingest_landed_files(landing: Landing, store: Store) -> None:
 
     Both are merges by key, so a second run, also after a stop, loses and doubles nothing.
     """
-    landed = stage(landing.read().hint("rebalance"))
+    landed = stage(landing.read())
     side_by_side(
         store.spark,
         lambda: store_fetches(*_sides(landed), store),
